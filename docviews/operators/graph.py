@@ -18,14 +18,11 @@ from docviews.storage import checkpoint
 # Frames of at most this many rows, each of two or three numbers, are broadcast.
 BROADCAST_ROWS = 500_000
 
-# A node's neighbours are held in chunks of about this many.
-CHUNK_SIZE = 4096
-
 # This many frames may be combined in one plan before it is checkpointed.
 FRAMES_PER_PLAN = 32
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``(node, component)`` for each node with an edge; ``component`` is one of the component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
@@ -39,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged, n_nodes = _counted(_both_ways(edges).groupBy("src").agg(F.expr(best)).toDF("node", "component"))
         merges.append((merged, n_nodes))
         edges, n_edges = _counted(
-            edges.join(_sized(merged.toDF("src", "a"), n_nodes), "src")
-            .join(_sized(merged.toDF("dst", "b"), n_nodes), "dst")
+            edges.join(_sized(merged.toDF("src", "a"), n_nodes, broadcast_rows), "src")
+            .join(_sized(merged.toDF("dst", "b"), n_nodes, broadcast_rows), "dst")
             .where("a != b")
             .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
             .distinct()
@@ -50,14 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels, n_labels = merges.pop()
     for merged, n_nodes in reversed(merges):
-        labels = merged.join(_sized(labels.toDF("component", "root"), n_labels), "component", "left").selectExpr(
-            "node", "coalesce(root, component) AS component"
-        )
+        roots = _sized(labels.toDF("component", "root"), n_labels, broadcast_rows)
+        labels = merged.join(roots, "component", "left").selectExpr("node", "coalesce(root, component) AS component")
         n_labels = n_nodes
     return labels
 
 
-def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def hop_distances(edges: DataFrame, origins: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``(node, hops)`` for each node that can be reached from a distinct ``origins.node``.
 
     Breadth-first search without a depth limit. A level's neighbours lie in the level before it,
@@ -70,9 +66,9 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     for hops in itertools.count(1):
         if width == 0:
             return union_all([*settled, *recent])
-        if settled and widest > BROADCAST_ROWS and width * 100 < widest:
+        if settled and widest > broadcast_rows and width * 10 < widest:
             arcs, widest = checkpoint(arcs.join(union_all(settled).selectExpr("node AS src"), "src", "left_anti")), 0
-        neighbours = arcs.join(_sized(frontier.selectExpr("node AS src"), width), "src", "left_semi")
+        neighbours = arcs.join(_sized(frontier.selectExpr("node AS src"), width, broadcast_rows), "src", "left_semi")
         frontier, width = _counted(
             union_all([neighbours.selectExpr("dst AS node", f"{hops} AS hops"), *recent])
             .groupBy("node")
@@ -84,16 +80,16 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
             settled = [checkpoint(union_all(settled).repartition("node"))]
 
 
-def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chunk_size: int = 4096) -> DataFrame:
     """``(node, degree, score)`` for each node with an edge, starting from scores of 1.
 
     A hub's neighbours are salted into as many chunks as its degree calls for, and its score is
     sent to each chunk, so no join key carries more than a chunk of edges.
     """
     arcs = _both_ways(edges)
-    n_chunks = f"degree DIV {CHUNK_SIZE} + 1"
+    n_chunks = f"degree DIV {chunk_size} + 1"
     degrees = checkpoint(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
-    hubs = degrees.where(f"degree >= {CHUNK_SIZE}")
+    hubs = degrees.where(f"degree >= {chunk_size}")
     chunks = checkpoint(
         arcs.join(_sized(hubs, hubs.count()), "src", "left")
         .groupBy("src", F.expr(f"coalesce(pmod(xxhash64(dst), {n_chunks}), 0) AS chunk"))
@@ -126,6 +122,6 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, observation.get["n"]
 
 
-def _sized(rows: DataFrame, n_rows: int) -> DataFrame:
+def _sized(rows: DataFrame, n_rows: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Pick the join by a known row count. Adaptive execution splits hot keys of the shuffled kind."""
-    return rows.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+    return rows.hint("broadcast" if n_rows <= broadcast_rows else "merge")

@@ -52,4 +52,5 @@ def _merge_within(intervals: DataFrame, groups: Sequence[str], gap_us: int) -> D
         .selectExpr("*", f"count_if(_opens) OVER ({window}) AS _run")
         .groupBy(*groups, "_run")
         .agg(*map(F.expr, _MERGED))
+        .drop("_run")
     )

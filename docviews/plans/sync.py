@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import itertools
 import logging
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -63,11 +63,13 @@ class Sync:
     ) -> Iterator[dict[str, DataFrame]]:
         """Run cycles with a pause between them, for ever by default, and yield what each one wrote.
 
-        A cycle that loses its connection is run again from the saved positions.
+        The source's columns are verified once, at the start. A cycle that loses its connection
+        is run again from the saved positions.
         """
+        backoff.run(self.verify_source, is_lost_connection)
         for number in itertools.islice(itertools.count(), cycles):
             if number:
-                time.sleep(pause.total_seconds())
+                sleep(pause.total_seconds())
             yield backoff.run(self.run_cycle, is_lost_connection)
 
     def verify_source(self) -> None:

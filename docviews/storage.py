@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, for clients that do not know Spark's default one."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from functools import cached_property
 from pathlib import Path
@@ -9,7 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docviews.catalog.schemas import FOLDER_TABLES
 from docviews.jobs.customers import SHOP_TABLES
@@ -57,3 +60,10 @@ def write_folder(path: Path, **tables: list) -> Dataset:
     for table in SCHEMAS:
         write_table(path / f"{table}.parquet", table, tables.get(table, []))
     return Dataset(path)
+
+
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples, made through Arrow so that it needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
