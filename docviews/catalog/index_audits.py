@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -10,6 +10,7 @@ from docviews.catalog.views import MOVIES
 from docviews.functions.arrays import names_that_hold
 from docviews.operators.changes import listed_links
 from docviews.operators.rows import restrict_to_keys, union_tagged
+from docviews.operators.skew import restrict_links
 from docviews.plans.view import Link
 from docviews.sources import Tables
 
@@ -68,22 +69,23 @@ def one_sided_links(movies: DataFrame, genres: DataFrame, persons: DataFrame) ->
     }
     disputed = {}
     for index_name, (documents, ids_in_movie, is_excused) in sides.items():
-        by_movie = movies.selectExpr(f"explode({ids_in_movie}) AS other_id", "id").toDF("id", "film_id")
+        by_movie = movies.selectExpr(f"explode({ids_in_movie})", "id", "false").toDF("id", "film_id", "is_excused")
+        by_list = documents.selectExpr("id", "explode(film_ids) AS film_id", f"{is_excused} AS is_excused")
+        # Each side's own end is stored by definition, so only the end that it names needs checking.
+        claims = restrict_links(by_movie, id=documents), restrict_links(by_list, film_id=movies)
         disputed[index_name] = (
-            _compare_pairs(by_movie, listed_links(documents, "film_ids", "film_id", "id"))
-            .where("in_first != in_second")
-            .join(documents.selectExpr("id", f"{is_excused} AS is_excused"), "id")
-            .where("in_first OR is_excused IS NOT TRUE")
+            _compare_pairs(*claims, F.expr("bool_or(is_excused) AS is_excused"))
+            .where("in_first != in_second AND is_excused IS NOT TRUE")
             .selectExpr("id", "film_id", "IF(in_first, 'movie', 'film_ids') AS claimed_by")
         )
-    return restrict_to_keys(union_tagged(disputed, "index_name"), movies, "film_id")
+    return union_tagged(disputed, "index_name")
 
 
-def _compare_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
+def _compare_pairs(first: DataFrame, second: DataFrame, *more: Column) -> DataFrame:
     """Each complete ``(id, film_id)`` of either side once. Grouping by the pair spreads a hot id."""
     return (
         union_tagged({"first": first, "second": second}, "side")
         .where("id IS NOT NULL AND film_id IS NOT NULL")
         .groupBy("id", "film_id")
-        .agg(F.expr("bool_or(side = 'first') AS in_first"), F.expr("bool_or(side = 'second') AS in_second"))
+        .agg(F.expr("bool_or(side = 'first') AS in_first"), F.expr("bool_or(side = 'second') AS in_second"), *more)
     )

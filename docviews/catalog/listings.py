@@ -9,6 +9,7 @@ from docviews.catalog.views import FILM_LIST_PATHS, GENRES, PERSONS
 from docviews.operators.batching import BATCH_SIZE, page_children
 from docviews.operators.ordering import top_per_group
 from docviews.operators.rows import union_tagged
+from docviews.operators.skew import lookup
 from docviews.sources import Tables
 
 
@@ -24,11 +25,9 @@ def best_movies_per_genre(movies: DataFrame, k: int = 10) -> DataFrame:
 def filmographies(tables: Tables) -> DataFrame:
     """Per person and role: the number of films, their mean rating and the best-rated one."""
     films = tables["film_work"].selectExpr("id AS film_work_id", "title", "IF(isnan(rating), NULL, rating) AS rating")
+    links = tables["person_film_work"].dropna()
     return (
-        tables["person_film_work"]
-        .dropna()
-        .distinct()
-        .join(films, "film_work_id")
+        lookup(links.distinct(), films, "film_work_id", like=links)
         .groupBy("person_id", "role")
         .agg(
             F.expr("count(*) AS n_films"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from docviews.functions import text
 from docviews.operators.nesting import attach_children, collect_children
-from docviews.operators.rows import restrict_to_keys, spread
+from docviews.operators.sizing import measured, spread
+from docviews.operators.skew import lookup, restrict_links
 from docviews.sources import Tables
 from docviews.storage import stage
 
@@ -46,16 +47,14 @@ def genre_suggestions(tables: Tables, smoothing: float = 10, min_z: float = 3) -
     priors = counts.where("word IS NULL").selectExpr("genre_id", "count / n_films AS share")
     lift = f"(count + {smoothing} * share) / (n_films + {smoothing}) / share"
     lifts = stage(
-        counts.where("word IS NOT NULL")
-        .join(priors, "genre_id")
+        lookup(counts.where("word IS NOT NULL"), measured(priors), "genre_id")
         .where(f"count - n_films * share > {min_z} * sqrt(n_films * share * (1 - share))")
         .selectExpr("word", "genre_id", f"{_points('share')} AS prior", f"{_points(lift)} AS lift")
     )
 
     targets = films.where("held_out OR size(genre_ids) = 0")
     by_words = (
-        targets.selectExpr("id", "explode(words) AS word")
-        .join(lifts, "word")
+        lookup(targets.selectExpr("id", "explode(words) AS word"), lifts, "word")
         .groupBy("id", "genre_id")
         .agg(F.expr("max(prior) + sum(lift) AS score"))
         .groupBy("id")
@@ -73,7 +72,7 @@ def rating_estimates(tables: Tables) -> DataFrame:
     An additive model: the mean rating, plus the effect of the film's type, the mean effect of its
     genres and that of its directors. Each kind of effect is fitted to what the earlier ones leave.
     """
-    directions = restrict_to_keys(tables["person_film_work"].where("role = 'director'"), tables["person"], "person_id")
+    directions = restrict_links(tables["person_film_work"].where("role = 'director'"), person_id=tables["person"])
     directors = collect_children(directions.withColumnRenamed("film_work_id", "id"), ["id"], "directors", "person_id")
     films = stage(
         attach_children(tables["film_work"], _genre_ids(tables), directors).selectExpr(
@@ -103,14 +102,14 @@ def _add_effects(films: DataFrame, features: str, shrinkage: float) -> DataFrame
         .groupBy("feature")
         .agg(F.expr(f"sum(weight * residual) / (sum(weight * weight) + {shrinkage}) AS effect"))
     )
-    shifts = loadings.join(effects, "feature").groupBy("id").agg(F.expr("sum(weight * effect) AS shift"))
+    shifts = lookup(loadings, effects, "feature").groupBy("id").agg(F.expr("sum(weight * effect) AS shift"))
     return films.join(shifts, "id", "left").selectExpr(
         "* EXCEPT (estimate, shift)", "estimate + coalesce(shift, 0) AS estimate"
     )
 
 
 def _genre_ids(tables: Tables) -> DataFrame:
-    links = restrict_to_keys(tables["genre_film_work"], tables["genre"], "genre_id")
+    links = restrict_links(tables["genre_film_work"], genre_id=tables["genre"])
     return collect_children(links.withColumnRenamed("film_work_id", "id"), ["id"], "genre_ids", "genre_id")
 
 

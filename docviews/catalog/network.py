@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from docviews.functions.literals import instant
 from docviews.operators import graph
-from docviews.operators.rows import restrict_to_keys, union_tagged
+from docviews.operators.rows import union_tagged
 from docviews.operators.similarity import similar_sets
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup, restrict_links
 from docviews.sources import Tables
 from docviews.storage import stage
 
@@ -24,7 +26,8 @@ class CreditNetwork:
         self.nodes = stage(union_tagged(entities, "entity").selectExpr("*", "monotonically_increasing_id() AS node"))
         films = self.nodes.where("entity = 'film_work'").selectExpr("id AS film_work_id", "node AS src")
         persons = self.nodes.where("entity = 'person'").selectExpr("id AS person_id", "node AS dst")
-        credits = tables["person_film_work"].join(persons, "person_id").join(films, "film_work_id")
+        links = tables["person_film_work"].drop("role")
+        credits = lookup(lookup(links, persons, "person_id"), films, "film_work_id", like=links)
         self.edges = stage(credits.select("src", "dst").distinct())
 
     def components(self) -> DataFrame:
@@ -34,15 +37,12 @@ class CreditNetwork:
                 "entity", "id", "coalesce(component, node) AS component"
             )
         )
-        # Staged, so that the join below can broadcast it or else split the giant component.
-        summaries = stage(
-            members.groupBy("component").agg(
-                F.expr("coalesce(min(id) FILTER (WHERE entity = 'film_work'), min(id)) AS component_id"),
-                F.expr("count_if(entity = 'film_work') AS n_films"),
-                F.expr("count_if(entity = 'person') AS n_persons"),
-            )
+        summaries = members.groupBy("component").agg(
+            F.expr("coalesce(min(id) FILTER (WHERE entity = 'film_work'), min(id)) AS component_id"),
+            F.expr("count_if(entity = 'film_work') AS n_films"),
+            F.expr("count_if(entity = 'person') AS n_persons"),
         )
-        return members.join(summaries, "component", "left").drop("component")
+        return lookup(members, measured(summaries), "component", "left").drop("component")
 
     def distances_to_edits(self, films_since: datetime, persons_since: datetime) -> DataFrame:
         """Each node's ``hops`` to the nearest recently edited node; null if none can be reached."""
@@ -58,6 +58,6 @@ class CreditNetwork:
 
 def films_with_similar_crews(tables: Tables, threshold: Fraction = Fraction(1, 2), min_crew: int = 5) -> DataFrame:
     """All pairs of films whose crews, of ``min_crew`` persons or more, reach a Jaccard similarity."""
-    credits = tables["person_film_work"].selectExpr("film_work_id AS id", "person_id AS member").distinct()
-    crews = stage(restrict_to_keys(restrict_to_keys(credits, tables["person"], "member"), tables["film_work"]))
+    credits = tables["person_film_work"].selectExpr("film_work_id AS id", "person_id AS member")
+    crews = stage(restrict_links(credits, member=tables["person"], id=tables["film_work"]).distinct())
     return similar_sets(crews, threshold, min_crew).withColumnRenamed("id", "film_id")

@@ -9,6 +9,8 @@ from docviews.functions.arrays import names_in_role, objects_in_role, sorted_set
 from docviews.functions.literals import quoted_list
 from docviews.operators.nesting import attach_children, collect_children
 from docviews.operators.rows import restrict_to_keys
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup, restrict_links
 from docviews.plans.view import ChangePath, Link, Shape, View
 from docviews.sources import Tables
 
@@ -21,10 +23,17 @@ def is_bad_role(role: str) -> str:
     return f"({role} IS NULL OR {role} NOT IN ({quoted_list(ROLES)}))"
 
 
+def _links_of_films(links: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The links of a few films are measured, so that they go to the entity tables rather than the reverse."""
+    if keys is None:
+        return links.where("film_work_id IS NOT NULL")
+    return measured(restrict_links(links, film_work_id=keys))
+
+
 def credit_objects(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Each link to an existing person, as the film's ``id`` and a ``person`` of ``(id, name, role)``."""
-    links = restrict_to_keys(tables["person_film_work"].where("film_work_id IS NOT NULL"), keys, "film_work_id")
-    return links.join(tables["person"].selectExpr("id AS person_id", "full_name"), "person_id").selectExpr(
+    links = _links_of_films(tables["person_film_work"], keys)
+    return lookup(links, tables["person"].selectExpr("id AS person_id", "full_name"), "person_id").selectExpr(
         "film_work_id AS id", "named_struct('id', person_id, 'name', full_name, 'role', role) AS person"
     )
 
@@ -36,25 +45,23 @@ def film_persons(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
 
 def film_genres(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked film id, ``genres``: its distinct ``(id, name)`` of existing genres, and ``genre``: their names."""
-    links = restrict_to_keys(tables["genre_film_work"], keys, "film_work_id")
-    members = links.join(tables["genre"].selectExpr("id AS genre_id", "name"), "genre_id").selectExpr(
+    links = _links_of_films(tables["genre_film_work"], keys)
+    members = lookup(links, tables["genre"].selectExpr("id AS genre_id", "name"), "genre_id").selectExpr(
         "film_work_id AS id", "named_struct('id', genre_id, 'name', name) AS member"
     )
-    genres = collect_children(members.where("id IS NOT NULL"), ["id"], "genres", "member")
-    return genres.selectExpr("*", f"{sorted_set('genres.name')} AS genre")
+    return collect_children(members, ["id"], "genres", "member").selectExpr("*", f"{sorted_set('genres.name')} AS genre")
 
 
 def genre_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked genre id, its distinct ``film_ids``."""
-    links = tables["genre_film_work"].where("genre_id IS NOT NULL AND film_work_id IS NOT NULL")
-    links = restrict_to_keys(links.withColumnRenamed("genre_id", "id"), keys)
-    return collect_children(links, ["id"], "film_ids", "film_work_id")
+    links = restrict_links(tables["genre_film_work"].dropna(), genre_id=keys)
+    return collect_children(links.withColumnRenamed("genre_id", "id"), ["id"], "film_ids", "film_work_id")
 
 
 def person_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked person id, their distinct roles in ``role``, a null one last, and their distinct ``film_ids``."""
-    links = tables["person_film_work"].where("person_id IS NOT NULL AND film_work_id IS NOT NULL")
-    links = restrict_to_keys(links.withColumnRenamed("person_id", "id"), keys)
+    complete = tables["person_film_work"].where("person_id IS NOT NULL AND film_work_id IS NOT NULL")
+    links = restrict_links(complete, person_id=keys).withColumnRenamed("person_id", "id")
     # Inside a struct, a null role survives collection and reaches validation.
     lists = collect_children(links, ["id"], "film_ids", "film_work_id", labels={"roles": "struct(role)"})
     return lists.selectExpr("id", "array_sort(roles.role) AS role", "film_ids")

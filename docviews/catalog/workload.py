@@ -12,7 +12,9 @@ from docviews.catalog.views import MOVIES
 from docviews.functions.literals import quoted_list
 from docviews.functions.times import month_start, period_number
 from docviews.operators.ordering import max_before
-from docviews.operators.rows import restrict_to_keys, union_all, union_tagged
+from docviews.operators.rows import union_all, union_tagged
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup, restrict_links
 from docviews.sinks.positions import Positions
 from docviews.sources import Tables
 from docviews.storage import stage
@@ -29,12 +31,12 @@ def fanout_of_edits(tables: Tables, positions: Positions) -> DataFrame:
     """Per edited genre and person, the films it rebuilds (``n_films``) and those only it rebuilds (``n_sole``)."""
     edited, linked = {}, {}
     for path in MOVIES.paths:
-        edited[path.table] = path.edits(tables, positions[path.state_key]).select("id")
+        edited[path.table] = measured(path.edits(tables, positions[path.state_key]).select("id"))
         if path.link:
             links = tables[path.link.table].selectExpr(f"{path.link.source} AS id", "film_work_id")
-            linked[path.table] = restrict_to_keys(links, edited[path.table])
+            linked[path.table] = restrict_links(links, id=edited[path.table], film_work_id=tables["film_work"])
     edited_films = edited.pop("film_work")
-    causes = stage(restrict_to_keys(union_tagged(linked, "entity").distinct(), tables["film_work"], "film_work_id"))
+    causes = stage(union_tagged(linked, "entity").distinct())
     sole_causes = (
         causes.groupBy("film_work_id")
         .agg(F.expr("count(*) AS n_causes"), F.expr("min(entity) AS entity"), F.expr("min(id) AS id"))
@@ -59,7 +61,7 @@ def notices_missed_by_polling(feed: DataFrame, interval: timedelta = timedelta(m
     )
     polls = notices.groupBy("entity", "poll").agg(F.expr("max(modified) AS newest"))
     return (
-        notices.join(max_before(polls, "entity", "poll", "newest", "since"), ["entity", "poll"])
+        lookup(notices, max_before(polls, "entity", "poll", "newest", "since"), ["entity", "poll"])
         .where("modified < since")
         .selectExpr("change_id", "entity", "id", "modified", "since")
         .distinct()
@@ -93,14 +95,18 @@ def rebuild_volume_by_month(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     HyperLogLog sketches (about 0.8% standard error at 14 bits) are merged from the newest month
     back. The window sees one sketch per calendar month, however large the catalogue.
     """
-    changes = union_all(
-        path.reach(tables, tables[path.table].where("modified IS NOT NULL").selectExpr("id", "modified AS changed_at"))
-        for path in MOVIES.paths
-    )
+    changes = []
+    for path in MOVIES.paths:
+        edits = tables[path.table].where("modified IS NOT NULL").select("id", "modified")
+        if path.link:
+            links = tables[path.link.table].selectExpr(f"{path.link.source} AS id", "film_work_id")
+            reached = lookup(restrict_links(links, film_work_id=tables["film_work"]), edits, "id", like=links)
+            edits = reached.selectExpr("film_work_id AS id", "modified")
+        changes.append(edits)
     from_then_on = "ORDER BY month_start DESC ROWS UNBOUNDED PRECEDING"
     return (
-        restrict_to_keys(changes, tables["film_work"])
-        .groupBy(F.expr(f"{month_start('changed_at')} AS month_start"))
+        union_all(changes)
+        .groupBy(F.expr(f"{month_start('modified')} AS month_start"))
         .agg(F.expr(f"hll_sketch_agg(xxhash64(id), {sketch_bits}) AS films"))
         .selectExpr(
             "month_start",

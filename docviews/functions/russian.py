@@ -1,4 +1,4 @@
-"""Russian stop words and the Snowball Russian stemmer, as regular-expression replacements."""
+"""Russian stop words and the Snowball Russian stemmer, as one regular expression."""
 
 from __future__ import annotations
 
@@ -15,45 +15,41 @@ STOP_WORDS = """
 """.split()
 
 # The ending classes of the published algorithm. An "AFTER_A" ending counts only after а or я.
-_GERUND_AFTER_A = "в|вши|вшись"
-_GERUND = "ив|ивши|ившись|ыв|ывши|ывшись"
-_ADJECTIVE = "ее|ие|ые|ое|ими|ыми|ей|ий|ый|ой|ем|им|ым|ом|его|ого|ему|ому|их|ых|ую|юю|ая|яя|ою|ею"
-_PARTICIPLE_AFTER_A = "ем|нн|вш|ющ|щ"
-_PARTICIPLE = "ивш|ывш|ующ"
-_REFLEXIVE = "ся|сь"
-_VERB_AFTER_A = "ла|на|ете|йте|ли|й|л|ем|н|ло|но|ет|ют|ны|ть|ешь|нно"
-_VERB = "ила|ыла|ена|ейте|уйте|ите|или|ыли|ей|уй|ил|ыл|им|ым|ен|ило|ыло|ено|ят|ует|уют|ит|ыт|ены|ить|ыть|ишь|ую|ю"
-_NOUN = "а|ев|ов|ие|ье|е|иями|ями|ами|еи|ии|и|ией|ей|ой|ий|й|иям|ям|ием|ем|ам|ом|о|у|ах|иях|ях|ы|ь|ию|ью|ю|ия|ья|я"
-_SUPERLATIVE = "ейш|ейше"
-_DERIVATIONAL = "ост|ость"
+_GERUND_AFTER_A = "в вши вшись"
+_GERUND = "ив ивши ившись ыв ывши ывшись"
+_ADJECTIVE = "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею"
+_PARTICIPLE_AFTER_A = "ем нн вш ющ щ"
+_PARTICIPLE = "ивш ывш ующ"
+_REFLEXIVE = "ся сь"
+_VERB_AFTER_A = "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно"
+_VERB = "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены ить ыть ишь ую ю"
+_NOUN = "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю ия ья я"
+_SUPERLATIVE = "ейш ейше"
+_DERIVATIONAL = "ост ость"
 
 _VOWEL = "[аеиоуыэюя]"
 _OTHER = "[^аеиоуыэюя]"
 
-# What precedes the regions RV and R2, inside which endings must lie.
-_BEFORE_RV = f"{_OTHER}*+{_VOWEL}"
-_BEFORE_R2 = f"{_OTHER}*+{_VOWEL}++{_OTHER}++{_VOWEL}++{_OTHER}"
+# What must remain of the word, read backwards, for an ending to lie in the region RV or R2.
+_IN_RV = f".*{_VOWEL}"
+_IN_R2 = f".*{_OTHER}{_VOWEL}.*{_OTHER}{_VOWEL}"
 
 
-def _up_to(after_a: str, anywhere: str, rest: str) -> str:
-    """Consumes the word up to its longest ending of one class; ``rest`` follows that ending."""
-    return f".*?(?:[ая](?=(?:{after_a}){rest})|(?=(?:{anywhere}){rest}))"
+def _ending(anywhere: str, after_a: str = "", region: str = _IN_RV) -> str:
+    """Matches the longest ending of a class, in a word that is read backwards."""
+    endings = dict.fromkeys(anywhere.split(), "") | dict.fromkeys(after_a.split(), f"(?=[ая]{region})")
+    choices = "|".join(ending[::-1] + endings[ending] for ending in sorted(endings, key=len, reverse=True))
+    return f"(?:(?:{choices})(?={region}))"
 
 
-_END = f"(?:{_REFLEXIVE})?$"
-_UP_TO_INFLECTION = "|".join(
-    [
-        _up_to(_GERUND_AFTER_A, _GERUND, "$"),
-        _up_to(_PARTICIPLE_AFTER_A, f"(?:{_PARTICIPLE})?", f"(?:{_ADJECTIVE}){_END}"),
-        _up_to(_VERB_AFTER_A, _VERB, _END),
-        f".*?(?=(?:{_NOUN})?{_END})",
-    ]
-)
+_ADJECTIVAL = f"{_ending(_ADJECTIVE)}{_ending(_PARTICIPLE, _PARTICIPLE_AFTER_A)}?"
+_INFLECTION = f"{_ending(_REFLEXIVE)}?(?:{_ADJECTIVAL}|{_ending(_VERB, _VERB_AFTER_A)}|{_ending(_NOUN)})?"
 
-# (pattern, replacement) pairs for the algorithm's four steps.
-STEM_REWRITES = [
-    (f"^({_BEFORE_RV}(?:{_UP_TO_INFLECTION})).*", "$1"),
-    (f"^({_BEFORE_RV}.*)и$", "$1"),
-    (f"^({_BEFORE_R2}.*)(?:{_DERIVATIONAL})$", "$1"),
-    (f"^({_BEFORE_RV}.*?)(?:(н)н(?:{_SUPERLATIVE})?|{_SUPERLATIVE}|ь)$", "$1$2"),
-]
+# All that the algorithm's four steps take off a word. It is matched against the reversed word, so
+# that each class of endings is tried at one place only.
+REVERSED_ENDINGS = (
+    f"^(?:{_ending(_GERUND, _GERUND_AFTER_A)}|{_INFLECTION})"
+    f"{_ending('и')}?"
+    f"{_ending(_DERIVATIONAL, region=_IN_R2)}?"
+    f"(?:{_ending('ь')}|{_ending(_SUPERLATIVE)}?{_ending('н', region=f'н{_IN_RV}')}?)"
+)

@@ -37,7 +37,8 @@ def terms_of_tokens(token_list: str) -> str:
         _english_pass("t", *english.DERIVATION_PASS),
         _english_pass("t", *english.FINAL_PASS),
         f"""CASE WHEN substring(t, -1) < 'а' THEN t
-            WHEN t NOT IN ({quoted_list(russian.STOP_WORDS)}) THEN {_rewritten("t", russian.STEM_REWRITES)} END""",
+            WHEN t NOT IN ({quoted_list(russian.STOP_WORDS)})
+            THEN reverse(regexp_extract(reverse(t), {quoted(russian.REVERSED_ENDINGS + "(.*)")})) END""",
     ]
     for stage in stages:
         token_list = f"transform({token_list}, t -> {stage})"

@@ -11,6 +11,7 @@ from docviews import ChangePath, Index, PositionStore, Shape, Sync, View, open_s
 from docviews.catalog.schemas import INSTANT, NUMBER, TEXT, TEXTS, WHOLE_NUMBER, struct_of
 from docviews.operators.nesting import attach_children, collect_children
 from docviews.operators.rows import restrict_to_keys
+from docviews.operators.skew import restrict_links
 from docviews.sources import Tables
 from docviews.storage import new_folder
 
@@ -30,7 +31,7 @@ SHOP_TABLES = {
 def _customer_records(tables: Tables, keys: DataFrame | None) -> DataFrame:
     customers = tables["customer"].selectExpr("c_custkey AS id", "c_name AS name", "c_mktsegment AS segment")
     orders = collect_children(
-        restrict_to_keys(tables["orders"].withColumnRenamed("o_custkey", "id"), keys),
+        restrict_links(tables["orders"], o_custkey=keys).withColumnRenamed("o_custkey", "id"),
         ["id"],
         "order_list",
         "named_struct('id', o_orderkey, 'status', o_orderstatus, 'total', o_totalprice)",

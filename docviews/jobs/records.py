@@ -11,7 +11,8 @@ from docviews.catalog.folder import DataFolder
 from docviews.catalog.schemas import DOCUMENTS
 from docviews.operators.history import trace_versions
 from docviews.operators.payloads import accepted_writes, complete_records, judge_writes, refused_writes
-from docviews.operators.rows import spread, upsert
+from docviews.operators.rows import upsert
+from docviews.operators.sizing import spread
 from docviews.session import run_together
 from docviews.storage import stage
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docviews.catalog.folder import DataFolder
 from docviews.catalog.schemas import TEXT_FIELDS
 from docviews.catalog.views import MOVIES
-from docviews.operators.rows import spread
+from docviews.operators.sizing import spread
 from docviews.search import postings
 from docviews.session import run_together
 from docviews.storage import stage

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from docviews.functions.literals import instant
 from docviews.operators.rows import union_tagged
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup
 
 
 def changed_since(rows: DataFrame, since: datetime, key: str = "id", time: str = "modified") -> DataFrame:
@@ -26,8 +28,7 @@ def changed_since(rows: DataFrame, since: datetime, key: str = "id", time: str =
 
 def propagate(changes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
     """Carry changes from the ``source`` end of links to their ``target`` end, once per link."""
-    reached = links.where(f"{target} IS NOT NULL").join(changes.withColumnRenamed("id", source), source)
-    return reached.selectExpr(f"{target} AS id", "changed_at")
+    return _changed_links(measured(changes), links, source, target).drop("source_id")
 
 
 def earliest_change(changes: DataFrame, *within: str) -> DataFrame:
@@ -54,8 +55,12 @@ def removed_links(changes: DataFrame, before: DataFrame, now: DataFrame, source:
 
     The current links alone cannot lead to a document that has just lost its link.
     """
-    return (
-        before.join(changes.withColumnRenamed("id", source), source)
-        .join(now, [source, target], "left_anti")
-        .selectExpr(f"{target} AS id", f"{source} AS lost_id", "changed_at")
-    )
+    changes = measured(changes)
+    current = _changed_links(changes, now, source, target).select("id", "source_id").distinct()
+    lost = _changed_links(changes, before, source, target).join(current, ["id", "source_id"], "left_anti")
+    return lost.withColumnRenamed("source_id", "lost_id")
+
+
+def _changed_links(changes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
+    ends = links.selectExpr(f"{source} AS source_id", f"{target} AS id").dropna()
+    return lookup(ends, changes.withColumnRenamed("id", "source_id"), "source_id")

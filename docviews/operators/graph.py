@@ -13,43 +13,42 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docviews.operators.rows import union_all
-from docviews.storage import checkpoint
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup
+from docviews.storage import checkpoint, stage
 
-# Frames of at most this many rows, each of two or three numbers, are broadcast.
+# A search frontier of at most this many nodes is broadcast.
 BROADCAST_ROWS = 500_000
 
 # This many frames may be combined in one plan before it is checkpointed.
 FRAMES_PER_PLAN = 32
 
 
-def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge; ``component`` is one of the component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the least hash, until no edge is left. The iterations grow with the logarithm of a
     component's size, whatever its diameter.
+
+    Merges are staged rather than checkpointed. A checkpoint inherits its plan's size estimate,
+    which the two joins would cube in every iteration until planning outlasted the work.
     """
     merges = []
     for iteration in itertools.count():
-        priority = f"xxhash64({{}}, {iteration})".format
-        best = f"IF(min({priority('dst')}) < {priority('src')}, min_by(dst, {priority('dst')}), src) AS component"
-        merged, n_nodes = _counted(_both_ways(edges).groupBy("src").agg(F.expr(best)).toDF("node", "component"))
-        merges.append((merged, n_nodes))
-        edges, n_edges = _counted(
-            edges.join(_sized(merged.toDF("src", "a"), n_nodes, broadcast_rows), "src")
-            .join(_sized(merged.toDF("dst", "b"), n_nodes, broadcast_rows), "dst")
-            .where("a != b")
-            .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-            .distinct()
-        )
+        own, other = f"xxhash64(src, {iteration})", f"xxhash64(dst, {iteration})"
+        best = F.expr(f"IF(min({other}) < {own}, min_by(dst, {other}), src)")
+        merges.append(stage(_both_ways(edges).groupBy("src").agg(best).toDF("node", "component")))
+        half_renamed = lookup(edges, merges[-1].toDF("src", "a"), "src")
+        renamed = lookup(half_renamed, merges[-1].toDF("dst", "b"), "dst", like=edges).where("a != b")
+        edges, n_edges = _counted(renamed.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
         if n_edges == 0:
             break
 
-    labels, n_labels = merges.pop()
-    for merged, n_nodes in reversed(merges):
-        roots = _sized(labels.toDF("component", "root"), n_labels, broadcast_rows)
-        labels = merged.join(roots, "component", "left").selectExpr("node", "coalesce(root, component) AS component")
-        n_labels = n_nodes
+    labels = merges.pop()
+    for merged in reversed(merges):
+        rooted = lookup(merged, labels.toDF("component", "root"), "component", "left")
+        labels = rooted.selectExpr("node", "coalesce(root, component) AS component")
     return labels
 
 
@@ -67,8 +66,13 @@ def hop_distances(edges: DataFrame, origins: DataFrame, broadcast_rows: int = BR
         if width == 0:
             return union_all([*settled, *recent])
         if settled and widest > broadcast_rows and width * 10 < widest:
-            arcs, widest = checkpoint(arcs.join(union_all(settled).selectExpr("node AS src"), "src", "left_anti")), 0
-        neighbours = arcs.join(_sized(frontier.selectExpr("node AS src"), width, broadcast_rows), "src", "left_semi")
+            behind = union_all(settled).selectExpr("node AS src")
+            arcs, widest = checkpoint(lookup(arcs, behind, "src", "left_anti")), 0
+        starts = frontier.selectExpr("node AS src")
+        if width <= broadcast_rows:
+            neighbours = arcs.join(F.broadcast(starts), "src", "left_semi")
+        else:
+            neighbours = lookup(arcs, starts, "src", "left_semi")
         frontier, width = _counted(
             union_all([neighbours.selectExpr("dst AS node", f"{hops} AS hops"), *recent])
             .groupBy("node")
@@ -89,9 +93,8 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chu
     arcs = _both_ways(edges)
     n_chunks = f"degree DIV {chunk_size} + 1"
     degrees = checkpoint(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
-    hubs = degrees.where(f"degree >= {chunk_size}")
     chunks = checkpoint(
-        arcs.join(_sized(hubs, hubs.count()), "src", "left")
+        lookup(arcs, measured(degrees.where(f"degree >= {chunk_size}")), "src", "left")
         .groupBy("src", F.expr(f"coalesce(pmod(xxhash64(dst), {n_chunks}), 0) AS chunk"))
         .agg(F.expr("collect_list(dst) AS neighbours"))
     )
@@ -120,8 +123,3 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     observation = Observation()
     saved = checkpoint(rows.observe(observation, F.expr("count(*) AS n")))
     return saved, observation.get["n"]
-
-
-def _sized(rows: DataFrame, n_rows: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Pick the join by a known row count. Adaptive execution splits hot keys of the shuffled kind."""
-    return rows.hint("broadcast" if n_rows <= broadcast_rows else "merge")

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docviews.operators.sizing import fits_in_tasks
+
 SALTS = 32
 
 
@@ -15,16 +17,17 @@ def collect_children(
 ) -> DataFrame:
     """One row per key, with its distinct non-null ``element`` values as the ascending list ``name``.
 
-    Elements are salted by their own hash, so a hot key is deduplicated and sorted in many tasks
-    and the last step only merges sorted runs. ``labels`` adds more lists of the same kind for
-    expressions with few values, such as a role.
+    ``labels`` adds more lists of the same kind for expressions with few values, such as a role.
 
-    The finished list has to fit in a row. For longer ones see ``batching.page_children``.
+    Unless the whole input is one task's worth, elements are salted by their own hash: a hot key
+    is deduplicated and sorted in many tasks, and the last step only merges sorted runs. The
+    finished list has to fit in a row; for longer ones see ``batching.page_children``.
     """
     labels = labels or {}
-    runs = rows.groupBy(*key, F.expr(f"pmod(hash({element}), {SALTS})")).agg(
-        *[F.expr(f"sort_array(collect_set({value})) AS {alias}") for alias, value in {name: element, **labels}.items()]
-    )
+    sets = [F.expr(f"sort_array(collect_set({sql})) AS {alias}") for alias, sql in {name: element, **labels}.items()]
+    if fits_in_tasks(rows):
+        return rows.groupBy(*key).agg(*sets)
+    runs = rows.groupBy(*key, F.expr(f"pmod(hash({element}), {SALTS})")).agg(*sets)
     return runs.groupBy(*key).agg(
         F.expr(f"sort_array(flatten(collect_list({name}))) AS {name}"),
         *[F.expr(f"sort_array(array_distinct(flatten(collect_list({alias})))) AS {alias}") for alias in labels],

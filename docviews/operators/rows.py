@@ -21,14 +21,13 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.selectExpr(f"{quoted(name)} AS {tag}", "*") for name, frame in frames.items())
 
 
-def restrict_to_keys(rows: DataFrame, keys: DataFrame | None, column: str = "id") -> DataFrame:
-    """The rows whose ``column`` is among ``keys.id``, or all rows if ``keys`` is None.
+def restrict_to_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows whose ``id`` is among ``keys.id``, or all rows if ``keys`` is None.
 
-    The keys are never forced into a broadcast: on a first load they are the whole table.
+    The keys are never forced into a broadcast: on a first load they are the whole table. For
+    rows among which an id may be hot, see ``skew.restrict_links``.
     """
-    if keys is None:
-        return rows
-    return rows.join(keys.selectExpr("id AS _wanted"), F.expr(f"{column} = _wanted"), "left_semi")
+    return rows if keys is None else rows.join(keys, "id", "left_semi")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -48,11 +47,5 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str], version: s
     If ``changes`` can repeat a key, ``version`` names the column whose greatest value wins.
     """
     winners = latest_per_key(changes, key, version) if version else changes
-    untouched = target.join(changes, list(key), "left_anti")
+    untouched = target.join(winners, list(key), "left_anti")
     return winners.selectExpr(*[f"`{name}`" for name in target.columns]).unionByName(untouched)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work; leave a large one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -5,9 +5,9 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docviews.operators.nesting import collect_children
+from docviews.operators.skew import lookup
 from docviews.storage import stage
 
 
@@ -50,7 +50,7 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     codes = stage(
         memberships.groupBy("member").count().selectExpr("member", "count", "monotonically_increasing_id() AS code")
     )
-    sets = collect_children(memberships.join(codes, "member"), ["id"], "members", "struct(count, code)")
+    sets = collect_children(lookup(memberships, codes, "member"), ["id"], "members", "struct(count, code)")
     return stage(sets.where(f"size(members) >= {min_size}").selectExpr("id", "members.code AS members"))
 
 

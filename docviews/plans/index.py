@@ -50,8 +50,8 @@ class Index:
         A rejected or deleted entity keeps the document it had. The ids are staged, so that a few
         of them are broadcast to the scans and the source tables are not shuffled whole.
         """
-        with scratch_folder(self.spark) as scratch:
-            keys = stage(ids, scratch)
+        with scratch_folder(self.spark):
+            keys = stage(ids)
             with self._build(tables, keys) as (documents, rejects):
                 written = self.documents.upsert(documents)
                 self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))

@@ -12,7 +12,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from docviews.functions import text
 from docviews.functions.arrays import value_counts
 from docviews.functions.literals import quoted
-from docviews.operators.rows import restrict_to_keys, spread, union_tagged
+from docviews.operators.rows import restrict_to_keys, union_tagged
+from docviews.operators.sizing import spread
 from docviews.sinks.table import KeyedTable
 
 FIELD_KEY = ["index_name", "field_name"]

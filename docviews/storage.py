@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -60,12 +63,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new shared folder that is removed on exit, so that endless jobs leave nothing behind."""
+    """A new shared folder that takes whatever is staged inside the block, and is removed after it.
+
+    Endless jobs put each cycle or batch in such a block, so that they leave nothing behind.
+    """
     folder = new_folder(spark, "scratch")
     file_system, location = _resolve(spark, folder)
+    outer = _scratch.set(folder)
     try:
         yield folder
     finally:
+        _scratch.reset(outer)
         file_system.delete(location, True)
 
 
@@ -76,7 +84,7 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     into later joins when they are small and shuffles them when they are not.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "stage")
+    path = path or f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from docviews.functions.literals import quoted
 from docviews.functions.times import period_start
 from docviews.operators.intervals import merge_intervals
-from docviews.operators.rows import restrict_to_keys, union_tagged
-from docviews.plans.view import View
+from docviews.operators.rows import union_tagged
+from docviews.operators.sizing import measured
+from docviews.operators.skew import lookup, restrict_links
+from docviews.plans.view import Link, View
 from docviews.sinks.table import KeyedTable
 from docviews.sources import Tables
 
@@ -141,13 +143,12 @@ class CycleLoad(RunningSummary):
     def _rebuilds_per_entity(self, notices: DataFrame) -> DataFrame:
         """``(entity, id, count)``: how many existing documents each noticed entity reaches."""
         tables = self.tables()
-        reached = {}
+        existing = tables[self.root_table].selectExpr("id AS target")
+        counts = {}
         for path in self.view.paths:
-            edited = notices.where(f"entity = {quoted(path.table)}").select("id").distinct()
-            if path.link:
-                links = tables[path.link.table].selectExpr(f"{path.link.source} AS id", f"{path.link.target} AS target")
-                reached[path.table] = restrict_to_keys(links.distinct(), edited)
-            else:
-                reached[path.table] = edited.selectExpr("id", "id AS target")
-        existing = restrict_to_keys(union_tagged(reached, "entity"), tables[self.root_table], "target")
-        return existing.groupBy(*ENTITY_KEY).count()
+            link = path.link or Link(path.table, path.key, path.key)
+            pairs = tables[link.table].selectExpr(f"{link.source} AS id", f"{link.target} AS target")
+            noticed = notices.where(f"entity = {quoted(path.table)}").select("id").distinct()
+            reached = lookup(measured(restrict_links(pairs, id=noticed)), existing, "target")
+            counts[path.table] = reached.distinct().groupBy("id").count()
+        return union_tagged(counts, "entity")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from docviews.operators.payloads import REFUSED_SCHEMA, accepted_writes, judge_writes, refused_writes
-from docviews.operators.rows import latest_per_key, spread
+from docviews.operators.rows import latest_per_key
+from docviews.operators.sizing import spread
 from docviews.search.matching import match_terms, query_terms
 from docviews.search.postings import corpus_texts, postings, term_vectors
 from docviews.session import run_together
@@ -36,8 +37,8 @@ class DocumentWriter:
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", REFUSED_SCHEMA, ["record_id"])
 
     def __call__(self, log: DataFrame) -> None:
-        with scratch_folder(self.spark) as scratch:
-            judged = stage(judge_writes(spread(log), self.schemas), scratch)
+        with scratch_folder(self.spark):
+            judged = stage(judge_writes(spread(log), self.schemas))
             upserts = [partial(self._upsert, name, judged) for name in self.tables]
             run_together(self.spark, *upserts, lambda: self.quarantine.upsert(refused_writes(judged)))
 

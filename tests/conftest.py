@@ -19,6 +19,7 @@ DEFAULT_DATASETS = ["sf0.01", "built-odd", "built-empty"]
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", action="append", help="run the job comparisons on this dataset only (repeatable)")
+    parser.addoption("--as-large", action="store_true", help="plan the compared jobs as if their input were large (slow)")
 
 
 def pytest_generate_tests(metafunc):
@@ -50,12 +51,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cluster_like(spark):
     """A session that plans small data as if it were large: no automatic broadcasts, no merged partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
     session.conf.set("spark.sql.shuffle.partitions", "7")
     return session
 
@@ -79,11 +81,12 @@ def dataset(open_dataset, dataset_name):
 
 
 @pytest.fixture(scope="session")
-def started_jobs(request, spark, open_dataset):
+def started_jobs(request, spark, cluster_like, open_dataset):
     """Small jobs mostly wait on scheduling, so those of all selected tests run ahead in a few threads."""
+    session = cluster_like if request.config.getoption("as_large", False) else spark
 
     def run(job, dataset):
-        return job(spark, dataset.path).toArrow()
+        return job(session, dataset.path).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
     pool = ThreadPoolExecutor(3)

@@ -3,8 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from docviews.operators import graph
 from tests.support import plain_graph
 from tests.support.compare import assert_same_rows
@@ -23,9 +21,9 @@ def build(spark, chain_length):
 
 
 def test_components_of_a_long_chain(spark):
-    edges, neighbours = build(spark, 200)
+    edges, neighbours = build(spark, 900)
     found = defaultdict(list)
-    for node, component in graph.connected_components(edges, broadcast_rows=100).collect():
+    for node, component in graph.connected_components(edges).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_graph.components(neighbours)))
 

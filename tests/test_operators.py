@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 
