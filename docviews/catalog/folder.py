@@ -54,7 +54,8 @@ class DataFolder:
 
     def open_sync(self, views: Sequence[View] = VIEWS, **options) -> Sync:
         """A sync from this folder into ``output``, which knows only what has been written there."""
-        return open_sync(self.spark, self.source, f"{self.output}/positions", f"{self.output}/indexes", views, **options)
+        state, index_root = f"{self.output}/positions", f"{self.output}/indexes"
+        return open_sync(self.spark, self.source, state, index_root, views, **options)
 
     def resume_sync(self, views: Sequence[View] = VIEWS, with_positions: bool = True, **options) -> Sync:
         """A sync whose indexes, and optionally positions, start as copies of the stored ones."""

@@ -63,9 +63,10 @@ def one_sided_links(movies: DataFrame, genres: DataFrame, persons: DataFrame) ->
 
     Movies carry no director ids, so a director's claim on a film proves nothing and is left out.
     """
+    credited = "flatten(array_compact(array(actors.id, writers.id)))"
     sides = {
         "genres": (genres, "genres.id", "false"),
-        "persons": (persons, "flatten(array_compact(array(actors.id, writers.id)))", "array_contains(role, 'director')"),
+        "persons": (persons, credited, "array_contains(role, 'director')"),
     }
     disputed = {}
     for index_name, (documents, ids_in_movie, is_excused) in sides.items():

@@ -94,9 +94,8 @@ def rating_estimates(tables: Tables) -> DataFrame:
 
 def _add_effects(films: DataFrame, features: str, shrinkage: float) -> DataFrame:
     """Raise ``estimate`` by the mean effect of a film's features, each a one-variable ridge fit of the residuals."""
-    loadings = films.selectExpr(
-        "id", "known - estimate AS residual", f"try_divide(1, size({features})) AS weight", f"explode({features}) feature"
-    )
+    weight = f"try_divide(1, size({features})) AS weight"
+    loadings = films.selectExpr("id", "known - estimate AS residual", weight, f"explode({features}) AS feature")
     effects = stage(
         loadings.where("residual IS NOT NULL")
         .groupBy("feature")

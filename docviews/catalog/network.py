@@ -46,7 +46,8 @@ class CreditNetwork:
 
     def distances_to_edits(self, films_since: datetime, persons_since: datetime) -> DataFrame:
         """Each node's ``hops`` to the nearest recently edited node; null if none can be reached."""
-        edited = self.nodes.where(f"modified >= IF(entity = 'person', {instant(persons_since)}, {instant(films_since)})")
+        since = f"IF(entity = 'person', {instant(persons_since)}, {instant(films_since)})"
+        edited = self.nodes.where(f"modified >= {since}")
         return self.nodes.join(graph.hop_distances(self.edges, edited), "node", "left").select("entity", "id", "hops")
 
     def popularity(self, iterations: int = 10, damping: float = 0.85) -> DataFrame:

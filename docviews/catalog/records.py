@@ -56,18 +56,31 @@ def film_times(log: DataFrame) -> DataFrame:
 
 
 def check_records(log: DataFrame) -> DataFrame:
-    """Each genre and person record with its canonical ``id``, all its ``errors`` and ``is_valid``."""
+    """Each genre and person record with all its ``errors`` and ``is_valid``.
+
+    A valid record comes typed as ``record``, with its id made canonical. An invalid one keeps its ``payload``.
+    """
     bad_names = {kind: f"NOT {json.is_scalar(json.member('body', name))}" for kind, name in NAME_FIELDS.items()}
     bad_lists = {
         kind: " OR ".join(_is_bad_list(field.name) for field in RECORD_TYPES[kind].schema if field.dataType == TEXTS)
         for kind in NAME_FIELDS
     }
     errors = names_that_hold({"bad_id": "id IS NULL", "bad_name": by_kind(bad_names), "bad_list": by_kind(bad_lists)})
+    record = f"""struct(
+        id,
+        {by_kind({kind: json.member("body", name, "STRING") for kind, name in NAME_FIELDS.items()})} AS name,
+        {by_kind({"genre": json.member("body", "description", "STRING")})} AS description,
+        {by_kind({"person": json.member("body", "role", "ARRAY<STRING>")})} AS role,
+        {json.member("body", "film_ids", "ARRAY<STRING>")} AS film_ids)"""
     return (
         parse_payloads(log, NAME_FIELDS)
         .selectExpr("*", f"{canonical_uuid(_RAW_ID)} AS id")
-        .selectExpr("* EXCEPT (body)", f"IF(body IS NULL, array('bad_json'), {errors}) AS errors")
-        .selectExpr("*", "size(errors) = 0 AS is_valid")
+        .selectExpr("*", f"IF(body IS NULL, array('bad_json'), {errors}) AS errors", "size(errors) = 0 AS is_valid")
+        .selectExpr(
+            "* EXCEPT (payload, body, id)",
+            f"IF(is_valid, {record}, NULL) AS record",
+            "IF(is_valid, NULL, payload) AS payload",
+        )
     )
 
 

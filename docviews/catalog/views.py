@@ -49,7 +49,8 @@ def film_genres(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     members = lookup(links, tables["genre"].selectExpr("id AS genre_id", "name"), "genre_id").selectExpr(
         "film_work_id AS id", "named_struct('id', genre_id, 'name', name) AS member"
     )
-    return collect_children(members, ["id"], "genres", "member").selectExpr("*", f"{sorted_set('genres.name')} AS genre")
+    genres = collect_children(members, ["id"], "genres", "member")
+    return genres.selectExpr("*", f"{sorted_set('genres.name')} AS genre")
 
 
 def genre_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,15 @@ def let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def once(value: str) -> str:
+    """A costly value as a column that is computed exactly once per row.
+
+    The optimizer copies an ordinary column's expression into every filter on it, but not a
+    generator's. Use this as a whole item of a select list.
+    """
+    return f"explode(array({value}))"
+
+
 def sorted_set(values: str) -> str:
     """The distinct non-null elements of a list, ascending."""
     return f"sort_array(array_distinct(array_compact({values})))"

@@ -24,6 +24,15 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({(moment - EPOCH) // MICROSECOND})"
 
 
+def literal(value: str | int | datetime | None) -> str:
+    """A text, whole number, instant or None as a constant."""
+    if isinstance(value, datetime):
+        return instant(value)
+    if isinstance(value, str):
+        return quoted(value)
+    return "NULL" if value is None else f"{value:d}L"
+
+
 def from_micros(micros: int) -> datetime:
     """The datetime of a collected ``unix_micros`` value, whatever the zone of this process."""
     return EPOCH + micros * MICROSECOND

@@ -66,9 +66,11 @@ SELECT name_key, list_sort(list(id)) AS person_ids,
 FROM keyed WHERE name_key != '' GROUP BY name_key HAVING count(*) > 1
 """
 
+_PLAIN_LISTS = ["genres", "director", "actors_names", "writers_names", "actors", "writers"]
+
 _COMPARABLE = {
     **dict.fromkeys(["imdb_rating", "title", "description"], "{}"),
-    **dict.fromkeys(["genres", "director", "actors_names", "writers_names", "actors", "writers"], "list_sort(coalesce({}, []))"),
+    **dict.fromkeys(_PLAIN_LISTS, "list_sort(coalesce({}, []))"),
     "genre": "list_sort([g FOR g IN coalesce({}, []) IF g IS NOT NULL])",
 }
 

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docviews.catalog import views
 from docviews.catalog.folder import DataFolder
-from docviews.functions.literals import from_micros, instant, quoted
+from docviews.functions.literals import from_micros
 from docviews.operators import batching, changes, rows
 from docviews.operators.nesting import collect_children
 from docviews.operators.ordering import nulls_last, number_in_groups
@@ -146,11 +147,9 @@ def advance_watermarks(spark: SparkSession, data_dir: str, policy: str = "high")
     chosen = {"high": high, "batch_low": batch_low}[policy]
     PositionStore(spark, f"{folder.output}/positions").save({**saved, **chosen})
 
-    values = ", ".join(
-        f"({quoted(key)}, {instant(before[key])}, {n_keys.get(key, 0)}L, {instant(batch_low[key])}, {instant(high[key])})"
-        for key in before
-    )
-    return spark.sql(f"SELECT * FROM VALUES {values} AS t(state_key, since_before, n_keys, since_batch_low, since_high)")
+    report = [(key, before[key], n_keys.get(key, 0), batch_low[key], high[key]) for key in before]
+    schema = "state_key STRING, since_before TIMESTAMP, n_keys BIGINT, since_batch_low TIMESTAMP, since_high TIMESTAMP"
+    return rows.literal_rows(spark, report, StructType.fromDDL(schema))
 
 
 def _edits(folder: DataFolder, path: ChangePath) -> DataFrame:

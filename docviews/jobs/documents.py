@@ -13,19 +13,19 @@ from docviews.plans.view import View
 from docviews.storage import stage
 
 
-def movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the movies index: a document per film with its genres and its people by role."""
-    return _full_load(DataFolder(spark, data_dir), views.MOVIES)
+    return _full_load(DataFolder(spark, data_dir), views.MOVIES, strict)
 
 
-def genre_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the genres index: a document per named genre with the ids of all its films."""
-    return _full_load(DataFolder(spark, data_dir), views.GENRES)
+    return _full_load(DataFolder(spark, data_dir), views.GENRES, strict)
 
 
-def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the persons index: a document per person with their roles and the ids of all their films."""
-    return _full_load(DataFolder(spark, data_dir), views.PERSONS)
+    return _full_load(DataFolder(spark, data_dir), views.PERSONS, strict)
 
 
 def film_id_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,9 @@ def person_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.person_records(DataFolder(spark, data_dir).tables).select("id", "film_ids")
 
 
-def _full_load(folder: DataFolder, view: View) -> DataFrame:
-    return Index(folder.spark, view, folder.output).load(folder.tables)
+def _full_load(folder: DataFolder, view: View, strict: bool) -> DataFrame:
+    """Rejected records go to the index's quarantine, or with ``strict`` fail the job."""
+    return Index(folder.spark, view, folder.output, strict).load(folder.tables)
 
 
 def _all_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ FILM_RECORDS = """
 SELECT f.*, coalesce(l.persons, []) AS persons, coalesce(l.genres, []) AS genres, coalesce(l.genre, []) AS genre
 FROM film_work f JOIN (
     SELECT f.id,
-        list_sort(list(DISTINCT {'id': p.id, 'name': p.full_name, 'role': c.role}) FILTER (p.id IS NOT NULL)) AS persons,
+        list_sort(list(DISTINCT {'id': p.id, 'name': p.full_name, 'role': c.role}) FILTER (p.id IS NOT NULL))
+            AS persons,
         list_sort(list(DISTINCT {'id': g.id, 'name': g.name}) FILTER (g.id IS NOT NULL)) AS genres,
         list_sort(list(DISTINCT g.name) FILTER (g.name IS NOT NULL)) AS genre
     FROM film_work f
@@ -21,7 +22,8 @@ FROM film_work f JOIN (
 
 GENRE_RECORDS = """
 SELECT g.*, coalesce((
-    SELECT list_sort(list(DISTINCT film_work_id)) FROM genre_film_work WHERE genre_id = g.id AND film_work_id IS NOT NULL
+    SELECT list_sort(list(DISTINCT film_work_id)) FROM genre_film_work
+    WHERE genre_id = g.id AND film_work_id IS NOT NULL
 ), []) AS film_ids
 FROM genre g
 """

@@ -65,12 +65,13 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     judged = _judged_movies(folder)
     stored = folder.stored("movies").selectExpr("*", "CAST(NULL AS BIGINT) AS record_id")
-    merged, _ = run_together(
+    merged = upsert(stored, accepted_writes(judged, "movies"), ["id"], version="record_id")
+    written, _ = run_together(
         spark,
-        partial(stage, upsert(stored, accepted_writes(judged, "movies"), ["id"], "record_id"), f"{folder.output}/movies"),
+        partial(stage, merged, f"{folder.output}/movies"),
         partial(refused_writes(judged).write.parquet, f"{folder.output}/quarantine"),
     )
-    return merged
+    return written
 
 
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:

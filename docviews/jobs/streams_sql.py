@@ -27,7 +27,8 @@ SELECT entity, id, min(modified) AS first_modified, max(modified) AS last_modifi
 FROM (
     SELECT *, count(*) FILTER (gap_us > 60000000) OVER (PARTITION BY entity, id ORDER BY modified) AS burst
     FROM (
-        SELECT *, epoch_us(modified) - lag(epoch_us(modified)) OVER (PARTITION BY entity, id ORDER BY modified) AS gap_us
+        SELECT *,
+            epoch_us(modified) - lag(epoch_us(modified)) OVER (PARTITION BY entity, id ORDER BY modified) AS gap_us
         FROM ({NOTICES}) WHERE id IS NOT NULL AND modified IS NOT NULL
     )
 )

@@ -38,4 +38,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{entity}_film_work": frequent_values(tables[f"{entity}_film_work"], ["film_work_id", f"{entity}_id"])
         for entity in ("genre", "person")
     }
-    return union_tagged(hot, "table_name")
+    return union_tagged(hot, "table_name").drop("total")

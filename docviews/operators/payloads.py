@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from docviews.functions import json
-from docviews.functions.arrays import let, names_that_hold
+from docviews.functions.arrays import let, names_that_hold, once
 from docviews.functions.literals import quoted, quoted_list
 from docviews.functions.times import parse_instant
 
@@ -38,8 +38,7 @@ def parse_payloads(log: DataFrame, kinds: Iterable[str]) -> DataFrame:
     JSON allows repeated keys, and Spark's parser takes that option only from the session.
     """
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # As a generator's output, the body is parsed once instead of being inlined into later filters.
-    body = f"explode(array({json.parse_object('payload')})) AS body"
+    body = f"{once(json.parse_object('payload'))} AS body"
     return log.where(f"kind IN ({quoted_list(kinds)})").selectExpr("*", body)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
 from docviews.functions.literals import quoted
-from docviews.operators.rows import union_tagged
+from docviews.operators.rows import literal_rows, union_tagged
+
+SKETCHES_PER_COLUMN = 32
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,9 +28,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells[name] = rows.selectExpr(f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)")
     counts = union_tagged(cells, "table_name").groupBy(*key, "value").count()
 
-    zeros = ", ".join(f"({quoted(name)}, {quoted(c)}, string(NULL), 0L)" for name in tables for c in tables[name].columns)
+    zeros = [(name, column, None, 0) for name, rows in tables.items() for column in rows.columns]
     return (
-        counts.union(counts.sparkSession.sql(f"VALUES {zeros}"))
+        counts.union(literal_rows(counts.sparkSession, zeros, counts.schema))
         .groupBy(*key)
         .agg(
             F.expr("sum(count) AS n_rows"),
@@ -38,23 +41,23 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.0015) -> DataFrame:
-    """``(column_name, id, n_rows)`` for values that fill about ``share`` or more of a column's non-null rows.
+    """``(column_name, id, n_rows, total)`` for values with about ``share`` or more of a column's non-null rows.
 
-    One scan feeds a frequent-items sketch per column, and only the sketches are shuffled. Counts
-    are off by less than a sixth of ``share`` times the rows.
+    One scan feeds frequent-items sketches, and only those are shuffled. Each column's values are
+    hashed over several sketches, so that merging them is parallel too. A count is off by about a
+    twentieth of ``share`` times the rows at most. The columns must have one type.
     """
-    reported, tracked = round(2 / share), round(16 / share)
-    sketches = ", ".join(
-        f"named_struct('column_name', {quoted(column)}, 'total', count({column}), 'top', "
-        f"approx_top_k({column}, {reported}, {tracked}) FILTER (WHERE {column} IS NOT NULL))"
-        for column in columns
-    )
+    capacity = math.ceil(2 / share)
+    pairs = ", ".join(f"{quoted(column)}, {column}" for column in columns)
     return (
-        rows.agg(F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr("inline(sketches)")
-        .selectExpr("column_name", "total", "inline(top) AS (id, n_rows)")
-        .where(f"id IS NOT NULL AND n_rows >= {share} * total")
-        .drop("total")
+        rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, id)")
+        .where("id IS NOT NULL")
+        .groupBy("column_name", F.expr(f"pmod(hash(id), {SKETCHES_PER_COLUMN})"))
+        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k(id, {capacity}, {capacity}) AS top"))
+        .groupBy("column_name")
+        .agg(F.expr("sum(total) AS total"), F.expr("flatten(collect_list(top)) AS top"))
+        .selectExpr("column_name", "inline(top) AS (id, n_rows)", "total")
+        .where(f"n_rows >= {share} * total")
     )
 
 

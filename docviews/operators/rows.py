@@ -5,10 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docviews.functions.literals import quoted
+from docviews.functions.literals import literal, quoted
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of rows as part of the plan. Unlike ``createDataFrame``, this starts no Python worker."""
+    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<{schema.simpleString()}>)) WHERE {bool(structs)}")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

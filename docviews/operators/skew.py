@@ -7,15 +7,20 @@ depend on neither.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from docviews.operators.profile import frequent_values
 from docviews.operators.sizing import is_broadcastable
 
 # At most this many keys of one join are salted; any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# A hot key is cut this much finer than the shuffle, so that parts which land together do little harm.
+PARTS_PER_PARTITION = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
@@ -57,7 +62,7 @@ def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
     The counts come from a sketch. An error in them costs balance, never a row.
     """
-    total, top = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    eighths = {key: 8 * partitions * count // total for key, count in top or []}
-    return {key: parts for key, parts in eighths.items() if parts > 4}
+    share = 1 / min(2 * partitions, MAX_HOT_KEYS)
+    hot = frequent_values(rows.selectExpr(f"{key_hash} AS key"), ["key"], share).collect()
+    return {key.id: math.ceil(PARTS_PER_PARTITION * partitions * key.n_rows / key.total) for key in hot}

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from docviews.operators.validation import fail_on_rejects, rejected
 from docviews.plans.view import View
+from docviews.session import run_together
 from docviews.sinks.table import KeyedTable
 from docviews.sources import Tables
-from docviews.storage import scratch_folder, stage
+from docviews.storage import checkpoint, scratch_folder, stage
 
 # Is handed an index's name and its rebuilt documents, at least once, so it must be idempotent.
 Subscriber = Callable[[str, DataFrame], object]
@@ -39,9 +39,10 @@ class Index:
 
     def load(self, tables: Tables) -> DataFrame:
         """Build every document and swap the result in, which also clears deleted entities."""
-        with self._build(tables, None) as (documents, rejects):
-            written = self.documents.replace(documents)
-            self.quarantine.replace(rejects)
+        documents, rejects = self._build(tables, None)
+        written, _ = run_together(
+            self.spark, lambda: self.documents.replace(documents), lambda: self.quarantine.replace(rejects)
+        )
         return written
 
     def refresh(self, tables: Tables, ids: DataFrame) -> DataFrame:
@@ -52,30 +53,27 @@ class Index:
         """
         with scratch_folder(self.spark):
             keys = stage(ids)
-            with self._build(tables, keys) as (documents, rejects):
-                written = self.documents.upsert(documents)
-                self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))
+            documents, rejects = self._build(tables, keys)
+            # In this order, a stop cannot take an id out of quarantine before its document is stored.
+            written = self.documents.upsert(documents)
+            self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))
         return written
 
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""
         return self.refresh(tables, self.quarantine.read().select("id"))
 
-    @contextmanager
-    def _build(self, tables: Tables, keys: DataFrame | None) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Join the records once, for documents, rejects and subscribers alike.
+    def _build(self, tables: Tables, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Join the records once, tell the subscribers, and return the documents and the rejects.
 
         Subscribers go first. Once a document is stored it no longer lists the links it lost, so
         a run restarted after that would not find it again for them.
         """
-        records = self.view.validated_records(tables, keys).persist()
-        try:
-            if self.strict:
-                fail_on_rejects(records, self.view.name)
-            documents = self.view.to_documents(records)
-            for subscriber in self.subscribers:
-                subscriber(self.view.name, documents)
-            record = "to_json(struct(* EXCEPT (errors)), map('ignoreNullFields', 'false')) AS record"
-            yield documents, rejected(records).selectExpr("id", "errors", record)
-        finally:
-            records.unpersist()
+        records = checkpoint(self.view.validated_records(tables, keys))
+        if self.strict:
+            fail_on_rejects(records, self.view.name)
+        documents = self.view.to_documents(records)
+        for subscriber in self.subscribers:
+            subscriber(self.view.name, documents)
+        record = "to_json(struct(* EXCEPT (errors)), map('ignoreNullFields', 'false')) AS record"
+        return documents, rejected(records).selectExpr("id", "errors", record)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docviews.functions import text
+from docviews.functions.arrays import once
 from docviews.functions.literals import quoted, quoted_list
 from docviews.operators.nesting import collect_children
+from docviews.operators.skew import lookup
 
 
 def keyword_values(documents: DataFrame, fields: Mapping[str, str], *carried: str) -> DataFrame:
@@ -22,7 +24,7 @@ def keyword_values(documents: DataFrame, fields: Mapping[str, str], *carried: st
 def match_keywords(values: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``keyword_values`` (tagged by ``index_name``) that equal a request's text, with its ``request_id``."""
     wanted = requests.selectExpr("request_id", "index_name", "field_name", "query_text AS value")
-    return values.join(wanted, ["index_name", "field_name", "value"])
+    return lookup(values, wanted, ["index_name", "field_name", "value"])
 
 
 def match_elements(documents: DataFrame, fields: Mapping[str, bool], requests: DataFrame) -> DataFrame:
@@ -32,13 +34,12 @@ def match_elements(documents: DataFrame, fields: Mapping[str, bool], requests: D
     requests are both reduced to facts, an id and name parts, and an element matches if it has
     every fact of the request.
     """
-    by_terms = f"array_contains(array({quoted_list(['', *(name for name in fields if fields[name])])}), field_name)"
+    by_terms = f"array_contains(array({quoted_list(name for name in fields if fields[name])}), field_name)"
 
     def facts(rows: DataFrame) -> DataFrame:
-        parts = f"IF({by_terms}, {text.distinct_terms('name')}, array_compact(array(name)))"
-        with_parts = rows.selectExpr("*", f"explode(array(coalesce({parts}, array()))) AS parts")
+        parts = once(f"IF(name IS NULL, array(), IF({by_terms}, {text.distinct_terms('name')}, array(name)))")
         all_facts = "array_compact(array_append(transform(parts, p -> concat('name:', p)), concat('id:', element_id)))"
-        return with_parts.selectExpr("*", f"explode({all_facts}) AS fact")
+        return rows.selectExpr("*", f"{parts} AS parts").selectExpr("*", f"explode({all_facts}) AS fact")
 
     pairs = ", ".join(f"{quoted(name)}, {name}" for name in fields)
     elements = (
@@ -52,8 +53,7 @@ def match_elements(documents: DataFrame, fields: Mapping[str, bool], requests: D
         .selectExpr("request_id", "field_name", "fact", "size(parts) + IF(element_id IS NULL, 0, 1) AS n_required")
     )
     return (
-        facts(elements)
-        .join(conditions, ["field_name", "fact"])
+        lookup(facts(elements), conditions, ["field_name", "fact"])
         .groupBy("request_id", "id", "place", "n_required")
         .count()
         .where("count = n_required")

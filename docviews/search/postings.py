@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docviews.functions import text
-from docviews.functions.arrays import value_counts
+from docviews.functions.arrays import once, value_counts
 from docviews.functions.literals import quoted
 from docviews.operators.rows import restrict_to_keys, union_tagged
 from docviews.operators.sizing import spread
@@ -39,9 +39,8 @@ def term_vectors(texts: DataFrame) -> DataFrame:
 
     A text is counted inside its own row, so indexing needs no shuffle.
     """
-    # As a generator's output, the analysis runs once instead of being inlined into later filters.
-    counts = f"explode(array({value_counts(text.terms('text'), 'term', 'tf')})) AS counts"
-    return texts.selectExpr("* EXCEPT (text)", counts).selectExpr(
+    counts = once(value_counts(text.terms("text"), "term", "tf"))
+    return texts.selectExpr("* EXCEPT (text)", f"{counts} AS counts").selectExpr(
         "*", "aggregate(counts, 0L, (total, c) -> total + c.tf) AS length"
     )
 
@@ -106,7 +105,10 @@ class PostingsTable(KeyedTable):
         return (
             union_tagged({"old": old, "new": new}, "side")
             .groupBy(*self.key)
-            .agg(F.expr("sum(IF(side = 'old', tf, 0)) AS tf_before"), F.expr("sum(IF(side = 'new', tf, 0)) AS tf_after"))
+            .agg(
+                F.expr("sum(IF(side = 'old', tf, 0)) AS tf_before"),
+                F.expr("sum(IF(side = 'new', tf, 0)) AS tf_after"),
+            )
             .where("tf_before != tf_after")
         )
 

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from docviews.functions.literals import EPOCH, from_micros, instant, quoted
+from docviews.functions.literals import EPOCH, from_micros
+from docviews.operators.rows import literal_rows
 from docviews.sinks.table import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -45,7 +46,9 @@ class PositionStore:
         """Read everything that is saved. Unreadable state counts as empty, which costs a reload but loses nothing."""
         try:
             self._saved = collect_positions(self.table.read())
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
             logger.warning("The positions in %s are unreadable; everything will be reloaded.", self.table.path)
             self._saved = {}
         return dict(self._saved)
@@ -56,10 +59,5 @@ class PositionStore:
             return
         with self._saving:
             merged = {**(self.load() if self._saved is None else self._saved), **positions}
-            values = ", ".join(
-                f"({quoted(key)}, {instant(since) if since else 'CAST(NULL AS TIMESTAMP)'})"
-                for key, since in merged.items()
-            )
-            rows = self.table.spark.sql(f"SELECT * FROM VALUES {values} AS positions(state_key, since)")
-            self.table.replace(rows.coalesce(1))
+            self.table.replace(literal_rows(self.table.spark, merged.items(), POSITION_SCHEMA))
             self._saved = merged

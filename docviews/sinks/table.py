@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from docviews import storage
-from docviews.operators.rows import upsert
+from docviews.operators.rows import literal_rows, upsert
 from docviews.operators.validation import hold_to_schema
 
 _DELETED = StructField("_deleted", BooleanType())
@@ -122,5 +122,5 @@ class KeyedTable:
     def _scan(self, paths: list[str], *extra: StructField, **options: str) -> DataFrame:
         schema = StructType([*self.schema, *extra])
         if not paths:
-            return self.spark.sql(f"SELECT inline(array(CAST(NULL AS {schema.simpleString()}))) WHERE false")
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)

@@ -93,7 +93,9 @@ class EditBursts(RunningSummary):
         """A late notice can start a burst earlier or join two, so absorbed bursts are deleted."""
         edits = fresh.where("modified IS NOT NULL").selectExpr(*ENTITY_KEY, "modified", "modified", "1L")
         before = self.table.read().join(fresh.select(*ENTITY_KEY).distinct(), ENTITY_KEY, "left_semi")
-        after = merge_intervals(before.union(edits), ENTITY_KEY, "first_modified", "last_modified", "n_notices", self.gap)
+        after = merge_intervals(
+            before.union(edits), ENTITY_KEY, "first_modified", "last_modified", "n_notices", self.gap
+        )
         changes = (
             after.join(before.selectExpr(*self.table.key, "n_notices AS n_before"), self.table.key, "full")
             .where("NOT n_notices <=> n_before")

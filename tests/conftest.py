@@ -19,7 +19,7 @@ DEFAULT_DATASETS = ["sf0.01", "built-odd", "built-empty"]
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", action="append", help="run the job comparisons on this dataset only (repeatable)")
-    parser.addoption("--as-large", action="store_true", help="plan the compared jobs as if their input were large (slow)")
+    parser.addoption("--as-large", action="store_true", help="plan the compared jobs as if their input were large")
 
 
 def pytest_generate_tests(metafunc):

@@ -18,6 +18,7 @@ WORDS = """
     и не его книги книга книгиs неs Фильмы фильм ёлки красивейшая читавшись "quoted" back\\slash
 """.split()
 ROLES = ["actor"] * 30 + ["writer"] * 15 + ["director"] * 15 + [None, "", "Actor", " writer ", "genre", "actor\t"]
+KINDS = ["film_work", "genre", "person", "movies", "movies", "genres", "persons"] * 6 + [None, "Movies"]
 RATINGS = [None, math.nan, math.inf, 0.0, -0.0, -1.0, 11.0, 7.0, 7.0, 8.6, 10.0, 5.5, 3.25]
 TIME_TEXTS = """
     2024-03-05|2024-03-05 10:20:30|2024-03-05T10:20:30Z|2021-06-16 20:14:09.313086+00|2024-10-06T02:15:00.5-03:30
@@ -158,7 +159,7 @@ def _messages(make: _Maker, films: list[str], document) -> list[tuple]:
 
     messages = []
     for record_id in make.sample(range(-50, 5000), 900):
-        kind = make.choice(["film_work", "genre", "person", "movies", "movies", "genres", "persons"] * 6 + [None, "Movies"])
+        kind = make.choice(KINDS)
         fields = [(key, value) for key, value in body(kind).items() if make.random() > 0.1]
         fields = [(key, make.choice(WRONG_VALUES) if make.random() < 0.05 else value) for key, value in fields]
         fields += [(key, None) for key in ("Title", "a.b", "") if make.random() < 0.03]
@@ -177,7 +178,8 @@ def _requests(make: _Maker, stored: dict[str, list], person: str, genre: str) ->
     for kind, field in [("phrase", "title"), ("phrase", "description"), ("fuzzy", "title"), ("fuzzy", "description")]:
         requests += [(kind, "movies", field, make.text(3), True, None) for _ in range(15)]
     for movie in stored["stored_movies"][:12]:
-        requests.append(("phrase", "movies", "description", " ".join((movie["description"] or "").split()[2:6]), None, None))
+        quotation = " ".join((movie["description"] or "").split()[2:6])
+        requests.append(("phrase", "movies", "description", quotation, None, None))
         requests.append(("keyword", "movies", "title.raw", movie["title"], None, None))
         requests.append(("keyword", "movies", "id", movie["id"], None, None))
         requests += [("keyword", index, "film_ids", movie["id"], None, None) for index in ("genres", "persons")]
@@ -186,5 +188,6 @@ def _requests(make: _Maker, stored: dict[str, list], person: str, genre: str) ->
             requests.append(("nested", "movies", field, element.get("name"), None, make.maybe(element.get("id"), 0.5)))
     requests += [("keyword", "movies", "genre", name, None, None) for name in ("Drama", "", None)]
     requests += [("nested", "movies", "actors", text, None, person) for text in (None, "", "the", "star")]
-    requests += [("nested", index, "genres", text, None, genre) for index in ("movies", "genres") for text in (None, "")]
+    for index in ("movies", "genres"):
+        requests += [("nested", index, "genres", text, None, genre) for text in (None, "")]
     return [(request_id, *request) for request_id, request in enumerate(requests)]

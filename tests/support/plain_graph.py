@@ -55,7 +55,8 @@ def credit_components(dataset: Dataset):
 def change_distance(dataset: Dataset):
     edited = {"film_work": CHANGED_FILMS, "person": CHANGED_PERSONS}
     neighbours = _network(dataset)
-    hops = distances(neighbours, [(name, row["id"]) for name in edited for row in dataset.query(edited[name]).to_pylist()])
+    origins = [(entity, row["id"]) for entity, sql in edited.items() for row in dataset.query(sql).to_pylist()]
+    hops = distances(neighbours, origins)
     return [(*node, hops.get(node)) for node in neighbours]
 
 

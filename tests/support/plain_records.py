@@ -115,7 +115,8 @@ def _typed(value, data_type):
         return {field.name: _typed(value.get(field.name), field.dataType) for field in data_type}
     if isinstance(data_type, ArrayType) and isinstance(value, list):
         return [_typed(each, data_type.elementType) for each in value]
-    if data_type == DoubleType() and (type(value) in (int, float) or re.fullmatch(r"[0-9]+(\.[0-9]+)?", _text(value) or "")):
+    is_number = type(value) in (int, float) or re.fullmatch(r"[0-9]+(\.[0-9]+)?", _text(value) or "")
+    if data_type == DoubleType() and is_number:
         return float(value)
     if data_type.typeName() == "string" and isinstance(value, str):
         return value
@@ -171,5 +172,6 @@ def document_versions(dataset: Dataset):
 def stream_upsert_documents(dataset: Dataset):
     for kind in DOCUMENTS:
         for record_id, document in {write[1]["id"]: write for write in accepted(dataset, kind)}.values():
-            n_links = sum(len(document.get(name) or []) for name in ("genres", "director", "actors", "writers", "film_ids"))
+            lists = [document.get(name) for name in ("genres", "director", "actors", "writers", "film_ids")]
+            n_links = sum(len(each or []) for each in lists)
             yield kind, document["id"], record_id, document.get("title", document.get("name")), n_links

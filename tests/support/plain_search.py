@@ -21,11 +21,12 @@ def _counts(document: dict, field: str) -> Counter:
 
 @cache
 def _vectors(dataset: Dataset) -> dict[tuple, dict[str, Counter]]:
-    return {
-        (index, field): {row["id"]: counts for row in dataset.rows(f"stored_{index}") if (counts := _counts(row, field))}
-        for index, fields in TEXT_FIELDS.items()
-        for field in fields
-    }
+    vectors = {}
+    for index, fields in TEXT_FIELDS.items():
+        documents = dataset.rows(f"stored_{index}")
+        for field in fields:
+            vectors[index, field] = {row["id"]: counts for row in documents if (counts := _counts(row, field))}
+    return vectors
 
 
 def _requests(dataset: Dataset, kind: str, index: str | None = None, *fields: str) -> list[dict]:
@@ -96,7 +97,9 @@ def refresh_postings(dataset: Dataset):
     for movie in dataset.query(SYNC_MOVIES).to_pylist():
         for field in TEXT_FIELDS["movies"]:
             old, new = _vectors(dataset)["movies", field].get(movie["id"], Counter()), _counts(movie, field)
-            yield from ((field, word, movie["id"], old[word], new[word]) for word in old | new if old[word] != new[word])
+            for word in old | new:
+                if old[word] != new[word]:
+                    yield field, word, movie["id"], old[word], new[word]
 
 
 def term_statistics(dataset: Dataset):

@@ -93,7 +93,10 @@ RUSSIAN_ENDINGS = {
         "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно",
         "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены ить ыть ишь ую ю",
     ),
-    "noun": ("", "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю ия ья я"),
+    "noun": (
+        "",
+        "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь ию ью ю ия ья я",
+    ),
     "superlative": ("", "ейш ейше"),
     "derivational": ("", "ост ость"),
 }
@@ -122,8 +125,8 @@ def snowball_russian(word: str) -> str:
     plain = _first(_without(region, "reflexive"), region)
     adjective = _without(plain, "adjective")
     participle = None if adjective is None else _without(adjective, "participle")
-    region = _first(_without(region, "gerund"), participle, adjective, _without(plain, "verb"), _without(plain, "noun"), plain)
-    region = region.removesuffix("и")
+    verb, noun = _without(plain, "verb"), _without(plain, "noun")
+    region = _first(_without(region, "gerund"), participle, adjective, verb, noun, plain).removesuffix("и")
     derived = _without(region, "derivational")
     if derived is not None and len(borders) > 1 and len(head + derived) >= borders[1]:
         region = derived

@@ -23,7 +23,7 @@ def test_snapshot_load_sync_stream_replay_and_export(spark, tmp_path, run):
     run("rebuild --source ~/snapshot --indexes ~/indexes --state ~/state --postings ~/postings")
     assert by_id(movies.read()).keys() == {"f1", "f3", "f4"}
 
-    tables["film_work"] += [("f5", "Ponies", None, None, None, None, day(9)), ("f6", "Late", None, None, None, None, None)]
+    tables["film_work"] += [{"id": "f5", "title": "Ponies", "modified": day(9)}, {"id": "f6", "title": "Undated"}]
     tables["person_film_work"].pop()
     write_folder(tmp_path / "source", **tables)
     run("sync --source ~/source --indexes ~/indexes --state ~/state --postings ~/postings --lookback 60")

@@ -95,7 +95,8 @@ def test_every_held_out_or_unlabelled_film_gets_a_training_label(job, result, da
     held_out = {id_: id_.endswith(("0", "1", "2")) for id_ in labels}
     expected = [(id_, held_out[id_]) for id_ in labels if held_out[id_] or not labels[id_]]
     assert_same_rows(result.select(["id", "held_out"]), expected)
-    assert set(result["genre_id"].to_pylist()) <= {genre for id_ in labels if not held_out[id_] for genre in labels[id_]}
+    training_labels = {genre for id_ in labels if not held_out[id_] for genre in labels[id_]}
+    assert set(result["genre_id"].to_pylist()) <= training_labels
 
 
 @pytest.mark.parametrize("job", [models.estimate_ratings])

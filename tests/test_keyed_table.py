@@ -42,7 +42,7 @@ def test_a_deleted_key_is_gone_until_it_is_written_again(table):
 
 def test_a_failed_write_is_invisible_and_does_not_block_the_next(table):
     table.replace(rows(table, a=1))
-    failing = table.spark.range(0, 4, 1, 4).selectExpr("string(id) AS id", "IF(id = 3, raise_error('stop'), id) AS value")
+    failing = table.spark.range(4).selectExpr("string(id) AS id", "IF(id = 3, raise_error('stop'), id) AS value")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert table.version() == 1
@@ -62,7 +62,11 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(table):
 
 @pytest.mark.parametrize(
     ("columns", "problem"),
-    [(["*", "1 AS extra"], "unknown field extra"), (["id"], "missing field value"), (["id", "id AS value"], "is string")],
+    [
+        (["*", "1 AS extra"], "unknown field extra"),
+        (["id"], "missing field value"),
+        (["id", "id AS value"], "is string"),
+    ],
 )
 def test_rows_of_another_schema_are_refused(table, columns, problem):
     with pytest.raises(SchemaError, match=problem):

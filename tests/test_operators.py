@@ -14,6 +14,7 @@ from docviews.operators.nesting import collect_children
 from docviews.operators.ordering import max_before, nulls_last, number_in_groups, number_rows
 from docviews.operators.profile import frequent_values
 from docviews.operators.similarity import similar_sets
+from docviews.operators.skew import lookup
 from docviews.operators.validation import SchemaError, hold_to_schema, validate
 from tests.support.compare import assert_same_rows
 from tests.support.folders import day, frame
@@ -59,6 +60,16 @@ def test_children_of_a_hot_key_come_out_distinct_and_sorted(cluster_like):
     assert_same_rows(lists, [("hot", list(range(700)), ["r0", "r1", "r2"]), ("cold", [5], ["r"])])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_even_exact_copies(cluster_like, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = cluster_like.range(0, 4000, 1, 20).selectExpr(key)
+    table = cluster_like.range(1, 4000, 3).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
+    joined = lookup(rows, table, "key", how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert largest_share(joined) < 0.35
+
+
 def test_the_running_maximum_is_carried_across_blocks(cluster_like):
     make = random.Random(2)
     rows = [(group, step, step + make.randint(-30, 30)) for group in "ab" for step in make.sample(range(-99, 99), 60)]
@@ -99,7 +110,8 @@ def test_the_similarity_join_misses_no_pair(cluster_like, threshold, min_size):
 
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(cluster_like):
     value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 450 = 1 THEN 'warm' WHEN id % 9 != 2 THEN string(id) END AS v"
-    found = {row.id: row.n_rows for row in frequent_values(cluster_like.range(450_000).selectExpr(value), ["v"]).collect()}
+    rows = cluster_like.range(450_000).selectExpr(value)
+    found = {row.id: row.n_rows for row in frequent_values(rows, ["v"]).collect()}
     assert found == pytest.approx({"hot": 150_000, "warm": 1000}, abs=400)
 
 

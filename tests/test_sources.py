@@ -79,7 +79,8 @@ def test_edits_made_during_a_read_reach_the_index_in_the_next_cycle(spark, datab
         def steady_tables(self, names, folder):
             links = self.land(["genre_film_work"], folder)
             database.execute("""DELETE FROM content.genre_film_work WHERE "film_work_id" = 'f3'""")
-            database.execute('UPDATE content.film_work SET "modified" = ? WHERE "id" = ?', (day(8), "f3"), (day(9), "f2"))
+            touch = 'UPDATE content.film_work SET "modified" = ? WHERE "id" = ?'
+            database.execute(touch, (day(8), "f3"), (day(9), "f2"))
             return {**links, **self.land(["genre", "film_work"], folder)}
 
     for kind in (EditedMidway, DatabaseSource):

@@ -59,7 +59,8 @@ def test_the_patterns_agree_with_a_letter_by_letter_stemmer(spark):
     words = {"".join(letters) for size in range(1, 6) for letters in itertools.product("aeysdl", repeat=size)}
     for letters, endings in (("aeiouyybcdlstwzé1", english), ("аяиоёуйнстбвш", russian), ("аeтs", english + russian)):
         for _ in range(25_000):
-            words.add("".join(make.choices(letters, k=make.randint(1, 6)) + make.choices(endings, k=make.randint(0, 3))))
+            stem = make.choices(letters, k=make.randint(1, 6))
+            words.add("".join(stem + make.choices(endings, k=make.randint(0, 3))))
     assert_same_rows(analysed(spark, words).items(), [(word, [plain_text.term(word)]) for word in words])
 
 
@@ -74,7 +75,8 @@ def test_the_segment_join_finds_exactly_the_near_terms(cluster_like):
     words, typed = ({"".join(make.choices("abя𝒜", k=make.randint(1, 9))) for _ in range(n)} for n in (2000, 150))
 
     def in_field(values, column):
-        return frame(cluster_like, f"index_name string, field_name string, {column} string", [("i", "f", v) for v in values])
+        schema = f"index_name string, field_name string, {column} string"
+        return frame(cluster_like, schema, [("movies", "title", value) for value in values])
 
     found = near_terms(in_field(words, "term"), in_field(typed, "typed")).select("typed", "term", "distance")
     expected = [(a, b, plain_search.edit_distance(a, b)) for a in typed for b in words if plain_search.is_near(a, b)]
