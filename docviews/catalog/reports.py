@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docviews.catalog.views import digest
 from docviews.operators.rows import union_tagged
@@ -41,5 +43,10 @@ def outcome_digests(
     indexes: Sequence[Index], written: Mapping[str, DataFrame], before: Mapping[str, DataFrame]
 ) -> DataFrame:
     """The digest and outcome of every document that the indexes hold now."""
-    current = read_indexes(indexes)
-    return digests({name: with_outcome(current[name], written[name], before[name]) for name in current}, "outcome")
+    marked = [digests(read_indexes(indexes)), flagged_ids(written, "is_written"), flagged_ids(before, "existed")]
+    outcome = "CASE WHEN count(is_written) = 0 THEN 'kept' WHEN count(existed) = 0 THEN 'inserted' ELSE 'replaced' END"
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.expr(f"{outcome} AS outcome"), F.expr("max(label) AS label"), F.expr("max(n_links) AS n_links"))
+    )

@@ -8,10 +8,12 @@ plans stay short and a lost executor costs only the iteration under way.
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docviews.operators.graph_blocks import block_leaders, search_component
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
@@ -20,28 +22,36 @@ from docviews.storage import checkpoint, stage
 # A search frontier of at most this many nodes is broadcast.
 BROADCAST_ROWS = 500_000
 
-# This many frames may be combined in one plan before it is checkpointed.
-FRAMES_PER_PLAN = 32
+# The most edges that a task holds in memory at once.
+BLOCK_EDGES = 1_000_000
 
+# After every so many levels, a search tries to finish its remaining components one by one.
+LEVELS_PER_LEG = 8
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(node, component)`` for each node with an edge; ``component`` is one of the component's nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash, until no edge is left. The iterations grow with the logarithm of a
-    component's size, whatever its diameter.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes are ranked by a fresh hash,
+    and each merges into the lowest-ranked node that any block of edges connects it to, until no
+    edge is left. The iterations grow with the logarithm of a component's size at worst, whatever
+    its diameter.
 
     Merges are staged rather than checkpointed. A checkpoint inherits its plan's size estimate,
     which the two joins would cube in every iteration until planning outlasted the work.
     """
     merges = []
     for iteration in itertools.count():
-        own, other = f"xxhash64(src, {iteration})", f"xxhash64(dst, {iteration})"
-        best = F.expr(f"IF(min({other}) < {own}, min_by(dst, {other}), src)")
-        merges.append(stage(_both_ways(edges).groupBy("src").agg(best).toDF("node", "component")))
-        half_renamed = lookup(edges, merges[-1].toDF("src", "a"), "src")
-        renamed = lookup(half_renamed, merges[-1].toDF("dst", "b"), "dst", like=edges).where("a != b")
-        edges, n_edges = _counted(renamed.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
+        # For a fixed first argument this hash is one-to-one, so no two nodes share a rank.
+        rank = f"xxhash64({iteration}, {{}})".format
+        leaders = edges.selectExpr("src", "dst", rank("src"), rank("dst")).mapInArrow(
+            partial(block_leaders, block_edges=block_edges), "node BIGINT, leader BIGINT"
+        )
+        merged = stage(leaders.groupBy("node").agg(F.expr(f"min_by(leader, {rank('leader')}) AS component")))
+        merges.append(merged)
+        renamed = lookup(lookup(edges, merged.toDF("src", "a"), "src"), merged.toDF("dst", "b"), "dst", like=edges)
+        crossing = renamed.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+        edges, n_edges = _counted(crossing.distinct())
         if n_edges == 0:
             break
 
@@ -52,36 +62,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def hop_distances(edges: DataFrame, origins: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def hop_distances(
+    edges: DataFrame, origins: DataFrame, broadcast_rows: int = BROADCAST_ROWS, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """``(node, hops)`` for each node that can be reached from a distinct ``origins.node``.
 
-    Breadth-first search without a depth limit. A level's neighbours lie in the level before it,
-    itself or the next, so only two levels are consulted rather than all the visited nodes. Once
-    the search has passed its widest part, the edges behind it are dropped.
+    Breadth-first search without a depth limit. A few levels settle the dense part of a network,
+    and what lies beyond falls apart into thin components. Once each of those fits in a task they
+    are finished side by side, so a long chain does not cost a job per link.
     """
-    arcs = _both_ways(edges)
     frontier, width = _counted(origins.selectExpr("node", "0 AS hops"))
-    settled, recent, widest = [], [frontier], width
-    for hops in itertools.count(1):
-        if width == 0:
-            return union_all([*settled, *recent])
-        if settled and widest > broadcast_rows and width * 10 < widest:
-            behind = union_all(settled).selectExpr("node AS src")
-            arcs, widest = checkpoint(lookup(arcs, behind, "src", "left_anti")), 0
-        starts = frontier.selectExpr("node AS src")
-        if width <= broadcast_rows:
-            neighbours = arcs.join(F.broadcast(starts), "src", "left_semi")
-        else:
-            neighbours = lookup(arcs, starts, "src", "left_semi")
-        frontier, width = _counted(
-            union_all([neighbours.selectExpr("dst AS node", f"{hops} AS hops"), *recent])
-            .groupBy("node")
-            .agg(F.expr("min(hops) AS hops"))
-            .where(f"hops = {hops}")
-        )
-        settled, recent, widest = [*settled, *recent[:-1]], [recent[-1], frontier], max(widest, width)
-        if len(settled) == FRAMES_PER_PLAN:
-            settled = [checkpoint(union_all(settled).repartition("node"))]
+    levels = [frontier]
+    while width:
+        frontier, width = _counted(_next_level(edges, levels, is_narrow=width <= broadcast_rows))
+        levels.append(frontier)
+        if width and len(levels) % LEVELS_PER_LEG == 0:
+            behind = stage(union_all(levels[-LEVELS_PER_LEG - 1 : -1]).select("node"))
+            ahead = lookup(edges, behind.toDF("src"), "src", "left_anti")
+            edges = stage(lookup(ahead, behind.toDF("dst"), "dst", "left_anti", like=edges))
+            rest = _search_by_component(edges, stage(frontier), block_edges)
+            if rest is not None:
+                return union_all([*levels, rest])
+    return union_all(levels)
+
+
+def _next_level(edges: DataFrame, levels: list[DataFrame], is_narrow: bool) -> DataFrame:
+    """A level's neighbours lie in the level before it, itself or the next, so older ones need no look."""
+    arcs, starts = _both_ways(edges), levels[-1].selectExpr("node AS src")
+    if is_narrow:
+        leaving = arcs.join(F.broadcast(starts), "src", "left_semi")
+    else:
+        leaving = lookup(arcs, starts, "src", "left_semi")
+    return (
+        union_all([leaving.selectExpr("dst AS node", f"{len(levels)} AS hops"), *levels[-2:]])
+        .groupBy("node")
+        .agg(F.expr("min(hops) AS hops"))
+        .where(f"hops = {len(levels)}")
+    )
+
+
+def _search_by_component(edges: DataFrame, frontier: DataFrame, block_edges: int) -> DataFrame | None:
+    """All levels beyond the frontier, or None if one of its components is too large for a task."""
+    nodes = connected_components(edges, block_edges).join(frontier, "node", "left")
+    reachable = nodes.where("hops IS NOT NULL").select("component").distinct()
+    sources = lookup(nodes, reachable, "component", "left_semi").withColumnRenamed("node", "src")
+    arcs = checkpoint(lookup(_both_ways(edges), sources, "src"))
+    if not arcs.groupBy("component").count().where(f"count > {2 * block_edges}").isEmpty():
+        return None
+    return arcs.groupBy("component").applyInArrow(search_component, "node BIGINT, hops INT")
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chunk_size: int = 4096) -> DataFrame:

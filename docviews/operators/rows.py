@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docviews.functions.literals import literal, quoted
+from docviews.operators.sizing import narrowed
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -34,7 +35,7 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     The keys are never forced into a broadcast: on a first load they are the whole table. For
     rows among which an id may be hot, see ``skew.restrict_links``.
     """
-    return rows if keys is None else rows.join(keys, "id", "left_semi")
+    return rows if keys is None else narrowed(rows, keys, "id").join(keys, "id", "left_semi")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

@@ -7,9 +7,14 @@ an input of unknown size, such as a database table, counts as large.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StringType
 
+from docviews.functions.literals import literal
 from docviews.storage import stage
 
+# The longest list of keys that is handed to a source as a filter. Some databases take no more.
+MAX_PUSHED_KEYS = 1000
+
 
 def fits_in_tasks(rows: DataFrame, n_tasks: int = 1) -> bool:
     """Whether everything that a plan scans is within the advised partition size, times ``n_tasks``."""
@@ -26,8 +31,7 @@ def is_broadcastable(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work; a large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if fits_in_tasks(rows, cores) else rows
+    return rows if _is_large(rows) else rows.repartition(_cores(rows))
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -36,7 +40,32 @@ def measured(rows: DataFrame) -> DataFrame:
     The planner assumes that a filter keeps every row, and would shuffle both sides of the next
     join whole. Knowing the true size, it can broadcast the selection instead.
     """
-    return rows if fits_in_tasks(rows, rows.sparkSession.sparkContext.defaultParallelism) else stage(rows)
+    return stage(rows) if _is_large(rows) else rows
+
+
+def narrowed(scan: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Filter a large scan by the keys of its join partner, if that has few; otherwise leave it whole.
+
+    As a list of constants the keys reach the source, so that a database uses its index and
+    Parquet skips row groups. The join that follows gives the same rows either way.
+    """
+    if not (_is_large(scan) and is_broadcastable(partner)):
+        return scan
+    if not isinstance(partner.schema[key].dataType, (StringType, IntegralType)):
+        return scan
+    keys = partner.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(keys) > MAX_PUSHED_KEYS:
+        return scan
+    return scan.where(f"{key} IN ({', '.join(literal(row[0]) for row in keys)})" if keys else "false")
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_large(rows: DataFrame) -> bool:
+    """Whether the input is more than one wave of tasks."""
+    return not fits_in_tasks(rows, _cores(rows))
 
 
 def _scanned_bytes(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from docviews.operators.profile import frequent_values
-from docviews.operators.sizing import is_broadcastable
+from docviews.operators.sizing import is_broadcastable, narrowed
 
 # At most this many keys of one join are salted; any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -27,16 +27,21 @@ def lookup(
 ) -> DataFrame:
     """Join rows with hot keys to a table that has few rows per key; ``how`` is inner or a left kind.
 
-    If either side is small, Spark's own join is used. Otherwise a pass over the keys finds the
-    hot ones, their rows are salted, and their table rows are repeated for each salt. If ``rows``
-    is costly to compute, ``like`` can name a cheaper frame that has the same keys.
+    If either side is small, Spark broadcasts it. Otherwise a pass over the keys finds the hot
+    ones, their rows are salted, and their table rows are repeated for each salt. If ``rows`` is
+    costly to compute, ``like`` can name a cheaper frame that has the same keys.
     """
     key = [on] if isinstance(on, str) else list(on)
+    if is_broadcastable(table):
+        keeps_only_matches = how in ("inner", "left_semi")
+        return (narrowed(rows, table, key[-1]) if keeps_only_matches else rows).join(table, key, how)
+    if is_broadcastable(rows):
+        return rows.join(narrowed(table, rows, key[-1]), key, how)
+
     key_hash = f"xxhash64({', '.join(key)})"
     # Equal keys of different types have different hashes, and so could not be given matching salts.
     same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
-    may_salt = same_types and not is_broadcastable(table) and not is_broadcastable(rows)
-    hot = _salts_by_hash(rows if like is None else like, key_hash) if may_salt else {}
+    hot = _salts_by_hash(rows if like is None else like, key_hash) if same_types else {}
     if not hot:
         return rows.join(table, key, how)
 

@@ -11,6 +11,7 @@ from time import sleep
 
 from pyspark.sql import DataFrame
 
+from docviews.functions.literals import EPOCH
 from docviews.plans.index import Index
 from docviews.plans.policies import Policy, newest_edit
 from docviews.plans.view import ChangePath
@@ -74,17 +75,22 @@ class Sync:
 
     def verify_source(self) -> None:
         """Raise if a table that the indexes read lacks a declared column or has it with another type."""
-        side_by_side(self.source.spark, self.source.verify, table_names(self.indexes))
+        side_by_side(self.source.spark, self.source.verify, self._table_names)
 
     @property
     def _paths(self) -> list[ChangePath]:
         return [path for index in self.indexes for path in index.view.paths]
 
+    @property
+    def _table_names(self) -> list[str]:
+        return sorted({name for index in self.indexes for name in index.view.table_names})
+
     def _serve(self, write: Callable[[Index, Tables], DataFrame], before: Positions) -> dict[str, DataFrame]:
         spark = self.source.spark
         after = self.policy(self._paths, self.source.tables(), before)
+        reads_everything = any(before[key] <= EPOCH < after[key] for key in before)
         with scratch_folder(spark) as scratch:
-            tables = self.source.steady_tables(table_names(self.indexes), scratch)
+            tables = self.source.bulk_tables(self._table_names, scratch) if reads_everything else self.source.tables()
 
             def serve(index: Index) -> tuple[str, DataFrame]:
                 written = write(index, tables)
@@ -93,8 +99,3 @@ class Sync:
                 return index.view.name, written
 
             return dict(map(serve, self.indexes) if self.in_turn else side_by_side(spark, serve, self.indexes))
-
-
-def table_names(indexes: Sequence[Index]) -> list[str]:
-    """Every source table that some index reads."""
-    return sorted(set().union(*(index.view.table_names for index in indexes)))

@@ -47,8 +47,8 @@ class Source(ABC):
         """A fresh look at the source."""
         return _TablesOnDemand(self.read)
 
-    def steady_tables(self, names: Iterable[str], folder: str) -> Tables:
-        """Tables that give the same rows however often they are scanned, landed in ``folder`` if need be."""
+    def bulk_tables(self, names: Iterable[str], folder: str) -> Tables:
+        """Tables that are cheap to scan whole several times, as a full load does; landed in ``folder`` if need be."""
         return self.land(names, folder)
 
     def verify(self, name: str) -> None:

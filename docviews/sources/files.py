@@ -26,8 +26,8 @@ class FileSource(Source):
     def found_schema(self, name: str) -> StructType:
         return self.spark.read.load(self._path(name), self.file_format).schema
 
-    def steady_tables(self, names: Iterable[str], folder: str) -> Tables:
-        """Spark lists a table's files once, when it is opened, so nothing needs to be copied."""
+    def bulk_tables(self, names: Iterable[str], folder: str) -> Tables:
+        """Files are scanned where they lie."""
         return self.tables()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

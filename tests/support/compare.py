@@ -47,3 +47,7 @@ def type_name(data_type: pa.DataType) -> str:
 
 def columns_of(table: pa.Table) -> str:
     return ", ".join(f"{field.name} {type_name(field.type)}" for field in table.schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from docviews.operators import graph
 from tests.support import plain_graph
 from tests.support.compare import assert_same_rows
@@ -20,17 +22,19 @@ def build(spark, chain_length):
     return frame(spark, "src bigint, dst bigint", pairs), neighbours
 
 
-def test_components_of_a_long_chain(spark):
-    edges, neighbours = build(spark, 900)
+def test_components_of_a_long_chain_that_is_scattered_over_tasks(cluster_like):
+    edges, neighbours = build(cluster_like, 200)
     found = defaultdict(list)
-    for node, component in graph.connected_components(edges).collect():
+    for node, component in graph.connected_components(edges.repartition("src")).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_graph.components(neighbours)))
 
 
-def test_distances_have_no_depth_limit(spark):
-    edges, neighbours = build(spark, 40)
-    found = graph.hop_distances(edges, frame(spark, "node bigint", [(1000,), (5000,)]), broadcast_rows=50)
+@pytest.mark.parametrize(("chain_length", "block_edges"), [(900, 1000), (30, 20), (10, 1)])
+def test_distances_have_no_depth_limit_whether_or_not_the_rest_fits_a_task(spark, chain_length, block_edges):
+    edges, neighbours = build(spark, chain_length)
+    origins = frame(spark, "node bigint", [(1000,), (5000,)])
+    found = graph.hop_distances(edges, origins, broadcast_rows=50, block_edges=block_edges)
     assert_same_rows(found, plain_graph.distances(neighbours, [1000, 5000]).items())
 
 

@@ -10,13 +10,10 @@ from docviews.catalog.schemas import DOCUMENTS, TEXT_FIELDS
 from docviews.operators.payloads import accepted_writes, judge_writes
 from docviews.search.postings import corpus_texts, postings, term_vectors
 from docviews.storage import stage
+from tests.support.compare import plan_of
 from tests.support.folders import day
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def folder(cluster_like, open_dataset):
     return DataFolder(cluster_like, open_dataset("sf0.01").path)

@@ -14,7 +14,7 @@ from docviews.operators.changes import changed_since
 from docviews.operators.validation import SchemaError
 from docviews.sources import DatabaseSource, FileSource, open_source
 from docviews.sources.database import is_lost_connection
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.folders import day, frame, write_folder
 from tests.support.small_catalog import by_id, small_tables
 
@@ -69,14 +69,29 @@ def test_every_row_is_read_once_however_the_read_is_split(spark, connections):
 
 def test_the_time_filter_and_column_list_reach_the_database(spark, database):
     changes = changed_since(DatabaseSource(spark, database.url, SOURCE_TABLES, "content").read("film_work"), day(5))
-    plan = changes._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(changes)
     assert "*GreaterThanOrEqual(modified" in plan and "title" not in plan
     assert_same_rows(changes, [("f4", day(5))])
 
 
+def test_a_few_documents_are_fetched_from_the_database_by_key(spark, database):
+    tables = DatabaseSource(spark, database.url, SOURCE_TABLES, "content").tables()
+    documents = GENRES.documents(tables, frame(spark, "id string", [("g1",), ("it's gone",), (None,)]))
+    scans = [line for line in plan_of(documents).splitlines() if "Scan JDBCRelation" in line]
+    assert len(scans) == 2 and all("*In(" in scan for scan in scans)
+    assert_same_rows(documents, [("g1", "Action", "fast", ["f1", "f4"])])
+
+
+def test_more_keys_than_a_filter_takes_are_all_still_found(spark, database, monkeypatch):
+    monkeypatch.setattr("docviews.operators.sizing.MAX_PUSHED_KEYS", 1)
+    tables = DatabaseSource(spark, database.url, SOURCE_TABLES, "content").tables()
+    keys = frame(spark, "id string", [("g1",), ("g2",), ("g3",)])
+    assert_same_rows(GENRES.documents(tables, keys), GENRES.documents(tables))
+
+
 def test_edits_made_during_a_read_reach_the_index_in_the_next_cycle(spark, database, tmp_path):
     class EditedMidway(DatabaseSource):
-        def steady_tables(self, names, folder):
+        def bulk_tables(self, names, folder):
             links = self.land(["genre_film_work"], folder)
             database.execute("""DELETE FROM content.genre_film_work WHERE "film_work_id" = 'f3'""")
             touch = 'UPDATE content.film_work SET "modified" = ? WHERE "id" = ?'
