@@ -60,8 +60,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete_if: str | None = None) -> DataFrame:
         """Insert or replace rows, one per key, and return them as written.
 
-        Rows that meet the SQL condition ``delete_if`` remove their key instead.
+        Rows that meet the SQL condition ``delete_if`` remove their key instead. A table's first
+        rows, usually by far the most, become its full copy, which readers need not shuffle.
         """
+        if not self._current():
+            return self.replace(rows.where(f"({delete_if}) IS NOT TRUE") if delete_if else rows)
         rows = hold_to_schema(rows, self.schema)
         if delete_if:
             rows = rows.selectExpr("*", f"{delete_if} AS _deleted")
@@ -82,7 +85,7 @@ class KeyedTable:
         return max((write.number for write in self._current()), default=0)
 
     def keys_upserted_after(self, version: int) -> DataFrame:
-        """The distinct keys of the deltas that finished after a version."""
+        """The distinct keys of the upserts that finished after a version other than 0."""
         later = [write for write in self._writes() if write.number > version and write.kind == "delta"]
         return self._scan([write.path for write in later if self._is_finished(write)]).select(*self.key).distinct()
 
