@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from docviews.catalog.schemas import ENTITIES
 from docviews.catalog.views import MOVIES
-from docviews.functions.literals import quoted_list
+from docviews.functions.literals import quoted, quoted_list
 from docviews.functions.times import month_start, period_number
 from docviews.operators.ordering import max_before
-from docviews.operators.rows import union_all, union_tagged
+from docviews.operators.rows import restrict_to_keys, union_all, union_tagged
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup, restrict_links
+from docviews.plans.view import Link
 from docviews.sinks.positions import Positions
 from docviews.sources import Tables
 from docviews.storage import stage
@@ -33,7 +34,7 @@ def fanout_of_edits(tables: Tables, positions: Positions) -> DataFrame:
     for path in MOVIES.paths:
         edited[path.table] = measured(path.edits(tables, positions[path.state_key]).select("id"))
         if path.link:
-            links = tables[path.link.table].selectExpr(f"{path.link.source} AS id", "film_work_id")
+            links = _film_links(tables, path.link)
             linked[path.table] = restrict_links(links, id=edited[path.table], film_work_id=tables["film_work"])
     edited_films = edited.pop("film_work")
     causes = stage(union_tagged(linked, "entity").distinct())
@@ -52,6 +53,20 @@ def fanout_of_edits(tables: Tables, positions: Positions) -> DataFrame:
     return union_all(tallies).groupBy("entity", "id").agg(*totals)
 
 
+def rebuilds_per_entity(tables: Tables, notices: DataFrame) -> DataFrame:
+    """``(entity, id, n_rebuilds)`` for each noticed entity that reaches any existing film."""
+    films = tables["film_work"].selectExpr("id AS film_work_id")
+    reached = {}
+    for path in MOVIES.paths:
+        noticed = notices.where(f"entity = {quoted(path.table)}").select("id").distinct()
+        if path.link:
+            links = measured(restrict_links(_film_links(tables, path.link), id=noticed))
+            reached[path.table] = lookup(links, films, "film_work_id")
+        else:
+            reached[path.table] = restrict_to_keys(tables["film_work"], noticed).selectExpr("id", "id AS film_work_id")
+    return union_tagged(reached, "entity").distinct().groupBy("entity", "id").agg(F.expr("count(*) AS n_rebuilds"))
+
+
 def notices_missed_by_polling(feed: DataFrame, interval: timedelta = timedelta(minutes=1)) -> DataFrame:
     """The notices whose edit is older than the position that a poller had saved before they arrived."""
     notices = (
@@ -99,7 +114,7 @@ def rebuild_volume_by_month(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     for path in MOVIES.paths:
         edits = tables[path.table].where("modified IS NOT NULL").select("id", "modified")
         if path.link:
-            links = tables[path.link.table].selectExpr(f"{path.link.source} AS id", "film_work_id")
+            links = _film_links(tables, path.link)
             reached = lookup(restrict_links(links, film_work_id=tables["film_work"]), edits, "id", like=links)
             edits = reached.selectExpr("film_work_id AS id", "modified")
         changes.append(edits)
@@ -114,3 +129,7 @@ def rebuild_volume_by_month(tables: Tables, sketch_bits: int = 14) -> DataFrame:
             f"hll_sketch_estimate(hll_union_agg(films) OVER ({from_then_on})) AS n_since",
         )
     )
+
+
+def _film_links(tables: Tables, link: Link) -> DataFrame:
+    return tables[link.table].selectExpr(f"{link.source} AS id", "film_work_id")

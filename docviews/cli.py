@@ -25,6 +25,7 @@ from docviews.sinks.bulk import bulk_actions, write_bulk_files
 from docviews.sinks.delivery import HttpReceiver, deliver
 from docviews.sinks.positions import PositionStore
 from docviews.sources import DatabaseSource, FileSource, Source
+from docviews.storage import scratch_folder
 from docviews.streaming import runner
 from docviews.streaming.notices import NoticeSync
 
@@ -41,8 +42,10 @@ def sync(spark: SparkSession, args: argparse.Namespace) -> None:
         args.lookback,
         POLICIES[args.policy],
     )
-    for _ in job.poll(args.pause, cycles=None if args.forever else 1):
-        logging.getLogger(__name__).info("Cycle finished.")
+    if args.forever:
+        job.poll(args.pause)
+    else:
+        next(job.cycles())
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,11 +82,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a data folder."""
-    result = all_jobs()[args.job](spark, args.data)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        result.show()
+    with scratch_folder(spark):
+        result = all_jobs()[args.job](spark, args.data)
+        if args.to:
+            result.write.parquet(args.to)
+        else:
+            result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

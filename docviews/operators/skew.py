@@ -47,7 +47,7 @@ def lookup(
 
     hashes, counts = ", ".join(f"{each}L" for each in hot), ", ".join(f"{each}L, {n}" for each, n in hot.items())
     n_salts = f"IF({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
-    # The partition parts even exact copies and, unlike a random number, is the same when a task is run again.
+    # The partition id separates even exact copies and, unlike a random number, stays the same on a task's retry.
     salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {n_salts}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

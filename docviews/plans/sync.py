@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -59,19 +58,21 @@ class Sync:
         """Replace every index by a full load, and save positions from which cycles can go on."""
         return self._serve(Index.load, with_defaults({}, (path.state_key for path in self._paths)))
 
-    def poll(
-        self, pause: timedelta = PAUSE, cycles: int | None = None, backoff: Backoff = Backoff()
-    ) -> Iterator[dict[str, DataFrame]]:
-        """Run cycles with a pause between them, for ever by default, and yield what each one wrote.
+    def poll(self, pause: timedelta = PAUSE) -> None:
+        """Run cycles for ever."""
+        for number, _ in enumerate(self.cycles(pause), 1):
+            logger.info("Cycle %d finished.", number)
+
+    def cycles(self, pause: timedelta = PAUSE, backoff: Backoff = Backoff()) -> Iterator[dict[str, DataFrame]]:
+        """Run a cycle for each item that is asked for, with a pause between them, and yield what it wrote.
 
         The source's columns are verified once, at the start. A cycle that loses its connection
         is run again from the saved positions.
         """
-        backoff.run(self.verify_source, is_lost_connection)
-        for number in itertools.islice(itertools.count(), cycles):
-            if number:
-                sleep(pause.total_seconds())
-            yield backoff.run(self.run_cycle, is_lost_connection)
+        backoff.run(self.verify_source, self._may_pass)
+        while True:
+            yield backoff.run(self.run_cycle, self._may_pass)
+            sleep(pause.total_seconds())
 
     def verify_source(self) -> None:
         """Raise if a table that the indexes read lacks a declared column or has it with another type."""
@@ -85,6 +86,10 @@ class Sync:
     def _table_names(self) -> list[str]:
         return sorted({name for index in self.indexes for name in index.view.table_names})
 
+    def _may_pass(self, error: Exception) -> bool:
+        """A lost connection may come back, unless it is the one to Spark itself, which then raises here."""
+        return is_lost_connection(error) and bool(self.source.spark.version)
+
     def _serve(self, write: Callable[[Index, Tables], DataFrame], before: Positions) -> dict[str, DataFrame]:
         spark = self.source.spark
         after = self.policy(self._paths, self.source.tables(), before)

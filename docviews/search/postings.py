@@ -13,7 +13,7 @@ from docviews.functions import text
 from docviews.functions.arrays import once, value_counts
 from docviews.functions.literals import quoted
 from docviews.operators.rows import restrict_to_keys, union_tagged
-from docviews.operators.sizing import spread
+from docviews.operators.sizing import measured, spread
 from docviews.sinks.table import KeyedTable
 
 FIELD_KEY = ["index_name", "field_name"]
@@ -25,8 +25,8 @@ TextFields = Mapping[str, Sequence[str]]
 
 def field_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``(id, field_name, text)``. A list's elements are joined by spaces, which no token spans."""
-    pairs = ", ".join(f"{quoted(field)}, concat_ws(' ', {field})" for field in fields)
-    return documents.selectExpr("id", f"stack({len(fields)}, {pairs}) AS (field_name, text)")
+    pairs = ", ".join(f"struct({quoted(field)}, concat_ws(' ', {field}))" for field in fields)
+    return documents.selectExpr("id", f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<field_name STRING, text STRING>>))")
 
 
 def corpus_texts(documents: Mapping[str, DataFrame], fields: TextFields) -> DataFrame:
@@ -100,7 +100,7 @@ class PostingsTable(KeyedTable):
 
     def differences(self, index_name: str, rebuilt: DataFrame) -> DataFrame:
         """The postings whose count changes with some rebuilt documents: ``tf_before`` and ``tf_after``."""
-        old = restrict_to_keys(self.read().where(f"index_name = {quoted(index_name)}"), rebuilt)
+        old = restrict_to_keys(self.read().where(f"index_name = {quoted(index_name)}"), measured(rebuilt.select("id")))
         new = self._postings_of(spread(corpus_texts({index_name: rebuilt}, {index_name: self.fields[index_name]})))
         return (
             union_tagged({"old": old, "new": new}, "side")

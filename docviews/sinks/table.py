@@ -6,10 +6,11 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from docviews import storage
+from docviews.functions.literals import literal
 from docviews.operators.rows import literal_rows, upsert
 from docviews.operators.validation import hold_to_schema
 
@@ -53,6 +54,11 @@ class KeyedTable:
         merged = upsert(rows.selectExpr("*", "false AS _deleted"), changes, self.key, version)
         return merged.where("_deleted IS NOT TRUE").drop("_deleted")
 
+    def get(self, *key: str | int) -> Row | None:
+        """The row of one key, or None. For many keys, join with ``read()`` instead."""
+        conditions = [f"{name} = {literal(value)}" for name, value in zip(self.key, key, strict=True)]
+        return self.read().where(" AND ".join(conditions)).first()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap in a whole new content, and return it as written."""
         return self._scan([self._add("full", hold_to_schema(rows, self.schema))])

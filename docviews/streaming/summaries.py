@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docviews.functions.literals import quoted
 from docviews.functions.times import period_start
 from docviews.operators.intervals import merge_intervals
 from docviews.operators.rows import union_tagged
 from docviews.operators.sizing import measured
-from docviews.operators.skew import lookup, restrict_links
-from docviews.plans.view import Link, View
+from docviews.operators.skew import lookup
 from docviews.sinks.table import KeyedTable
-from docviews.sources import Tables
+from docviews.storage import scratch_folder
 
 ENTITY_KEY = ["entity", "id"]
 
@@ -51,10 +49,11 @@ class RunningSummary(ABC):
         seen = self.ledger.read().where(f"seen_at < {version}")
         fresh = notices.distinct()
         if version:
-            # Ids rise with time, so this filter skips nearly all of the ledger's files.
+            # Where ids rise with time, this filter skips nearly all of the ledger's files.
             low, high = notices.selectExpr("coalesce(min(change_id), 0)", "coalesce(max(change_id), 0)").first()
             fresh = fresh.join(seen.where(f"change_id BETWEEN {low} AND {high}"), "change_id", "left_anti")
-        self.fold(self.ledger.upsert(fresh.selectExpr("*", f"{version}L AS seen_at")), seen)
+        with scratch_folder(self.table.spark):
+            self.fold(self.ledger.upsert(fresh.selectExpr("*", f"{version}L AS seen_at")), seen)
 
 
 class LatestChanges(RunningSummary):
@@ -107,50 +106,36 @@ class EditBursts(RunningSummary):
 class CycleLoad(RunningSummary):
     """One row per sync cycle: the notices that arrived in it, their entities and the rebuilds these demand.
 
-    ``tables`` is called for every batch. ``root_table`` holds the entities of the view's documents.
+    ``count_rebuilds`` is given each batch's notices and returns ``(entity, id, n_rebuilds)``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        view: View,
-        root_table: str,
-        tables: Callable[[], Tables],
+        count_rebuilds: Callable[[DataFrame], DataFrame],
         cycle: timedelta = timedelta(minutes=1),
     ):
         schema = "cycle_start TIMESTAMP, n_notices BIGINT, n_entities BIGINT, n_rebuilds BIGINT"
         super().__init__(spark, root, schema, ["cycle_start"])
-        self.view = view
-        self.root_table = root_table
-        self.tables = tables
+        self.count_rebuilds = count_rebuilds
         self.cycle = cycle
 
     def fold(self, fresh: DataFrame, seen: DataFrame) -> None:
-        cycle_start = f"{period_start('arrived_at', self.cycle)} AS cycle_start"
-        visit = ["cycle_start", *ENTITY_KEY]
-        cycles = fresh.selectExpr(cycle_start).distinct()
-        earlier = seen.selectExpr(cycle_start, *ENTITY_KEY).join(cycles, "cycle_start", "left_semi")
-        additions = (
-            union_tagged({"fresh": fresh.selectExpr(cycle_start, *ENTITY_KEY), "earlier": earlier}, "age")
-            .groupBy(*visit)
+        """An entity adds to a cycle only with its first notice there, which an earlier batch may have brought."""
+        visit = [f"{period_start('arrived_at', self.cycle)} AS cycle_start", *ENTITY_KEY]
+        visits = fresh.selectExpr(*visit)
+        oldest_cycle = f"timestamp_micros({visits.selectExpr('coalesce(min(unix_micros(cycle_start)), 0)').first()[0]})"
+        earlier_visits = seen.where(f"arrived_at >= {oldest_cycle}").selectExpr(*visit)
+        tallies = (
+            union_tagged({"fresh": visits, "earlier": earlier_visits}, "age")
+            .groupBy(*visits.columns)
             .agg(F.expr("count_if(age = 'fresh') AS n_notices"), F.expr("bool_and(age = 'fresh') AS is_new"))
-            .join(self._rebuilds_per_entity(fresh), ENTITY_KEY, "left")
-            .selectExpr("cycle_start", "n_notices", "IF(is_new, 1L, 0L)", "IF(is_new, coalesce(count, 0), 0)")
+            .where("n_notices > 0")
+        )
+        additions = lookup(tallies, measured(self.count_rebuilds(fresh)), ENTITY_KEY, "left", like=fresh).selectExpr(
+            "cycle_start", "n_notices", "IF(is_new, 1L, 0L)", "IF(is_new, coalesce(n_rebuilds, 0), 0)"
         )
         totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_notices", "n_entities", "n_rebuilds")]
-        before = self.table.read().join(cycles, "cycle_start", "left_semi")
+        before = self.table.read().join(visits.select("cycle_start").distinct(), "cycle_start", "left_semi")
         self.table.upsert(before.union(additions).groupBy("cycle_start").agg(*totals))
-
-    def _rebuilds_per_entity(self, notices: DataFrame) -> DataFrame:
-        """``(entity, id, count)``: how many existing documents each noticed entity reaches."""
-        tables = self.tables()
-        existing = tables[self.root_table].selectExpr("id AS target")
-        counts = {}
-        for path in self.view.paths:
-            link = path.link or Link(path.table, path.key, path.key)
-            pairs = tables[link.table].selectExpr(f"{link.source} AS id", f"{link.target} AS target")
-            noticed = notices.where(f"entity = {quoted(path.table)}").select("id").distinct()
-            reached = lookup(measured(restrict_links(pairs, id=noticed)), existing, "target")
-            counts[path.table] = reached.distinct().groupBy("id").count()
-        return union_tagged(counts, "entity")

@@ -30,6 +30,7 @@ def test_the_last_write_of_a_key_replaces_the_whole_row(table):
     table.upsert(rows(table, c=None))
     assert_same_rows(table.read(), [("a", 1), ("b", 3), ("c", None)])
     assert_same_rows(table.keys_upserted_after(1), [("b",), ("c",)])
+    assert (table.get("b").value, table.get("absent")) == (3, None)
 
 
 def test_a_deleted_key_is_gone_until_it_is_written_again(table):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from itertools import islice
 
 import pytest
 
@@ -156,7 +157,7 @@ def test_polling_pauses_between_cycles_and_waits_out_lost_connections(site, monk
 
     monkeypatch.setattr(sync.source, "read", flaky_read)
     monkeypatch.setattr("docviews.plans.sync.sleep", pauses.append)
-    written = [cycle["genres"].count() for cycle in sync.poll(cycles=2, backoff=Backoff(sleep=waits.append))]
+    written = [cycle["genres"].count() for cycle in islice(sync.cycles(backoff=Backoff(sleep=waits.append)), 2)]
     assert (written, pauses, waits) == ([3, 2], [60], [0.2, 0.4, 0.8])
 
 
