@@ -11,7 +11,7 @@ from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
 from docviews.catalog.service import open_sync
 from docviews.catalog.views import PATHS, VIEWS
 from docviews.plans.sync import Sync
-from docviews.plans.view import View
+from docviews.plans.view import ChangePath, View
 from docviews.session import run_together
 from docviews.sinks.positions import Positions, collect_positions, with_defaults
 from docviews.sources import FileSource
@@ -44,9 +44,13 @@ class DataFolder:
         """The stored documents of every index."""
         return {name: self.stored(name) for name in DOCUMENTS}
 
+    def edits(self, path: ChangePath) -> DataFrame:
+        """The change set of a path's driving table since its saved position."""
+        return path.edits(self.tables, self.positions[path.state_key])
+
     def due_ids(self, view: View) -> DataFrame:
         """The ids that a cycle from the saved positions would rebuild."""
-        return view.due_ids(self.tables, partial(self.stored, view.name), self.positions)
+        return view.affected_ids(self.tables, partial(self.stored, view.name), self.edits)
 
     def requests(self, kind: str) -> DataFrame:
         """The saved searches of one kind."""

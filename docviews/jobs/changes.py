@@ -22,23 +22,23 @@ from docviews.sinks.positions import PositionStore, collect_positions
 
 def changed_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films edited since the movies index last looked."""
-    return _edits(DataFolder(spark, data_dir), views.FILM_EDITS)
+    return DataFolder(spark, data_dir).edits(views.FILM_EDITS)
 
 
 def changed_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres edited since the genres index last looked."""
-    return _edits(DataFolder(spark, data_dir), views.GENRE_EDITS)
+    return DataFolder(spark, data_dir).edits(views.GENRE_EDITS)
 
 
 def changed_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons edited since the persons index last looked."""
-    return _edits(DataFolder(spark, data_dir), views.PERSON_EDITS)
+    return DataFolder(spark, data_dir).edits(views.PERSON_EDITS)
 
 
 def changed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edited films, genres and persons together, each under the key of its position."""
     folder = DataFolder(spark, data_dir)
-    return rows.union_tagged({p.state_key: _edits(folder, p) for p in views.PATHS if not p.link}, "state_key")
+    return rows.union_tagged({p.state_key: folder.edits(p) for p in views.PATHS if not p.link}, "state_key")
 
 
 def films_by_changed_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def affected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     work = {}
     for view in views.VIEWS:
-        reached = {path.state_key: path.reach(folder.tables, _edits(folder, path)) for path in view.paths}
+        reached = {path.state_key: path.reach(folder.tables, folder.edits(path)) for path in view.paths}
         if view.name in views.FILM_LIST_PATHS:
             reached["removed_link"] = _removed_links(folder, view.name).drop("lost_id")
         entities = folder.tables[views.ENTITY_TABLES[view.name]]
@@ -107,7 +107,7 @@ def earliest_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index, how long each id has been out of date: its earliest change over all current links."""
     folder = DataFolder(spark, data_dir)
     reached = {
-        view.name: rows.union_all(path.reach(folder.tables, _edits(folder, path)) for path in view.paths)
+        view.name: rows.union_all(path.reach(folder.tables, folder.edits(path)) for path in view.paths)
         for view in views.VIEWS
     }
     return changes.earliest_change(rows.union_tagged(reached, "index_name"), "index_name")
@@ -152,10 +152,6 @@ def advance_watermarks(spark: SparkSession, data_dir: str, policy: str = "high")
     return rows.literal_rows(spark, report, StructType.fromDDL(schema))
 
 
-def _edits(folder: DataFolder, path: ChangePath) -> DataFrame:
-    return path.edits(folder.tables, folder.positions[path.state_key])
-
-
 def _keys(spark: SparkSession, data_dir: str, paths: Sequence[ChangePath]) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     return keys_by_path(paths, folder.tables, folder.positions)
@@ -163,4 +159,4 @@ def _keys(spark: SparkSession, data_dir: str, paths: Sequence[ChangePath]) -> Da
 
 def _removed_links(folder: DataFolder, index_name: str) -> DataFrame:
     path = views.FILM_LIST_PATHS[index_name]
-    return path.removed_links(folder.tables, folder.stored(index_name), _edits(folder, path))
+    return path.removed_links(folder.tables, folder.stored(index_name), folder.edits(path))

@@ -26,7 +26,7 @@ BROADCAST_ROWS = 500_000
 BLOCK_EDGES = 1_000_000
 
 # After every so many levels, a search tries to finish its remaining components one by one.
-LEVELS_PER_LEG = 8
+LEVELS_PER_LEG = 16
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

@@ -66,5 +66,9 @@ def _exact_text(field: StructField) -> str:
     column = f"`{field.name}`"
     if field.dataType == TimestampType():
         return f"string(unix_micros({column}))"
-    # Adding zero turns -0.0 into 0.0.
-    return f"string({column} + 0D)" if field.dataType == DoubleType() else f"string({column})"
+    if field.dataType == DoubleType():
+        # Adding zero turns -0.0 into 0.0.
+        return f"string({column} + 0D)"
+    # Long texts cross the network as their SHA-256, whose 64 digits no shorter text can equal.
+    text = f"string({column})"
+    return f"IF(octet_length({text}) < 64, {text}, sha2({text}, 256))"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from docviews.operators.validation import fail_on_rejects, rejected
-from docviews.plans.view import View
+from docviews.plans.view import ChangePath, View
 from docviews.session import run_together
 from docviews.sinks.table import KeyedTable
 from docviews.sources import Tables
@@ -59,6 +59,14 @@ class Index:
             self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))
         return written
 
+    def follow_edits(self, tables: Tables, edits_of: Callable[[ChangePath], DataFrame]) -> DataFrame:
+        """Refresh the documents that each path's edits reach.
+
+        Removed links are looked for in replaced versions of the documents too. That may rebuild
+        a few needlessly, but it spares merging the whole index in every cycle.
+        """
+        return self.refresh(tables, self.view.affected_ids(tables, self.documents.read_unmerged, edits_of))
+
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""
         return self.refresh(tables, self.quarantine.read().select("id"))

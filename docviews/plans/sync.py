@@ -47,10 +47,9 @@ class Sync:
     def run_cycle(self) -> dict[str, DataFrame]:
         """Rebuild what changed since the saved positions; returns each index's written documents."""
         before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
-        read_from = {key: since - self.lookback for key, since in before.items()}
 
         def refresh(index: Index, tables: Tables) -> DataFrame:
-            return index.refresh(tables, index.view.due_ids(tables, index.documents.read, read_from))
+            return index.follow_edits(tables, lambda path: path.edits(tables, before[path.state_key] - self.lookback))
 
         return self._serve(refresh, before)
 

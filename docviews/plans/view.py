@@ -108,10 +108,6 @@ class View:
         """The documents of some or all ids, built afresh."""
         return self.to_documents(self.validated_records(tables, keys))
 
-    def due_ids(self, tables: Tables, read_stored: Callable[[], DataFrame], positions: Positions) -> DataFrame:
-        """The ids affected by the edits since each path's position."""
-        return self.affected_ids(tables, read_stored, lambda path: path.edits(tables, positions[path.state_key]))
-
     def affected_ids(
         self, tables: Tables, read_stored: Callable[[], DataFrame], edits_of: Callable[[ChangePath], DataFrame]
     ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from docviews.functions import text
 from docviews.functions.arrays import once, value_counts
 from docviews.functions.literals import quoted
-from docviews.operators.rows import restrict_to_keys, union_tagged
+from docviews.operators.rows import union_tagged
 from docviews.operators.sizing import measured, spread
 from docviews.sinks.table import KeyedTable
 
@@ -100,7 +100,7 @@ class PostingsTable(KeyedTable):
 
     def differences(self, index_name: str, rebuilt: DataFrame) -> DataFrame:
         """The postings whose count changes with some rebuilt documents: ``tf_before`` and ``tf_after``."""
-        old = restrict_to_keys(self.read().where(f"index_name = {quoted(index_name)}"), measured(rebuilt.select("id")))
+        old = self.read(among=measured(rebuilt.select("id"))).where(f"index_name = {quoted(index_name)}")
         new = self._postings_of(spread(corpus_texts({index_name: rebuilt}, {index_name: self.fields[index_name]})))
         return (
             union_tagged({"old": old, "new": new}, "side")

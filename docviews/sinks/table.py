@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from docviews import storage
 from docviews.functions.literals import literal
 from docviews.operators.rows import literal_rows, upsert
+from docviews.operators.skew import lookup
 from docviews.operators.validation import hold_to_schema
 
 _DELETED = StructField("_deleted", BooleanType())
@@ -42,18 +43,32 @@ class KeyedTable:
         self.key = list(key)
         self.max_deltas = max_deltas
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none if the table was never written."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of now; none if the table was never written.
+
+        ``among`` holds distinct values of some key columns and picks rows before the deltas are
+        applied, which for a few keys is much cheaper than a join afterwards.
+        """
         current = self._current()
-        rows = self._scan([write.path for write in current if write.kind == "full"])
-        deltas = [write.path for write in current if write.kind == "delta"]
+        if not current:
+            return self._scan([])
+        *deltas, full = (write.path for write in current)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if among is None else lookup(rows, among, among.columns, "left_semi").selectExpr(*rows.columns)
+
+        rows = picked(self._scan([full]))
         if not deltas:
             return rows
-        changes = self._scan(deltas, _DELETED, _WRITE_NUMBER, basePath=self.path)
+        changes = picked(self._scan(deltas, _DELETED, _WRITE_NUMBER, basePath=self.path))
         version = _WRITE_NUMBER.name if len(deltas) > 1 else None
         merged = upsert(rows.selectExpr("*", "false AS _deleted"), changes, self.key, version)
         return merged.where("_deleted IS NOT TRUE").drop("_deleted")
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows together with those they replaced since the last full copy. This never shuffles."""
+        return self._scan([write.path for write in self._current()])
+
     def get(self, *key: str | int) -> Row | None:
         """The row of one key, or None. For many keys, join with ``read()`` instead."""
         conditions = [f"{name} = {literal(value)}" for name, value in zip(self.key, key, strict=True)]
@@ -119,13 +134,15 @@ class KeyedTable:
         return storage.exists(self.spark, f"{write.path}/_SUCCESS")
 
     def _current(self) -> list[_Write]:
-        """The finished writes back to the last full copy."""
+        """The finished writes from the newest back to the last full copy."""
         current = []
         for write in reversed(self._writes()):
             if self._is_finished(write):
                 current.append(write)
                 if write.kind == "full":
-                    break
+                    return current
+        if current:
+            raise FileNotFoundError(f"{self.path} has lost the full copy that its deltas build on")
         return current
 
     def _scan(self, paths: list[str], *extra: StructField, **options: str) -> DataFrame:

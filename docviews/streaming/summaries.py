@@ -41,12 +41,12 @@ class RunningSummary(ABC):
 
     @abstractmethod
     def fold(self, fresh: DataFrame, seen: DataFrame) -> None:
-        """Add distinct new notices to the table in a single upsert; ``seen`` holds the earlier ones."""
+        """Add distinct new notices to the table in a single upsert; ``seen`` holds the earlier ones, with repeats."""
 
     def __call__(self, notices: DataFrame) -> None:
         self.table.compact_if_due()
         version = self.table.version()
-        seen = self.ledger.read().where(f"seen_at < {version}")
+        seen = self.ledger.read_unmerged().where(f"seen_at < {version}")
         fresh = notices.distinct()
         if version:
             # Where ids rise with time, this filter skips nearly all of the ledger's files.
@@ -67,8 +67,7 @@ class LatestChanges(RunningSummary):
     def fold(self, fresh: DataFrame, seen: DataFrame) -> None:
         singles = fresh.selectExpr(*ENTITY_KEY, "1L", "modified", "modified", "change_id")
         self.table.upsert(
-            self.table.read()
-            .join(fresh.select(*ENTITY_KEY).distinct(), ENTITY_KEY, "left_semi")
+            self.table.read(among=fresh.select(*ENTITY_KEY).distinct())
             .union(singles)
             .groupBy(*ENTITY_KEY)
             .agg(
@@ -91,7 +90,7 @@ class EditBursts(RunningSummary):
     def fold(self, fresh: DataFrame, seen: DataFrame) -> None:
         """A late notice can start a burst earlier or join two, so absorbed bursts are deleted."""
         edits = fresh.where("modified IS NOT NULL").selectExpr(*ENTITY_KEY, "modified", "modified", "1L")
-        before = self.table.read().join(fresh.select(*ENTITY_KEY).distinct(), ENTITY_KEY, "left_semi")
+        before = self.table.read(among=fresh.select(*ENTITY_KEY).distinct())
         after = merge_intervals(
             before.union(edits), ENTITY_KEY, "first_modified", "last_modified", "n_notices", self.gap
         )
@@ -137,5 +136,5 @@ class CycleLoad(RunningSummary):
             "cycle_start", "n_notices", "IF(is_new, 1L, 0L)", "IF(is_new, coalesce(n_rebuilds, 0), 0)"
         )
         totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_notices", "n_entities", "n_rebuilds")]
-        before = self.table.read().join(visits.select("cycle_start").distinct(), "cycle_start", "left_semi")
+        before = self.table.read(among=visits.select("cycle_start").distinct())
         self.table.upsert(before.union(additions).groupBy("cycle_start").agg(*totals))

@@ -43,9 +43,9 @@ class DocumentWriter:
             run_together(self.spark, *upserts, lambda: self.quarantine.upsert(refused_writes(judged)))
 
     def _upsert(self, name: str, judged: DataFrame) -> None:
-        table = self.tables[name]
-        held = table.read().selectExpr("id AS held_id", "record_id AS held_record_id")
-        latest = latest_per_key(accepted_writes(judged, name), ["id"], "record_id")
+        table, writes = self.tables[name], accepted_writes(judged, name)
+        held = table.read(writes.select("id").distinct()).selectExpr("id AS held_id", "record_id AS held_record_id")
+        latest = latest_per_key(writes, ["id"], "record_id")
         table.upsert(latest.join(held, F.expr("id = held_id AND record_id <= held_record_id"), "left_anti"))
 
 

@@ -38,11 +38,12 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs run fastest with a compact heap and quick compilation.
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
-                f"-Dderby.system.home={home} -XX:+UseParallelGC -Xmn400m "
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+                f"-Dderby.system.home={home} -XX:+UseParallelGC -Xmn400m -XX:+UseTransparentHugePages "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+IgnoreUnrecognizedVMOptions"
             ),
         },
     )

@@ -31,7 +31,10 @@ def test_components_of_a_long_chain_that_is_scattered_over_tasks(cluster_like):
 
 
 @pytest.mark.parametrize(("chain_length", "block_edges"), [(900, 1000), (30, 20), (10, 1)])
-def test_distances_have_no_depth_limit_whether_or_not_the_rest_fits_a_task(spark, chain_length, block_edges):
+def test_distances_have_no_depth_limit_whether_or_not_the_rest_fits_a_task(
+    spark, monkeypatch, chain_length, block_edges
+):
+    monkeypatch.setattr(graph, "LEVELS_PER_LEG", 8)
     edges, neighbours = build(spark, chain_length)
     origins = frame(spark, "node bigint", [(1000,), (5000,)])
     found = graph.hop_distances(edges, origins, broadcast_rows=50, block_edges=block_edges)
