@@ -27,6 +27,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset_name", metafunc.config.getoption("dataset", None) or DEFAULT_DATASETS)
 
 
+def pytest_collection_modifyitems(items):
+    """The job comparisons go last, by when their jobs have run in the background."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
@@ -81,7 +86,7 @@ def dataset(open_dataset, dataset_name):
     return open_dataset(dataset_name)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_jobs(request, spark, cluster_like, open_dataset):
     """Small jobs mostly wait on scheduling, so those of all selected tests run ahead in a few threads."""
     session = cluster_like if request.config.getoption("as_large", False) else spark
