@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docviews.catalog.reports import read_indexes
 from docviews.catalog.schemas import FOLDER_TABLES, SOURCE_TABLES, TEXT_FIELDS
 from docviews.catalog.views import VIEWS
+from docviews.functions.ids import canonical_uuid
 from docviews.jobs import all_jobs
 from docviews.operators.rows import union_all
 from docviews.plans.index import Index, Subscriber
@@ -65,7 +66,11 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sync from a folder of change notices: those that are there, or with --forever all to come."""
     notices = spark.readStream.schema(FOLDER_TABLES["change_feed"]).parquet(args.notices)
-    handler = NoticeSync(_source(spark, args), _indexes(spark, args, follow_with_postings=True))
+    source = _source(spark, args)
+    if isinstance(source, DatabaseSource):
+        # Other text matches no row, and comparing it with a UUID column would fail every retry of the batch.
+        notices = notices.where(f"id = {canonical_uuid('id')}")
+    handler = NoticeSync(source, _indexes(spark, args, follow_with_postings=True))
     runner.start(notices, handler, args.progress, args.pause if args.forever else None).awaitTermination()
 
 

@@ -20,7 +20,7 @@ CONNECTION_STATES = ("08", "57P01", "57P02", "57P03")
 class DatabaseSource(Source):
     """Each table is read through ``connections`` ranges of its first declared column.
 
-    That column is an id, a UUID or a number. Ranges of the edit time would not do: a row edited
+    That column is an id: a UUID or a number. Ranges of the edit time would not do: a row edited
     during the read could move between them and be read twice or never. ``options`` go to Spark's
     JDBC reader (user, password, fetchsize and so on).
     """
@@ -47,8 +47,7 @@ class DatabaseSource(Source):
         return rows.select(*declared.names)
 
     def found_schema(self, name: str) -> StructType:
-        whole = self._whole(name)
-        return whole.toDF(*[column.lower() for column in whole.columns]).schema
+        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options).schema
 
     def _range_bounds(self, name: str) -> list[str]:
         """SQL literals that cut a table's ids into even ranges."""
@@ -61,9 +60,6 @@ class DatabaseSource(Source):
         low, high = self.spark.read.jdbc(self.url, extremes, properties=self.options).first()
         return [] if low is None else [str(low + (high - low + 1) * cut // self.connections) for cut in cuts]
 
-    def _whole(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options)
-
     def _qualified(self, name: str) -> str:
         return f"{self.schema_name}.{name}" if self.schema_name else name
 

@@ -21,7 +21,7 @@ ROLES = ["actor"] * 30 + ["writer"] * 15 + ["director"] * 15 + [None, "", "Actor
 KINDS = ["film_work", "genre", "person", "movies", "movies", "genres", "persons"] * 6 + [None, "Movies"]
 RATINGS = [None, math.nan, math.inf, 0.0, -0.0, -1.0, 11.0, 7.0, 7.0, 8.6, 10.0, 5.5, 3.25]
 TIME_TEXTS = """
-    2024-03-05|2024-03-05 10:20:30|2024-03-05T10:20:30Z|2021-06-16 20:14:09.313086+00|2024-10-06T02:15:00.5-03:30
+    2024-03-05|2024-03-05 10:20:30|2024-03-05T10:20:30Z|2020-05-04 03:02:01.000007+00|2024-10-06T02:15:00.5-03:30
     2024-10-06 02:15:00|1500-02-28|March 5 2024|March 05 2024|February 29 2024|February 30 2024|march 5 2024
     Mar 5 2024|March  5 2024|March 0 2024|2023-02-29|2024-13-01|2024-3-5|2024-03-05 24:00:00|2024-03-05 10:20:60
     2024-03-05 10:20|2024-03-05Z|2024-03-05 10:20:30.1234567|2024-03-05 10:20:30+0300|0000-01-01|soon|٢٠٢٤-03-05
