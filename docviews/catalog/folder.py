@@ -50,7 +50,8 @@ class DataFolder:
 
     def due_ids(self, view: View) -> DataFrame:
         """The ids that a cycle from the saved positions would rebuild."""
-        return view.affected_ids(self.tables, partial(self.stored, view.name), self.edits)
+        edits = {path: self.edits(path) for path in view.paths}
+        return view.affected_ids(self.tables, partial(self.stored, view.name), edits)
 
     def requests(self, kind: str) -> DataFrame:
         """The saved searches of one kind."""

@@ -33,6 +33,6 @@ def literal(value: str | int | datetime | None) -> str:
     return "NULL" if value is None else f"{value:d}L"
 
 
-def from_micros(micros: int) -> datetime:
+def from_micros(micros: int | None) -> datetime | None:
     """The datetime of a collected ``unix_micros`` value, whatever the zone of this process."""
-    return EPOCH + micros * MICROSECOND
+    return None if micros is None else EPOCH + micros * MICROSECOND

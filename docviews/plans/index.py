@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -59,13 +59,13 @@ class Index:
             self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))
         return written
 
-    def follow_edits(self, tables: Tables, edits_of: Callable[[ChangePath], DataFrame]) -> DataFrame:
+    def follow_edits(self, tables: Tables, edits: Mapping[ChangePath, DataFrame]) -> DataFrame:
         """Refresh the documents that each path's edits reach.
 
         Removed links are looked for in replaced versions of the documents too. That may rebuild
         a few needlessly, but it spares merging the whole index in every cycle.
         """
-        return self.refresh(tables, self.view.affected_ids(tables, self.documents.read_unmerged, edits_of))
+        return self.refresh(tables, self.view.affected_ids(tables, self.documents.read_unmerged, edits))
 
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""

@@ -11,12 +11,13 @@ from time import sleep
 from pyspark.sql import DataFrame
 
 from docviews.functions.literals import EPOCH
+from docviews.operators.rows import literal_rows
 from docviews.plans.index import Index
-from docviews.plans.policies import Policy, newest_edit
+from docviews.plans.policies import Policy, fingerprint_edits, newest_edit
 from docviews.plans.view import ChangePath
 from docviews.retry import Backoff
 from docviews.session import side_by_side
-from docviews.sinks.positions import Positions, PositionStore, with_defaults
+from docviews.sinks.positions import PositionStore, with_defaults
 from docviews.sources import Source, Tables
 from docviews.sources.database import is_lost_connection
 from docviews.storage import scratch_folder
@@ -45,17 +46,41 @@ class Sync:
     in_turn: bool = False
 
     def run_cycle(self) -> dict[str, DataFrame]:
-        """Rebuild what changed since the saved positions; returns each index's written documents."""
-        before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
-
-        def refresh(index: Index, tables: Tables) -> DataFrame:
-            return index.follow_edits(tables, lambda path: path.edits(tables, before[path.state_key] - self.lookback))
+        """Rebuild what changed since the saved positions; returns each index's written documents.
 
-        return self._serve(refresh, before)
+        The bound is inclusive, so a path that stands still finds its last edits again, and a
+        single genre can lead to a fifth of all films. Such a path is skipped once a cycle has
+        handled the very same rows, and an index with only such paths writes nothing.
+        """
+        before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
+        read_from = {key: since - self.lookback for key, since in before.items()}
+        first_look = self.source.tables()
+        after = self.policy(self._paths, first_look, before)
+        standing = [path for path in self._paths if after[path.state_key] == before[path.state_key]]
+        fingerprints = fingerprint_edits(standing, first_look, read_from)
+        handled = {key for key, _ in fingerprints.items() & self.positions.fingerprints().items()}
+
+        def serve(index: Index, tables: Tables) -> DataFrame:
+            paths = [path for path in index.view.paths if path.state_key not in handled]
+            if not paths:
+                return literal_rows(index.spark, [], index.view.shape.schema)
+            edits = {path: path.edits(tables, read_from[path.state_key]) for path in paths}
+            written = index.follow_edits(tables, edits)
+            self.positions.save({path.state_key: after[path.state_key] for path in paths}, fingerprints)
+            return written
+
+        return self._serve_all(serve, reads_everything=any(before[key] <= EPOCH < after[key] for key in before))
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Replace every index by a full load, and save positions from which cycles can go on."""
-        return self._serve(Index.load, with_defaults({}, (path.state_key for path in self._paths)))
+        after = self.policy(self._paths, self.source.tables(), {path.state_key: EPOCH for path in self._paths})
+
+        def serve(index: Index, tables: Tables) -> DataFrame:
+            written = index.load(tables)
+            self.positions.save({path.state_key: after[path.state_key] for path in index.view.paths})
+            return written
+
+        return self._serve_all(serve, reads_everything=True)
 
     def poll(self, pause: timedelta = PAUSE) -> None:
         """Run cycles for ever."""
@@ -89,17 +114,14 @@ class Sync:
         """A lost connection may come back, unless it is the one to Spark itself, which then raises here."""
         return is_lost_connection(error) and bool(self.source.spark.version)
 
-    def _serve(self, write: Callable[[Index, Tables], DataFrame], before: Positions) -> dict[str, DataFrame]:
+    def _serve_all(self, serve: Callable[[Index, Tables], DataFrame], reads_everything: bool) -> dict[str, DataFrame]:
         spark = self.source.spark
-        after = self.policy(self._paths, self.source.tables(), before)
-        reads_everything = any(before[key] <= EPOCH < after[key] for key in before)
         with scratch_folder(spark) as scratch:
             tables = self.source.bulk_tables(self._table_names, scratch) if reads_everything else self.source.tables()
 
-            def serve(index: Index) -> tuple[str, DataFrame]:
-                written = write(index, tables)
-                self.positions.save({path.state_key: after[path.state_key] for path in index.view.paths})
+            def serve_one(index: Index) -> tuple[str, DataFrame]:
+                written = serve(index, tables)
                 logger.info("Index %s is up to date.", index.view.name)
                 return index.view.name, written
 
-            return dict(map(serve, self.indexes) if self.in_turn else side_by_side(spark, serve, self.indexes))
+            return dict(map(serve_one, self.indexes) if self.in_turn else side_by_side(spark, serve_one, self.indexes))

@@ -109,7 +109,7 @@ class View:
         return self.to_documents(self.validated_records(tables, keys))
 
     def affected_ids(
-        self, tables: Tables, read_stored: Callable[[], DataFrame], edits_of: Callable[[ChangePath], DataFrame]
+        self, tables: Tables, read_stored: Callable[[], DataFrame], edits: Mapping[ChangePath, DataFrame]
     ) -> DataFrame:
         """Each id that some path's edits reach, once, so that no document is built twice.
 
@@ -117,11 +117,10 @@ class View:
         exists, which saves telling the two cases apart.
         """
         reached = []
-        for path in self.paths:
-            edits = edits_of(path)
-            reached.append(path.reach(tables, edits))
+        for path, edited in edits.items():
+            reached.append(path.reach(tables, edited))
             if path.listed_in:
-                reached.append(path.remembered_reach(read_stored(), edits))
+                reached.append(path.remembered_reach(read_stored(), edited))
         return union_all(reached).select("id").distinct()
 
 

@@ -1,11 +1,14 @@
 """The command line, end to end on a small catalogue."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from docviews import Index
+from docviews.catalog.schemas import SOURCE_TABLES
 from docviews.catalog.views import MOVIES
 from docviews.cli import main
 from docviews.search.postings import PostingsTable
+from tests.support.database import Database
 from tests.support.folders import day, write_folder, write_table
 from tests.support.small_catalog import by_id, small_tables
 
@@ -37,6 +40,28 @@ def test_snapshot_load_sync_stream_replay_and_export(spark, tmp_path, run):
     assert spark.read.text(f"{tmp_path}/bulk/index_name=movies").count() == 2 * 6
 
 
+def test_a_stream_from_a_database_stores_nothing_until_the_receiver_accepts(spark, tmp_path, run):
+    film = "0a1b2c3d-0000-4000-8000-00000000000f"
+    tables, database = small_tables(), Database(spark)
+    tables["film_work"].append((film, *tables["film_work"][0][1:]))
+    for name, rows in tables.items():
+        database.create(name, SOURCE_TABLES[name], rows)
+    notices = [(1, "film_work", film, None, day(9)), (2, "film_work", "not a uuid", None, day(9))]
+    write_table(tmp_path / "notices" / "0.parquet", "change_feed", notices)
+    movies = Index(spark, MOVIES, f"{tmp_path}/indexes").documents
+    command = f"""stream --source {database.url} --db-schema content --connections 1 --indexes ~/indexes
+        --notices ~/notices --progress ~/progress --send-to file://~ --senders 1"""
+
+    # A file stands in for the search server; its answers are made up for the test.
+    (tmp_path / "_bulk").write_text('{"errors": true, "items": [{"index": {"_id": "x", "error": "disk full"}}]}')
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        run(command)
+    assert movies.get(film) is None
+    (tmp_path / "_bulk").write_text('{"errors": false}')
+    run(command)
+    assert by_id(movies.read()).keys() == {film}
+
+
 def test_a_job_runs_by_name(spark, tmp_path, run):
     write_folder(tmp_path / "data", **small_tables())
     run("run unlinked_entities --data ~/data --to ~/result")

@@ -1,7 +1,6 @@
-"""Reading tables from files and from a database. The database is embedded in the test's own JVM."""
+"""Reading tables from files and from a database."""
 
 import uuid
-from contextlib import closing
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,30 +14,10 @@ from docviews.operators.validation import SchemaError
 from docviews.sources import DatabaseSource, FileSource, open_source
 from docviews.sources.database import is_lost_connection
 from tests.support.compare import assert_same_rows, plan_of
+from tests.support.database import Database
 from tests.support.folders import day, frame, write_folder
 from tests.support.small_catalog import by_id, small_tables
 
-SQL_TYPES = {"string": "VARCHAR(100)", "double": "DOUBLE", "timestamp": "TIMESTAMP", "bigint": "BIGINT"}
-
-
-class Database:
-    def __init__(self, spark):
-        self.jvm = spark._jvm
-        self.url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-
-    def execute(self, statement, *rows):
-        with closing(self.jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
-            prepared = connection.prepareStatement(statement)
-            for row in rows or [()]:
-                for place, value in enumerate(row, 1):
-                    prepared.setObject(place, value)
-                prepared.execute()
-
-    def create(self, name, schema, rows):
-        columns = ", ".join(f'"{field.name}" {SQL_TYPES[field.dataType.simpleString()]}' for field in schema)
-        self.execute(f"CREATE TABLE content.{name} ({columns})")
-        self.execute(f"INSERT INTO content.{name} VALUES ({', '.join('?' * len(schema))})", *rows)
-
 
 @pytest.fixture
 def database(spark):

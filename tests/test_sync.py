@@ -66,6 +66,20 @@ def test_an_idle_cycle_rewrites_only_what_ties_with_its_positions(site):
     assert sync.positions.load() == {"genre_genre_since": day(6), "genre_film_work_since": day(5)}
 
 
+def test_handled_ties_are_not_rebuilt_for_ever_but_a_new_tie_is_still_found(site):
+    site.sync(GENRES).run_cycle()
+    site.sync(GENRES).run_cycle()
+    sync = site.sync(GENRES)
+    versions = sync.indexes[0].documents.version(), sync.positions.table.version()
+    assert sync.run_cycle()["genres"].isEmpty()
+    assert (sync.indexes[0].documents.version(), sync.positions.table.version()) == versions
+
+    site.rows["genre"].append(("g4", "Tied", None, day(6)))
+    assert by_id(site.sync(GENRES).run_cycle()["genres"]).keys() == {"g3", "g4"}
+    site.rows["genre"][-1] = ("g4", "Renamed in the same instant", None, day(6))
+    assert by_id(site.sync(GENRES).run_cycle()["genres"])["g4"]["name"] == "Renamed in the same instant"
+
+
 def test_a_deleted_entity_stays_until_a_rebuild(site):
     site.sync(GENRES).run_cycle()
     site.rows["genre"].pop()
