@@ -49,7 +49,7 @@ class Sync:
         """Rebuild what changed since the saved positions; returns each index's written documents.
 
         The bound is inclusive, so a path that stands still finds its last edits again, and a
-        single genre can lead to a fifth of all films. Such a path is skipped once a cycle has
+        single edit can lead to millions of documents. Such a path is skipped once a cycle has
         handled the very same rows, and an index with only such paths writes nothing.
         """
         before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
