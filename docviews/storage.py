@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -77,16 +80,41 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows as a new Parquet table and read them back.
+def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, with any writer ``options``, and read them back.
 
     Besides cutting lineage, this shows the planner the true size of the rows: it broadcasts them
     into later joins when they are small and shuffles them when they are not.
     """
     spark = rows.sparkSession
-    path = path or f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = path or f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.options(**options or {}).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    if path is None:
+        _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove results that nothing will read again. Only folders that ``stage`` itself chose are touched."""
+    for rows in staged:
+        if folder := _staged_folders.pop(rows, None):
+            file_system, location = _resolve(rows.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark removes a query's shuffle files when it ends instead of at a later garbage collection.
+
+    This is for iterations that stage every step, whose disk use would otherwise grow with each one.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
