@@ -1,0 +1,139 @@
+"""Sums and look-ups by key between tables whose rows each hold whole arrays.
+
+A row cuts its arrays into *parcels*, one for each receiving shard of the keys, and Spark shuffles the
+parcels. A key is in a sender's parcels once however often it occurs there, so no key can be hot. The
+receiver keeps its *routes*, the place among its own keys of everything it was sent. After that first
+exchange no key travels again: values go both ways in the agreed order, at a byte or two each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from docviews.llm.arrays import runs
+from docviews.storage import stage
+
+PARCELS = "ARRAY<STRUCT<receiver: BIGINT, arrays: ARRAY<BINARY>>>"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes.
+
+    Hashes, which are unsigned, stay whole so that repeats are found. Of other numbers like bytes are stored
+    together, and leading zeros not at all.
+    """
+    planes = _planes(np.ascontiguousarray(values))
+    if values.dtype.kind == "i" and values.min(initial=0) >= 0:
+        planes = planes[: int(values.max(initial=0)).bit_length() // 8 + 1]
+    return values.dtype.char.encode() + bytes([len(planes)]) + zstandard.compress(planes.copy(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The array that ``pack`` was given."""
+    dtype = np.dtype(chr(packed[0]))
+    stored = np.split(np.frombuffer(zstandard.decompress(packed[2:]), _unit(dtype)), packed[1])
+    values = np.zeros(len(stored[0]), dtype)
+    for plane, content in zip(_planes(values), stored):
+        plane[:] = content
+    return values
+
+
+def _unit(dtype: np.dtype) -> np.dtype:
+    return dtype if dtype.kind == "u" else np.dtype(np.uint8)
+
+
+def _planes(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, 1).view(_unit(values.dtype)).T
+
+
+def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Even ranges of unsigned 64-bit hashes, so that sorted hashes have sorted shards."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+
+
+def wrap(receivers: np.ndarray, *arrays: np.ndarray) -> list[tuple[int, list[bytes]]]:
+    """Cut arrays into parcels, given the receiver of each place in ascending order."""
+    return [(int(receivers[run.start]), [pack(array[run]) for array in arrays]) for run in runs(receivers)]
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The parcels for one row, in the order of their senders."""
+
+    senders: list[int]
+    parcels: list[list[bytes]]
+
+    def parts(self, array_no: int) -> list[np.ndarray]:
+        """One of the arrays from every parcel."""
+        return [unpack(parcel[array_no]) for parcel in self.parcels]
+
+    def joined(self, array_no: int) -> np.ndarray:
+        """Those parts end to end. Replies are thus in the order in which their keys were sent."""
+        return np.concatenate(self.parts(array_no))
+
+
+@dataclass(frozen=True)
+class Routes:
+    """For each element of an inbox, who sent it and the place of its key among the receiver's distinct keys."""
+
+    senders: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def load(cls, saved: list[bytes]) -> Routes:
+        senders, sizes, steps = map(unpack, saved)
+        return cls(np.repeat(senders, sizes), np.cumsum(steps))
+
+    def save(self) -> list[bytes]:
+        """Places rise within a parcel, so their steps are small."""
+        senders, sizes = np.unique(self.senders, return_counts=True)
+        return [pack(senders), pack(sizes), pack(np.diff(self.places, prepend=0).astype(np.int32))]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the whole numbers that were sent for each key."""
+        return np.bincount(self.places, values).astype(np.int64)
+
+    def replies(self, *by_key: np.ndarray) -> list[tuple[int, list[bytes]]]:
+        """Parcels that give every sender the values of its own keys."""
+        return wrap(self.senders, *(values[self.places] for values in by_key))
+
+
+def stage_wide(rows: DataFrame) -> DataFrame:
+    """Stage rows of some megabytes each. By default Parquet would buffer a hundred before it checks their size."""
+    options = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20, "compression": "none"}
+    return stage(rows, options=options)
+
+
+def sent(rows: DataFrame, column: str = "parcels", topic: str = "") -> DataFrame:
+    """The parcels in a column of rows that are numbered by ``part``, addressed to their receivers."""
+    parcels = rows.selectExpr("part AS sender", f"inline({column})")
+    return parcels.selectExpr("receiver AS part", f"'{topic or column}' AS topic", "sender", "arrays")
+
+
+def kept(rows: DataFrame, column: str, topic: str = "") -> DataFrame:
+    """A column of packed arrays as a parcel from each row to itself."""
+    return rows.selectExpr("part", f"'{topic or column}' AS topic", "part AS sender", f"{column} AS arrays")
+
+
+def receive(parcels: DataFrame, handle: Callable[[int, dict[str, Inbox]], dict], columns: str) -> DataFrame:
+    """One row of ``part`` and ``columns`` per receiver, which ``handle`` makes from its inboxes by topic."""
+    schema = StructType.fromDDL(f"part BIGINT, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(table):
+        part, inboxes = table["part"][0].as_py(), {}
+        for parcel in sorted(table.to_pylist(), key=lambda each: each["sender"]):
+            inbox = inboxes.setdefault(parcel["topic"], Inbox([], []))
+            inbox.senders.append(parcel["sender"])
+            inbox.parcels.append(parcel["arrays"])
+        return pa.Table.from_pylist([{"part": part, **handle(part, inboxes)}], arrow_schema)
+
+    return parcels.groupBy("part").applyInArrow(apply, schema)
