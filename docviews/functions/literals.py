@@ -1,4 +1,4 @@
-"""Python values as SQL literals."""
+"""The library's own constants as SQL literals. Values from data go through ``lit`` and ``isin`` instead."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ MICROSECOND = timedelta(microseconds=1)
 
 
 def quoted(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Spark expands ``${...}`` before it parses, so that pair never appears as such."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
 
 
 def quoted_list(values: Iterable[str]) -> str:
@@ -24,15 +24,6 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({(moment - EPOCH) // MICROSECOND})"
 
 
-def literal(value: str | int | datetime | None) -> str:
-    """A text, whole number, instant or None as a constant."""
-    if isinstance(value, datetime):
-        return instant(value)
-    if isinstance(value, str):
-        return quoted(value)
-    return "NULL" if value is None else f"{value:d}L"
-
-
 def from_micros(micros: int | None) -> datetime | None:
     """The datetime of a collected ``unix_micros`` value, whatever the zone of this process."""
     return None if micros is None else EPOCH + micros * MICROSECOND

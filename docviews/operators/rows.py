@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docviews.functions.literals import literal, quoted
+from docviews.functions.literals import quoted
 from docviews.operators.sizing import narrowed
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of rows as part of the plan. Unlike ``createDataFrame``, this starts no Python worker."""
-    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<{schema.simpleString()}>)) WHERE {bool(structs)}")
+    """A handful of rows as part of the plan. They travel as Arrow, which needs no parser and no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{schema.simpleString()}>)) WHERE false")
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable())))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,9 +7,9 @@ an input of unknown size, such as a database table, counts as large.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from docviews.functions.literals import literal
 from docviews.storage import stage
 
 # The longest list of keys that is handed to a source as a filter. Some databases take no more.
@@ -54,9 +54,7 @@ def narrowed(scan: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     if not isinstance(partner.schema[key].dataType, (StringType, IntegralType)):
         return scan
     keys = partner.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(keys) > MAX_PUSHED_KEYS:
-        return scan
-    return scan.where(f"{key} IN ({', '.join(literal(row[0]) for row in keys)})" if keys else "false")
+    return scan if len(keys) > MAX_PUSHED_KEYS else scan.where(F.col(key).isin([row[0] for row in keys]))
 
 
 def _cores(rows: DataFrame) -> int:

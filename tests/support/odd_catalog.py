@@ -61,6 +61,7 @@ def odd_tables(seed: str) -> dict[str, list]:
     """Every table of a data folder, with nulls, ties, repeats, dangling ids and hot keys."""
     make = _Maker(seed)
     films, genres, persons = ([make.uuid() for _ in range(n)] for n in (260, 9, 120))
+    films[2:10] = ["${x}", "${env:HOME}", "${x}'", "${x}\\", "it's", "a\\'", "\\", "$"]
     films += ["", 'q"\\\n😀', "\uffff", "😀0", persons[1]]
 
     def existing(ids: list[str]) -> list[str]:
@@ -97,6 +98,7 @@ def odd_tables(seed: str) -> dict[str, list]:
         f"stored_{name}": [document(name, each) for each in existing(ids)[::2]]
         for name, ids in (("movies", films), ("genres", genres), ("persons", persons))
     }
+    stored["stored_movies"][1]["title"] = "Pay ${amount} now"
     ids_by_entity = {"film_work": films, "genre": genres, "person": persons}
     state_keys = ["movie_genre_since", "movie_person_work_since", "movie_film_work_since", "genre_film_work_since"]
     return {
