@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from docviews import storage
-from docviews.functions.literals import literal
 from docviews.operators.rows import literal_rows, upsert
 from docviews.operators.skew import lookup
 from docviews.operators.validation import hold_to_schema
@@ -29,11 +30,14 @@ class KeyedTable:
     """A table with one row per key, kept as numbered folders ``full=N`` and ``delta=N``.
 
     Readers see the newest full copy with the later deltas applied. A folder counts only once
-    Spark has put ``_SUCCESS`` in it, and none is ever changed or removed, so a stopped write is
-    invisible and an open DataFrame keeps its rows. After ``max_deltas`` deltas the next write
-    first makes a new full copy. A table has one writer at a time, and keys are not null.
+    Spark has put ``_SUCCESS`` in it, and none is ever changed, so a stopped write is invisible and
+    an open DataFrame keeps its rows. After ``max_deltas`` deltas the next write first makes a new
+    full copy. A writer removes its own superseded folders in a later write, once ``grace_seconds``
+    have passed. A table has one writer at a time, and keys are not null.
     """
 
+    grace_seconds: float = 6 * 3600
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ("id",), max_deltas: int = 100
     ):
@@ -42,6 +46,8 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.max_deltas = max_deltas
+        self._own_folders: list[str] = []
+        self._superseded_at: dict[str, float] = {}
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows as of now; none if the table was never written.
@@ -71,8 +77,10 @@ class KeyedTable:
 
     def get(self, *key: str | int) -> Row | None:
         """The row of one key, or None. For many keys, join with ``read()`` instead."""
-        conditions = [f"{name} = {literal(value)}" for name, value in zip(self.key, key, strict=True)]
-        return self.read().where(" AND ".join(conditions)).first()
+        rows = self.read()
+        for name, value in zip(self.key, key, strict=True):
+            rows = rows.where(F.col(name) == F.lit(value))
+        return rows.first()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap in a whole new content, and return it as written."""
@@ -84,34 +92,45 @@ class KeyedTable:
         Rows that meet the SQL condition ``delete_if`` remove their key instead. A table's first
         rows, usually by far the most, become its full copy, which readers need not shuffle.
         """
-        if not self._current():
+        n_folders = self.n_folders()
+        if not n_folders:
             return self.replace(rows.where(f"({delete_if}) IS NOT TRUE") if delete_if else rows)
         rows = hold_to_schema(rows, self.schema)
         if delete_if:
             rows = rows.selectExpr("*", f"{delete_if} AS _deleted")
-        self.compact_if_due()
+        if n_folders > self.max_deltas:
+            self.compact()
         return self._scan([self._add("delta", rows)])
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows of some distinct keys."""
+        if self.n_folders():
+            self._add("delta", keys.selectExpr(*self.key, "true AS _deleted"))
+
     def compact(self) -> None:
         """Fold the deltas into a new full copy."""
         self.replace(self.read())
 
     def compact_if_due(self) -> None:
         """Compact if the deltas have reached ``max_deltas``."""
-        if sum(write.kind == "delta" for write in self._current()) >= self.max_deltas:
+        if self.n_folders() > self.max_deltas:
             self.compact()
 
+    def n_folders(self) -> int:
+        """How many folders a reader has to merge: the full copy and its deltas."""
+        return len(self._current())
+
     def version(self) -> int:
         """The number of the last finished write, or 0. It only ever rises."""
         return max((write.number for write in self._current()), default=0)
 
     def keys_upserted_after(self, version: int) -> DataFrame:
-        """The distinct keys of the upserts that finished after a version other than 0."""
+        """The distinct keys of the upserts since a version other than 0, while their grace period lasts."""
         later = [write for write in self._writes() if write.number > version and write.kind == "delta"]
         return self._scan([write.path for write in later if self._is_finished(write)]).select(*self.key).distinct()
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to remove."""
+        """The folders that new readers no longer need; a retention job removes those that earlier runs left."""
         oldest_needed = min((write.number for write in self._current()), default=0)
         return [write.path for write in self._writes() if write.number < oldest_needed]
 
@@ -123,6 +142,14 @@ class KeyedTable:
         number = max((write.number for write in self._writes()), default=0) + 1
         path = f"{self.path}/{kind}={number}"
         self.write_folder(rows, path)
+        now = time.monotonic()
+        for folder in [folder for folder, since in self._superseded_at.items() if now - since >= self.grace_seconds]:
+            storage.remove_own_folder(self.spark, folder)
+            del self._superseded_at[folder]
+        if kind == "full":
+            self._superseded_at |= dict.fromkeys(self._own_folders, now)
+            self._own_folders = []
+        self._own_folders.append(path)
         return path
 
     def _writes(self) -> list[_Write]:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,12 +40,28 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a plain file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly under a folder; none if the folder does not exist."""
+    """The names directly under a folder; none if it does not exist. They leave the JVM in a single call."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and written in this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,13 +88,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     Endless jobs put each cycle or batch in such a block, so that they leave nothing behind.
     """
     folder = new_folder(spark, "scratch")
-    file_system, location = _resolve(spark, folder)
     outer = _scratch.set(folder)
     try:
         yield folder
     finally:
         _scratch.reset(outer)
-        file_system.delete(location, True)
+        remove_own_folder(spark, folder)
 
 
 def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object] | None = None) -> DataFrame:
@@ -87,7 +103,7 @@ def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object
     into later joins when they are small and shuffles them when they are not.
     """
     spark = rows.sparkSession
-    folder = path or f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
+    folder = path or _stage_folder(spark)
     rows.write.options(**options or {}).parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     if path is None:
@@ -95,12 +111,23 @@ def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object
     return staged
 
 
+def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """Write any number of frames, one after the other, into one new table and read it back."""
+    folder = _stage_folder(spark)
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(*[folder] if exists(spark, folder) else [])
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    return f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
+
+
 def discard(*staged: DataFrame) -> None:
     """Remove results that nothing will read again. Only folders that ``stage`` itself chose are touched."""
     for rows in staged:
         if folder := _staged_folders.pop(rows, None):
-            file_system, location = _resolve(rows.sparkSession, folder)
-            file_system.delete(location, True)
+            remove_own_folder(rows.sparkSession, folder)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ import pytest
 
 from docviews import KeyedTable
 from docviews.catalog.schemas import TEXT, WHOLE_NUMBER, struct_of
+from docviews.functions.literals import quoted_list
 from docviews.operators.validation import SchemaError
 from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
@@ -33,6 +34,23 @@ def test_the_last_write_of_a_key_replaces_the_whole_row(table):
     assert (table.get("b").value, table.get("absent")) == (3, None)
 
 
+def test_a_key_is_found_whatever_characters_it_has(table):
+    keys = ["${x}", "${env:HOME}", "", "it's", "back\\slash\\"]
+    table.replace(frame(table.spark, SCHEMA, [(key, number) for number, key in enumerate(keys)]))
+    assert [table.get(key).value for key in keys] == list(range(len(keys)))
+    assert list(table.spark.sql(f"SELECT {quoted_list(keys)}").first()) == keys
+
+
+def test_a_writer_removes_only_its_own_superseded_folders_and_only_after_the_grace_period(table, tmp_path):
+    KeyedTable(table.spark, table.path, SCHEMA).replace(rows(table, a=1))
+    open_reader = table.replace(rows(table, a=2))
+    table.replace(rows(table, a=3))
+    assert_same_rows(open_reader, [("a", 2)])
+    table.grace_seconds = 0
+    table.replace(rows(table, a=4))
+    assert {path.name for path in tmp_path.iterdir()} == {"full=1", "full=3", "full=4"}
+
+
 def test_a_deleted_key_is_gone_until_it_is_written_again(table):
     table.replace(rows(table, a=1, b=2))
     table.upsert(rows(table, a=0, c=3), delete_if="value = 0")

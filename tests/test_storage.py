@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from docviews.session import side_by_side
-from docviews.storage import exists, scratch_folder, shared_root, stage
+from docviews.storage import discard, exists, scratch_folder, shared_root, stage
 
 
 def session_on(master, configured=None):
@@ -37,3 +37,10 @@ def test_a_scratch_block_removes_what_its_threads_staged_and_nothing_else(spark)
         raise InterruptedError
     assert not any(exists(spark, path) for path in staged)
     assert kept.count() == 3
+
+
+def test_discarding_removes_only_a_folder_that_staging_chose(spark, tmp_path):
+    own, named = stage(spark.range(3)), stage(spark.range(3), f"{tmp_path}/named")
+    paths = [rows.inputFiles()[0] for rows in (own, named)]
+    discard(own, named, spark.read.parquet(f"{tmp_path}/named"))
+    assert [exists(spark, path) for path in paths] == [False, True]
