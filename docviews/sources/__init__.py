@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from docviews.sources.base import Source, Tables
+from docviews.sources.base import Source, Tables, covering
 from docviews.sources.database import DatabaseSource
 from docviews.sources.files import FileSource
 
-__all__ = ["DatabaseSource", "FileSource", "Source", "Tables", "open_source"]
+__all__ = ["DatabaseSource", "FileSource", "Source", "Tables", "covering", "open_source"]
 
 
 def open_source(spark: SparkSession, location: str, schemas: Mapping[str, StructType], **settings) -> Source:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,24 @@ Tables = Mapping[str, DataFrame]
 
 
 class _TablesOnDemand(dict):
-    """Opens each table when it is first asked for."""
+    """Opens each table of a source when it is first asked for."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, source: Source):
         super().__init__()
-        self._read = read
+        self.source = source
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._read(name))
+        return self.setdefault(name, self.source.read(name))
+
+
+def covering(tables: Tables, name: str, column: str, keys: DataFrame | None) -> DataFrame:
+    """At least the rows of a table whose ``column`` is among ``keys.id``, for a join to pick from.
+
+    A source that answers by key is asked for just those. Otherwise, or without keys, it is the whole table.
+    """
+    can_ask = keys is not None and isinstance(tables, _TablesOnDemand)
+    fetched = tables.source.fetch(name, column, keys) if can_ask else None
+    return tables[name] if fetched is None else fetched
 
 
 class Source(ABC):
@@ -45,7 +55,11 @@ class Source(ABC):
 
     def tables(self) -> Tables:
         """A fresh look at the source."""
-        return _TablesOnDemand(self.read)
+        return _TablesOnDemand(self)
+
+    def fetch(self, name: str, column: str, keys: DataFrame) -> DataFrame | None:
+        """The rows whose ``column`` is among ``keys.id``, or None if this source is better scanned."""
+        return None
 
     def bulk_tables(self, names: Iterable[str], folder: str) -> Tables:
         """Tables that are cheap to scan whole several times, as a full load does; landed in ``folder`` if need be."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Mapping
 
@@ -9,9 +10,13 @@ from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from docviews.operators import sizing
+from docviews.operators.rows import union_all
 from docviews.sources.base import Source
+from docviews.storage import stage_all
 
 # SQLSTATE prefixes of a lost connection: the standard class, and a server that is stopping or starting.
 CONNECTION_STATES = ("08", "57P01", "57P02", "57P03")
@@ -47,7 +52,22 @@ class DatabaseSource(Source):
         return rows.select(*declared.names)
 
     def found_schema(self, name: str) -> StructType:
-        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options).schema
+        return self._unsplit(name).schema
+
+    def fetch(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """Ask for any number of keys, one list of them per query and ``connections`` queries at a time.
+
+        Only that many keys are held at once. Spark's JDBC dialect quotes them, and the rows go from
+        the database to the executors and into one staged table.
+        """
+        table = self._unsplit(name).select(*self.schemas[name].names)
+        values = (row.id for row in keys.select("id").dropna().distinct().toLocalIterator())
+        lists = itertools.batched(values, sizing.MAX_PUSHED_KEYS)
+        queries = (table.where(F.col(column).isin(*some)) for some in lists)
+        return stage_all(self.spark, map(union_all, itertools.batched(queries, self.connections)), table.schema)
+
+    def _unsplit(self, name: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options)
 
     def _range_bounds(self, name: str) -> list[str]:
         """SQL literals that cut a table's ids into even ranges."""
@@ -75,6 +95,11 @@ def range_predicates(column: str, bounds: list[str]) -> list[str]:
     return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
 
 
+def is_outage(spark: SparkSession, error: Exception) -> bool:
+    """Whether a failure may pass: a lost connection, unless it is the one to Spark itself, which raises here."""
+    return is_lost_connection(error) and bool(spark.version)
+
+
 def is_lost_connection(error: BaseException | None) -> bool:
     """Whether a failure, however deeply Spark has wrapped it, comes from a lost connection."""
     while error is not None:
