@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -11,8 +12,8 @@ from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
 from docviews.catalog.service import open_sync
 from docviews.catalog.views import PATHS, VIEWS
 from docviews.plans.sync import Sync
-from docviews.plans.view import ChangePath, View
-from docviews.session import run_together
+from docviews.plans.view import ChangePath, View, edits_by_path
+from docviews.session import REPEATED_KEYS_SETTING, run_together
 from docviews.sinks.positions import Positions, collect_positions, with_defaults
 from docviews.sources import FileSource
 from docviews.storage import new_folder
@@ -50,17 +51,28 @@ class DataFolder:
 
     def due_ids(self, view: View) -> DataFrame:
         """The ids that a cycle from the saved positions would rebuild."""
-        edits = {path: self.edits(path) for path in view.paths}
-        return view.affected_ids(self.tables, partial(self.stored, view.name), edits)
+        edits = edits_by_path(view.paths, self.tables, self.positions)
+        return view.affected_ids(self.tables, edits, lambda *_: self.stored(view.name))
+
+    def for_messages(self) -> DataFolder:
+        """This folder, after letting its session parse JSON objects that repeat a key, as ``raw_record`` may hold."""
+        self.spark.conf.set(REPEATED_KEYS_SETTING, "true")
+        return self
 
     def requests(self, kind: str) -> DataFrame:
         """The saved searches of one kind."""
         return self.tables["search_request"].where(f"kind = '{kind}'")
 
     def open_sync(self, views: Sequence[View] = VIEWS, **options) -> Sync:
-        """A sync from this folder into ``output``, which knows only what has been written there."""
+        """A sync from this folder into ``output``, which knows only what has been written there.
+
+        Jobs report on earlier versions of the documents, so these are kept however long a job runs.
+        """
         state, index_root = f"{self.output}/positions", f"{self.output}/indexes"
-        return open_sync(self.spark, self.source, state, index_root, views, **options)
+        sync = open_sync(self.spark, self.source, state, index_root, views, **options)
+        for index in sync.indexes:
+            index.documents.grace_seconds = math.inf
+        return sync
 
     def resume_sync(self, views: Sequence[View] = VIEWS, with_positions: bool = True, **options) -> Sync:
         """A sync whose indexes, and optionally positions, start as copies of the stored ones."""

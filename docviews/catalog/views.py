@@ -12,7 +12,7 @@ from docviews.operators.rows import restrict_to_keys
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup, restrict_links
 from docviews.plans.view import ChangePath, Link, Shape, View
-from docviews.sources import Tables
+from docviews.sources import Tables, covering
 
 # The roles that a movie document has a place for.
 ROLES = ("actor", "director", "writer")
@@ -23,17 +23,32 @@ def is_bad_role(role: str) -> str:
     return f"({role} IS NULL OR {role} NOT IN ({quoted_list(ROLES)}))"
 
 
-def _links_of_films(links: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The links of a few films are measured, so that they go to the entity tables rather than the reverse."""
-    if keys is None:
-        return links.where("film_work_id IS NOT NULL")
-    return measured(restrict_links(links, film_work_id=keys))
+def entities(tables: Tables, name: str, keys: DataFrame | None) -> DataFrame:
+    """The rows of an entity table whose id is among the keys; all of them without keys."""
+    return restrict_to_keys(covering(tables, name, "id", keys), keys)
+
+
+def links_of(tables: Tables, name: str, end: str, keys: DataFrame | None) -> DataFrame:
+    """The rows of a link table with one of the keys at a given end; all of them without keys."""
+    return restrict_links(covering(tables, name, end, keys), **{end: keys})
+
+
+def _linked_to_films(tables: Tables, entity: str, label: str, keys: DataFrame | None) -> DataFrame:
+    """The links of some films to existing genres or persons, each with that entity's ``label`` column.
+
+    The links of a few films are measured, so that they go to the entity table rather than the reverse.
+    """
+    end, scanned = f"{entity}_id", covering(tables, f"{entity}_film_work", "film_work_id", keys)
+    links, named = scanned.where("film_work_id IS NOT NULL"), None
+    if keys is not None:
+        links = measured(restrict_links(scanned, film_work_id=keys))
+        named = links.selectExpr(f"{end} AS id")
+    return lookup(links, covering(tables, entity, "id", named).selectExpr(f"id AS {end}", label), end, like=scanned)
 
 
 def credit_objects(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Each link to an existing person, as the film's ``id`` and a ``person`` of ``(id, name, role)``."""
-    links = _links_of_films(tables["person_film_work"], keys)
-    return lookup(links, tables["person"].selectExpr("id AS person_id", "full_name"), "person_id").selectExpr(
+    return _linked_to_films(tables, "person", "full_name", keys).selectExpr(
         "film_work_id AS id", "named_struct('id', person_id, 'name', full_name, 'role', role) AS person"
     )
 
@@ -45,8 +60,7 @@ def film_persons(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
 
 def film_genres(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked film id, ``genres``: its distinct ``(id, name)`` of existing genres, and ``genre``: their names."""
-    links = _links_of_films(tables["genre_film_work"], keys)
-    members = lookup(links, tables["genre"].selectExpr("id AS genre_id", "name"), "genre_id").selectExpr(
+    members = _linked_to_films(tables, "genre", "name", keys).selectExpr(
         "film_work_id AS id", "named_struct('id', genre_id, 'name', name) AS member"
     )
     genres = collect_children(members, ["id"], "genres", "member")
@@ -55,14 +69,14 @@ def film_genres(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
 
 def genre_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked genre id, its distinct ``film_ids``."""
-    links = restrict_links(tables["genre_film_work"].dropna(), genre_id=keys)
+    links = links_of(tables, "genre_film_work", "genre_id", keys).dropna()
     return collect_children(links.withColumnRenamed("genre_id", "id"), ["id"], "film_ids", "film_work_id")
 
 
 def person_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per linked person id, their distinct roles in ``role``, a null one last, and their distinct ``film_ids``."""
-    complete = tables["person_film_work"].where("person_id IS NOT NULL AND film_work_id IS NOT NULL")
-    links = restrict_links(complete, person_id=keys).withColumnRenamed("person_id", "id")
+    credits = links_of(tables, "person_film_work", "person_id", keys)
+    links = credits.where("person_id IS NOT NULL AND film_work_id IS NOT NULL").withColumnRenamed("person_id", "id")
     # Inside a struct, a null role survives collection and reaches validation.
     lists = collect_children(links, ["id"], "film_ids", "film_work_id", labels={"roles": "struct(role)"})
     return lists.selectExpr("id", "array_sort(roles.role) AS role", "film_ids")
@@ -70,18 +84,18 @@ def person_films(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
 
 def film_records(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Films with all their persons and genres attached."""
-    films = restrict_to_keys(tables["film_work"], keys)
+    films = entities(tables, "film_work", keys)
     return attach_children(films, film_persons(tables, keys), film_genres(tables, keys))
 
 
 def genre_records(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Genres with the ids of all their films attached."""
-    return attach_children(restrict_to_keys(tables["genre"], keys), genre_films(tables, keys))
+    return attach_children(entities(tables, "genre", keys), genre_films(tables, keys))
 
 
 def person_records(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Persons with their roles and the ids of all their films attached."""
-    return attach_children(restrict_to_keys(tables["person"], keys), person_films(tables, keys))
+    return attach_children(entities(tables, "person", keys), person_films(tables, keys))
 
 
 FILM_EDITS = ChangePath("movie_film_work_since", "film_work")

@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 
 from docviews.catalog import views
 from docviews.catalog.folder import DataFolder
+from docviews.catalog.work_list import work_list, write_extract
 from docviews.functions.literals import from_micros
 from docviews.operators import batching, changes, rows
 from docviews.operators.nesting import collect_children
 from docviews.operators.ordering import nulls_last, number_in_groups
 from docviews.plans import policies
-from docviews.plans.view import ChangePath, keys_by_path
+from docviews.plans.view import ChangePath, edits_by_path, keys_by_path
 from docviews.session import run_together
 from docviews.sinks.positions import PositionStore, collect_positions
+from docviews.sources import Source, Tables
 
 
 def changed_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,31 +86,38 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def keys_by_removed_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored genres and persons that still list an edited film to which they are no longer linked."""
     folder = DataFolder(spark, data_dir)
-    lost = rows.union_tagged({name: _removed_links(folder, name) for name in views.FILM_LIST_PATHS}, "index_name")
-    return collect_children(lost, ["index_name", "id"], "lost", "struct(lost_id, changed_at)").selectExpr(
-        "index_name", "id", "lost.lost_id AS lost_film_ids", "array_min(lost.changed_at) AS changed_at"
+    edits = edits_by_path(list(views.FILM_LIST_PATHS.values()), folder.tables, folder.positions)
+    removed = {
+        name: changes.removed_links(
+            path.remembered_reach(folder.stored(name), edits[path]), path.reach(folder.tables, edits[path])
+        )
+        for name, path in views.FILM_LIST_PATHS.items()
+    }
+    lost = rows.union_tagged(removed, "index_name")
+    return collect_children(lost, ["index_name", "id"], "lost", "struct(via, changed_at)").selectExpr(
+        "index_name", "id", "lost.via AS lost_film_ids", "array_min(lost.changed_at) AS changed_at"
     )
 
 
 def affected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of a cycle: each entity to rebuild, with its earliest change and the paths that reached it."""
     folder = DataFolder(spark, data_dir)
-    work = {}
-    for view in views.VIEWS:
-        reached = {path.state_key: path.reach(folder.tables, folder.edits(path)) for path in view.paths}
-        if view.name in views.FILM_LIST_PATHS:
-            reached["removed_link"] = _removed_links(folder, view.name).drop("lost_id")
-        entities = folder.tables[views.ENTITY_TABLES[view.name]]
-        work[view.name] = rows.restrict_to_keys(changes.unite_paths(reached), entities)
-    return rows.union_tagged(work, "index_name")
+    return rows.union_tagged(_work_list(folder, folder.tables), "index_name")
+
+
+def extract_by_keys(spark: SparkSession, data_dir: str, source: Source | None = None) -> DataFrame:
+    """Land just the source rows that the next cycle needs, from the folder or another source, and list them."""
+    folder = DataFolder(spark, data_dir)
+    tables = source.tables() if source else folder.tables
+    return write_extract(tables, _work_list(folder, tables), f"{folder.output}/extract")
 
 
 def earliest_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index, how long each id has been out of date: its earliest change over all current links."""
     folder = DataFolder(spark, data_dir)
+    edits = edits_by_path(views.PATHS, folder.tables, folder.positions)
     reached = {
-        view.name: rows.union_all(path.reach(folder.tables, folder.edits(path)) for path in view.paths)
-        for view in views.VIEWS
+        view.name: rows.union_all(path.reach(folder.tables, edits[path]) for path in view.paths) for view in views.VIEWS
     }
     return changes.earliest_change(rows.union_tagged(reached, "index_name"), "index_name")
 
@@ -157,6 +166,5 @@ def _keys(spark: SparkSession, data_dir: str, paths: Sequence[ChangePath]) -> Da
     return keys_by_path(paths, folder.tables, folder.positions)
 
 
-def _removed_links(folder: DataFolder, index_name: str) -> DataFrame:
-    path = views.FILM_LIST_PATHS[index_name]
-    return path.removed_links(folder.tables, folder.stored(index_name), folder.edits(path))
+def _work_list(folder: DataFolder, tables: Tables) -> dict[str, DataFrame]:
+    return work_list(tables, folder.positions, {name: folder.stored(name) for name in views.FILM_LIST_PATHS})

@@ -117,3 +117,29 @@ LEFT JOIN (
 ) USING (state_key)
 LEFT JOIN (SELECT state_key, max(changed_at) AS high FROM ({edits()}) GROUP BY ALL) USING (state_key)
 """
+
+EXTRACT_BY_KEYS = f"""
+WITH due AS ({AFFECTED_KEYS}),
+links AS (
+    SELECT 'genre' AS entity, film_work_id, genre_id AS other_id, NULL::TEXT AS role, count(*) AS n_rows
+    FROM genre_film_work GROUP BY ALL
+    UNION ALL SELECT 'person', film_work_id, person_id, role, count(*) FROM person_film_work GROUP BY ALL
+),
+needed_links AS (
+    SELECT links.*, index_name FROM links JOIN due ON index_name = 'movies' AND id = film_work_id
+    UNION ALL SELECT links.*, index_name FROM links JOIN due ON index_name = entity || 's' AND id = other_id
+)
+SELECT entity || '_film_work' AS table_name, film_work_id AS id, other_id, role AS label, n_rows,
+    list_sort(list(index_name)) AS needed_by
+FROM needed_links GROUP BY ALL
+UNION ALL
+SELECT entity, id, NULL, label, 1, list_sort(list(index_name))
+FROM (
+    SELECT entity, id, index_name FROM due JOIN ({ENTITY_ROWS}) USING (index_name, id)
+    UNION SELECT entity, other_id, index_name FROM needed_links WHERE index_name = 'movies'
+) JOIN (
+    SELECT 'film_work' AS entity, id, title AS label FROM film_work
+    UNION ALL SELECT 'genre', id, name FROM genre UNION ALL SELECT 'person', id, full_name FROM person
+) USING (entity, id)
+GROUP BY entity, id, label
+"""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docviews.catalog import listings, source_audits, views
 from docviews.catalog.folder import DataFolder
 from docviews.functions.arrays import sort_objects
+from docviews.operators.nesting import attach_children
 from docviews.operators.ordering import nulls_last, number_rows
 from docviews.plans.index import Index
 from docviews.plans.view import View
+from docviews.sources import Tables
 from docviews.storage import stage
 
 
@@ -76,12 +80,12 @@ def film_person_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_genre_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's distinct genres as ``(id, name)`` objects."""
-    return _all_films(spark, data_dir).select("id", "genres")
+    return _all_films(spark, data_dir, views.film_genres).select("id", "genres")
 
 
 def film_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's distinct genre names."""
-    return _all_films(spark, data_dir).select("id", "genre")
+    return _all_films(spark, data_dir, views.film_genres).select("id", "genre")
 
 
 def names_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +124,11 @@ def _full_load(folder: DataFolder, view: View, strict: bool) -> DataFrame:
     return Index(folder.spark, view, folder.output, strict).load(folder.tables)
 
 
-def _all_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.film_records(DataFolder(spark, data_dir).tables)
+def _all_films(
+    spark: SparkSession, data_dir: str, children: Callable[[Tables], DataFrame] = views.film_persons
+) -> DataFrame:
+    tables = DataFolder(spark, data_dir).tables
+    return attach_children(tables["film_work"], children(tables))
 
 
 def _by_last_edit(records: DataFrame) -> DataFrame:

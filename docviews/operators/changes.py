@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from docviews.functions.literals import instant
 from docviews.operators.rows import union_tagged
-from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
 
 
@@ -27,8 +26,13 @@ def changed_since(rows: DataFrame, since: datetime, key: str = "id", time: str =
 
 
 def propagate(changes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
-    """Carry changes from the ``source`` end of links to their ``target`` end, once per link."""
-    return _changed_links(measured(changes), links, source, target).drop("source_id")
+    """Carry changes from the ``source`` end of links to their ``target`` end: ``(id, changed_at, via)`` per link.
+
+    Pass a ``measured`` change set, so that a small one goes to the links rather than the reverse.
+    """
+    ends = links.select(source, target).dropna()
+    reached = lookup(ends, changes.withColumnRenamed("id", source), source, like=links)
+    return reached.selectExpr(f"{target} AS id", "changed_at", f"{source} AS via")
 
 
 def earliest_change(changes: DataFrame, *within: str) -> DataFrame:
@@ -50,17 +54,9 @@ def listed_links(documents: DataFrame, list_column: str, source: str, target: st
     return documents.selectExpr(f"id AS {target}", f"explode({list_column}) AS {source}")
 
 
-def removed_links(changes: DataFrame, before: DataFrame, now: DataFrame, source: str, target: str) -> DataFrame:
-    """The links of changed rows that existed ``before`` but not ``now``: ``(id, lost_id, changed_at)``.
+def removed_links(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The propagated changes whose link existed ``before`` but does not ``now``.
 
     The current links alone cannot lead to a document that has just lost its link.
     """
-    changes = measured(changes)
-    current = _changed_links(changes, now, source, target).select("id", "source_id").distinct()
-    lost = _changed_links(changes, before, source, target).join(current, ["id", "source_id"], "left_anti")
-    return lost.withColumnRenamed("source_id", "lost_id")
-
-
-def _changed_links(changes: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
-    ends = links.selectExpr(f"{source} AS source_id", f"{target} AS id").dropna()
-    return lookup(ends, changes.withColumnRenamed("id", "source_id"), "source_id")
+    return before.join(now.select("id", "via").distinct(), ["id", "via"], "left_anti")

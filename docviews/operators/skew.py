@@ -8,7 +8,9 @@ depend on neither.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +23,9 @@ MAX_HOT_KEYS = 1000
 # A hot key is cut this much finer than the shuffle, so that parts which land together do little harm.
 PARTS_PER_PARTITION = 8
 
+# Per frame, a lock and the salts by key. Tables are opened afresh in each cycle, so an entry lasts for one.
+_sketched: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict[str, dict[int, int]]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
@@ -28,8 +33,8 @@ def lookup(
     """Join rows with hot keys to a table that has few rows per key; ``how`` is inner or a left kind.
 
     If either side is small, Spark broadcasts it. Otherwise a pass over the keys finds the hot
-    ones, their rows are salted, and their table rows are repeated for each salt. If ``rows`` is
-    costly to compute, ``like`` can name a cheaper frame that has the same keys.
+    ones, their rows are salted, and their table rows are repeated for each salt. ``like`` can name
+    the table that ``rows`` come from, which is then sketched instead, once for all joins on that key.
     """
     key = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
@@ -47,8 +52,9 @@ def lookup(
 
     hashes, counts = ", ".join(f"{each}L" for each in hot), ", ".join(f"{each}L, {n}" for each, n in hot.items())
     n_salts = f"IF({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
+    hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     # The partition id separates even exact copies and, unlike a random number, stays the same on a task's retry.
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {n_salts}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), {hashable}), {n_salts}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
@@ -67,7 +73,11 @@ def _salts_by_hash(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
     The counts come from a sketch. An error in them costs balance, never a row.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-    hot = frequent_values(rows.selectExpr(f"{key_hash} AS key"), ["key"], share).collect()
-    return {key.id: math.ceil(PARTS_PER_PARTITION * partitions * key.n_rows / key.total) for key in hot}
+    lock, salts = _sketched.setdefault(rows, (threading.Lock(), {}))
+    with lock:
+        if key_hash not in salts:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            share, parts = 1 / min(2 * partitions, MAX_HOT_KEYS), PARTS_PER_PARTITION * partitions
+            hot = frequent_values(rows.selectExpr(f"{key_hash} AS key"), ["key"], share).collect()
+            salts[key_hash] = {key.id: math.ceil(parts * key.n_rows / key.total) for key in hot}
+        return salts[key_hash]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from docviews.operators.sizing import measured
 from docviews.operators.validation import fail_on_rejects, rejected
-from docviews.plans.view import ChangePath, View
+from docviews.plans.view import ChangePath, Edits, View
 from docviews.session import run_together
 from docviews.sinks.table import KeyedTable
 from docviews.sources import Tables
@@ -39,10 +40,11 @@ class Index:
 
     def load(self, tables: Tables) -> DataFrame:
         """Build every document and swap the result in, which also clears deleted entities."""
-        documents, rejects = self._build(tables, None)
-        written, _ = run_together(
-            self.spark, lambda: self.documents.replace(documents), lambda: self.quarantine.replace(rejects)
-        )
+        with scratch_folder(self.spark):
+            documents, rejects = self._build(tables, None)
+            written, _ = run_together(
+                self.spark, lambda: self.documents.replace(documents), lambda: self.quarantine.replace(rejects)
+            )
         return written
 
     def refresh(self, tables: Tables, ids: DataFrame) -> DataFrame:
@@ -56,21 +58,37 @@ class Index:
             documents, rejects = self._build(tables, keys)
             # In this order, a stop cannot take an id out of quarantine before its document is stored.
             written = self.documents.upsert(documents)
-            self.quarantine.replace(self.quarantine.read().join(keys, "id", "left_anti").unionByName(rejects))
+            released = self.quarantine.read(among=keys).select("id").join(rejects, "id", "left_anti")
+            self.quarantine.upsert(rejects.unionByName(released, allowMissingColumns=True), delete_if="errors IS NULL")
         return written
 
-    def follow_edits(self, tables: Tables, edits: Mapping[ChangePath, DataFrame]) -> DataFrame:
-        """Refresh the documents that each path's edits reach.
+    def put(self, documents: DataFrame) -> DataFrame:
+        """Hand finished documents to the subscribers, then upsert them and return them as written."""
+        self._announce(documents)
+        return self.documents.upsert(documents)
 
-        Removed links are looked for in replaced versions of the documents too. That may rebuild
-        a few needlessly, but it spares merging the whole index in every cycle.
-        """
-        return self.refresh(tables, self.view.affected_ids(tables, self.documents.read_unmerged, edits))
+    def follow_edits(self, tables: Tables, edits: Edits) -> DataFrame:
+        """Refresh the documents that the edits of the view's paths reach."""
+        return self.refresh(tables, self.view.affected_ids(tables, edits, self._listing))
 
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""
         return self.refresh(tables, self.quarantine.read().select("id"))
 
+    def _announce(self, documents: DataFrame) -> None:
+        for subscriber in self.subscribers:
+            subscriber(self.view.name, documents)
+
+    def _listing(self, path: ChangePath, edits: DataFrame) -> DataFrame:
+        """The current form of the documents of which any version lists an edited row.
+
+        Finding these in the unmerged folders spares merging the whole index in every cycle.
+        """
+        if self.documents.n_folders() <= 1:
+            return self.documents.read()
+        candidates = path.remembered_reach(self.documents.read_unmerged(), edits).select("id").distinct()
+        return self.documents.read(among=measured(candidates))
+
     def _build(self, tables: Tables, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """Join the records once, tell the subscribers, and return the documents and the rejects.
 
@@ -81,7 +99,6 @@ class Index:
         if self.strict:
             fail_on_rejects(records, self.view.name)
         documents = self.view.to_documents(records)
-        for subscriber in self.subscribers:
-            subscriber(self.view.name, documents)
+        self._announce(documents)
         record = "to_json(struct(* EXCEPT (errors)), map('ignoreNullFields', 'false')) AS record"
         return documents, rejected(records).selectExpr("id", "errors", record)

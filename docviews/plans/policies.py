@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docviews.functions.literals import instant
 from docviews.operators.batching import last_batch_start
 from docviews.operators.rows import union_tagged
 from docviews.plans.view import ChangePath, keys_by_path
@@ -48,18 +47,4 @@ def last_batches(paths: Sequence[ChangePath], tables: Tables, before: Positions)
     return last_batch_start(keys_by_path(paths, tables, before), "state_key")
 
 
-def fingerprint_edits(paths: Sequence[ChangePath], tables: Tables, since: Positions) -> dict[str, int]:
-    """Per path, a hash of its edited rows that changes when one of them appears, vanishes or differs."""
-    hashes = {
-        path.state_key: tables[path.table]
-        .where(f"{path.time} >= {instant(since[path.state_key])}")
-        .selectExpr("xxhash64(*) AS row_hash")
-        for path in paths
-    }
-    if not hashes:
-        return {}
-    found = union_tagged(hashes, "state_key").groupBy("state_key").agg(F.expr("xxhash64(count(*), bit_xor(row_hash))"))
-    return dict.fromkeys(hashes, 0) | dict(found.collect())
-
-
 POLICIES: dict[str, Policy] = {"high": newest_edit, "batch_low": last_batch}

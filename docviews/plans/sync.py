@@ -6,20 +6,20 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
 
 from docviews.functions.literals import EPOCH
-from docviews.operators.rows import literal_rows
 from docviews.plans.index import Index
-from docviews.plans.policies import Policy, fingerprint_edits, newest_edit
-from docviews.plans.view import ChangePath
-from docviews.retry import Backoff
+from docviews.plans.policies import Policy, newest_edit
+from docviews.plans.view import ChangePath, edits_by_path
+from docviews.retry import Backoff, Result
 from docviews.session import side_by_side
-from docviews.sinks.positions import PositionStore, with_defaults
-from docviews.sources import Source, Tables
-from docviews.sources.database import is_lost_connection
+from docviews.sinks.positions import Positions, PositionStore, with_defaults
+from docviews.sources import Source
+from docviews.sources.database import is_outage
 from docviews.storage import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ class Sync:
     again is harmless, so a run may be stopped anywhere and simply started again.
 
     ``lookback`` makes each cycle reach back before its positions, for edits that are committed
-    late. Indexes are served side by side unless ``in_turn`` is set.
+    late. Indexes are served side by side unless ``in_turn`` is set. Polling and rebuilding start
+    over after a lost connection, with the waits of ``backoff``.
     """
 
     source: Source
@@ -44,58 +45,46 @@ class Sync:
     lookback: timedelta = timedelta(0)
     policy: Policy = newest_edit
     in_turn: bool = False
+    backoff: Backoff = Backoff()
 
     def run_cycle(self) -> dict[str, DataFrame]:
         """Rebuild what changed since the saved positions; returns each index's written documents.
 
-        The bound is inclusive, so a path that stands still finds its last edits again, and a
-        single edit can lead to millions of documents. Such a path is skipped once a cycle has
-        handled the very same rows, and an index with only such paths writes nothing.
+        The bound is inclusive, so rows that tie with a position are rebuilt in every cycle until it
+        moves on. That is what picks up a link which was committed after its film's row.
         """
         before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
-        read_from = {key: since - self.lookback for key, since in before.items()}
-        first_look = self.source.tables()
-        after = self.policy(self._paths, first_look, before)
-        standing = [path for path in self._paths if after[path.state_key] == before[path.state_key]]
-        fingerprints = fingerprint_edits(standing, first_look, read_from)
-        handled = {key for key, _ in fingerprints.items() & self.positions.fingerprints().items()}
-
-        def serve(index: Index, tables: Tables) -> DataFrame:
-            paths = [path for path in index.view.paths if path.state_key not in handled]
-            if not paths:
-                return literal_rows(index.spark, [], index.view.shape.schema)
-            edits = {path: path.edits(tables, read_from[path.state_key]) for path in paths}
-            written = index.follow_edits(tables, edits)
-            self.positions.save({path.state_key: after[path.state_key] for path in paths}, fingerprints)
-            return written
-
-        return self._serve_all(serve, reads_everything=any(before[key] <= EPOCH < after[key] for key in before))
+        with scratch_folder(self.source.spark) as scratch:
+            after = self.policy(self._paths, self.source.tables(), before)
+            is_full_load = any(before[key] <= EPOCH < after[key] for key in before)
+            tables = self.source.bulk_tables(self._table_names, scratch) if is_full_load else self.source.tables()
+            edits = edits_by_path(self._paths, tables, {key: since - self.lookback for key, since in before.items()})
+            return self._serve_all(lambda index: index.follow_edits(tables, edits), after)
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Replace every index by a full load, and save positions from which cycles can go on."""
-        after = self.policy(self._paths, self.source.tables(), {path.state_key: EPOCH for path in self._paths})
 
-        def serve(index: Index, tables: Tables) -> DataFrame:
-            written = index.load(tables)
-            self.positions.save({path.state_key: after[path.state_key] for path in index.view.paths})
-            return written
+        def attempt() -> dict[str, DataFrame]:
+            with scratch_folder(self.source.spark) as scratch:
+                after = self.policy(self._paths, self.source.tables(), {path.state_key: EPOCH for path in self._paths})
+                tables = self.source.bulk_tables(self._table_names, scratch)
+                return self._serve_all(lambda index: index.load(tables), after)
 
-        return self._serve_all(serve, reads_everything=True)
+        return self._patiently(attempt)
 
     def poll(self, pause: timedelta = PAUSE) -> None:
         """Run cycles for ever."""
         for number, _ in enumerate(self.cycles(pause), 1):
             logger.info("Cycle %d finished.", number)
 
-    def cycles(self, pause: timedelta = PAUSE, backoff: Backoff = Backoff()) -> Iterator[dict[str, DataFrame]]:
+    def cycles(self, pause: timedelta = PAUSE) -> Iterator[dict[str, DataFrame]]:
         """Run a cycle for each item that is asked for, with a pause between them, and yield what it wrote.
 
-        The source's columns are verified once, at the start. A cycle that loses its connection
-        is run again from the saved positions.
+        The source's columns are verified once, at the start.
         """
-        backoff.run(self.verify_source, self._may_pass)
+        self._patiently(self.verify_source)
         while True:
-            yield backoff.run(self.run_cycle, self._may_pass)
+            yield self._patiently(self.run_cycle)
             sleep(pause.total_seconds())
 
     def verify_source(self) -> None:
@@ -110,18 +99,23 @@ class Sync:
     def _table_names(self) -> list[str]:
         return sorted({name for index in self.indexes for name in index.view.table_names})
 
-    def _may_pass(self, error: Exception) -> bool:
-        """A lost connection may come back, unless it is the one to Spark itself, which then raises here."""
-        return is_lost_connection(error) and bool(self.source.spark.version)
+    def _patiently(self, action: Callable[[], Result]) -> Result:
+        return self.backoff.run(action, partial(is_outage, self.source.spark))
+
+    def _serve_all(self, write: Callable[[Index], DataFrame], after: Positions) -> dict[str, DataFrame]:
+        def serve(index: Index) -> tuple[str, DataFrame]:
+            written = write(index)
+            self.positions.save({path.state_key: after[path.state_key] for path in index.view.paths})
+            logger.info("Index %s is up to date.", index.view.name)
+            return index.view.name, written
+
+        return dict(map(serve, self.indexes) if self.in_turn else side_by_side(self.source.spark, serve, self.indexes))
+
 
-    def _serve_all(self, serve: Callable[[Index, Tables], DataFrame], reads_everything: bool) -> dict[str, DataFrame]:
-        spark = self.source.spark
-        with scratch_folder(spark) as scratch:
-            tables = self.source.bulk_tables(self._table_names, scratch) if reads_everything else self.source.tables()
+def replay_quarantined(source: Source, indexes: Sequence[Index], backoff: Backoff = Backoff()) -> dict[str, DataFrame]:
+    """Try each index's quarantined records again, waiting out lost connections; returns the recovered documents."""
 
-            def serve_one(index: Index) -> tuple[str, DataFrame]:
-                written = serve(index, tables)
-                logger.info("Index %s is up to date.", index.view.name)
-                return index.view.name, written
+    def replay(index: Index) -> tuple[str, DataFrame]:
+        return index.view.name, backoff.run(lambda: index.replay(source.tables()), partial(is_outage, source.spark))
 
-            return dict(map(serve_one, self.indexes) if self.in_turn else side_by_side(spark, serve_one, self.indexes))
+    return dict(side_by_side(source.spark, replay, indexes))

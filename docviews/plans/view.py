@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from docviews.operators import changes
 from docviews.operators.rows import union_all, union_tagged
+from docviews.operators.sizing import measured
 from docviews.operators.validation import accepted, hold_to_schema, validate
+from docviews.session import side_by_side
 from docviews.sinks.positions import Positions
-from docviews.sources import Tables
+from docviews.sources import Tables, covering
 
 
 @dataclass(frozen=True)
@@ -41,25 +43,28 @@ class ChangePath:
     key: str = "id"
     time: str = "modified"
 
+    @property
+    def origin(self) -> tuple[str, str, str]:
+        """What paths must have in common to share a change set."""
+        return self.table, self.key, self.time
+
     def edits(self, tables: Tables, since: datetime) -> DataFrame:
         """The change set of the driving table."""
         return changes.changed_since(tables[self.table], since, self.key, self.time)
 
     def reach(self, tables: Tables, edits: DataFrame) -> DataFrame:
-        """The change set, with repeats, of the documents that the edits lead to now."""
+        """The change set, with repeats, of the documents that the edits lead to now, each ``via`` an edited id."""
         if self.link is None:
-            return edits
-        return changes.propagate(edits, tables[self.link.table], self.link.source, self.link.target)
+            return edits.selectExpr("id", "changed_at", "id AS via")
+        links = covering(tables, self.link.table, self.link.source, edits)
+        return changes.propagate(edits, links, self.link.source, self.link.target)
 
     def remembered_reach(self, stored: DataFrame, edits: DataFrame) -> DataFrame:
-        """The change set, with repeats, of the stored documents that list an edited row."""
+        """The same for the stored documents that list an edited row."""
         return changes.propagate(edits, changes.listed_links(stored, self.listed_in, "item", "owner"), "item", "owner")
 
-    def removed_links(self, tables: Tables, stored: DataFrame, edits: DataFrame) -> DataFrame:
-        """``(id, lost_id, changed_at)`` for each edited row that a document lists but is no longer linked to."""
-        ends = self.link.source, self.link.target
-        remembered = changes.listed_links(stored, self.listed_in, *ends)
-        return changes.removed_links(edits, remembered, tables[self.link.table], *ends)
+
+Edits = Mapping[ChangePath, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -109,22 +114,34 @@ class View:
         return self.to_documents(self.validated_records(tables, keys))
 
     def affected_ids(
-        self, tables: Tables, read_stored: Callable[[], DataFrame], edits: Mapping[ChangePath, DataFrame]
+        self, tables: Tables, edits: Edits, stored: Callable[[ChangePath, DataFrame], DataFrame]
     ) -> DataFrame:
         """Each id that some path's edits reach, once, so that no document is built twice.
 
         A stored document that lists an edited row is affected whether or not the link still
-        exists, which saves telling the two cases apart.
+        exists, which saves telling the two cases apart. ``stored`` is given a path and its edits,
+        and returns current documents among which are all that list one of them.
         """
         reached = []
-        for path, edited in edits.items():
-            reached.append(path.reach(tables, edited))
+        for path in self.paths:
+            reached.append(path.reach(tables, edits[path]))
             if path.listed_in:
-                reached.append(path.remembered_reach(read_stored(), edited))
-        return union_all(reached).select("id").distinct()
+                reached.append(path.remembered_reach(stored(path, edits[path]), edits[path]))
+        return union_all(each.select("id") for each in reached).distinct()
+
+
+def edits_by_path(paths: Sequence[ChangePath], tables: Tables, since: Positions) -> Edits:
+    """The change set of each path. Paths with one driving table share one read of it, from their lowest position."""
+    earliest = {}
+    for path in sorted(paths, key=lambda path: since[path.state_key]):
+        earliest.setdefault(path.origin, path)
+    found = [path.edits(tables, since[path.state_key]) for path in earliest.values()]
+    shared = dict(zip(earliest, side_by_side(found[0].sparkSession, measured, found)))
+    return {path: changes.changed_since(shared[path.origin], since[path.state_key], time="changed_at") for path in paths}
 
 
 def keys_by_path(paths: Sequence[ChangePath], tables: Tables, positions: Positions) -> DataFrame:
     """``(state_key, id, changed_at)``: the ids that each path reaches now, with their earliest change."""
-    reached = {path.state_key: path.reach(tables, path.edits(tables, positions[path.state_key])) for path in paths}
+    edits = edits_by_path(paths, tables, positions)
+    reached = {path.state_key: path.reach(tables, edits[path]).drop("via") for path in paths}
     return changes.earliest_change(union_tagged(reached, "state_key"), "state_key")

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +28,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    REPEATED_KEYS_SETTING: "true",
 }
 
 

@@ -6,16 +6,16 @@ import logging
 import threading
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from docviews.functions.literals import EPOCH, from_micros
 from docviews.operators.rows import literal_rows
 from docviews.sinks.table import KeyedTable
+from docviews.storage import is_file
 
 logger = logging.getLogger(__name__)
 
@@ -35,49 +35,37 @@ def with_defaults(saved: Mapping[str, datetime | None], keys: Iterable[str]) ->
     return {key: saved.get(key) or EPOCH for key in keys}
 
 
-class _Entry(NamedTuple):
-    since: datetime | None
-    fingerprint: int | None
-
-
 class PositionStore:
     """Positions in a written table. Threads may save different keys at the same time.
 
-    A position may carry a fingerprint of the rows from it on that have been handled already.
+    Unreadable state counts as empty, which costs a reload but loses nothing. If a plain file stands
+    where the table belongs, it is left alone and the table is kept beside it, in ``<path>.d``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*POSITION_SCHEMA, StructField("fingerprint", LongType())])
-        self.table = KeyedTable(spark, path, schema, ["state_key"])
-        self._entries: dict[str, _Entry] | None = None
+        path = path.rstrip("/")
+        while is_file(spark, path):
+            logger.warning("%s is a file, not a table of positions; using %s.d instead.", path, path)
+            path += ".d"
+        self.table = KeyedTable(spark, path, POSITION_SCHEMA, ["state_key"])
+        self._known: dict[str, datetime | None] | None = None
         self._saving = threading.Lock()
 
     def load(self) -> dict[str, datetime | None]:
-        """Read all positions. Unreadable state counts as empty, which costs a reload but loses nothing."""
+        """Read all positions."""
         try:
-            rows = self.table.read().selectExpr("state_key", "unix_micros(since)", "fingerprint").collect()
+            self._known = collect_positions(self.table.read())
         except (PySparkException, Py4JJavaError) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
             logger.warning("The positions in %s are unreadable; everything will be reloaded.", self.table.path)
-            rows = []
-        self._entries = {key: _Entry(from_micros(micros), fingerprint) for key, micros, fingerprint in rows}
-        return {key: entry.since for key, entry in self._entries.items()}
-
-    def fingerprints(self) -> dict[str, int | None]:
-        """The fingerprint of each position, as of the last load or save."""
-        return {key: entry.fingerprint for key, entry in self._known_entries().items()}
+            self._known = {}
+        return dict(self._known)
 
-    def save(self, positions: Mapping[str, datetime | None], fingerprints: Mapping[str, int] | None = None) -> None:
+    def save(self, positions: Mapping[str, datetime | None]) -> None:
         """Set some keys in one atomic write, keeping all others."""
-        changed = {key: _Entry(since, (fingerprints or {}).get(key)) for key, since in positions.items()}
         with self._saving:
-            merged = self._known_entries() | changed
-            rows = [(key, *entry) for key, entry in merged.items()]
-            self.table.replace(literal_rows(self.table.spark, rows, self.table.schema))
-            self._entries = merged
-
-    def _known_entries(self) -> dict[str, _Entry]:
-        if self._entries is None:
-            self.load()
-        return self._entries
+            merged = (self.load() if self._known is None else self._known) | dict(positions)
+            if merged != self._known:
+                self.table.replace(literal_rows(self.table.spark, merged.items(), POSITION_SCHEMA).coalesce(1))
+                self._known = merged

@@ -1,15 +1,19 @@
 """Reading tables from files and from a database."""
 
+import re
 import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docviews.catalog.schemas import SOURCE_TABLES, WHOLE_NUMBER, struct_of
 from docviews.catalog.service import open_sync
-from docviews.catalog.views import GENRES
+from docviews.catalog.views import GENRES, VIEWS
+from docviews.catalog.work_list import write_extract
 from docviews.operators.changes import changed_since
+from docviews.operators.rows import union_all
 from docviews.operators.validation import SchemaError
 from docviews.sources import DatabaseSource, FileSource, open_source
 from docviews.sources.database import is_lost_connection
@@ -53,14 +57,43 @@ def test_the_time_filter_and_column_list_reach_the_database(spark, database):
     assert_same_rows(changes, [("f4", day(5))])
 
 
-def test_a_few_documents_are_fetched_from_the_database_by_key(spark, database):
-    tables = DatabaseSource(spark, database.url, SOURCE_TABLES, "content").tables()
+def test_a_few_keys_reach_the_database_as_a_filter_of_any_join(spark, database):
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content")
+    tables = {name: source.read(name) for name in GENRES.table_names}
     documents = GENRES.documents(tables, frame(spark, "id string", [("g1",), ("it's gone",), (None,)]))
     scans = [line for line in plan_of(documents).splitlines() if "Scan JDBCRelation" in line]
     assert len(scans) == 2 and all("*In(" in scan for scan in scans)
     assert_same_rows(documents, [("g1", "Action", "fast", ["f1", "f4"])])
 
 
+@pytest.mark.parametrize("view", VIEWS, ids=lambda view: view.name)
+def test_any_number_of_documents_is_fetched_by_key_without_a_table_scan(spark, database, monkeypatch, view):
+    odd_ids = ["${env:HOME}", "') OR ('1' = '1", "back\\"]
+    database.execute("INSERT INTO content.genre VALUES (?, 'Odd', NULL, NULL)", *zip(odd_ids))
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", connections=2)
+    ids = [*odd_ids, "f1", "f3", "f4", "g1", "p1", "p3"]
+    expected = view.documents(source.tables()).where(F.col("id").isin(ids)).toArrow()
+
+    queries = []
+    monkeypatch.setattr("docviews.operators.sizing.MAX_PUSHED_KEYS", 3)
+    monkeypatch.setattr("docviews.sources.database.union_all", lambda parts: queries.extend(parts) or union_all(parts))
+    monkeypatch.setattr(source, "read", lambda name: pytest.fail(f"{name} is scanned"))
+    assert_same_rows(view.documents(source.tables(), frame(spark, "id string", zip([*ids, None]))), expected)
+    assert queries and all(re.search(r"\*(In|EqualTo)\(", plan_of(query)) for query in queries)
+    assert view.documents(source.tables(), frame(spark, "id string", [])).isEmpty()
+
+
+def test_an_extract_from_a_database_builds_the_same_documents_as_its_source(spark, database, tmp_path):
+    tables = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", 2).tables()
+    keys = {view.name: frame(spark, "id string", zip(["f3", "g1", "p2"])) for view in VIEWS}
+    manifest = write_extract(tables, keys, str(tmp_path))
+    persons = manifest.where("table_name = 'person'").select("id", "needed_by")
+    assert_same_rows(persons, [("p2", ["persons"]), ("p3", ["movies"])])
+    extract = FileSource(spark, str(tmp_path), SOURCE_TABLES).tables()
+    for view in VIEWS:
+        assert_same_rows(view.documents(extract, keys[view.name]), view.documents(tables, keys[view.name]))
+
+
 def test_more_keys_than_a_filter_takes_are_all_still_found(spark, database, monkeypatch):
     monkeypatch.setattr("docviews.operators.sizing.MAX_PUSHED_KEYS", 1)
     tables = DatabaseSource(spark, database.url, SOURCE_TABLES, "content").tables()
