@@ -1,7 +1,7 @@
 """Iterative algorithms on undirected graphs.
 
 Nodes are ``bigint`` numbers, and ``edges`` holds each edge once as ``(src, dst)``; pass a written
-or checkpointed frame, since it is read many times. Iterations end in reliable checkpoints, so
+or checkpointed frame, since it is read many times. Iterations end in the shared folder, so
 plans stay short and a lost executor costs only the iteration under way.
 """
 
@@ -10,23 +10,20 @@ from __future__ import annotations
 import itertools
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docviews.operators.graph_blocks import block_leaders, search_component
+from docviews.operators.graph_blocks import block_leaders
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
-from docviews.storage import checkpoint, stage
-
-# A search frontier of at most this many nodes is broadcast.
-BROADCAST_ROWS = 500_000
+from docviews.storage import checkpoint, discard, stage
 
 # The most edges that a task holds in memory at once.
 BLOCK_EDGES = 1_000_000
 
-# After every so many levels, a search tries to finish its remaining components one by one.
-LEVELS_PER_LEG = 16
+# About this many of a node's neighbours share a row.
+CHUNK_SIZE = 4096
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -51,7 +48,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         merges.append(merged)
         renamed = lookup(lookup(edges, merged.toDF("src", "a"), "src"), merged.toDF("dst", "b"), "dst", like=edges)
         crossing = renamed.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        edges, n_edges = _counted(crossing.distinct())
+        edges, n_edges = _staged_and_counted(crossing.distinct())
         if n_edges == 0:
             break
 
@@ -62,70 +59,40 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels
 
 
-def hop_distances(
-    edges: DataFrame, origins: DataFrame, broadcast_rows: int = BROADCAST_ROWS, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def hop_distances(edges: DataFrame, origins: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(node, hops)`` for each node that can be reached from a distinct ``origins.node``.
 
-    Breadth-first search without a depth limit. A few levels settle the dense part of a network,
-    and what lies beyond falls apart into thin components. Once each of those fits in a task they
-    are finished side by side, so a long chain does not cost a job per link.
+    Breadth-first search without a depth limit, over an adjacency table that is grouped once. Levels
+    are staged, so Spark broadcasts a narrow one and the table is then only scanned. Whenever a third
+    of the table's nodes have settled they are pruned from it, so the thin last levels read little.
     """
-    frontier, width = _counted(origins.selectExpr("node", "0 AS hops"))
-    levels = [frontier]
+    adjacency, n_chunks = _staged_and_counted(_adjacency(edges, _degrees(edges), chunk_size))
+    frontier, width = _staged_and_counted(origins.selectExpr("node", "0 AS hops"))
+    levels, settled, n_settled = [frontier], [], 0
     while width:
-        frontier, width = _counted(_next_level(edges, levels, is_narrow=width <= broadcast_rows))
+        starts = frontier.selectExpr("node AS src")
+        reached = adjacency.join(starts, "src", "left_semi").selectExpr("explode(neighbours)", str(len(levels)))
+        settled.append(starts)
+        n_settled += width
+        # A level's neighbours lie in the level before it, itself or the next, so older ones need no look.
+        nearest = union_all(levels[-2:]).union(reached).groupBy("node").agg(F.expr("min(hops) AS hops"))
+        frontier, width = _staged_and_counted(nearest.where(f"hops = {len(levels)}"))
         levels.append(frontier)
-        if width and len(levels) % LEVELS_PER_LEG == 0:
-            behind = stage(union_all(levels[-LEVELS_PER_LEG - 1 : -1]).select("node"))
-            ahead = lookup(edges, behind.toDF("src"), "src", "left_anti")
-            edges = stage(lookup(ahead, behind.toDF("dst"), "dst", "left_anti", like=edges))
-            rest = _search_by_component(edges, stage(frontier), block_edges)
-            if rest is not None:
-                return union_all([*levels, rest])
+        if width and 3 * n_settled >= n_chunks:
+            pruned, n_chunks = _staged_and_counted(adjacency.join(union_all(settled), "src", "left_anti"))
+            discard(adjacency)
+            adjacency, settled, n_settled = pruned, [], 0
     return union_all(levels)
 
 
-def _next_level(edges: DataFrame, levels: list[DataFrame], is_narrow: bool) -> DataFrame:
-    """A level's neighbours lie in the level before it, itself or the next, so older ones need no look."""
-    arcs, starts = _both_ways(edges), levels[-1].selectExpr("node AS src")
-    if is_narrow:
-        leaving = arcs.join(F.broadcast(starts), "src", "left_semi")
-    else:
-        leaving = lookup(arcs, starts, "src", "left_semi")
-    return (
-        union_all([leaving.selectExpr("dst AS node", f"{len(levels)} AS hops"), *levels[-2:]])
-        .groupBy("node")
-        .agg(F.expr("min(hops) AS hops"))
-        .where(f"hops = {len(levels)}")
-    )
-
-
-def _search_by_component(edges: DataFrame, frontier: DataFrame, block_edges: int) -> DataFrame | None:
-    """All levels beyond the frontier, or None if one of its components is too large for a task."""
-    nodes = connected_components(edges, block_edges).join(frontier, "node", "left")
-    reachable = nodes.where("hops IS NOT NULL").select("component").distinct()
-    sources = lookup(nodes, reachable, "component", "left_semi").withColumnRenamed("node", "src")
-    arcs = checkpoint(lookup(_both_ways(edges), sources, "src"))
-    if not arcs.groupBy("component").count().where(f"count > {2 * block_edges}").isEmpty():
-        return None
-    return arcs.groupBy("component").applyInArrow(search_component, "node BIGINT, hops INT")
-
-
-def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chunk_size: int = 4096) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(node, degree, score)`` for each node with an edge, starting from scores of 1.
 
-    A hub's neighbours are salted into as many chunks as its degree calls for, and its score is
-    sent to each chunk, so no join key carries more than a chunk of edges.
+    A hub's score is sent to each chunk of its neighbours, so no join key carries more than a chunk of edges.
     """
-    arcs = _both_ways(edges)
     n_chunks = f"degree DIV {chunk_size} + 1"
-    degrees = checkpoint(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
-    chunks = checkpoint(
-        lookup(arcs, measured(degrees.where(f"degree >= {chunk_size}")), "src", "left")
-        .groupBy("src", F.expr(f"coalesce(pmod(xxhash64(dst), {n_chunks}), 0) AS chunk"))
-        .agg(F.expr("collect_list(dst) AS neighbours"))
-    )
+    degrees = checkpoint(_degrees(edges))
+    chunks = checkpoint(_adjacency(edges, degrees, chunk_size))
     scores = degrees.selectExpr("src AS node", "degree", "1D AS score")
     for iteration in range(1, iterations + 1):
         shares = scores.selectExpr(
@@ -142,12 +109,23 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chu
     return scores
 
 
+def _adjacency(edges: DataFrame, degrees: DataFrame, chunk_size: int) -> DataFrame:
+    """``(src, chunk, neighbours)``. A hub's neighbours are salted into as many chunks as its degree calls for."""
+    return (
+        lookup(_both_ways(edges), measured(degrees.where(f"degree >= {chunk_size}")), "src", "left")
+        .groupBy("src", F.expr(f"coalesce(pmod(xxhash64(dst), degree DIV {chunk_size} + 1), 0) AS chunk"))
+        .agg(F.expr("collect_list(dst) AS neighbours"))
+    )
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return _both_ways(edges).groupBy("src").agg(F.expr("count(*) AS degree"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint rows, counting them in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.expr("count(*) AS n")))
-    return saved, observation.get["n"]
+def _staged_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    staged = stage(rows)
+    return staged, staged.count()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,20 +36,3 @@ def _leaders(edges: pa.Table) -> pa.RecordBatch:
             leader = leader[leader]
         ends = leader[ends]
     return pa.record_batch({"node": nodes, "leader": nodes[leader]})
-
-
-def search_component(arcs: pa.Table) -> pa.Table:
-    """Finish a breadth-first search over ``(src, dst, hops)``, where ``hops`` is set if ``src`` is on the frontier."""
-    neighbours, hops = defaultdict(list), {}
-    for src, dst, known in zip(*(arcs[name].to_pylist() for name in ("src", "dst", "hops"))):
-        neighbours[src].append(dst)
-        if known is not None:
-            hops[src] = known
-    queue, n_known = list(hops), len(hops)
-    for node in queue:
-        for other in neighbours[node]:
-            if other not in hops:
-                hops[other] = hops[node] + 1
-                queue.append(other)
-    found = queue[n_known:]
-    return pa.table({"node": pa.array(found, pa.int64()), "hops": pa.array(map(hops.get, found), pa.int32())})

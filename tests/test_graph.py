@@ -30,14 +30,11 @@ def test_components_of_a_long_chain_that_is_scattered_over_tasks(cluster_like):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_graph.components(neighbours)))
 
 
-@pytest.mark.parametrize(("chain_length", "block_edges"), [(900, 1000), (30, 20), (10, 1)])
-def test_distances_have_no_depth_limit_whether_or_not_the_rest_fits_a_task(
-    spark, monkeypatch, chain_length, block_edges
-):
-    monkeypatch.setattr(graph, "LEVELS_PER_LEG", 8)
+@pytest.mark.parametrize(("chain_length", "chunk_size"), [(40, 4096), (10, 3)])
+def test_distances_have_no_depth_limit_whether_or_not_hubs_are_cut(spark, chain_length, chunk_size):
     edges, neighbours = build(spark, chain_length)
     origins = frame(spark, "node bigint", [(1000,), (5000,)])
-    found = graph.hop_distances(edges, origins, broadcast_rows=50, block_edges=block_edges)
+    found = graph.hop_distances(edges, origins, chunk_size)
     assert_same_rows(found, plain_graph.distances(neighbours, [1000, 5000]).items())
 
 
