@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docviews.operators.nesting import collect_children
 from docviews.operators.skew import lookup
@@ -14,28 +15,15 @@ from docviews.storage import stage
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets with similarity >= threshold, as ``(id, other_id, n_shared, similarity)``.
 
-    ``memberships`` holds distinct ``(id, member)`` rows. With members ordered from rarest to
-    commonest, two similar sets must share one of their first few (Xiao et al., "Efficient
-    similarity joins for near duplicate detection", 2008). Only those are joined on, so a member
-    of very many sets counts towards similarity without pairing them all up. No pair is missed.
+    ``memberships`` holds distinct ``(id, member)`` rows. No pair is missed, and a member of very
+    many sets counts towards similarity without pairing them all up.
     """
-    sets = _rarest_first(memberships, min_size)
-    overlap_share = threshold / (1 + threshold)
-    smaller = _leading_members(sets, 2 * overlap_share).toDF("a", "size_a", "place_a", "member")
-    larger = _leading_members(sets, threshold).toDF("b", "size_b", "place_b", "member")
-    needed = _ceiling(overlap_share, "(size_a + size_b)")
-    candidates = (
-        smaller.join(larger, "member")
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(f"least(size_a - place_a, size_b - place_b) >= {needed}")
-        .selectExpr("a", "b", "size_a", "size_b")
-        .distinct()
-    )
+    sets = rarest_first(memberships, min_size)
     return (
-        candidates.join(sets.toDF("a", "members_a"), "a")
+        lookup(stage(candidate_pairs(sets, threshold, min_size).distinct()), sets.toDF("a", "members_a"), "a")
         .join(sets.toDF("b", "members_b"), "b")
         .selectExpr("*", "CAST(size(array_intersect(members_a, members_b)) AS BIGINT) AS n_shared")
-        .where(f"n_shared >= {needed}")
+        .where(f"n_shared >= {_overlap(threshold, 'size_a', 'size_b')}")
         .selectExpr(
             "least(a, b) AS id",
             "greatest(a, b) AS other_id",
@@ -45,7 +33,34 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     )
 
 
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
+def candidate_pairs(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """``(a, b, size_a, size_b)``, with repeats, for sets that share a signature; ``a`` is the smaller.
+
+    The first few members that two similar sets share lie in a short prefix of each (Xiao et al.,
+    "Efficient similarity joins for near duplicate detection", 2008). Members are hashed into groups,
+    and the prefixes are long enough to hold one shared member more than there are groups. Two of them
+    then fall in one group, so the pairs within groups serve as signatures. A pair is far rarer than
+    either member, and the number of groups grows with a set's size class, so signatures stay linear.
+    """
+    size_class = "length(bin({})) - 1".format
+    least_partner = f"greatest({_ceiling(threshold, 'size')}, {min_size})"
+    sized = sets.selectExpr("id", "members", "size(members) AS size")
+    as_smaller = sized.selectExpr("*", f"{size_class('size')} AS class", "size AS partner")
+    as_larger = sized.selectExpr(
+        "*", f"explode(sequence({size_class(least_partner)}, {size_class('size')})) AS class"
+    ).selectExpr("*", f"greatest({least_partner}, shiftleft(1, class)) AS partner")
+
+    smaller = stage(_signatures(as_smaller, threshold, min_size)).toDF("a", "size_a", "room_a", "signature")
+    larger = stage(_signatures(as_larger, threshold, min_size)).toDF("b", "size_b", "room_b", "signature")
+    return (
+        lookup(smaller, larger, "signature")
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(f"least(room_a, room_b) >= {_overlap(threshold, 'size_a', 'size_b')}")
+        .select("a", "b", "size_a", "size_b")
+    )
+
+
+def rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Each large enough set as a list of numeric member codes, by rising frequency."""
     codes = stage(
         memberships.groupBy("member").count().selectExpr("member", "count", "monotonically_increasing_id() AS code")
@@ -54,10 +69,34 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     return stage(sets.where(f"size(members) >= {min_size}").selectExpr("id", "members.code AS members"))
 
 
-def _leading_members(sets: DataFrame, shared_part: Fraction) -> DataFrame:
-    """The members of which a partner must hold one, if it holds ``shared_part`` of the set."""
-    length = f"size(members) - {_ceiling(shared_part, 'size(members)')} + 1"
-    return sets.selectExpr("id", "size(members)", f"posexplode(slice(members, 1, CAST({length} AS INT)))")
+def _signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """``(id, size, room, signature)`` of sets that look for a partner of a size ``class`` and least size.
+
+    ``room`` is the most that a set can share if the signature holds its first shared pair. Where one
+    shared member is enough there are no groups, and every member pairs with itself.
+    """
+    class_size = f"greatest(shiftleft(1, class), {min_size})"
+    sure_overlap = _overlap(threshold, class_size, class_size)
+    prefix = f"slice(members, 1, int(size - {_overlap(threshold, 'size', 'partner')} + n_groups + 1))"
+    return (
+        sets.selectExpr("*", f"({sure_overlap} + 2) DIV 4 AS n_groups")
+        .selectExpr("id", "size", "class", "n_groups", f"posexplode({prefix}) AS (place, member)")
+        .groupBy("id", "size", "class", "n_groups", F.expr("IF(n_groups = 0, member, pmod(hash(member), n_groups))"))
+        .agg(F.expr("sort_array(collect_list(struct(place, member))) AS group"))
+        .selectExpr("id", "size", "class", "n_groups", "group", "posexplode(group) AS (n_before, second)")
+        .selectExpr("* EXCEPT (group)", "explode(slice(group, 1, IF(n_groups = 0, 1, n_before))) AS first")
+        .selectExpr(
+            "id",
+            "size",
+            "size - second.place + n_groups AS room",
+            "xxhash64(class, first.member, second.member) AS signature",
+        )
+    )
+
+
+def _overlap(threshold: Fraction, size: str, other_size: str) -> str:
+    """How many members two sets must share."""
+    return _ceiling(threshold / (1 + threshold), f"({size} + {other_size})")
 
 
 def _ceiling(factor: Fraction, number: str) -> str:

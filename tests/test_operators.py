@@ -13,7 +13,7 @@ from docviews.operators.intervals import merge_intervals
 from docviews.operators.nesting import collect_children
 from docviews.operators.ordering import max_before, nulls_last, number_in_groups, number_rows
 from docviews.operators.profile import frequent_values
-from docviews.operators.similarity import similar_sets
+from docviews.operators.similarity import candidate_pairs, rarest_first, similar_sets
 from docviews.operators.skew import lookup
 from docviews.operators.validation import SchemaError, hold_to_schema, validate
 from tests.support.compare import assert_same_rows
@@ -108,6 +108,13 @@ def test_the_similarity_join_misses_no_pair(cluster_like, threshold, min_size):
     assert_same_rows(similar_sets(rows, threshold, min_size), expected)
 
 
+def test_crews_from_a_small_pool_of_prolific_persons_give_few_candidates(spark):
+    make = random.Random(5)
+    crews = frame(spark, "id int, member int", [(n, m) for n in range(10_000) for m in make.sample(range(500), 6)])
+    # A join on single members would give over a million.
+    assert candidate_pairs(rarest_first(crews, 5), Fraction(1, 2), 5).count() < 40_000
+
+
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(cluster_like):
     value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 450 = 1 THEN 'warm' WHEN id % 9 != 2 THEN string(id) END AS v"
     rows = cluster_like.range(450_000).selectExpr(value)
