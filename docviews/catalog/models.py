@@ -42,7 +42,7 @@ def genre_suggestions(tables: Tables, smoothing: float = 10, min_z: float = 3) -
         .groupBy("word", "genre_id")
         .count()
         .selectExpr("*", "max(count) OVER (PARTITION BY word) AS n_films")
-        .where("genre_id IS NOT NULL AND (word IS NULL OR count >= 3)")
+        .where("genre_id IS NOT NULL")
     )
     priors = counts.where("word IS NULL").selectExpr("genre_id", "count / n_films AS share")
     lift = f"(count + {smoothing} * share) / (n_films + {smoothing}) / share"
