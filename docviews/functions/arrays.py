@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from docviews.functions.literals import quoted
 
+_RUN_LENGTH = "(e - coalesce(get(ends, n - 1), -1))"
+
 
 def let(value: str, name: str, body: str) -> str:
     """Evaluate a costly ``value`` once and use it as ``name`` in ``body``."""
@@ -51,10 +53,19 @@ def sort_objects(objects: str, fields: Sequence[str]) -> str:
 
 def value_counts(values: str, value_name: str, count_name: str) -> str:
     """Each distinct non-null element of a list with its number of occurrences, without a shuffle."""
+    run = f"named_struct({quoted(value_name)}, ordered[e], {quoted(count_name)}, bigint({_RUN_LENGTH}))"
+    return let(f"sort_array(array_compact({values}))", "ordered", _per_run(run))
+
+
+def value_places(values: str, value_name: str, places_name: str) -> str:
+    """Each distinct non-null element of a list with the ascending places at which it stands, from 0."""
+    placed = f"filter(transform({values}, (v, i) -> named_struct('value', v, 'place', i)), p -> p.value IS NOT NULL)"
+    places = f"transform(sequence(e + 1 - {_RUN_LENGTH}, e), i -> placed[i].place)"
+    runs = _per_run(f"named_struct({quoted(value_name)}, ordered[e], {quoted(places_name)}, {places})")
+    return let(f"sort_array({placed})", "placed", let("placed.value", "ordered", runs))
+
+
+def _per_run(body: str) -> str:
+    """``body`` for each run of equal values in the list ``ordered``, with ``e`` the place of its last element."""
     run_ends = "array_compact(transform(ordered, (v, i) -> IF(v <=> get(ordered, i + 1), NULL, i)))"
-    run = (
-        f"named_struct({quoted(value_name)}, ordered[e], "
-        f"{quoted(count_name)}, CAST(e - coalesce(get(ends, n - 1), -1) AS BIGINT))"
-    )
-    runs = let(run_ends, "ends", f"transform(ends, (e, n) -> {run})")
-    return let(f"sort_array(array_compact({values}))", "ordered", runs)
+    return let(run_ends, "ends", f"transform(ends, (e, n) -> {body})")

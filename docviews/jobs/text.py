@@ -31,13 +31,15 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inverted index over every text field of the three indexes."""
     folder = DataFolder(spark, data_dir)
-    return postings.PostingsTable(spark, f"{folder.output}/postings", TEXT_FIELDS).build(folder.all_stored())
+    table = postings.PostingsTable(spark, f"{folder.output}/postings", TEXT_FIELDS, searchable=False)
+    return table.build(folder.all_stored())
 
 
 def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the movies and update their written postings by the difference only, which is returned."""
     folder = DataFolder(spark, data_dir)
-    table = postings.PostingsTable(spark, f"{folder.output}/postings", {"movies": TEXT_FIELDS["movies"]})
+    fields = {"movies": TEXT_FIELDS["movies"]}
+    table = postings.PostingsTable(spark, f"{folder.output}/postings", fields, searchable=False)
     _, written = run_together(
         spark,
         lambda: table.build({"movies": folder.stored("movies")}),
@@ -45,7 +47,9 @@ def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     differences = stage(table.differences("movies", written["movies"]))
     table.apply(differences)
-    return differences.drop("index_name")
+    return differences.selectExpr(
+        "field_name", "term", "id", "coalesce(before.tf, 0) AS tf_before", "coalesce(after.tf, 0) AS tf_after"
+    )
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from docviews.functions import text
-from docviews.functions.arrays import once, value_counts
+from docviews.functions.arrays import once, value_counts, value_places
 from docviews.functions.literals import quoted
 from docviews.operators.rows import union_tagged
 from docviews.operators.sizing import measured, spread
@@ -19,6 +19,9 @@ from docviews.sinks.table import KeyedTable
 FIELD_KEY = ["index_name", "field_name"]
 TERM_KEY = [*FIELD_KEY, "term"]
 
+# No token has this term. Every field with a term has a posting under it, whose frequency is the field's length.
+ANY_TERM = ""
+
 # Per index name, the names of its text fields.
 TextFields = Mapping[str, Sequence[str]]
 
@@ -50,15 +53,34 @@ def postings(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("* EXCEPT (counts)", "inline(counts)")
 
 
+def rankable_postings(vectors: DataFrame) -> DataFrame:
+    """The postings, and those of ``ANY_TERM``, from which a ranking takes its field statistics."""
+    counts = f"array_append(counts, named_struct('term', {quoted(ANY_TERM)}, 'tf', length))"
+    return vectors.selectExpr("* EXCEPT (counts)", f"inline({counts})").where("tf > 0")
+
+
+def positional_postings(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by rankable postings that also hold the ``positions`` of their term."""
+    places = once(value_places(text.terms("text"), "term", "positions"))
+    whole_field = f"named_struct('term', {quoted(ANY_TERM)}, 'positions', NULL)"
+    return (
+        texts.selectExpr("* EXCEPT (text)", f"{places} AS places")
+        .selectExpr("*", "aggregate(places, 0L, (total, p) -> total + size(p.positions)) AS length")
+        .selectExpr("* EXCEPT (places)", f"inline(concat(places, array({whole_field})))")
+        .selectExpr("*", "coalesce(array_size(positions), length) AS tf")
+        .where("tf > 0")
+    )
+
+
 def field_statistics(vectors: DataFrame) -> DataFrame:
     """Per index and field, the documents that have any term in it and their mean length."""
     statistics = F.expr("count(*) AS field_docs"), F.expr("avg(length) AS mean_length")
     return vectors.where("length > 0").groupBy(*FIELD_KEY).agg(*statistics)
 
 
-def term_dictionary(vectors: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """``doc_freq``, ``total_freq`` and the field's statistics, for all terms or ``only`` some."""
-    found = postings(vectors) if only is None else postings(vectors).join(only, TERM_KEY, "left_semi")
+def term_dictionary(vectors: DataFrame) -> DataFrame:
+    """Each term's ``doc_freq`` and ``total_freq``, with its field's statistics."""
+    found = postings(vectors)
     frequencies = found.groupBy(*TERM_KEY).agg(F.expr("count(*) AS doc_freq"), F.expr("sum(tf) AS total_freq"))
     # The statistics have one row per declared field.
     return frequencies.join(F.broadcast(field_statistics(vectors)), FIELD_KEY)
@@ -85,13 +107,20 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
 
 class PostingsTable(KeyedTable):
-    """Written postings that follow their documents; pass ``follow`` to a sync as a subscriber."""
+    """Written postings that follow their documents; pass ``follow`` to a sync as a subscriber.
+
+    A ``searchable`` table also holds positions and field lengths, which ``search.stored`` needs for
+    phrases and ranking. Without them it holds frequencies alone, and changes only where those do.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, fields: TextFields):
+    def __init__(self, spark: SparkSession, path: str, fields: TextFields, searchable: bool = True):
         key = [*TERM_KEY, "id"]
-        schema = StructType([*(StructField(name, StringType()) for name in key), StructField("tf", LongType())])
-        super().__init__(spark, path, schema, key)
+        columns = [*(StructField(name, StringType()) for name in key), StructField("tf", LongType())]
+        if searchable:
+            columns += [StructField("length", LongType()), StructField("positions", ArrayType(IntegerType()))]
+        super().__init__(spark, path, StructType(columns), key)
         self.fields = fields
+        self.searchable = searchable
         self._writing = threading.Lock()
 
     def build(self, documents: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,22 +128,20 @@ class PostingsTable(KeyedTable):
         return self.replace(self._postings_of(spread(corpus_texts(documents, self.fields))))
 
     def differences(self, index_name: str, rebuilt: DataFrame) -> DataFrame:
-        """The postings whose count changes with some rebuilt documents: ``tf_before`` and ``tf_after``."""
-        old = self.read(among=measured(rebuilt.select("id"))).where(f"index_name = {quoted(index_name)}")
+        """The postings that change with some rebuilt documents, as structs ``before`` and ``after``; null if absent."""
+        old = self._postings_by_id(index_name, rebuilt)
         new = self._postings_of(spread(corpus_texts({index_name: rebuilt}, {index_name: self.fields[index_name]})))
+        value = f"struct({', '.join(name for name in self.schema.names if name not in self.key)})"
         return (
-            union_tagged({"old": old, "new": new}, "side")
+            union_tagged({"before": old, "after": new}, "side")
             .groupBy(*self.key)
-            .agg(
-                F.expr("sum(IF(side = 'old', tf, 0)) AS tf_before"),
-                F.expr("sum(IF(side = 'new', tf, 0)) AS tf_after"),
-            )
-            .where("tf_before != tf_after")
+            .agg(*[F.expr(f"max({value}) FILTER (WHERE side = '{side}') AS {side}") for side in ("before", "after")])
+            .where("NOT before <=> after")
         )
 
     def apply(self, differences: DataFrame) -> None:
-        """Write the changed counts, and delete the postings of terms that a document lost."""
-        self.upsert(differences.selectExpr(*self.key, "tf_after AS tf"), delete_if="tf = 0")
+        """Write the changed postings, and delete those of terms that a document lost."""
+        self.upsert(differences.selectExpr(*self.key, "after.*"), delete_if="tf IS NULL")
 
     def follow(self, index_name: str, rebuilt: DataFrame) -> None:
         """Bring the postings of some rebuilt documents up to date."""
@@ -122,9 +149,18 @@ class PostingsTable(KeyedTable):
             with self._writing:
                 self.apply(self.differences(index_name, rebuilt))
 
+    def forget(self, index_name: str, deleted: DataFrame) -> None:
+        """Remove the postings of the documents with some ids."""
+        with self._writing:
+            self.delete(self._postings_by_id(index_name, deleted))
+
     def write_folder(self, rows: DataFrame, path: str) -> None:
         """Sort each file by term, so that a lookup skips most of its pages."""
         super().write_folder(rows.sortWithinPartitions(*TERM_KEY), path)
 
+    def _postings_by_id(self, index_name: str, documents: DataFrame) -> DataFrame:
+        return self.read(among=measured(documents.select("id"))).where(F.col("index_name") == index_name)
+
     def _postings_of(self, texts: DataFrame) -> DataFrame:
-        return postings(term_vectors(texts)).selectExpr(*self.schema.names)
+        found = positional_postings(texts) if self.searchable else postings(term_vectors(texts))
+        return found.selectExpr(*self.schema.names)

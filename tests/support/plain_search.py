@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 from docviews.catalog.schemas import TEXT_FIELDS
-from docviews.jobs.sync_sql import SYNC_MOVIES
+from docviews.jobs.sync_sql import SYNC_GENRES, SYNC_MOVIES, SYNC_PERSONS
 from tests.support import plain_records
 from tests.support.folders import Dataset
 from tests.support.plain_text import term, terms, tokens
@@ -142,6 +142,26 @@ def match_phrase(dataset: Dataset):
                 yield request["request_id"], movie["id"], len(starts), starts[0]
 
 
+class _Synced(Dataset):
+    """A data folder as a cycle leaves it."""
+
+    @cache
+    def rows(self, table: str) -> list[dict]:
+        synced = {"stored_movies": SYNC_MOVIES, "stored_genres": SYNC_GENRES, "stored_persons": SYNC_PERSONS}
+        return self.query(synced[table]).to_pylist() if table in synced else super().rows(table)
+
+
+def sync_and_search(dataset: Dataset):
+    synced, hits = _Synced(dataset.path), defaultdict(list)
+    for request in _requests(synced, "match"):
+        for id_, score in _scores(synced, request).items():
+            hits[request["request_id"], "match"].append((-round(score, 6), id_, score, None))
+    for request_id, id_, n_hits, _ in match_phrase(synced):
+        hits[request_id, "phrase"].append((-n_hits, id_, None, n_hits))
+    for (request_id, kind), found in hits.items():
+        yield from ((request_id, id_, kind, seq, *values) for seq, (_, id_, *values) in enumerate(sorted(found), 1))
+
+
 def match_fuzzy(dataset: Dataset):
     for request in _requests(dataset, "fuzzy", "movies", "title"):
         for id_, counts in _vectors(dataset)["movies", "title"].items():

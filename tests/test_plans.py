@@ -1,17 +1,25 @@
 """Properties of the physical plans that only matter on large input."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from docviews.catalog import listings, views
 from docviews.catalog.folder import DataFolder
 from docviews.catalog.schemas import DOCUMENTS, TEXT_FIELDS
+from docviews.jobs.changes import affected_keys
+from docviews.jobs.sync import sync_catalog
 from docviews.operators.payloads import accepted_writes, judge_writes
-from docviews.search.postings import corpus_texts, postings, term_vectors
+from docviews.operators.profile import frequent_values
+from docviews.operators.sizing import measured
+from docviews.search.postings import PostingsTable, corpus_texts, postings, term_vectors
+from docviews.search.stored import search_postings
 from docviews.storage import stage
 from tests.support.compare import plan_of
-from tests.support.folders import day
+from tests.support.folders import day, write_folder
+from tests.support.small_catalog import small_tables
 
 
 @pytest.fixture
@@ -42,6 +50,34 @@ def test_a_small_change_does_not_shuffle_the_source_tables(spark, open_dataset):
     assert not re.search(r"SortMergeJoin.*(Inner|LeftSemi)", plan)
 
 
+@pytest.mark.parametrize("run", [sync_catalog, affected_keys])
+def test_a_cycle_sketches_each_link_column_once_and_stages_each_change_set_once(folder, monkeypatch, tmp_path, run):
+    path, passes = write_folder(tmp_path, **small_tables()).path, Counter()
+
+    def counting(action):
+        def counted(rows, *arguments):
+            scanned = {Path(name).stem for name in rows.inputFiles() if path in name}
+            passes.update((action.__name__, name) for name in scanned)
+            return action(rows, *arguments)
+
+        return counted
+
+    monkeypatch.setattr("docviews.operators.skew.frequent_values", counting(frequent_values))
+    monkeypatch.setattr("docviews.plans.view.measured", counting(measured))
+    run(folder.spark, path)
+    assert [passes["frequent_values", name] for name in ("genre_film_work", "person_film_work")] == [2, 2]
+    assert [passes["measured", name] for name in ("film_work", "genre", "person")] == [1, 1, 1]
+
+
+def test_a_search_of_written_postings_analyses_only_its_requests(folder, monkeypatch, tmp_path):
+    table = PostingsTable(folder.spark, str(tmp_path), {"genres": ["name"]})
+    table.build(folder.all_stored())
+    plans = []
+    monkeypatch.setattr("docviews.search.stored.stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    assert search_postings(table, folder.tables["search_request"]).count()
+    assert set(re.findall(r"regexp_extract_all\((\w+)", "".join(plans))) == {"query_text"}
+
+
 def test_pages_never_build_a_whole_list(folder):
     assert "collect_set(film_work_id" not in plan_of(listings.film_list_pages(folder.tables))
 
