@@ -8,7 +8,7 @@ from docviews.catalog.schemas import INSTANT, SOURCE_TABLES, TEXT, TEXTS, struct
 from docviews.functions import json
 from docviews.functions.arrays import names_that_hold
 from docviews.functions.ids import canonical_uuid
-from docviews.operators.payloads import RecordType, body_field, by_kind, parse_payloads
+from docviews.operators.payloads import RecordType, body_field, body_value, by_kind, parse_payloads
 from docviews.operators.validation import fail_on_rejects
 
 _EMPTY_LIST = "CAST(array() AS ARRAY<STRING>)"
@@ -30,7 +30,7 @@ RECORD_TYPES = {
 # The kinds that are validated, each with the field that must name the record.
 NAME_FIELDS = {"genre": "name", "person": "full_name"}
 
-_RAW_ID = json.typed_member("body", "id", TEXT)
+RAW_ID = json.typed_member("body", "id", TEXT)
 
 
 def canonical_ids(log: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def canonical_ids(log: DataFrame) -> DataFrame:
     return (
         parse_payloads(log, NAME_FIELDS)
         .where("body IS NOT NULL")
-        .selectExpr("record_id", "kind", f"{_RAW_ID} AS raw_id")
+        .selectExpr("record_id", "kind", f"{RAW_ID} AS raw_id")
         .selectExpr("*", f"{canonical_uuid('raw_id')} AS id")
     )
 
@@ -68,13 +68,13 @@ def check_records(log: DataFrame) -> DataFrame:
     errors = names_that_hold({"bad_id": "id IS NULL", "bad_name": by_kind(bad_names), "bad_list": by_kind(bad_lists)})
     record = f"""struct(
         id,
-        {by_kind({kind: json.member("body", name, "STRING") for kind, name in NAME_FIELDS.items()})} AS name,
-        {by_kind({"genre": json.member("body", "description", "STRING")})} AS description,
-        {by_kind({"person": json.member("body", "role", "ARRAY<STRING>")})} AS role,
-        {json.member("body", "film_ids", "ARRAY<STRING>")} AS film_ids)"""
+        {by_kind({kind: body_value(name, TEXT) for kind, name in NAME_FIELDS.items()})} AS name,
+        {by_kind({"genre": body_value("description", TEXT)})} AS description,
+        {by_kind({"person": body_value("role", TEXTS)})} AS role,
+        {body_value("film_ids", TEXTS)} AS film_ids)"""
     return (
         parse_payloads(log, NAME_FIELDS)
-        .selectExpr("*", f"{canonical_uuid(_RAW_ID)} AS id")
+        .selectExpr("*", f"{canonical_uuid(RAW_ID)} AS id")
         .selectExpr("*", f"IF(body IS NULL, array('bad_json'), {errors}) AS errors", "size(errors) = 0 AS is_valid")
         .selectExpr(
             "* EXCEPT (payload, body, id)",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docviews.catalog import records
 from docviews.catalog.folder import DataFolder
+from docviews.catalog.ingest import ingest_records
 from docviews.catalog.schemas import DOCUMENTS
 from docviews.operators.history import trace_versions
 from docviews.operators.payloads import accepted_writes, complete_records, judge_writes, refused_writes
@@ -19,24 +20,24 @@ from docviews.storage import stage
 
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical UUID of each raw genre and person record."""
-    return records.canonical_ids(DataFolder(spark, data_dir).tables["raw_record"])
+    return records.canonical_ids(DataFolder(spark, data_dir).for_messages().tables["raw_record"])
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time fields of each raw film record as instants, with the names of those that cannot be read."""
-    return records.film_times(DataFolder(spark, data_dir).tables["raw_record"])
+    return records.film_times(DataFolder(spark, data_dir).for_messages().tables["raw_record"])
 
 
 def validate_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Sort raw genre and person records into valid and quarantined, giving every reason for a rejection."""
-    folder = DataFolder(spark, data_dir)
+    folder = DataFolder(spark, data_dir).for_messages()
     checked = records.write_checked_records(folder.tables["raw_record"], f"{folder.output}/records", strict)
     return checked.select("record_id", "kind", "is_valid", "errors")
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write raw records with their absent fields filled, and list what was filled; explicit nulls stay."""
-    folder = DataFolder(spark, data_dir)
+    folder = DataFolder(spark, data_dir).for_messages()
     completed = complete_records(folder.tables["raw_record"], records.RECORD_TYPES)
     return stage(completed, f"{folder.output}/records").selectExpr(
         "record_id",
@@ -52,7 +53,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_strict_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document write a verdict; write the accepted ones typed, per index, and quarantine the rest."""
-    folder = DataFolder(spark, data_dir)
+    folder = DataFolder(spark, data_dir).for_messages()
     judged = stage(judge_writes(spread(folder.tables["raw_record"]), DOCUMENTS))
     parts = {f"accepted/{name}": accepted_writes(judged, name) for name in DOCUMENTS}
     parts["quarantine"] = refused_writes(judged)
@@ -62,7 +63,7 @@ def enforce_strict_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the accepted movie writes to the stored movies, the last one sent winning, and write the result."""
-    folder = DataFolder(spark, data_dir)
+    folder = DataFolder(spark, data_dir).for_messages()
     judged = _judged_movies(folder)
     stored = folder.stored("movies").selectExpr("*", "CAST(NULL AS BIGINT) AS record_id")
     merged = upsert(stored, accepted_writes(judged, "movies"), ["id"], version="record_id")
@@ -76,7 +77,15 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each movie's accepted writes and name the fields that each one changed."""
-    return trace_versions(accepted_writes(_judged_movies(DataFolder(spark, data_dir)), "movies"), "id", "record_id")
+    judged = _judged_movies(DataFolder(spark, data_dir).for_messages())
+    return trace_versions(accepted_writes(judged, "movies"), "id", "record_id")
+
+
+def ingest_raw_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Load raw film, genre and person records into the three indexes, and say what became of each record."""
+    folder = DataFolder(spark, data_dir).for_messages()
+    indexes = folder.resume_sync(with_positions=False).indexes
+    return ingest_records(folder.tables["raw_record"], folder.tables, indexes, f"{folder.output}/quarantine", strict)
 
 
 def _judged_movies(folder: DataFolder) -> DataFrame:

@@ -6,12 +6,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, TimestampType
 
 from docviews.functions import json
 from docviews.functions.arrays import let, names_that_hold, once
 from docviews.functions.literals import quoted, quoted_list
 from docviews.functions.times import parse_instant
+from docviews.session import REPEATED_KEYS_SETTING
 
 REFUSED_SCHEMA = StructType(
     [
@@ -37,16 +38,23 @@ def parse_payloads(log: DataFrame, kinds: Iterable[str]) -> DataFrame:
 
     JSON allows repeated keys, and Spark's parser takes that option only from the session.
     """
-    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = f"{once(json.parse_object('payload'))} AS body"
+    if log.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
+        raise ValueError(f"Set {REPEATED_KEYS_SETTING} to true, or objects that repeat a key would count as invalid.")
+    body = f"{once(json.parse_outline('payload'))} AS body"
     return log.where(f"kind IN ({quoted_list(kinds)})").selectExpr("*", body)
 
 
+def body_value(name: str, data_type: DataType) -> str:
+    """A field of a message of any size, converted to a Spark type."""
+    return json.whole_member("payload", "body", name, data_type)
+
+
 def body_field(field: StructField) -> str:
     """A field of ``body`` as its Spark type; null if it is absent, null or of another JSON type."""
     if field.dataType == TimestampType():
         return let(json.typed_member("body", field.name, StringType()), "text", parse_instant("text"))
-    return json.typed_member("body", field.name, field.dataType)
+    is_mistyped = json.is_mistyped(json.member("body", field.name), field.dataType)
+    return f"CASE WHEN NOT {is_mistyped} THEN {body_value(field.name, field.dataType)} END"
 
 
 def by_kind(expressions: Mapping[str, str]) -> str:
@@ -90,7 +98,7 @@ def judge_writes(log: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame
         WHEN {mistyped} THEN 'bad_type'
         ELSE 'ok' END"""
     documents = [
-        f"CASE WHEN kind = {quoted(kind)} AND verdict = 'ok' THEN try_cast(body AS {schema.simpleString()}) END {kind}"
+        f"CASE WHEN kind = {quoted(kind)} AND verdict = 'ok' THEN {_document(schema)} END AS {kind}"
         for kind, schema in schemas.items()
     ]
     return (
@@ -111,3 +119,8 @@ def accepted_writes(judged: DataFrame, kind: str) -> DataFrame:
 def refused_writes(judged: DataFrame) -> DataFrame:
     """The refused writes, unchanged, with their verdicts."""
     return judged.where("verdict != 'ok'").selectExpr(*REFUSED_SCHEMA.names)
+
+
+def _document(schema: StructType) -> str:
+    fields = ", ".join(f"{quoted(field.name)}, {body_value(field.name, field.dataType)}" for field in schema)
+    return f"named_struct({fields})"

@@ -175,3 +175,48 @@ def stream_upsert_documents(dataset: Dataset):
             lists = [document.get(name) for name in ("genres", "director", "actors", "writers", "film_ids")]
             n_links = sum(len(each or []) for each in lists)
             yield kind, document["id"], record_id, document.get("title", document.get("name")), n_links
+
+
+def _document_of(kind: str, body: dict | None, links) -> tuple | None:
+    """The id (None if it is to be made up), label and number of links of a record's document; None if rejected."""
+    if body is None or not (_canonical(body.get("id")) or (kind == "film_work" and "id" not in body)):
+        return None
+    id_ = _canonical(body.get("id"))
+    if kind == "film_work":
+        credits, genres = links(id_)
+        is_valid = (
+            {"title", "description", "type"} <= body.keys()
+            and all(body.get(name) is None or _instant(body[name]) for name in ("created", "modified"))
+            and all(role in ("actor", "writer", "director") for _, role in credits)
+        )
+        fields = {"title": body.get("title"), "description": body.get("description"), "imdb_rating": body.get("rating")}
+        index_name, label, n_links = "movies", fields["title"], len(credits) + len(genres)
+    else:
+        is_valid, index_name, label = True, f"{kind}s", body["name" if kind == "genre" else "full_name"]
+        fields, n_links = body | {"name": label}, len(body.get("film_ids", []))
+    try:
+        _typed(fields, DOCUMENTS[index_name])
+    except TypeError:
+        return None
+    return (id_, label, n_links) if is_valid else None
+
+
+def ingest_raw_records(dataset: Dataset):
+    linked = {"person": defaultdict(set), "genre": defaultdict(set)}
+    for entity, by_film in linked.items():
+        existing = {row["id"] for row in dataset.rows(entity)}
+        for link in dataset.rows(f"{entity}_film_work"):
+            if link["film_work_id"] is not None and link[f"{entity}_id"] in existing:
+                by_film[link["film_work_id"]].add((link[f"{entity}_id"], link.get("role")))
+    invalid = {record_id for record_id, _, is_valid, _ in validate_records(dataset) if not is_valid}
+
+    for kind, index_name in (("film_work", "movies"), ("genre", "genres"), ("person", "persons")):
+        stored, written = {row["id"] for row in dataset.rows(f"stored_{index_name}")}, set()
+        for record_id, _, body in reversed(list(messages(dataset, kind))):
+            body = None if record_id in invalid else body
+            document = _document_of(kind, body, lambda id_: (linked["person"][id_], linked["genre"][id_]))
+            if document is None or document[0] in written:
+                yield record_id, kind, "superseded" if document else "rejected", None, None, None
+            else:
+                written |= {document[0]} - {None}
+                yield record_id, kind, "replaced" if document[0] in stored else "inserted", *document

@@ -5,12 +5,19 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from docviews import Index
 from docviews.catalog import records
+from docviews.catalog.folder import DataFolder
+from docviews.catalog.ingest import ingest_records
 from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
+from docviews.catalog.views import MOVIES
+from docviews.functions.json import SURE_TO_FIT
 from docviews.operators.payloads import accepted_writes, complete_records, judge_writes, refused_writes
+from docviews.operators.rows import upsert
 from docviews.operators.validation import RejectedRecordError
+from docviews.storage import stage
 from tests.support.compare import assert_same_rows
-from tests.support.folders import frame
+from tests.support.folders import frame, write_folder
 
 ID = "0a1b2c3d-0000-4000-8000-00000000000f"
 
@@ -64,3 +71,55 @@ def test_a_write_gets_the_first_verdict_that_applies(spark):
     judged = judge_writes(log, DOCUMENTS)
     assert_same_rows(refused_writes(judged).select("payload", "verdict", "unknown_fields"), refused)
     assert_same_rows(accepted_writes(judged, "movies").select("id", "imdb_rating", "actors"), [("a", 7.5, None)])
+
+
+def test_a_write_with_millions_of_ids_is_accepted_and_upserted(spark):
+    ids = f"""repeat('"{ID}",', 3700000 - 1 + int(id))"""
+    payloads = f"""concat('{{"id": "g", "film_ids": [', {ids}, '"last"]}}')"""
+    log = spark.range(1).selectExpr("id AS record_id", "'genres' AS kind", f"{payloads} AS payload")
+    writes = accepted_writes(stage(judge_writes(log, DOCUMENTS)), "genres")
+    merged = upsert(frame(spark, DOCUMENTS["genres"], [("g", "Old", None, [])]), writes, ["id"], "record_id")
+    assert_same_rows(merged.selectExpr("name", "size(film_ids)", "film_ids[3699999]"), [(None, 3_700_000, "last")])
+
+
+def test_a_string_beyond_the_parsers_ceiling_is_kept_whole_and_still_checked(spark):
+    long_text = "é" * 21_000_000
+    log = log_of(spark, "genres", f'{{"id": "g", "name": "{long_text}"}}', f'{{"id": "g", "film_ids": "{long_text}"}}')
+    judged = judge_writes(log, DOCUMENTS).selectExpr("verdict", "length(genres.name)")
+    assert_same_rows(judged, [("ok", len(long_text)), ("bad_type", None)])
+
+
+def test_outlines_get_the_same_verdicts_and_documents_as_whole_payloads(spark):
+    filler = '{"film_ids": [' + f'"{"x" * 4000}",' * (SURE_TO_FIT // 4000) + '""],'
+    bodies = [
+        '"id": "a", "film_ids": ["x", "y", "z", "\\"w", null, "v"], "name": "\\u00e9"}',
+        '"id": "a", "film_ids": ["x", "y", "z", "w", 1, "v"]}',
+        '"id": "a", "extra": "x", "name": "y"}',
+        '"id": "a", "x", "y", "z", "name": "b"}',
+        '"id": "a", "film_ids": ["x", "y", "z", "bad \\escape"]}',
+    ]
+    judged = judge_writes(log_of(spark, "genres", *(filler + body for body in bodies)), DOCUMENTS)
+    accepted = ("ok", ("a", "é", None, ["x", "y", "z", '"w', None, "v"]))
+    refused = [(verdict, None) for verdict in ("bad_type", "unknown_field", "bad_json", "bad_json")]
+    assert_same_rows(judged.select("verdict", "genres"), [accepted, *refused])
+
+
+def test_an_object_too_large_to_check_fails_instead_of_being_called_invalid(spark):
+    payload = """concat('{"id": "g", "film_ids": [', repeat('1e0,', 11000000 + int(id)), '1]}') AS payload"""
+    log = spark.range(1).selectExpr("id AS record_id", "'genres' AS kind", payload)
+    with pytest.raises(Exception, match="too many values to check"):
+        judge_writes(log, DOCUMENTS).select("verdict").collect()
+
+
+def test_ingesting_writes_a_film_under_its_new_id_and_strict_mode_writes_nothing(spark, tmp_path):
+    film = {"title": "New", "description": None, "type": None}
+    log = log_of(spark, "film_work", film, {**film, "id": ID.upper(), "rating": "7.5"}, {"title": "Bare"})
+    tables = DataFolder(spark, write_folder(tmp_path).path).tables
+    movies = Index(spark, MOVIES, f"{tmp_path}/indexes")
+    with pytest.raises(RejectedRecordError, match="missing_key"):
+        ingest_records(log, tables, [movies], f"{tmp_path}/refused", strict=True)
+    assert movies.documents.version() == 0
+
+    ingest_records(log, tables, [movies], f"{tmp_path}/refused")
+    assert_same_rows(movies.documents.read().selectExpr("length(id)", "imdb_rating"), [(36, 0.0), (36, 7.5)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused").select("payload"), [('{"title": "Bare"}',)])
