@@ -8,9 +8,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docviews.catalog.deletions import purge_deleted
 from docviews.catalog.reports import read_indexes
 from docviews.catalog.schemas import FOLDER_TABLES, SOURCE_TABLES, TEXT_FIELDS
 from docviews.catalog.views import VIEWS
@@ -19,13 +21,16 @@ from docviews.jobs import all_jobs
 from docviews.operators.rows import union_all
 from docviews.plans.index import Index, Subscriber
 from docviews.plans.policies import POLICIES
-from docviews.plans.sync import PAUSE, Sync
+from docviews.plans.sync import PAUSE, Sync, replay_quarantined
+from docviews.retry import Backoff
 from docviews.search.postings import PostingsTable
+from docviews.search.stored import search_postings
 from docviews.session import build_session
 from docviews.sinks.bulk import bulk_actions, write_bulk_files
 from docviews.sinks.delivery import HttpReceiver, deliver
 from docviews.sinks.positions import PositionStore
 from docviews.sources import DatabaseSource, FileSource, Source
+from docviews.sources.database import is_outage
 from docviews.storage import scratch_folder
 from docviews.streaming import runner
 from docviews.streaming.notices import NoticeSync
@@ -39,7 +44,7 @@ def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     job = Sync(
         _source(spark, args),
         PositionStore(spark, args.state),
-        _indexes(spark, args, follow_with_postings=True),
+        _indexes(spark, args, _postings(spark, args)),
         args.lookback,
         POLICIES[args.policy],
     )
@@ -52,15 +57,32 @@ def sync(spark: SparkSession, args: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the indexes by a full load, which clears deleted entities."""
     documents = Sync(_source(spark, args), PositionStore(spark, args.state), _indexes(spark, args)).rebuild()
-    if args.postings:
-        PostingsTable(spark, args.postings, TEXT_FIELDS).build(documents)
+    if postings := _postings(spark, args):
+        postings.build(documents)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try the quarantined records again."""
-    tables = _source(spark, args).tables()
-    for index in _indexes(spark, args, follow_with_postings=True):
-        index.replay(tables)
+    replay_quarantined(_source(spark, args), _indexes(spark, args, _postings(spark, args)))
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the documents of deleted entities and rebuild those that mention them, without a full load."""
+    postings = _postings(spark, args)
+    source, indexes = _source(spark, args), _indexes(spark, args, postings)
+
+    def attempt() -> None:
+        with scratch_folder(spark) as scratch:
+            purge_deleted(source.bulk_tables(SOURCE_TABLES, scratch), indexes, [postings.forget] if postings else [])
+
+    Backoff().run(attempt, partial(is_outage, spark))
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer saved full-text and phrase searches from a written inverted index."""
+    requests = spark.read.schema(FOLDER_TABLES["search_request"]).parquet(args.requests)
+    with scratch_folder(spark):
+        _hand_over(search_postings(_postings(spark, args), requests), args.to)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +92,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if isinstance(source, DatabaseSource):
         # Other text matches no row, and comparing it with a UUID column would fail every retry of the batch.
         notices = notices.where(f"id = {canonical_uuid('id')}")
-    handler = NoticeSync(source, _indexes(spark, args, follow_with_postings=True))
+    handler = NoticeSync(source, _indexes(spark, args, _postings(spark, args)))
     runner.start(notices, handler, args.progress, args.pause if args.forever else None).awaitTermination()
 
 
@@ -88,11 +110,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a data folder."""
     with scratch_folder(spark):
-        result = all_jobs()[args.job](spark, args.data)
-        if args.to:
-            result.write.parquet(args.to)
-        else:
-            result.show()
+        _hand_over(all_jobs()[args.job](spark, args.data), args.to)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -110,13 +128,24 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return DatabaseSource(spark, args.source, SOURCE_TABLES, args.db_schema, args.connections, credentials)
 
 
-def _indexes(spark: SparkSession, args: argparse.Namespace, follow_with_postings: bool = False) -> list[Index]:
+def _postings(spark: SparkSession, args: argparse.Namespace) -> PostingsTable | None:
+    return PostingsTable(spark, args.postings, TEXT_FIELDS) if args.postings else None
+
+
+def _hand_over(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
+def _indexes(spark: SparkSession, args: argparse.Namespace, postings: PostingsTable | None = None) -> list[Index]:
     def send(index_name: str, documents: DataFrame) -> None:
         deliver(bulk_actions(documents, index_name), HttpReceiver(args.send_to), senders=args.senders)
 
     subscribers: list[Subscriber] = [send] if args.send_to else []
-    if args.postings and follow_with_postings:
-        subscribers.append(PostingsTable(spark, args.postings, TEXT_FIELDS).follow)
+    if postings:
+        subscribers.append(postings.follow)
     return [Index(spark, view, args.indexes, args.strict, subscribers) for view in VIEWS]
 
 
@@ -157,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--policy", choices=POLICIES, default="high", help="how far positions advance")
     add(rebuild, source, indexes, state, writing)
     add(replay, source, indexes, writing)
+    add(purge, source, indexes, writing)
+    sub = add(search)
+    sub.add_argument("--postings", required=True, help="folder of the inverted index")
+    sub.add_argument("--requests", required=True, help="Parquet table of saved searches")
+    sub.add_argument("--to", help="new folder for the hits; without it, the first rows are shown")
     sub = add(stream, source, indexes, writing, looping)
     sub.add_argument("--notices", required=True, help="folder in which Parquet files of notices arrive")
     sub.add_argument("--progress", required=True, help="folder of the stream's recorded progress")

@@ -59,3 +59,30 @@ FROM ({digests(FRESH_DOCUMENTS.get)}) fresh
 FULL JOIN ({digests("SELECT * FROM stored_{}".format)}) stored USING (index_name, id)
 LEFT JOIN ({ENTITY_ROWS}) USING (index_name, id)
 """
+
+_MENTIONS = """
+SELECT 'movies' AS index_name, id, 'genre' AS entity, unnest(genres).id AS named FROM stored_movies
+UNION ALL SELECT 'movies', id, 'person', unnest(list_concat(actors, writers)).id FROM stored_movies
+UNION ALL SELECT 'movies', unnest(film_ids), 'person', id FROM stored_persons
+UNION ALL SELECT 'genres', id, 'film_work', unnest(film_ids) FROM stored_genres
+UNION ALL SELECT 'persons', id, 'film_work', unnest(film_ids) FROM stored_persons
+"""
+
+PROPAGATE_DELETIONS = f"""
+WITH genre_live_links AS (FROM genre_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
+person_live_links AS (FROM person_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
+affected AS (
+    SELECT DISTINCT index_name, id, true AS is_affected
+    FROM ({_MENTIONS}) m ANTI JOIN ({ENTITY_ROWS}) e ON e.entity = m.entity AND e.id = named WHERE named IS NOT NULL
+)
+SELECT index_name, id,
+    CASE WHEN entity IS NULL THEN 'deleted' WHEN fresh.id IS NULL THEN 'rejected' ELSE 'replaced' END AS outcome,
+    if(outcome = 'rejected', stored.label, fresh.label) AS label,
+    if(outcome = 'rejected', stored.n_links, fresh.n_links) AS n_links
+FROM ({digests("SELECT * FROM stored_{}".format)}) stored
+LEFT JOIN ({digests(lambda name: FRESH_DOCUMENTS[name].replace("_film_work", "_live_links"))}) fresh
+    USING (index_name, id)
+LEFT JOIN ({ENTITY_ROWS}) USING (index_name, id)
+LEFT JOIN affected USING (index_name, id)
+WHERE entity IS NULL OR is_affected
+"""

@@ -40,6 +40,18 @@ def test_snapshot_load_sync_stream_replay_and_export(spark, tmp_path, run):
     assert spark.read.text(f"{tmp_path}/bulk/index_name=movies").count() == 2 * 6
 
 
+def test_a_search_reads_the_postings_that_a_purge_keeps_current(spark, tmp_path, run):
+    tables = small_tables()
+    write_folder(tmp_path / "source", **tables)
+    run("rebuild --source ~/source --indexes ~/indexes --state ~/state --postings ~/postings")
+    del tables["film_work"][0]
+    write_folder(tmp_path / "source", **tables)
+    run("purge --source ~/source --indexes ~/indexes --postings ~/postings")
+    write_table(tmp_path / "asked.parquet", "search_request", [(1, "match", "movies", "title", "Alphas", True, None)])
+    run("search --postings ~/postings --requests ~/asked.parquet --to ~/hits")
+    assert by_id(spark.read.parquet(f"{tmp_path}/hits")).keys() == {"f3"}
+
+
 def test_a_stream_from_a_database_stores_nothing_until_the_receiver_accepts(spark, tmp_path, run):
     film = "0a1b2c3d-0000-4000-8000-00000000000f"
     tables, database = small_tables(), Database(spark)

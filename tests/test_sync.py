@@ -3,19 +3,23 @@
 import json
 from datetime import timedelta
 from itertools import islice
+from pathlib import Path
 
 import pytest
 
+from docviews.catalog.deletions import purge_deleted
 from docviews.catalog.schemas import TEXT_FIELDS
 from docviews.catalog.service import open_sync
 from docviews.catalog.views import GENRES, MOVIES, PERSONS, VIEWS
 from docviews.operators.validation import RejectedRecordError
 from docviews.plans import policies
+from docviews.plans.sync import replay_quarantined
 from docviews.retry import Backoff
-from docviews.search.postings import PostingsTable
+from docviews.search.postings import ANY_TERM, PostingsTable
 from docviews.sinks.positions import PositionStore
+from docviews.streaming.notices import NoticeSync
 from tests.support.compare import assert_same_rows
-from tests.support.folders import day, write_folder
+from tests.support.folders import day, frame, write_folder
 from tests.support.small_catalog import by_id, small_tables
 
 
@@ -66,20 +70,111 @@ def test_an_idle_cycle_rewrites_only_what_ties_with_its_positions(site):
     assert sync.positions.load() == {"genre_genre_since": day(6), "genre_film_work_since": day(5)}
 
 
-def test_handled_ties_are_not_rebuilt_for_ever_but_a_new_tie_is_still_found(site):
+def test_a_row_that_ties_with_a_position_is_found_however_late_it_appears(site):
     site.sync(GENRES).run_cycle()
     site.sync(GENRES).run_cycle()
-    sync = site.sync(GENRES)
-    versions = sync.indexes[0].documents.version(), sync.positions.table.version()
-    assert sync.run_cycle()["genres"].isEmpty()
-    assert (sync.indexes[0].documents.version(), sync.positions.table.version()) == versions
-
     site.rows["genre"].append(("g4", "Tied", None, day(6)))
-    assert by_id(site.sync(GENRES).run_cycle()["genres"]).keys() == {"g3", "g4"}
+    assert by_id(site.sync(GENRES).run_cycle()["genres"]).keys() == {"g1", "g3", "g4"}
     site.rows["genre"][-1] = ("g4", "Renamed in the same instant", None, day(6))
     assert by_id(site.sync(GENRES).run_cycle()["genres"])["g4"]["name"] == "Renamed in the same instant"
 
 
+def test_a_link_that_commits_after_its_row_was_handled_is_still_picked_up(site):
+    def cycle():
+        return by_id(site.sync(MOVIES, lookback=timedelta(hours=24)).run_cycle()["movies"])
+
+    cycle()
+    cycle()
+    site.rows["person_film_work"] += [("f4", "p1", "actor"), ("f2", "p4", "actor")]
+    assert {id_: movie["actors_names"] for id_, movie in cycle().items()} == {"f4": ["Ann Lee"], "f2": ["No Credits"]}
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_a_link_that_only_a_superseded_document_lists_causes_no_rebuild(site, is_compacted):
+    site.sync(PERSONS).run_cycle()
+    site.rows["person_film_work"].remove(("f3", "p3", "actor"))
+    site.touch("film_work", "f3", day(8))
+    assert by_id(site.sync(PERSONS).run_cycle()["persons"]).keys() == {"p3", "p4"}
+
+    site.touch("film_work", "f3", day(9))
+    sync = site.sync(PERSONS)
+    if is_compacted:
+        sync.indexes[0].documents.compact()
+    assert by_id(sync.run_cycle()["persons"]).keys() == {"p4"}
+
+
+def test_four_polling_cycles_write_exactly_what_each_one_reaches(site):
+    cycles = site.sync().cycles(pause=timedelta(0))
+
+    def written():
+        write_folder(site.home / "source", **site.rows)
+        return [sorted(by_id(documents)) for documents in next(cycles).values()]
+
+    assert written() == [["f1", "f2", "f3", "f4"], ["g1", "g2", "g3"], ["p1", "p2", "p3", "p4"]]
+    site.touch("person", "p3", day(8))
+    assert written() == [["f1", "f3", "f4"], ["g1", "g3"], ["p3", "p4"]]
+    site.touch("person", "p4", day(9))
+    site.touch("film_work", "f2", day(9))
+    site.rows["genre_film_work"].append(("f2", "g2"))
+    assert written() == [["f1", "f2", "f3", "f4"], ["g1", "g2", "g3"], ["p3", "p4"]]
+    assert written() == [["f2"], ["g2", "g3"], ["p4"]]
+
+
+def test_a_service_keeps_a_bounded_number_of_folders(site):
+    sync = site.sync(GENRES)
+    tables = [sync.positions.table, sync.indexes[0].documents, sync.indexes[0].quarantine]
+    for table in tables:
+        table.max_deltas, table.grace_seconds = 2, 0
+    for number in range(8, 15):
+        site.touch("genre", "g1", day(number))
+        write_folder(site.home / "source", **site.rows)
+        sync.run_cycle()
+        assert all(len(list(Path(table.path).iterdir())) <= 3 for table in tables)
+    assert_same_rows(sync.indexes[0].documents.read(), GENRES.documents(sync.source.tables()))
+
+
+@pytest.mark.parametrize("mode", ["stream", "replay", "rebuild"])
+def test_every_writing_mode_waits_out_lost_connections_and_no_other_error(site, monkeypatch, mode):
+    site.rows["genre"][0] = ("g1", None, None, day(1))
+    site.sync(GENRES).run_cycle()
+    site.rows["genre"][0] = ("g1", "Named", None, day(1))
+    waits = []
+    sync = site.sync(GENRES, backoff=Backoff(sleep=waits.append))
+    notices = frame(site.spark, "entity string, id string", [("genre", "g1")])
+    run = {
+        "stream": lambda: NoticeSync(sync.source, sync.indexes, sync.backoff)(notices),
+        "replay": lambda: replay_quarantined(sync.source, sync.indexes, sync.backoff),
+        "rebuild": sync.rebuild,
+    }[mode]
+    failures, read = [PermissionError, ConnectionError, ConnectionError, None, ConnectionError], sync.source.read
+
+    def flaky_read(name):
+        if failures and (failure := failures.pop(0)):
+            raise failure
+        return read(name)
+
+    monkeypatch.setattr(sync.source, "read", flaky_read)
+    with pytest.raises(PermissionError):
+        run()
+    run()
+    assert waits == [0.2, 0.4, 0.8] and sync.indexes[0].documents.get("g1").name == "Named"
+
+
+def test_a_purge_reaches_a_deleted_director_and_is_idle_the_second_time(site, spark):
+    site.rows["person_film_work"].append(("f2", "p4", "director"))
+    postings = PostingsTable(spark, f"{site.home}/postings", {"persons": ["name"]})
+    site.sync(subscribers=[postings.follow]).run_cycle()
+    site.rows["person"].pop()
+    site.rows["film_work"].pop()
+    sync = site.sync()
+    report = purge_deleted(sync.source.tables(), sync.indexes, [postings.forget])
+    expected = [("p4", "deleted", None), ("f4", "deleted", None), ("f2", "replaced", 0), ("g1", "replaced", 1)]
+    assert_same_rows(report.select("id", "outcome", "n_links"), expected)
+    assert by_id(sync.indexes[2].documents.read()).keys() == {"p1", "p2", "p3"}
+    assert postings.read().where("id = 'p4'").isEmpty()
+    assert purge_deleted(sync.source.tables(), sync.indexes).isEmpty()
+
+
 def test_a_deleted_entity_stays_until_a_rebuild(site):
     site.sync(GENRES).run_cycle()
     site.rows["genre"].pop()
@@ -160,8 +255,8 @@ def test_a_rejected_record_keeps_its_document_and_leaves_quarantine_once_repaire
 
 
 def test_polling_pauses_between_cycles_and_waits_out_lost_connections(site, monkeypatch):
-    sync = site.sync(GENRES)
     outages, pauses, waits = [ConnectionRefusedError] * 3, [], []
+    sync = site.sync(GENRES, backoff=Backoff(sleep=waits.append))
     read = sync.source.read
 
     def flaky_read(name):
@@ -171,7 +266,7 @@ def test_polling_pauses_between_cycles_and_waits_out_lost_connections(site, monk
 
     monkeypatch.setattr(sync.source, "read", flaky_read)
     monkeypatch.setattr("docviews.plans.sync.sleep", pauses.append)
-    written = [cycle["genres"].count() for cycle in islice(sync.cycles(backoff=Backoff(sleep=waits.append)), 2)]
+    written = [cycle["genres"].count() for cycle in islice(sync.cycles(), 2)]
     assert (written, pauses, waits) == ([3, 2], [60], [0.2, 0.4, 0.8])
 
 
@@ -184,15 +279,16 @@ def test_postings_that_follow_a_sync_equal_a_fresh_build(site, spark):
     sync.run_cycle()
     fresh = PostingsTable(spark, f"{site.home}/fresh", fields).build({"genres": sync.indexes[0].documents.read()})
     assert_same_rows(postings.read(), fresh)
-    assert_same_rows(postings.read().where("id = 'g1'").select("term", "tf"), [("action", 2), ("loud", 1)])
+    expected = [("action", 2, [0, 1]), (ANY_TERM, 2, None), ("loud", 1, [0]), (ANY_TERM, 1, None)]
+    assert_same_rows(postings.read().where("id = 'g1'").select("term", "tf", "positions"), expected)
 
 
 def test_positions_round_trip_to_the_microsecond_and_keep_other_keys(spark, tmp_path):
     moment = day(3) + timedelta(microseconds=1)
     assert PositionStore(spark, str(tmp_path)).load() == {}
-    PositionStore(spark, str(tmp_path)).save({"a": moment, "it's\\empty": None})
+    PositionStore(spark, str(tmp_path)).save({"a": moment, "it's\\${env:HOME}": None})
     PositionStore(spark, str(tmp_path)).save({"b": day(4)})
-    assert PositionStore(spark, str(tmp_path)).load() == {"a": moment, "it's\\empty": None, "b": day(4)}
+    assert PositionStore(spark, str(tmp_path)).load() == {"a": moment, "it's\\${env:HOME}": None, "b": day(4)}
 
 
 @pytest.mark.parametrize("content", [b"", b"not parquet"])
@@ -204,3 +300,12 @@ def test_corrupt_positions_cause_a_reload_and_are_then_readable_again(site, cont
     sync = site.sync(GENRES)
     assert sync.run_cycle()["genres"].count() == 3
     assert sync.positions.load()["genre_genre_since"] == day(6)
+
+
+@pytest.mark.parametrize("content", ["", "{broken"])
+def test_a_file_at_the_state_location_counts_as_missing_state_and_is_left_alone(site, content):
+    # The damage is made up for the test.
+    (site.home / "state").write_text(content)
+    assert by_id(site.sync(GENRES).run_cycle()["genres"]).keys() == {"g1", "g2", "g3"}
+    assert site.sync(GENRES).positions.load()["genre_genre_since"] == day(6)
+    assert (site.home / "state").read_text() == content
