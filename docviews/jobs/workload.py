@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from docviews.catalog import workload
+from docviews.catalog import feed, workload
 from docviews.catalog.folder import DataFolder
 from docviews.operators.profile import frequent_values
 from docviews.operators.rows import union_tagged
+from docviews.storage import stage
 
 
 def change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,17 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.notices_missed_by_polling(DataFolder(spark, data_dir).tables["change_feed"])
 
 
+def unannounced_edits(
+    spark: SparkSession, data_dir: str, feed_start: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Find the edits that no notice announced, and write the notices with which a stream-fed index catches up."""
+    folder = DataFolder(spark, data_dir)
+    notices = folder.tables["change_feed"]
+    missed = stage(feed.edits_without_notice(folder.tables, notices, feed_start))
+    feed.catch_up_notices(missed, notices).write.parquet(f"{folder.output}/catch_up")
+    return missed
+
+
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail delay between an edit and its notice, per entity and month."""
     return workload.arrival_lag_quantiles(DataFolder(spark, data_dir).tables["change_feed"])

@@ -60,3 +60,10 @@ EXACT_LINK_COUNTS = "\nUNION ALL ".join(
     for entity in ("genre", "person")
     for column in ("film_work_id", f"{entity}_id")
 )
+
+UNANNOUNCED_EDITS = f"""
+SELECT entity, id, edited.modified, count(change_id) AS n_notices, max(notice.modified) AS last_announced
+FROM ({ENTITY_ROWS}) edited LEFT JOIN ({NOTICES}) notice USING (entity, id)
+WHERE edited.modified >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+GROUP BY ALL HAVING count(*) FILTER (notice.modified >= edited.modified) = 0
+"""
