@@ -26,4 +26,4 @@ def bulk_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     actions = union_all(bulk.bulk_actions(documents, name) for name, documents in folder.all_stored().items())
     bulk.write_bulk_files(actions, f"{folder.output}/bulk")
-    return actions
+    return bulk.read_bulk_files(spark, f"{folder.output}/bulk")
