@@ -14,7 +14,21 @@ from tests.support.folders import Dataset, write_folder
 from tests.support.odd_catalog import odd_tables
 
 # "built-odd" and "built-empty" are made by the tests; any other name is a folder in TEST_DATA_DIR.
-DEFAULT_DATASETS = ["sf0.01", "built-odd", "built-empty"]
+# A suffix after "@" names one of the PLANS.
+DEFAULT_DATASETS = ["sf0.01", "built-odd", "built-odd@large", "built-odd@few-keys", "built-empty"]
+
+# Settings under which small data gets the plans of a cluster.
+PLANS = {
+    # Nothing is broadcast and no partitions are merged, as in a full load.
+    "large": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.shuffle.partitions": "7",
+    },
+    # Every scan counts as large while selections are broadcast and pushed down, as in an ordinary cycle.
+    "few-keys": {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"},
+}
 
 
 def pytest_addoption(parser):
@@ -36,7 +50,7 @@ def pytest_collection_modifyitems(items):
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4,2]",
+        "local[6,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, and with summer time, to show up any dependence on the session's zone.
@@ -45,7 +59,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs run fastest with a compact heap and quick compilation.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
                 f"-Dderby.system.home={home} -XX:+UseParallelGC -Xmn400m -XX:+UseTransparentHugePages "
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+IgnoreUnrecognizedVMOptions"
@@ -58,24 +72,32 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def cluster_like(spark):
-    """A session that plans small data as if it were large: no automatic broadcasts, no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
-    session.conf.set("spark.sql.shuffle.partitions", "7")
-    return session
+def sessions(spark):
+    """A session for each of the plans, and the plain one under the empty name."""
+    by_plan = {plan: spark.newSession() for plan in PLANS}
+    for plan, settings in PLANS.items():
+        for key, value in settings.items():
+            by_plan[plan].conf.set(key, value)
+    return {"": spark, **by_plan}
+
+
+@pytest.fixture(scope="session")
+def cluster_like(sessions):
+    return sessions["large"]
 
 
 @pytest.fixture(scope="session")
 def open_dataset(tmp_path_factory):
     @cache
     def open_by_name(name: str) -> Dataset:
+        if "@" in name:
+            return open_by_name(name.partition("@")[0])
         if name == "built-empty":
             return write_folder(tmp_path_factory.mktemp(name))
         if name.startswith("built-odd"):
             return write_folder(tmp_path_factory.mktemp(name), **odd_tables(seed=name))
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytest.ExitCode.USAGE_ERROR)
         return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return open_by_name
@@ -87,17 +109,17 @@ def dataset(open_dataset, dataset_name):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_jobs(request, spark, cluster_like, open_dataset):
+def started_jobs(request, sessions, open_dataset):
     """Small jobs mostly wait on scheduling, so those of all selected tests run ahead in a few threads."""
-    session = cluster_like if request.config.getoption("as_large", False) else spark
+    default_plan = "large" if request.config.getoption("as_large", False) else ""
 
-    def run(job, dataset):
-        return job(session, dataset.path).toArrow()
+    def run(job, dataset, plan):
+        return job(sessions[plan or default_plan], dataset.path).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    pool = ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(4)
     yield {
-        (job, name): pool.submit(run, job, open_dataset(name))
+        (job, name): pool.submit(run, job, open_dataset(name), name.partition("@")[2])
         for job, name in dict.fromkeys((case["job"], case["dataset_name"]) for case in cases)
     }
     pool.shutdown(cancel_futures=True)
