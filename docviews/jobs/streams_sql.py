@@ -3,7 +3,7 @@
 from docviews.jobs.sync_sql import outcomes
 from docviews.jobs.workload_sql import FILMS_OF_ENTITIES, NOTICES
 
-_NOTICED_KEYS = f"""
+NOTICED_KEYS = f"""
 SELECT 'movies' AS index_name, film_id AS id FROM change_feed JOIN ({FILMS_OF_ENTITIES}) USING (entity, id)
 UNION SELECT entity || 's', id FROM change_feed WHERE entity IN ('genre', 'person')
 UNION SELECT index_name, id FROM (
@@ -14,7 +14,7 @@ UNION SELECT index_name, id FROM (
 ) WHERE film_work_id IN (SELECT id FROM change_feed WHERE entity = 'film_work')
 """
 
-SYNC_STREAM = outcomes(_NOTICED_KEYS)
+SYNC_STREAM = outcomes(NOTICED_KEYS)
 
 STREAM_LATEST_CHANGES = f"""
 SELECT entity, id, count(*) AS n_notices, min(modified) AS first_modified, max(modified) AS last_modified,
