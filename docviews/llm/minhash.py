@@ -50,6 +50,7 @@ class MinHash:
                 minima=f"filter(hashes, (h, i) -> i = 0 OR {self._bin('h')} != {self._bin('hashes[i - 1]')})",
                 filled=f"transform(minima, h -> int({self._bin('h')}))",
                 sparse=self._sparse_bins(),
+                probes=self._probe_tables(),
                 dense=f"transform(sparse, (h, bin) -> coalesce(h, {self._borrowed()}))",
             )
         )
@@ -83,15 +84,15 @@ class MinHash:
         The first few probes are made one by one. If they all fail the text has few filled bins, and it is
         quicker to work out at which attempt each of those would be met.
         """
+        probe = f"sparse[(probes.start[bin] + {{}} * probes.stride[bin]) & {self.bins - 1}]".format
+        attempt = f"((other - probes.start[bin]) * probes.inverse[bin]) & {self.bins - 1}"
+        attempts = [*range(n_direct), f"array_min(transform(filled, other -> {attempt}))"]
+        return f"coalesce({', '.join(map(probe, attempts))})"
+
+    def _probe_tables(self) -> str:
         starts, strides = zip(*map(self.probe_sequence, range(self.bins)))
-        inverses = [pow(stride, -1, self.bins) for stride in strides]
-        start, stride, inverse = (f"{_constant_array(values)}[bin]" for values in (starts, strides, inverses))
-        probe = f"sparse[(walk.start + {{}} * walk.stride) & {self.bins - 1}]".format
-        first_hit = f"array_min(transform(filled, other -> ((other - walk.start) * walk.inverse) & {self.bins - 1}))"
-        return let(
-            f"coalesce({', '.join(map(probe, [*range(n_direct), first_hit]))})",
-            walk=f"named_struct('start', {start}, 'stride', {stride}, 'inverse', {inverse})",
-        )
+        tables = {"start": starts, "stride": strides, "inverse": [pow(stride, -1, self.bins) for stride in strides]}
+        return f"struct({', '.join(f'{_constant_array(values)} AS {name}' for name, values in tables.items())})"
 
     def probe_sequence(self, bin_no: int) -> tuple[int, int]:
         """The start and the stride of a bin's probes. The stride is odd, so they meet every bin once."""
