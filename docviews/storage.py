@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_RUN_ID = uuid.uuid4().hex
+
+_run_folders: set[str] = set()
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -119,8 +122,26 @@ def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: StructTyp
     return spark.read.schema(schema).parquet(*[folder] if exists(spark, folder) else [])
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a computation, and remove whatever it staged along the way."""
+    folder = _stage_folder(spark)
+    with scratch_folder(spark):
+        staged = stage(compute(), folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
 def _stage_folder(spark: SparkSession) -> str:
-    return f"{_scratch.get() or shared_root(spark)}/stage-{uuid.uuid4().hex}"
+    """A new folder that goes with the current scratch block or, outside any, when the application ends."""
+    if scratch := _scratch.get():
+        return f"{scratch}/stage-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/staged-{_RUN_ID}"
+    if folder not in _run_folders:
+        file_system, location = _resolve(spark, folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        _run_folders.add(folder)
+    return f"{folder}/stage-{uuid.uuid4().hex}"
 
 
 def discard(*staged: DataFrame) -> None:
