@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructField
 from docviews.catalog.views import MOVIES
 from docviews.functions.arrays import names_that_hold
 from docviews.operators.changes import listed_links
+from docviews.operators.nesting import explode_list
 from docviews.operators.rows import restrict_to_keys, union_tagged
 from docviews.operators.skew import restrict_links
 from docviews.plans.view import Link
@@ -71,7 +72,7 @@ def one_sided_links(movies: DataFrame, genres: DataFrame, persons: DataFrame) ->
     disputed = {}
     for index_name, (documents, ids_in_movie, is_excused) in sides.items():
         by_movie = movies.selectExpr(f"explode({ids_in_movie})", "id", "false").toDF("id", "film_id", "is_excused")
-        by_list = documents.selectExpr("id", "explode(film_ids) AS film_id", f"{is_excused} AS is_excused")
+        by_list = explode_list(documents, "film_ids", "film_id", "id", f"{is_excused} AS is_excused")
         # Each side's own end is stored by definition, so only the end that it names needs checking.
         claims = restrict_links(by_movie, id=documents), restrict_links(by_list, film_id=movies)
         disputed[index_name] = (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docviews.functions.literals import instant
+from docviews.operators.nesting import explode_list
 from docviews.operators.rows import union_tagged
 from docviews.operators.skew import lookup
 
@@ -51,7 +52,7 @@ def unite_paths(paths: Mapping[str, DataFrame]) -> DataFrame:
 
 def listed_links(documents: DataFrame, list_column: str, source: str, target: str) -> DataFrame:
     """The links that stored documents remember: their id as ``target``, each listed id as ``source``."""
-    return documents.selectExpr(f"id AS {target}", f"explode({list_column}) AS {source}")
+    return explode_list(documents, list_column, source, f"id AS {target}")
 
 
 def removed_links(before: DataFrame, now: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folding child rows into the list columns of their parent."""
+"""Folding child rows into the list columns of their parent, and out again."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from docviews.operators.sizing import fits_in_tasks
 
 SALTS = 32
 
+# The most elements of one list that a single task unfolds.
+SLICE_SIZE = 50_000
+
 
 def collect_children(
     rows: DataFrame, key: Sequence[str], name: str, element: str, labels: Mapping[str, str] | None = None
@@ -44,3 +47,18 @@ def attach_children(parents: DataFrame, *children: DataFrame) -> DataFrame:
     for child in children:
         joined = joined.join(child, "id", "left")
     return joined.selectExpr(*parents.columns, *lists)
+
+
+def explode_list(rows: DataFrame, values: str, name: str, *carried: str) -> DataFrame:
+    """The ``carried`` columns with each element of the list ``values`` as ``name``.
+
+    Unless the whole input is one task's worth, long lists are cut into slices that are dealt out over
+    the cluster, so the work on a hot document's elements is shared. Short lists are not shuffled.
+    """
+    lists = rows.selectExpr(*carried, f"{values} AS _values")
+    kept = lists.columns[:-1]
+    if not fits_in_tasks(rows):
+        slices = f"transform(sequence(1, size(_values), {SLICE_SIZE}), at -> slice(_values, at, {SLICE_SIZE}))"
+        long = lists.where(f"size(_values) > {SLICE_SIZE}").selectExpr(*kept, f"posexplode({slices}) AS (_no, _values)")
+        lists = lists.where(f"size(_values) <= {SLICE_SIZE}").union(long.repartition(*kept, "_no").drop("_no"))
+    return lists.selectExpr(*kept, f"explode(_values) AS {name}")

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from docviews.functions import text
 from docviews.functions.arrays import once
 from docviews.functions.literals import quoted, quoted_list
-from docviews.operators.nesting import collect_children
+from docviews.operators.nesting import collect_children, explode_list
+from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
 
 
 def keyword_values(documents: DataFrame, fields: Mapping[str, str], *carried: str) -> DataFrame:
-    """``(id, field_name, value)`` per distinct value; ``fields`` maps each name to the list of its values."""
+    """``(id, field_name, value)`` per value; ``fields`` maps each name to the list of its values."""
     pairs = ", ".join(f"{quoted(name)}, CAST({values} AS ARRAY<STRING>)" for name, values in fields.items())
     lists = documents.selectExpr("id", *carried, f"stack({len(fields)}, {pairs}) AS (field_name, keywords)")
-    return lists.selectExpr("* EXCEPT (keywords)", "explode(array_distinct(keywords)) AS value")
+    return explode_list(lists, "keywords", "value", *lists.columns[:-1])
 
 
 def match_keywords(values: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``keyword_values`` (tagged by ``index_name``) that equal a request's text, with its ``request_id``."""
     wanted = requests.selectExpr("request_id", "index_name", "field_name", "query_text AS value")
-    return lookup(values, wanted, ["index_name", "field_name", "value"])
+    return lookup(values, wanted, ["index_name", "field_name", "value"]).distinct()
 
 
 def match_elements(documents: DataFrame, fields: Mapping[str, bool], requests: DataFrame) -> DataFrame:
@@ -77,8 +78,7 @@ def facet_counts(hits: DataFrame, documents: DataFrame, facet: str, measure: str
 
 def follow_lists(hits: DataFrame, documents: DataFrame, list_column: str) -> DataFrame:
     """Per request, each ``id`` that its hits list, with the ``hit_ids`` that list it."""
-    listed = hits.join(documents.select("id", list_column), "id").selectExpr(
-        "request_id", "id AS hit_id", f"explode(array_compact({list_column})) AS listed_id"
-    )
+    lists = measured(hits.join(documents.select("id", list_column), "id"))
+    listed = explode_list(lists, list_column, "listed_id", "request_id", "id AS hit_id").dropna(subset="listed_id")
     reached = collect_children(listed, ["request_id", "listed_id"], "hit_ids", "hit_id")
     return reached.withColumnRenamed("listed_id", "id")

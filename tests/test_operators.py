@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from docviews.operators import batching
 from docviews.operators.intervals import merge_intervals
-from docviews.operators.nesting import collect_children
+from docviews.operators.nesting import collect_children, explode_list
 from docviews.operators.ordering import max_before, nulls_last, number_in_groups, number_rows
 from docviews.operators.profile import frequent_values
 from docviews.operators.similarity import candidate_pairs, rarest_first, similar_sets
@@ -115,6 +115,14 @@ def test_crews_from_a_small_pool_of_prolific_persons_give_few_candidates(spark):
     assert candidate_pairs(rarest_first(crews, 5), Fraction(1, 2), 5).count() < 40_000
 
 
+def test_a_long_list_is_unfolded_whole_by_many_tasks(cluster_like, monkeypatch):
+    monkeypatch.setattr("docviews.operators.nesting.SLICE_SIZE", 10)
+    lists = [(1, [*range(204), None]), (2, [5] * 10), (3, []), (4, None)]
+    elements = explode_list(frame(cluster_like, "id int, items array<int>", lists), "items", "item", "id AS owner")
+    assert_same_rows(elements, [(id_, item) for id_, items in lists for item in items or []])
+    assert elements.where("owner = 1").selectExpr("spark_partition_id()").distinct().count() > 3
+
+
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(cluster_like):
     value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 450 = 1 THEN 'warm' WHEN id % 9 != 2 THEN string(id) END AS v"
     rows = cluster_like.range(450_000).selectExpr(value)
