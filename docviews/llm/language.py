@@ -24,7 +24,7 @@ from docviews.llm.scripts import N_CODES, Words, WordSplitter, script_ranges
 from docviews.llm.texts import BlockFunction, map_texts, text_blocks, text_or_empty, flat_bytes
 from docviews.llm.viterbi import best_spans
 from docviews.operators.sizing import spread
-from docviews.storage import stage
+from docviews.storage import discard, stage
 
 UNDETERMINED = "und"
 
@@ -134,6 +134,7 @@ def fit_languages(docs: DataFrame, min_script_share: float = 0.02) -> LanguageId
 
     lang_no = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     lang_nos, features, n = (column.to_numpy() for column in counts.select(lang_no, "feature", "n").toArrow().columns)
+    discard(counts)
     table = np.zeros((len(languages), N_GRAMS + N_CODES))
     table[lang_nos, features] = n
     grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(table, [N_GRAMS]))

@@ -21,7 +21,7 @@ from docviews.llm.arrays import as_lists, bounds_of, mixed, owners, run_starts
 from docviews.llm.texts import map_texts, split_words, text_blocks, text_or_empty, flat_bytes, word_hashes
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
-from docviews.storage import stage
+from docviews.storage import scratch_folder, stage
 
 # N-grams are hashed into this many bits, which bounds the model whatever the corpus.
 FEATURE_BITS = 19
@@ -74,9 +74,10 @@ def fit_quality(
     Labels other than 0 and 1, null ids and ids with both labels are ignored. With no label at all every
     text scores 0.5, and with one class every text is put in it.
     """
-    examples = stage(_labelled_texts(docs, labels))
-    ratios = _log_count_ratios(examples, smoothing)
-    sample = _bounded_sample(examples, max_examples, max_example_bytes)
+    with scratch_folder(docs.sparkSession):
+        examples = stage(_labelled_texts(docs, labels))
+        ratios = _log_count_ratios(examples, smoothing)
+        sample = _bounded_sample(examples, max_examples, max_example_bytes)
     features = [row.values.to_numpy() for row in sample["features"]]
     return QualityModel(ratios, *dual_coordinate_descent(features, 2 * sample["label"].to_numpy() - 1, ratios, cost))
 

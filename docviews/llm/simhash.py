@@ -25,7 +25,7 @@ from docviews.operators.graph import connected_components
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
-from docviews.storage import stage
+from docviews.storage import stage, stage_outcome
 
 HASH_SEED = 42
 
@@ -62,7 +62,7 @@ class SimHash:
         """
         prints = stage(spread(docs.select("doc_id", "text")).select("doc_id", self.fingerprint().alias("fingerprint")))
         distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-        labelled = stage(self._with_components(distinct))
+        labelled = stage_outcome(docs.sparkSession, partial(self._with_components, distinct))
         least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
         ids = lookup(labelled, least, "component").select("fingerprint", "component_id")
         return lookup(prints, ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -77,8 +77,12 @@ class SimHash:
             F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64(text_or_empty()).alias("content")
         ).alias("identity")
         prints = spread(docs.select("doc_id", "text")).select(identity, self.fingerprint().alias("fingerprint"))
-        distinct = stage(prints.groupBy("fingerprint").agg(F.min("identity").alias("least")))
-        kept = stage(self._with_components(distinct).groupBy("component").agg(F.min("least").alias("identity")))
+
+        def first_of_each_group() -> DataFrame:
+            distinct = stage(prints.groupBy("fingerprint").agg(F.min("identity").alias("least")))
+            return self._with_components(distinct).groupBy("component").agg(F.min("least").alias("identity"))
+
+        kept = stage_outcome(docs.sparkSession, first_of_each_group)
         rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
         return rows.join(kept, "identity", "left_semi").select("row.*")
 

@@ -21,7 +21,7 @@ from docviews.llm.surrogate_forms import name_swaps, stand_in, written_like
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
-from docviews.storage import stage
+from docviews.storage import stage, stage_outcome
 
 TEXT_HASH = "xxhash64(text) AS text_hash"
 
@@ -49,13 +49,7 @@ class Pseudonymiser:
         A text without mentions, and a null one, stay exactly as they are. No other column is read, so
         null ids and repeated rows pass through. A column named like ``count_as`` is replaced.
         """
-        mentions = stage(self.mentions(docs))
-        retried = self._retried(stage(mentions.select("kind", "canonical").distinct()))
-        exceptions = stage(
-            lookup(mentions, retried, ["kind", "canonical"])
-            .groupBy("text_hash")
-            .agg(F.expr("map_from_entries(collect_set(struct(concat(kind, ' ', canonical), attempt))) AS attempts"))
-        )
+        exceptions = stage_outcome(docs.sparkSession, lambda: self._exceptions(docs))
         rows = spread(docs).select(F.struct("*").alias("row"), F.expr(TEXT_HASH))
         rewritten = lookup(rows, exceptions, "text_hash", "left").selectExpr("row", f"inline({self._rewritten()})")
         row = F.col("row").withField("text", F.col("text"))
@@ -73,6 +67,16 @@ class Pseudonymiser:
         mentions = spread(docs.select("text")).selectExpr(TEXT_HASH, f"inline_outer({found})")
         return mentions.where("kind IS NOT NULL").select("text_hash", "kind", "canonical")
 
+    def _exceptions(self, docs: DataFrame) -> DataFrame:
+        """For each distinct text with an entity whose first surrogate collided, the ``attempts`` that succeeded."""
+        mentions = stage(self.mentions(docs))
+        retried = self._retried(stage(mentions.select("kind", "canonical").distinct()))
+        return (
+            lookup(mentions, stage(retried), ["kind", "canonical"])
+            .groupBy("text_hash")
+            .agg(F.expr("map_from_entries(collect_set(struct(concat(kind, ' ', canonical), attempt))) AS attempts"))
+        )
+
     def _retried(self, entities: DataFrame) -> DataFrame:
         """``(kind, canonical, attempt)`` for the entities whose first surrogate collided.
 

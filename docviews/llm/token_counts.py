@@ -14,7 +14,7 @@ from docviews.llm.tokenizer import TokenizerFile
 from docviews.operators.rows import literal_rows
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
-from docviews.storage import exists, stage
+from docviews.storage import discard, exists, stage
 
 CACHE_SCHEMA = StructType([StructField("digest", BinaryType()), StructField("n_tokens", LongType())])
 
@@ -60,6 +60,7 @@ def count_tokens(
         distinct = docs.select(digest, content.alias("text")).dropDuplicates(["digest"])
         n_tokens = map_texts(F.col("text"), lambda: _counter(tokenizer), "BIGINT")
         cache.append(spread(distinct.join(misses, "digest", "left_semi")).select("digest", n_tokens.alias("n_tokens")))
+    discard(misses)
 
     counts = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return lookup(keyed, counts, "digest").select("doc_id", "n_bytes", "n_tokens")

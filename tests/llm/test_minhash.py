@@ -43,7 +43,7 @@ def test_likeness_estimates_jaccard_without_bias_for_short_and_long_texts(spark,
         for size, shift in [(8, 1), (8, 4), (600, 60), (600, 300)]
         for at in range(0, 1000 * n_pairs, 1000)
     ]
-    pairs = frame(spark, "size int, jaccard double, a string, b string", rows)
+    pairs = frame(spark, "size int, jaccard double, a string, b string", rows).repartition(4)
     printed = pairs.withColumns({name: minhash.fingerprint(name) for name in "ab"})
     means = printed.withColumn("likeness", minhash.likeness("a", "b")).groupBy("size", "jaccard").avg("likeness")
     assert all(math.isclose(jaccard, mean, abs_tol=0.03) for _, jaccard, mean in means.collect())
