@@ -77,6 +77,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(summed, SEQUENCE_LENGTH)
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences themselves, laid out as ``packing_manifest`` describes them."""
+    pieces = packing.cut_pieces(docs, TokenizerFile.load(TOKENIZER), SEQUENCE_LENGTH)
+    return packing.assemble_sequences(packing.place_pieces(pieces, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens."""
     return packing_manifest(read_table(spark, data_dir))
