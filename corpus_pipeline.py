@@ -8,12 +8,19 @@ rows for no rows, takes texts whole, and carries nulls in ``doc_id``, ``source``
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docviews.llm import jobs
 from docviews.llm.language import fit_languages, keep_languages
-from docviews.storage import discard, stage
+from docviews.session import build_session
+from docviews.storage import discard, stage_outcome
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,11 +65,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder."""
     docs = jobs.read_table(spark, sf_dir)
-    for _, step in STAGES:
-        result = stage(step(spark, docs, sf_dir))
+    for _, step in stages:
+        result = stage_outcome(spark, partial(step, spark, docs, sf_dir))
         discard(docs)
         docs = result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--to", required=True, help="new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write the token ids instead of where each piece lies")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = jobs.packed_sequences(run(spark, args.data, STAGES[:-1])) if args.sequences else run(spark, args.data)
+    result.write.parquet(args.to)
+
+
+if __name__ == "__main__":
+    main()
