@@ -1,6 +1,7 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
 import itertools
+import zlib
 from collections import Counter
 
 import pytest
@@ -35,7 +36,10 @@ def test_the_stages_filter_deduplicate_rewrite_repeat_and_pack(spark, tmp_path,
     for row in mixed:
         tokens[row.doc_id] += len(library_ids(row.text)) + 1
     assert packed == tokens
-    assert Counter(corpus_pipeline.run(spark, str(tmp_path)).collect()) == Counter(pieces)
+
+    corpus_pipeline.main(["--data", str(tmp_path), "--to", f"{tmp_path}/sequences", "--sequences"])
+    sequences = dict(spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", "ids").collect())
+    assert all(zlib.crc32(sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]) == p.ids_crc32 for p in pieces)
 
 
 @pytest.mark.parametrize("name", STEPS)
