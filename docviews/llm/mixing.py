@@ -90,9 +90,9 @@ def plan_mix(
     No target exceeds ``max_epochs`` times its source's size, and the excess goes to the other sources
     by weight. Documents are taken whole, so a source misses its target by at most half a document.
 
-    Null is a source of its own. A source without a positive weight or size gives nothing, and a null
-    size is 0. Keys come from a hash of seed, id and text, so reruns agree whatever the partitioning,
-    a null id does no harm, and repeated rows are taken or left together as if they were one document.
+    Null is a source of its own. A source without size or without a finite, positive weight gives
+    nothing, and a null size is 0. Keys come from a hash of seed, id and text, so reruns agree whatever
+    the partitioning, a null id does no harm, and repeated rows are taken or left together.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
     uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
@@ -102,7 +102,8 @@ def plan_mix(
     items = stage(spread(docs).select("doc_id", "source", F.expr(SOURCE_KEY), size, key.alias("key")))
 
     sizes = items.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    positive = weights.where("weight > 0").groupBy(F.expr(SOURCE_KEY)).agg(F.expr("double(max(weight)) AS weight"))
+    usable = weights.where("weight > 0 AND weight < double('inf')")
+    positive = usable.groupBy(F.expr(SOURCE_KEY)).agg(F.expr("double(max(weight)) AS weight"))
     targets = _targets(stage(sizes.join(positive, "source_key", "left")), budget_share, max_epochs)
     return Mix(docs, key, items, stage(targets.join(_cut_offs(items, targets), "source_key", "left")))
 

@@ -79,5 +79,5 @@ class Prior:
         gap = np.exp(low)
         mean = np.minimum(-rates * np.expm1(self.discount * low) / self.discount, customers)
         shortfall = customers * gap / (1 - self.discount + self.discount * gap)
-        trials = np.floor(mean / np.clip(shortfall / mean, 0.001, 1)) + 1
-        return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), customers)
+        trials = np.rint(mean / np.clip(shortfall / mean, 0.001, 1)).clip(min=1)
+        return np.minimum(random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers)

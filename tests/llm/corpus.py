@@ -13,7 +13,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 # Names that the operators use for their own columns and variables.
 CLASHING_COLUMNS = """attempts band block component copies cut digest fingerprint found held_out identity key kind label
-    length mask n_tokens names offset part piece row score seed size source_key text_hash verdict weight words""".split()
+    length mask n_tokens names offset part piece row score seed size source_key text_hash verdict weight words
+""".split()
 
 VOCABULARIES = {
     "en": "the quick weather of this island is often bright and children with their neighbours walk through old towns",

@@ -88,8 +88,8 @@ def test_the_averaged_prediction_is_near_the_exact_posterior_and_sums_to_one(spa
             exact.update({(u, w): weight * contexts[u][1](w, parent(w, 0.25)) for u in "ab$" for w in "ab$"})
 
     probes = ["", "a", "b", "a a", "a b", "b a", "z", "z z", "a z", "z a", "b b", "b z", "z b"]
-    docs = numbered(spark, probes + training)
-    scored = score_documents(docs, F.col("doc_id") >= len(probes), 2, 8, strength, (discount, discount), block_tokens=30)
+    docs, is_training = numbered(spark, probes + training), F.col("doc_id") >= len(probes)
+    scored = score_documents(docs, is_training, 2, 8, strength, (discount, discount), block_tokens=30)
     p = {text: 10**score for text, score in zip(probes, column(scored, "score"))}
     for text in probes[:6]:
         steps = itertools.pairwise(["$", *text.split(), "$"])

@@ -80,5 +80,6 @@ def test_the_job_has_the_targets_of_its_sql_and_comes_near_them(spark, data_dir)
     database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
     expected = database.sql(SOURCE_TARGETS).to_arrow_table()
     assert_same_rows(report.select(expected.column_names), expected)
-    sources = report.to_pandas().groupby("source").agg({"taken": "sum", "target": "max", "size": "max", "copies": "max"})
-    assert (abs(sources["taken"] - sources["target"]) <= sources["size"] / 2).all() and sources["copies"].max() == 2
+    sources = report.to_pandas().groupby("source").agg({"taken": "sum", "target": "max", "size": "max"})
+    assert (abs(sources["taken"] - sources["target"]) <= sources["size"] / 2).all()
+    assert set(report["copies"].to_pylist()) == {0, 1, 2}
