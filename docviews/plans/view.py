@@ -137,7 +137,9 @@ def edits_by_path(paths: Sequence[ChangePath], tables: Tables, since: Positions)
         earliest.setdefault(path.origin, path)
     found = [path.edits(tables, since[path.state_key]) for path in earliest.values()]
     shared = dict(zip(earliest, side_by_side(found[0].sparkSession, measured, found)))
-    return {path: changes.changed_since(shared[path.origin], since[path.state_key], time="changed_at") for path in paths}
+    return {
+        path: changes.changed_since(shared[path.origin], since[path.state_key], time="changed_at") for path in paths
+    }
 
 
 def keys_by_path(paths: Sequence[ChangePath], tables: Tables, positions: Positions) -> DataFrame:

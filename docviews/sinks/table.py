@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -32,12 +31,10 @@ class KeyedTable:
     Readers see the newest full copy with the later deltas applied. A folder counts only once
     Spark has put ``_SUCCESS`` in it, and none is ever changed, so a stopped write is invisible and
     an open DataFrame keeps its rows. After ``max_deltas`` deltas the next write first makes a new
-    full copy. A writer removes its own superseded folders in a later write, once ``grace_seconds``
-    have passed. A table has one writer at a time, and keys are not null.
+    full copy, and ``retention`` in time removes this writer's older folders. A table has one writer
+    at a time, and keys are not null.
     """
 
-    grace_seconds: float = 6 * 3600
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ("id",), max_deltas: int = 100
     ):
@@ -46,8 +43,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.max_deltas = max_deltas
-        self._own_folders: list[str] = []
-        self._superseded_at: dict[str, float] = {}
+        self.retention = storage.Retention(spark)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows as of now; none if the table was never written.
@@ -142,14 +138,7 @@ class KeyedTable:
         number = max((write.number for write in self._writes()), default=0) + 1
         path = f"{self.path}/{kind}={number}"
         self.write_folder(rows, path)
-        now = time.monotonic()
-        for folder in [folder for folder, since in self._superseded_at.items() if now - since >= self.grace_seconds]:
-            storage.remove_own_folder(self.spark, folder)
-            del self._superseded_at[folder]
-        if kind == "full":
-            self._superseded_at |= dict.fromkeys(self._own_folders, now)
-            self._own_folders = []
-        self._own_folders.append(path)
+        self.retention.add(path, supersedes_all=kind == "full")
         return path
 
     def _writes(self) -> list[_Write]:

@@ -7,7 +7,9 @@ Paths may be on any file system that Spark is configured for.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -61,12 +63,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has itself named and written in this run."""
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
 
 
+class Retention:
+    """Removes the folders that one writer has made, once they have been superseded for ``grace_seconds``."""
+
+    def __init__(self, spark: SparkSession, grace_seconds: float = 6 * 3600):
+        self.spark = spark
+        self.grace_seconds = grace_seconds
+        self._in_use: list[str] = []
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    def add(self, folder: str, supersedes_all: bool) -> None:
+        """Note a folder that the writer has just made. What it supersedes outlasts at least the next write."""
+        now = time.monotonic()
+        while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
+            _remove_own_folder(self.spark, self._superseded.popleft()[1])
+        if supersedes_all:
+            self._superseded.extend((now, older) for older in self._in_use)
+            self._in_use.clear()
+        self._in_use.append(folder)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -96,7 +117,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         _scratch.reset(outer)
-        remove_own_folder(spark, folder)
+        _remove_own_folder(spark, folder)
 
 
 def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object] | None = None) -> DataFrame:
@@ -148,7 +169,7 @@ def discard(*staged: DataFrame) -> None:
     """Remove results that nothing will read again. Only folders that ``stage`` itself chose are touched."""
     for rows in staged:
         if folder := _staged_folders.pop(rows, None):
-            remove_own_folder(rows.sparkSession, folder)
+            _remove_own_folder(rows.sparkSession, folder)
 
 
 @contextmanager

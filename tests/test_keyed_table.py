@@ -46,7 +46,7 @@ def test_a_writer_removes_only_its_own_superseded_folders_and_only_after_the_gra
     open_reader = table.replace(rows(table, a=2))
     table.replace(rows(table, a=3))
     assert_same_rows(open_reader, [("a", 2)])
-    table.grace_seconds = 0
+    table.retention.grace_seconds = 0
     table.replace(rows(table, a=4))
     assert {path.name for path in tmp_path.iterdir()} == {"full=1", "full=3", "full=4"}
 

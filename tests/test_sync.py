@@ -124,7 +124,7 @@ def test_a_service_keeps_a_bounded_number_of_folders(site):
     sync = site.sync(GENRES)
     tables = [sync.positions.table, sync.indexes[0].documents, sync.indexes[0].quarantine]
     for table in tables:
-        table.max_deltas, table.grace_seconds = 2, 0
+        table.max_deltas, table.retention.grace_seconds = 2, 0
     for number in range(8, 15):
         site.touch("genre", "g1", day(number))
         write_folder(site.home / "source", **site.rows)
