@@ -5,7 +5,17 @@ from types import SimpleNamespace
 import pytest
 
 from docviews.session import side_by_side
-from docviews.storage import discard, exists, scratch_folder, shared_root, stage
+from docviews.storage import (
+    SHUFFLE_CLEANUP_SETTING,
+    discard,
+    dropping_shuffles,
+    exists,
+    list_names,
+    scratch_folder,
+    shared_root,
+    stage,
+    stage_outcome,
+)
 
 
 def session_on(master, configured=None):
@@ -44,3 +54,30 @@ def test_discarding_removes_only_a_folder_that_staging_chose(spark, tmp_path):
     paths = [rows.inputFiles()[0] for rows in (own, named)]
     discard(own, named, spark.read.parquet(f"{tmp_path}/named"))
     assert [exists(spark, path) for path in paths] == [False, True]
+
+
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        step = stage(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert stage_outcome(spark, compute).count() == 2
+    assert steps and not any(exists(spark, path) for path in steps)
+
+
+def test_dropping_shuffles_restores_the_session_after_a_failure(spark):
+    session = spark.newSession()
+    with pytest.raises(InterruptedError), dropping_shuffles(session):
+        assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        raise InterruptedError
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_names_are_listed_whatever_characters_they_have(spark, tmp_path):
+    names = {"full=1", "a,b", "{c}", "d e"}
+    for name in names:
+        (tmp_path / "x, y" / name).mkdir(parents=True)
+    assert set(list_names(spark, f"{tmp_path}/x, y")) == names
