@@ -48,21 +48,24 @@ def count_tokens(
     ``n_bytes`` stays the UTF-8 size of the original.
 
     Rows with a null or repeated id are counted like any other. Copies shrink to one per task before
-    texts are shuffled, and if the cache has every digest no text is shuffled at all.
+    texts are shuffled, and if the cache has every digest no text is shuffled at all. The cache is
+    scanned once, and for a small batch it is not shuffled.
     """
     cache = CountCache(docs.sparkSession, cache_folder, tokenizer)
     content = F.coalesce(normalise(text_or_empty()), F.lit("")) if normalise else text_or_empty()
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
     keyed = stage(docs.select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), digest))
 
-    misses = stage(keyed.select("digest").distinct().join(cache.read(), "digest", "left_anti"))
+    digests = stage(keyed.select("digest").distinct())
+    counts = stage(cache.read().join(digests, "digest", "left_semi").distinct())
+    misses = stage(digests.join(counts, "digest", "left_anti"))
     if not misses.isEmpty():
         distinct = docs.select(digest, content.alias("text")).dropDuplicates(["digest"])
-        n_tokens = map_texts(F.col("text"), lambda: _counter(tokenizer), "BIGINT")
-        cache.append(spread(distinct.join(misses, "digest", "left_semi")).select("digest", n_tokens.alias("n_tokens")))
-    discard(misses)
-
-    counts = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        n_tokens = map_texts(F.col("text"), lambda: _counter(tokenizer), "BIGINT").alias("n_tokens")
+        encoded = stage(spread(distinct.join(misses, "digest", "left_semi")).select("digest", n_tokens))
+        cache.append(encoded)
+        counts = counts.union(encoded)
+    discard(digests, misses)
     return lookup(keyed, counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
