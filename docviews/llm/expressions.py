@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from docviews.functions import arrays
+
 # A word is a run of anything but ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -9,5 +11,5 @@ WORD = r"[^\x20\x09-\x0D]+"
 def let(body: str, /, **values: str) -> str:
     """``body`` with named values, each computed once however often it is used; later ones may use earlier ones."""
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = arrays.let(value, name, body)
     return body

@@ -1,14 +1,29 @@
 """Fixtures of the corpus tests."""
 
 import os
+import re
 
 import pytest
 import tokenizers
+from pyspark.serializers import CloudPickleSerializer
 
 from docviews.llm.jobs import TOKENIZER
 from tests.llm.corpus import documents, odd_rows
 
 
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch):
+    """Fails a test whose tasks refer to a module that executors without the package could not import."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        pickled = dumps(serializer, task)
+        assert not re.findall(rb"docviews\.(?!llm|jobs\.drills|operators\.graph_blocks|sinks|retry)[a-z_.]+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture(scope="session")
 def odd(cluster_like):
     """The odd documents, in a session that plans them as if they were large."""
