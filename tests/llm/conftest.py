@@ -5,6 +5,7 @@ import re
 
 import pytest
 import tokenizers
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 
 from docviews.llm.jobs import TOKENIZER
@@ -18,7 +19,10 @@ def self_contained_tasks(monkeypatch):
 
     def checked(serializer, task):
         pickled = dumps(serializer, task)
-        assert not re.findall(rb"docviews\.(?!llm|jobs\.drills|operators\.graph_blocks|sinks|retry)[a-z_.]+", pickled)
+        carried = cloudpickle.list_registry_pickle_by_value()
+        for name in set(re.findall(r"docviews(?:\.\w+)+", pickled.decode("latin-1"), re.ASCII)):
+            # A function that is carried along still names its module and that module's package.
+            assert any(name.startswith(module) or module.startswith(f"{name}.") for module in carried), name
         return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
