@@ -78,7 +78,7 @@ def _encodes_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
         and isinstance(model, tokenizers.models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and all(token.content.isascii() and set(token.content).isdisjoint(" .,") for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
@@ -122,10 +122,13 @@ class _WordEncoder:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space that surely follows something other than a blank."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    """The bounds of the texts, every space that surely follows no blank, and every stop or comma after a to z."""
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     last = data[spaces - 1]
-    may_be_blank = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], WIDE_BLANK_BYTES))
+    may_be_blank, is_wide = last <= ord(" "), np.flatnonzero(last >= 0x80)
+    may_be_blank[is_wide] = np.isin(data[spaces[is_wide] - 2], WIDE_BLANK_BYTES)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    follows_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_be_blank]] = is_cut[bounds] = True
+    is_cut[spaces[~may_be_blank]] = is_cut[marks[follows_letter]] = is_cut[bounds] = True
     return np.flatnonzero(is_cut)
