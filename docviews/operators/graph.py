@@ -37,11 +37,13 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     Merges are staged rather than checkpointed. A checkpoint inherits its plan's size estimate,
     which the two joins would cube in every iteration until planning outlasted the work.
     """
-    merges = []
+    merges, n_edges = [], edges.count()
     for iteration in itertools.count():
         # For a fixed first argument this hash is one-to-one, so no two nodes share a rank.
         rank = f"xxhash64({iteration}, {{}})".format
-        leaders = edges.selectExpr("src", "dst", rank("src"), rank("dst")).mapInArrow(
+        # Full blocks connect the most, so many small partitions are merged up to that size.
+        blocks = edges.coalesce(n_edges // block_edges + 1)
+        leaders = blocks.selectExpr("src", "dst", rank("src"), rank("dst")).mapInArrow(
             partial(block_leaders, block_edges=block_edges), "node BIGINT, leader BIGINT"
         )
         merged = stage(leaders.groupBy("node").agg(F.expr(f"min_by(leader, {rank('leader')}) AS component")))

@@ -25,7 +25,7 @@ def build(spark, chain_length):
 def test_components_of_a_long_chain_that_is_scattered_over_tasks(cluster_like):
     edges, neighbours = build(cluster_like, 200)
     found = defaultdict(list)
-    for node, component in graph.connected_components(edges.repartition("src")).collect():
+    for node, component in graph.connected_components(edges.repartition("src"), block_edges=50).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_graph.components(neighbours)))
 
