@@ -73,14 +73,13 @@ class SimHash:
         A null id comes last. Between rows with one id a hash of the text decides, and of repeated
         rows one stays.
         """
-        identity = F.struct(
-            F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64(text_or_empty()).alias("content")
-        ).alias("identity")
-        prints = spread(docs.select("doc_id", "text")).select(identity, self.fingerprint().alias("fingerprint"))
+        identity = F.concat_ws(" ", "doc_id", F.xxhash64(text_or_empty())).alias("identity")
+        order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity).alias("order")
+        prints = spread(docs.select("doc_id", "text")).select(order, self.fingerprint().alias("fingerprint"))
 
         def first_of_each_group() -> DataFrame:
-            distinct = stage(prints.groupBy("fingerprint").agg(F.min("identity").alias("least")))
-            return self._with_components(distinct).groupBy("component").agg(F.min("least").alias("identity"))
+            distinct = stage(prints.groupBy("fingerprint").agg(F.min("order").alias("least")))
+            return self._with_components(distinct).groupBy("component").agg(F.expr("min(least).identity AS identity"))
 
         kept = stage_outcome(docs.sparkSession, first_of_each_group)
         rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
@@ -135,13 +134,14 @@ def _search(max_distance: int, block_size: int, batches: Iterator[pa.RecordBatch
         held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         last_bucket = run_starts(held[0], held[1])[-1]
         if last_bucket >= block_size:
-            yield _links_among(max_distance, *held[:, :last_bucket])
+            yield _links_among(max_distance, held[:, :last_bucket])
             held = held[:, last_bucket:]
     if held.size:
-        yield _links_among(max_distance, *held)
+        yield _links_among(max_distance, held)
 
 
-def _links_among(max_distance: int, masks: np.ndarray, patterns: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
+def _links_among(max_distance: int, rows: np.ndarray) -> pa.RecordBatch:
+    masks, patterns, fingerprints = rows
     buckets = owners(np.diff(run_starts(masks, patterns), append=len(masks)))
     src, dst = GrayIndex(buckets, fingerprints.view(np.uint64)).links(max_distance)
     return pa.record_batch({"src": src.view(np.int64), "dst": dst.view(np.int64)})
