@@ -29,6 +29,9 @@ from docviews.storage import stage, stage_outcome
 
 HASH_SEED = 42
 
+# The average bucket is meant to be this many times smaller than the largest allowed.
+HEADROOM = 4
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -100,14 +103,17 @@ class SimHash:
         """``(mask, pattern, fingerprint)``: buckets of fingerprints that are equal under a mask.
 
         When the bits that vary in a bucket are dealt into one part more than the distance, a close
-        pair agrees on a whole part. A bucket that is too large is split by that rule again, so no
-        pair is lost and no bucket is capped.
+        pair agrees on a whole part. Buckets only spread the work, so the first parts have no more bits
+        than that takes. One that is still too large is split by the same rule again, so no pair is
+        lost and no bucket is capped.
         """
         parts = self.max_distance + 1
         varying_bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
         dealt = f"transform({varying_bits}, (bit, n) -> IF(n % {parts} = part, shiftleft(1L, bit), 0L))"
         finer_masks = f"transform(sequence(0, {parts - 1}), part -> aggregate({dealt}, ~varying, (a, b) -> a | b))"
-        first_masks = np.array([sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)], np.uint64)
+        n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_bits = max(HEADROOM * fingerprints.count() // self.bucket_size, n_tasks).bit_length()
+        first_masks = np.uint64([sum(1 << bit for bit in range(part, 64, parts)[:n_bits]) for part in range(parts)])
 
         settled, key = [], ["mask", "pattern"]
         crowded = fingerprints.select("fingerprint", F.lit(first_masks.view(np.int64)).alias("masks"))
