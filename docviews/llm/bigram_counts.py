@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 from docviews.llm.arrays import mixed
 from docviews.llm.parcels import PARCELS, Inbox, Routes, pack, receive, sent, shard_of, stage_wide, unpack, wrap
 from docviews.llm.texts import split_words, text_blocks, text_or_empty, word_hashes
+from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
+from docviews.storage import discard
 
 END = xxhash.xxh64_intdigest(b" ")
 
+# The pairs are by far the largest shuffle, so the shards are filled in turns and only a part is on disk at once.
+N_WAVES = 2
+
 # Of the training tokens or pairs: all, the distinct ones, and those seen once and twice.
 TALLIES = ["n_seen", "n_distinct", "n_once", "n_twice"]
 SHARD = f"counts ARRAY<BINARY>, routes ARRAY<BINARY>, parcels {PARCELS}, {' BIGINT, '.join(TALLIES)} BIGINT"
@@ -44,12 +49,13 @@ class Block(NamedTuple):
     words: np.ndarray
     tokens: np.ndarray
 
-    def pairs(self, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def pairs(self, n_shards: int, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
         """The shard, word and context of each distinct pair in the order of sending, and each token's pair."""
-        keys, pair_nos = np.unique(self.tokens * len(self.words) + np.roll(self.tokens, 1), return_inverse=True)
+        keys = self.tokens[chosen] * len(self.words) + np.roll(self.tokens, 1)[chosen]
+        keys, pair_nos = np.unique(keys, return_inverse=True)
         words, contexts = (self.words[places] for places in np.divmod(keys, len(self.words)))
-        shards = shard_of(mixed(mixed(contexts, 0), words), n_shards)
-        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+        shards = _pair_shards(words, contexts, n_shards)
+        order = np.argsort(shards, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return shards[order], words[order], contexts[order], places[pair_nos]
@@ -84,9 +90,15 @@ def count_bigrams(docs: DataFrame, is_training: Column, block_tokens: int) -> Bi
     blocks = stage_wide(cut.withColumn("part", F.monotonically_increasing_id()))
     n_shards = column_totals(blocks, "n_tokens").n_tokens // block_tokens + 1
 
-    posted = blocks.select("part", "block").mapInArrow(partial(_send_pairs, n_shards), f"part BIGINT, parcels {PARCELS}")
-    pairs = stage_wide(receive(sent(posted), partial(_merge_pairs, n_shards), f"{SHARD}, repeated ARRAY<BINARY>"))
-    words = stage_wide(receive(sent(pairs), _merge_words, SHARD))
+    waves = []
+    for wave in range(min(N_WAVES, n_shards)):
+        send = partial(_send_pairs, n_shards, wave)
+        posted = sent(blocks.select("part", "block").mapInArrow(send, f"part BIGINT, parcels {PARCELS}"))
+        waves.append(stage_wide(receive(posted, partial(_merge_pairs, n_shards), f"{SHARD}, repeated ARRAY<BINARY>")))
+    words = stage_wide(receive(sent(union_all(waves)), _merge_words, SHARD))
+    # The delivered hashes are half of the pair shards' size, and are not needed again.
+    pairs = stage_wide(union_all(waves).drop("parcels"))
+    discard(*waves)
     return BigramCounts(blocks, pairs, words, n_shards, column_totals(pairs, *TALLIES), column_totals(words, *TALLIES))
 
 
@@ -114,17 +126,24 @@ def _block_row(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({"block": [list(map(pack, Block(*about, *_distinct(hashes))))], "n_tokens": [len(hashes)]})
 
 
-def _send_pairs(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_pairs(n_shards: int, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parcels_type = pa.list_(pa.struct({"receiver": pa.int64(), "arrays": pa.list_(pa.binary())}))
     for batch in batches:
         for part, packed in zip(*batch.columns):
             block = Block(*map(unpack, packed.as_py()))
-            shards, words, contexts, pair_nos = block.pairs(n_shards)
-            counts = np.bincount(pair_nos[np.repeat(block.is_training, block.sizes)], minlength=len(shards))
+            hashes = block.words[block.tokens]
+            chosen = _pair_shards(hashes, np.roll(hashes, 1), n_shards) % N_WAVES == wave
+            shards, words, contexts, pair_nos = block.pairs(n_shards, chosen)
+            counts = np.bincount(pair_nos[np.repeat(block.is_training, block.sizes)[chosen]], minlength=len(shards))
             parcels = pa.array([wrap(shards, words, contexts, counts)], parcels_type)
             yield pa.record_batch({"part": [part.as_py()], "parcels": parcels})
 
 
+def _pair_shards(words: np.ndarray, contexts: np.ndarray, n_shards: int) -> np.ndarray:
+    """As the narrowest type, which sorts fastest."""
+    return shard_of(mixed(mixed(contexts, 0), words), n_shards).astype(np.min_scalar_type(n_shards))
+
+
 def _merge_pairs(n_shards: int, _: int, inboxes: dict[str, Inbox]) -> dict:
     inbox = inboxes["parcels"]
     hashes, places = _distinct(np.concatenate([*inbox.parts(0), *inbox.parts(1)]))

@@ -46,7 +46,7 @@ def score_documents(
     strength: float = 10.0,
     discounts: tuple[float, float] | None = None,
     seed: int = 0,
-    block_tokens: int = 2_000_000,
+    block_tokens: int = 1_500_000,
 ) -> DataFrame:
     """Learn from the rows for which ``is_training`` holds, and score every row.
 
