@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,15 +42,20 @@ class Codebooks:
         left, right = np.array_split(query, 2)
         return np.square(self.first - left).sum(axis=1), np.square(self.second - right).sum(axis=1)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by rising summed distance. The heap holds only the next cell of each row that is under way."""
+    def summed_distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The distances at which a query's traversal comes to some cells."""
+        (row_costs, column_costs), (rows, columns) = self.half_distances(query), np.divmod(cells, len(self.second))
+        return row_costs[rows] + column_costs[columns]
+
+    def traverse(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """``(summed distance, cell)`` in rising order. The heap holds only the next cell of each row under way."""
         (rows, row_costs), (columns, column_costs) = (
             (np.argsort(costs, kind="stable").tolist(), np.sort(costs).tolist()) for costs in self.half_distances(query)
         )
         heap = [(row_costs[0] + column_costs[0], 0, 0)]
         while heap:
-            _, i, j = heapq.heappop(heap)
-            yield rows[i] * len(columns) + columns[j]
+            cost, i, j = heapq.heappop(heap)
+            yield cost, rows[i] * len(columns) + columns[j]
             if j + 1 < len(columns):
                 heapq.heappush(heap, (row_costs[i] + column_costs[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(rows):
@@ -63,19 +69,20 @@ class Layout:
         self.codebooks, self.cell_sizes, self.shard_rows = codebooks, cell_sizes, shard_rows
         self.cell_bounds = bounds_of(cell_sizes)
 
-    def visits(self, query: np.ndarray, n_candidates: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest cells that together hold ``n_candidates`` entries, as ascending shards and cells."""
-        cells = []
-        for cell in self.codebooks.traverse(query):
+    def reach(self, query: np.ndarray, n_candidates: int) -> tuple[float, np.ndarray]:
+        """The least summed distance within which the cells hold ``n_candidates`` entries, and those cells' shards."""
+        cells, radius = [], math.inf
+        for cost, cell in self.codebooks.traverse(query):
+            if cost > radius:
+                break
             if size := self.cell_sizes.item(cell):
                 cells.append(cell)
                 n_candidates -= size
                 if n_candidates <= 0:
-                    break
-        cells = np.sort(cells)
+                    radius = cost
         first = self.cell_bounds[cells] // self.shard_rows
-        n_shards = (self.cell_bounds[cells + 1] - 1) // self.shard_rows - first + 1
-        return ranges(first, n_shards), np.repeat(cells, n_shards)
+        last = (self.cell_bounds[1:][cells] - 1) // self.shard_rows
+        return radius, np.unique(ranges(first, last - first + 1))
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> list[int]:
         """How many entries a traversal passes before it comes to each of some cells."""
@@ -83,6 +90,22 @@ class Layout:
         return [int(self.cell_sizes[costs <= costs[cell]].sum() - self.cell_sizes[cell]) for cell in cells]
 
 
+def contenders(queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
+    """Narrow ``allowed[query, vector]`` to the vectors that may be among a query's ``k`` nearest.
+
+    One matrix product estimates all squared distances. A vector is ruled out only if ``k`` others are
+    nearer whatever the rounding errors, so ``closest`` finds the same among the rest as among all.
+    """
+    if len(vectors) <= k:
+        return allowed
+    with np.errstate(over="ignore", invalid="ignore"):
+        norms = np.add.outer(np.vecdot(queries, queries), np.vecdot(vectors, vectors))
+        estimates = norms - 2 * queries @ vectors.T
+        errors = norms * (8 * (vectors.shape[1] + 2) * np.finfo(float).eps) + np.finfo(float).tiny
+        limits = np.partition(np.where(allowed, estimates + errors, np.inf), k - 1, axis=1)[:, k - 1, None]
+        return allowed & ~(estimates - errors > limits)
+
+
 def closest(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and exact Euclidean distances of the ``k`` nearest vectors; ties go to the smaller id."""
     differences = vectors - query

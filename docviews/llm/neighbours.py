@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docviews.llm.arrays import as_lists, ranges, run_starts, runs
-from docviews.llm.multi_index import Codebooks, Layout, closest
+from docviews.llm.arrays import as_lists, runs
+from docviews.llm.multi_index import Codebooks, Layout, closest, contenders
 from docviews.operators.ordering import top_per_group
 from docviews.operators.sizing import spread
 from docviews.storage import stage
@@ -30,6 +30,9 @@ MAX_CENTROIDS = 1024
 # The most vector components in one shard, which a task holds in memory.
 SHARD_VALUES = 1 << 22
 
+# The most pairs of a query and an entry whose distances a task estimates at once.
+BLOCK_PAIRS = 1 << 20
+
 HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell BIGINT"
 
 
@@ -47,21 +50,22 @@ class VectorIndex:
 
         ``score`` is the exact distance in double precision, and ties go to the smaller id. The entry
         with the query's own id is left out. A query of another dimension than the index gives no rows.
-        Queries travel to the shards that they visit; neither they nor the entries are broadcast.
+        Queries travel to the shards that they visit; neither they nor the entries are broadcast. In place
+        of its cells a query carries the ``radius`` at which its traversal ended, however deep that went.
         """
         if self.layout is None:
             return self.entries.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
         visits = spread(self._comparable(queries)).mapInArrow(
             partial(_plan_visits, self.layout, max(self.n_candidates, k + 1)),
-            "vec_id BIGINT, embedding ARRAY<DOUBLE>, visits ARRAY<STRUCT<shard: BIGINT, cells: ARRAY<BIGINT>>>",
+            "vec_id BIGINT, embedding ARRAY<DOUBLE>, radius DOUBLE, shards ARRAY<BIGINT>",
         )
-        probes = visits.selectExpr("vec_id", "embedding", "inline(visits)")
+        probes = visits.selectExpr("vec_id", "embedding", "radius", "explode(shards) AS shard")
         hits = (
             self._shards(k)
             .unionByName(probes, allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_last("cell"))
-            .mapInArrow(partial(_rerank, k), HITS)
+            .mapInArrow(partial(_rerank, self.layout.codebooks, k), HITS)
         )
         return _best(hits, k).select("query_id", "rank", "vec_id", "score")
 
@@ -98,8 +102,8 @@ class VectorIndex:
             pa.table({"cell": used, "start": starts[used], "size": sizes[used]})
         )
         shard = f"(start + pmod(xxhash64(vec_id), size)) DIV {self.layout.shard_rows} AS shard"
-        contenders = top_per_group(self.entries, ["cell", "embedding"], "vec_id", k + 1)
-        return contenders.join(F.broadcast(cells), "cell").selectExpr("vec_id", "embedding", "cell", shard)
+        eligible = top_per_group(self.entries, ["cell", "embedding"], "vec_id", k + 1)
+        return eligible.join(F.broadcast(cells), "cell").selectExpr("vec_id", "embedding", "cell", shard)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -168,11 +172,9 @@ def _assign_cells(codebooks: Codebooks, batches: Iterator[pa.RecordBatch]) -> It
 def _plan_visits(layout: Layout, n_candidates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, query in enumerate(_ids_and_vectors(batch)[1]):
-            shards, cells = layout.visits(query, n_candidates)
-            starts = run_starts(shards)
-            cell_lists = as_lists(cells, np.diff(starts, append=len(cells)))
-            visits = pa.StructArray.from_arrays([shards[starts], cell_lists], ["shard", "cells"])
-            yield batch.slice(row, 1).append_column("visits", as_lists(visits, [len(visits)]))
+            radius, shards = layout.reach(query, n_candidates)
+            probe = batch.slice(row, 1).append_column("radius", pa.array([radius]))
+            yield probe.append_column("shards", as_lists(shards, [len(shards)]))
 
 
 class _Entries:
@@ -180,20 +182,28 @@ class _Entries:
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
         self.ids, self.vectors = _ids_and_vectors(rows)
-        self.cells = rows["cell"].to_numpy()
-
-    def in_cells(self, cells: np.ndarray) -> np.ndarray:
-        starts = np.searchsorted(self.cells, cells)
-        return ranges(starts, np.searchsorted(self.cells, cells, "right") - starts)
-
-    def hits(self, query_id: int, query: np.ndarray, places: np.ndarray, k: int) -> pa.RecordBatch:
-        places = places[self.ids[places] != query_id]
-        best, scores = closest(query, self.ids[places], self.vectors[places], k)
-        columns = [np.full(len(best), query_id), self.ids[places[best]], scores, self.cells[places[best]]]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score", "cell"])
-
-
-def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.cells, self.cell_nos = np.unique(rows["cell"].to_numpy(), return_inverse=True)
+
+    def blocks(self, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+        """The queries in blocks that make at most ``BLOCK_PAIRS`` pairs with the entries, or else one by one."""
+        size = max(BLOCK_PAIRS // len(self.ids), 1)
+        return (queries.slice(start, size) for start in range(0, len(queries), size))
+
+    def hits(self, block: pa.Table | pa.RecordBatch, visited: np.ndarray, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` nearest entries, other than itself, in the cells that ``visited[query, cell]`` marks."""
+        query_ids, queries = _ids_and_vectors(block)
+        places = np.flatnonzero(visited.any(axis=0)[self.cell_nos])
+        ids, vectors, cell_nos = self.ids[places], self.vectors[places], self.cell_nos[places]
+        allowed = visited.take(cell_nos, axis=1) & (ids != query_ids[:, None])
+        found = []
+        for query_id, query, is_near in zip(query_ids, queries, contenders(queries, vectors, allowed, k)):
+            near = np.flatnonzero(is_near)
+            best, scores = closest(query, ids[near], vectors[near], k)
+            found.append([np.full(len(best), query_id), ids[near[best]], scores, self.cells[cell_nos[near[best]]]])
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "cell"])
+
+
+def _rerank(codebooks: Codebooks, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come shard by shard: first its entries, which are held, and then its queries, which stream past."""
     arriving, entries = [], None
     for batch in batches:
@@ -206,14 +216,13 @@ def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 arriving.append(rows)
             elif arriving:
                 entries = entries or _Entries(pa.Table.from_batches(arriving))
-                yield pa.concat_batches(
-                    entries.hits(query_id, query, entries.in_cells(cells.values.to_numpy()), k)
-                    for query_id, query, cells in zip(*_ids_and_vectors(rows), rows["cells"])
-                )
+                for block in entries.blocks(rows):
+                    costs = [codebooks.summed_distances(query, entries.cells) for query in _ids_and_vectors(block)[1]]
+                    is_beyond = np.array(costs) > block["radius"].to_numpy()[:, None]
+                    yield entries.hits(block, ~is_beyond, k)
 
 
 def _scan(queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries, everything = _Entries(batch), np.arange(len(batch))
-        for query_id, query in zip(*_ids_and_vectors(queries)):
-            yield entries.hits(query_id, query, everything, k)
+    for entries in map(_Entries, filter(len, batches)):
+        for block in entries.blocks(queries):
+            yield entries.hits(block, np.ones((len(block), len(entries.cells)), bool), k)

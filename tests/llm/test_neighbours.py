@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from docviews.llm import jobs
-from docviews.llm.multi_index import Codebooks
+from docviews.llm.multi_index import Codebooks, Layout, closest, contenders
 from docviews.llm.neighbours import build_index
 from tests.support.compare import assert_same_rows, columns_of
 from tests.support.folders import frame
@@ -32,11 +32,39 @@ def recall_of(found, vectors):
 def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
     sample = np.random.default_rng(0).normal(size=(200, 7))
     codebooks = Codebooks.fit(sample, 9)
-    cells = list(codebooks.traverse(sample[0]))
+    costs, cells = map(list, zip(*codebooks.traverse(sample[0])))
+    assert costs == codebooks.summed_distances(sample[0], np.array(cells)).tolist()
     assert cells == np.argsort(np.add.outer(*codebooks.half_distances(sample[0])).ravel()).tolist()
     assert cells[0] == codebooks.cells(sample)[0]
 
 
+@pytest.mark.parametrize("n_candidates", [1, 30, 200, 201])
+def test_a_radius_stands_for_just_enough_cells_and_names_all_their_shards(n_candidates):
+    sample = np.random.default_rng(0).normal(size=(200, 6))
+    codebooks = Codebooks.fit(sample, 7)
+    cells = np.sort(codebooks.cells(sample))
+    layout = Layout(codebooks, np.bincount(cells, minlength=codebooks.n_cells), shard_rows=3)
+    radius, shards = layout.reach(sample[0], n_candidates)
+    costs = codebooks.summed_distances(sample[0], cells)
+    assert (costs < radius).sum() < n_candidates and (costs <= radius).sum() >= min(n_candidates, 200)
+    assert shards.tolist() == sorted(set(np.flatnonzero(costs <= radius) // 3))
+
+
+@pytest.mark.parametrize("offset, scale", [(0, 1), (1e8, 1), (1e4, 1e-4), (0, 1e-162), (1e154, 1e150)])
+def test_narrowing_by_estimates_loses_no_neighbour_to_rounding_ties_or_overflow(offset, scale):
+    random = np.random.default_rng(2)
+    vectors = offset + scale * random.integers(-3, 4, (500, 5)) / 3
+    queries, allowed = vectors[:20], random.random((20, 500)) < np.linspace(0, 1, 20)[:, None]
+    narrowed = contenders(queries, vectors, allowed, 10)
+
+    def nearest(query, is_candidate):
+        ids = np.flatnonzero(is_candidate)
+        return ids[closest(query, ids, vectors[ids], 10)[0]].tolist()
+
+    assert list(map(nearest, queries, narrowed)) == list(map(nearest, queries, allowed))
+    assert (offset, scale) != (0, 1) or narrowed.sum() < allowed.sum() / 10
+
+
 def test_clustered_vectors_reach_the_recall_from_a_small_share_of_the_entries(cluster_like):
     random = np.random.default_rng(1)
     points = random.normal(size=(60, 16))[random.integers(0, 60, 4000)] + 0.2 * random.normal(size=(4000, 16))
