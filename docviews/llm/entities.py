@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from docviews.functions.literals import quoted, quoted_list
+from docviews.llm.expressions import let
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
@@ -34,7 +35,33 @@ TITLES = [
     *("Господин", "Госпожа", "господин", "госпожа"),
 ]
 
-GIVEN_NAME, SURNAME = "given_name", "surname"
+# Kinds of street: after the name in English, joined to it in German, before it in French, Spanish and Russian.
+STREET_WORDS = {
+    "en": "Street St Road Rd Avenue Ave Lane Boulevard Blvd Terrace".split(),
+    "de": "straße strasse gasse allee".split(),
+    "fr": "rue avenue boulevard impasse".split(),
+    "es": "Calle Avenida Paseo".split(),
+    "ru": "ул улица проспект переулок".split(),
+}
+STREET_PARTICLES = "de del des du la las los".split()
+
+# Words that announce a date of birth, in the same languages.
+BIRTH_WORDS = [
+    *("born on", "born", "date of birth", "birth date", "dob"),
+    *("geboren am", "geburtsdatum"),
+    *("né le", "née le"),
+    *("nacido el", "nacida el"),
+    *("дата рождения", "родился", "родилась"),
+]
+
+# A date is read by the first of these formats that fits, so with slashes the month comes first if it can.
+DATE_FORMATS = [
+    *("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy"),
+    *("MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy"),
+    *("d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"),
+]
+
+GIVEN_NAME, SURNAME, BIRTH_DATE = "given_name", "surname", "birth_date"
 
 # Scripts without case are written without blanks too, so their letters may touch a mention.
 START, END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
@@ -44,11 +71,15 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}+"
 _SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 _LOWER, _BARE = "lower({})", "regexp_replace({}, '[^0-9A-Z]', '')"
+_STREET = {lang: f"(?:{'|'.join(words)})" for lang, words in STREET_WORDS.items()}
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+_HOUSE = r"[1-9]\d{0,4}+[A-Da-d]?"
+_READINGS = ", ".join(f"try_to_date({{0}}, '{each}')" for each in DATE_FORMATS)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One way of writing a kind of entity. ``canonical`` is SQL with a gap for the value."""
+    """One way of writing a kind of entity. ``canonical`` is SQL with a gap for the value; null rejects the value."""
 
     kind: str
     value: str
@@ -70,6 +101,15 @@ RULES = [
     ),
     Rule("secret", r"[A-Z0-9]{16}", lead="AKIA"),
     Rule("secret", r"[A-Za-z0-9_-]{20,}+", lead="(?:gh[pousr]_|sk-|xox[abp]-)"),
+    Rule("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
+    Rule("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"),
+    Rule(
+        BIRTH_DATE,
+        r"\d{4}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|\d\d? [A-Z][a-z]{2,8} |[A-Z][a-z]{2,8} \d\d?, )\d{4}",
+        lead=f"(?iu:{'|'.join(BIRTH_WORDS)}):? ",
+        canonical=f"string(coalesce({_READINGS}))",
+    ),
+    Rule("mac", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})", canonical=_LOWER),
     Rule("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Rule("ipv6", rf"{_HEX}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{1,5}}:(?::{_HEX}){{1,5}})", canonical=_LOWER),
     Rule("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?", canonical=_BARE),
@@ -77,6 +117,13 @@ RULES = [
     Rule("social_security", r"\d{3}-\d\d-\d{4}", canonical=_BARE),
     Rule("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+\d{1,3}[ .-]?)?", canonical=_BARE),
     Rule("phone", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,12}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", canonical=_BARE),
+    Rule(
+        "street",
+        rf"{_HOUSE},? (?:(?:{NAME_WORD} ){{1,3}}{_STREET['en']}|{_STREET['fr']} {_STREET_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['de']}|(?:{_STREET['es']}|{_STREET['ru']}\.?) {_STREET_NAME},?)"
+        rf" {_HOUSE}",
+        canonical=_LOWER,
+    ),
 ]
 
 NamePools = Mapping[tuple[str, str], Sequence[str]]
@@ -97,7 +144,7 @@ class Detector:
         titled = rf"(?:{'|'.join(TITLES)})\.? ({NAME_WORD}(?:[ '’-]{NAME_WORD}){{0,2}})"
         untitled = rf"((?:{given}[ -]){{1,3}}(?:\p{{Lu}}\. |\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?)"
         self.person = rf"(?=[\p{{Lu}}г]){START}(?:{titled}|{untitled}){END}"
-        written = "|".join(f"{rule.lead}{rule.value}" for rule in RULES)
+        written = "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES)
         self.without_names = f"{START}(?:{written}){END}"
         self.with_names = f"{START}(?:{written}|{NAME_WORD}){END}"
 
@@ -117,7 +164,7 @@ class Detector:
         return self._by_names(names, f"split({text}, {{}})")
 
     def mention(self, match: str, names: str) -> str:
-        """A match as ``(kind, lead, value, canonical)``, or null for a capitalised word that is no name."""
+        """A match as ``(kind, lead, value, canonical)``, or null if it is no name or possible date after all."""
         cases = []
         for rule in RULES:
             whole = quoted(f"^({rule.lead})({rule.value})$")
@@ -125,7 +172,7 @@ class Detector:
             cases.append(f"WHEN {match} RLIKE {whole} THEN {_mention(quoted(rule.kind), lead, value, rule.canonical)}")
         kind = f"IF(lower({match}) IN ({quoted_list(self.given_names)}), '{GIVEN_NAME}', '{SURNAME}')"
         name = f"IF(array_contains({names}, lower({match})), {_mention(kind, quoted(''), match, _LOWER)}, NULL)"
-        return f"CASE {' '.join(cases)} ELSE {name} END"
+        return let("IF(parts.canonical IS NULL, NULL, parts)", parts=f"CASE {' '.join(cases)} ELSE {name} END")
 
     def _by_names(self, names: str, call: str) -> str:
         plain, named = (call.format(quoted(pattern)) for pattern in (self.without_names, self.with_names))

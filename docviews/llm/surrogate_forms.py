@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import hmac
+import itertools
 import string
 
-from docviews.functions.literals import quoted
-from docviews.llm.entities import GIVEN_NAME, SURNAME, NamePools
+from docviews.functions.literals import quoted, quoted_list
+from docviews.llm.entities import (
+    BIRTH_DATE,
+    DATE_FORMATS,
+    GIVEN_NAME,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    SURNAME,
+    NamePools,
+)
 from docviews.llm.expressions import let
 
 # The consonants and vowels from which words of each script are made up.
@@ -40,9 +49,11 @@ def stand_in(kind: str, canonical: str, attempt: str, key: str, swaps: str) -> s
     mailbox = f"concat(spare, left({canonical}, length({canonical}) - length({top_level})))"
     forms = {
         "email": f"concat({_scrambled(mailbox)}, {top_level})",
-        "ipv4": f"concat({_address(canonical)}, {_scrambled('spare')})",
+        "ipv4": f"concat({_octets(canonical)}, {_scrambled('spare')})",
         "card": _with_luhn_digit(f"concat(left({canonical}, 1), {_scrambled(f'substr({canonical}, 3) || spare')})"),
         "iban": _with_iban_digits(f"left({canonical}, 2)", _scrambled(f"substr({canonical}, 5) || spare")),
+        "street": _street(canonical),
+        BIRTH_DATE: _other_day(canonical, key),
         GIVEN_NAME: f"{swaps}[{canonical}]",
         SURNAME: _surname(canonical),
     }
@@ -55,12 +66,17 @@ def stand_in(kind: str, canonical: str, attempt: str, key: str, swaps: str) -> s
 
 
 def written_like(mention: str, surrogate: str) -> str:
-    """A canonical stand-in with the lead, separators and case of a mention."""
+    """A canonical stand-in with the lead, separators, case and date format of a mention."""
     kind, value = f"{mention}.kind", f"{mention}.value"
     separated = f"zip_with(split({value}, '[0-9A-Z]'), split({surrogate}, ''), (gap, c) -> concat_ws('', gap, c))"
     cased = f"zip_with(split({value}, ''), split({surrogate}, ''), (old, c) -> IF(old != lower(old), upper(c), c))"
+    dated = " ".join(
+        f"WHEN try_to_date({value}, '{each}') IS NOT NULL THEN date_format(date({surrogate}), '{each}')"
+        for each in DATE_FORMATS
+    )
     return (
         f"concat({mention}.lead, CASE WHEN {value} = {mention}.canonical THEN {surrogate} "
+        f"WHEN {kind} = '{BIRTH_DATE}' THEN CASE {dated} END "
         f"WHEN {kind} IN ('card', 'iban', 'phone', 'social_security') THEN array_join({separated}, '') "
         f"WHEN {value} = upper({value}) THEN upper({surrogate}) ELSE array_join({cased}, '') END)"
     )
@@ -96,7 +112,7 @@ def _scrambled(value: str) -> str:
     )
 
 
-def _address(value: str) -> str:
+def _octets(value: str) -> str:
     """Four valid octets, each with as many digits as before."""
     octet = (
         f"CASE length(octet) WHEN 1 THEN {_draw('-1 - place', 10)} WHEN 2 THEN 10 + {_draw('-1 - place', 90)} "
@@ -117,10 +133,42 @@ def _with_iban_digits(country: str, account: str) -> str:
     return let(f"concat({country}, lpad(string(98 - {remainder}), 2, '0'), account)", account=account)
 
 
+def _other_day(value: str, key: str) -> str:
+    """The days of a year are rotated by a keyed amount of its own: one to one, and never the same day."""
+    shift = f"1 + pmod(xxhash64(sha2(concat({key}, year(birth)), 256)), n_days - 1)"
+    return let(
+        f"string(date_add(new_year, int((datediff(birth, new_year) + {shift}) % n_days)))",
+        birth=f"date({value})",
+        new_year="trunc(birth, 'year')",
+        n_days="datediff(add_months(new_year, 12), new_year)",
+    )
+
+
+def _street(value: str) -> str:
+    """Another house number and a pronounceable name, as long as before, in the same kind of street."""
+    kept = quoted_list(word.lower() for word in itertools.chain(STREET_PARTICLES, *STREET_WORDS.values()))
+    pieces = quoted(rf"\d+|\p{{L}}+?(?=(?:{'|'.join(STREET_WORDS['de'])}) )|\p{{L}}+|.")
+    choices = (
+        f"CASE WHEN piece < ':' THEN IF(place = 0, '{string.digits[1:]}', '{string.digits}') "
+        f"WHEN length(piece) = 1 THEN 'abcd' ELSE {_syllable_letters('piece')} END"
+    )
+    last_place = "length(piece) - 1 + IF(piece < ':', length(spare), 0)"
+    made_up = f"array_join(transform(sequence(0, {last_place}), place -> {_pick(choices, 'piece_no, place')}), '')"
+    return (
+        f"array_join(transform(regexp_extract_all({value}, {pieces}, 0), (piece, piece_no) -> "
+        f"IF(piece IN ({kept}) OR piece RLIKE '^[ ,.-]', piece, {made_up})), '')"
+    )
+
+
+def _syllable_letters(word: str) -> str:
+    """Consonants at an even ``place`` and vowels at an odd one, in the script of a word."""
+    consonants, vowels = _by_script(word, lambda first, _: first), _by_script(word, lambda _, second: second)
+    return f"IF(place % 2 = 0, {consonants}, {vowels})"
+
+
 def _surname(value: str) -> str:
     """A pronounceable word of about the same length, in the same script and with the same gendered ending."""
-    consonants, vowels = _by_script(value, lambda first, _: first), _by_script(value, lambda _, second: second)
-    letter = _pick(f"IF(place % 2 = 0, {consonants}, {vowels})", "place")
+    letter = _pick(_syllable_letters(value), "place")
     last_place = f"2 * (greatest((length({value}) - length(ending)) DIV 2, 2) + length(spare))"
     return let(
         f"concat(array_join(transform(sequence(0, {last_place}), place -> {letter}), ''), ending)",

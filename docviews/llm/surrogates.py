@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docviews.functions.literals import quoted, quoted_list
-from docviews.llm.entities import GIVEN_NAME, GIVEN_NAMES, Detector, NamePools
+from docviews.llm.entities import BIRTH_DATE, GIVEN_NAME, GIVEN_NAMES, Detector, NamePools
 from docviews.llm.expressions import let
 from docviews.llm.surrogate_forms import name_swaps, stand_in, written_like
 from docviews.operators.rows import union_all
@@ -27,7 +27,9 @@ TEXT_HASH = "xxhash64(text) AS text_hash"
 
 
 class Pseudonymiser:
-    """Surrogates for names, e-mail and network addresses, phone, card, bank and social security numbers, and secrets.
+    """Surrogates for names, dates of birth, addresses, identifying numbers and secrets.
+
+    Addresses are of streets, e-mail and networks; numbers of phones, cards, bank accounts and social security.
 
     Whoever knows ``key`` can test guesses at the originals. A digest of it is part of the query
     plan, so plans and event logs need the same care as the key.
@@ -44,7 +46,8 @@ class Pseudonymiser:
         """Every row with all its columns, and surrogates in its ``text``; ``count_as`` adds how many.
 
         Distinct entities get distinct surrogates, and none is a value found anywhere in ``docs``. Given
-        names are the exception to the latter: they are exchanged within their script and gender.
+        names and dates of birth are the exception to the latter, since a large corpus holds them all:
+        names are exchanged within their script and gender, and dates within their year.
 
         A text without mentions, and a null one, stay exactly as they are. No other column is read, so
         null ids and repeated rows pass through. A column named like ``count_as`` is replaced.
@@ -83,7 +86,7 @@ class Pseudonymiser:
         In each round the waiting entities claim a surrogate. A claim fails if that is a real value or
         was granted earlier, and among equal claims the least entity wins.
         """
-        waiting = entities.where(f"kind != '{GIVEN_NAME}'")
+        waiting = entities.where(f"kind NOT IN ('{GIVEN_NAME}', '{BIRTH_DATE}')")
         taken, granted = [entities.selectExpr("kind", "canonical AS surrogate")], []
         for attempt in itertools.count():
             claims = waiting.selectExpr("*", f"{self._stand_in('kind', 'canonical', str(attempt))} AS surrogate")
