@@ -45,7 +45,10 @@ STREET_WORDS = {
 }
 STREET_PARTICLES = "de del des du la las los".split()
 
-# Words that announce a date of birth, in the same languages.
+# Words that announce a secret.
+SECRET_WORDS = "password passwd pwd secret token apikey api_key api-key accesskey access_key access-key".split()
+
+# Words that announce a date of birth, in English, German, French, Spanish and Russian.
 BIRTH_WORDS = [
     *("born on", "born", "date of birth", "birth date", "dob"),
     *("geboren am", "geburtsdatum"),
@@ -69,7 +72,7 @@ NAME_WORD = r"\p{Lu}\p{LC}{1,39}+"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}+"
-_SECRET_WORD = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+_PLAIN_WORD = r"[a-zA-Z\p{LC}]++[.,]?\s"
 _LOWER, _BARE = "lower({})", "regexp_replace({}, '[^0-9A-Z]', '')"
 _STREET = {lang: f"(?:{'|'.join(words)})" for lang, words in STREET_WORDS.items()}
 _STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
@@ -79,12 +82,22 @@ _READINGS = ", ".join(f"try_to_date({{0}}, '{each}')" for each in DATE_FORMATS)
 
 @dataclass(frozen=True)
 class Rule:
-    """One way of writing a kind of entity. ``canonical`` is SQL with a gap for the value; null rejects the value."""
+    """One way of writing a kind of entity. ``canonical`` is SQL with a gap for the value; null rejects the value.
+
+    At a word of plain prose, only the rules that are marked ``in_prose`` are tried.
+    """
 
     kind: str
     value: str
     lead: str = ""
     canonical: str = "{}"
+    in_prose: bool = False
+
+
+def _any_case(words: Sequence[str]) -> str:
+    """A pattern for some words in any case, which turns most others away by their first two letters."""
+    first, second = ("".join(sorted({word[place] for word in words})) for place in range(2))
+    return f"(?=[{first}{first.upper()}][{second}{second.upper()}])(?iu:{'|'.join(words)})"
 
 
 # Where several rules match at one place, the first wins.
@@ -97,17 +110,19 @@ RULES = [
     Rule(
         "secret",
         r"""[^\s"',;]{5,}[\p{LC}\d]""",
-        lead=rf"""{_SECRET_WORD}["']? {{0,3}}(?:=|:(?= {{0,3}}(?:["']|\S{{0,64}}\d))) {{0,3}}["']?""",
+        lead=rf"""{_any_case(SECRET_WORDS)}["']? {{0,3}}(?:=|:(?= {{0,3}}(?:["']|\S{{0,64}}\d))) {{0,3}}["']?""",
+        in_prose=True,
     ),
-    Rule("secret", r"[A-Z0-9]{16}", lead="AKIA"),
+    Rule("secret", r"[A-Z0-9]{16}", lead="AKIA", in_prose=True),
     Rule("secret", r"[A-Za-z0-9_-]{20,}+", lead="(?:gh[pousr]_|sk-|xox[abp]-)"),
     Rule("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
-    Rule("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"),
+    Rule("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", in_prose=True),
     Rule(
         BIRTH_DATE,
         r"\d{4}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|\d\d? [A-Z][a-z]{2,8} |[A-Z][a-z]{2,8} \d\d?, )\d{4}",
-        lead=f"(?iu:{'|'.join(BIRTH_WORDS)}):? ",
+        lead=f"{_any_case(BIRTH_WORDS)}:? ",
         canonical=f"string(coalesce({_READINGS}))",
+        in_prose=True,
     ),
     Rule("mac", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})", canonical=_LOWER),
     Rule("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -119,10 +134,15 @@ RULES = [
     Rule("phone", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,12}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", canonical=_BARE),
     Rule(
         "street",
-        rf"{_HOUSE},? (?:(?:{NAME_WORD} ){{1,3}}{_STREET['en']}|{_STREET['fr']} {_STREET_NAME})"
-        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['de']}|(?:{_STREET['es']}|{_STREET['ru']}\.?) {_STREET_NAME},?)"
-        rf" {_HOUSE}",
+        rf"{_HOUSE},? (?:(?:{NAME_WORD} ){{1,3}}{_STREET['en']}|{_STREET['fr']} {_STREET_NAME})",
+        canonical=_LOWER,
+    ),
+    Rule(
+        "street",
+        rf"(?=[\p{{Lu}}уп])(?:{NAME_WORD}(?= \d)(?<=\p{{L}}{{3}}{_STREET['de']})"
+        rf"|(?:{_STREET['es']}|{_STREET['ru']}\.?) {_STREET_NAME},?) {_HOUSE}",
         canonical=_LOWER,
+        in_prose=True,
     ),
 ]
 
@@ -144,7 +164,11 @@ class Detector:
         titled = rf"(?:{'|'.join(TITLES)})\.? ({NAME_WORD}(?:[ '’-]{NAME_WORD}){{0,2}})"
         untitled = rf"((?:{given}[ -]){{1,3}}(?:\p{{Lu}}\. |\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?)"
         self.person = rf"(?=[\p{{Lu}}г]){START}(?:{titled}|{untitled}){END}"
-        written = "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES)
+        coded, worded = (
+            "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES if rule.in_prose == in_prose)
+            for in_prose in (False, True)
+        )
+        written = rf"(?!\s|{_PLAIN_WORD})(?:{coded})|{worded}"
         self.without_names = f"{START}(?:{written}){END}"
         self.with_names = f"{START}(?:{written}|{NAME_WORD}){END}"
 
