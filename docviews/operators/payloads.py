@@ -40,7 +40,7 @@ def parse_payloads(log: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """
     if log.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
         raise ValueError(f"Set {REPEATED_KEYS_SETTING} to true, or objects that repeat a key would count as invalid.")
-    body = f"{once(json.parse_outline('payload'))} AS body"
+    body = f"{once(json.parse_object('payload'))} AS body"
     return log.where(f"kind IN ({quoted_list(kinds)})").selectExpr("*", body)
 
 
@@ -87,30 +87,21 @@ def judge_writes(log: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame
     refused write keeps its ``payload``; an accepted one has its typed document in the column
     named after its index. Stage the result to take several parts from one pass.
     """
-    unknown = by_kind({kind: json.unknown_paths("body", schema) for kind, schema in schemas.items()})
-    mistyped = by_kind(
-        {kind: json.is_mistyped("body", schema, numbers_as_text=True) for kind, schema in schemas.items()}
-    )
-    verdict = f"""CASE
-        WHEN body IS NULL THEN 'bad_json'
-        WHEN coalesce({json.typed_member("body", "id", StringType())}, '') = '' THEN 'bad_id'
-        WHEN size(unknown_fields) > 0 THEN 'unknown_field'
-        WHEN {mistyped} THEN 'bad_type'
-        ELSE 'ok' END"""
     documents = [
         f"CASE WHEN kind = {quoted(kind)} AND verdict = 'ok' THEN {_document(schema)} END AS {kind}"
         for kind, schema in schemas.items()
     ]
-    return (
-        parse_payloads(log, schemas)
-        .selectExpr("*", f"{unknown} AS unknown_fields")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
-            "record_id", "kind", "verdict", "unknown_fields", "IF(verdict = 'ok', NULL, payload) AS payload", *documents
-        )
+    return _with_verdicts(log, schemas).selectExpr(
+        "record_id", "kind", "verdict", "unknown_fields", "IF(verdict = 'ok', NULL, payload) AS payload", *documents
     )
 
 
+def address_writes(log: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """``(record_id, index_name, id, verdict, payload)`` for each write; ``id`` is null if it has no usable one."""
+    id_ = f"CASE WHEN verdict NOT IN ('bad_json', 'bad_id') THEN {body_value('id', StringType())} END AS id"
+    return _with_verdicts(log, schemas).selectExpr("record_id", "kind AS index_name", id_, "verdict", "payload")
+
+
 def accepted_writes(judged: DataFrame, kind: str) -> DataFrame:
     """One index's accepted writes: the document's columns, then ``record_id``."""
     return judged.where(f"kind = {quoted(kind)} AND verdict = 'ok'").selectExpr(f"{kind}.*", "record_id")
@@ -121,6 +112,21 @@ def refused_writes(judged: DataFrame) -> DataFrame:
     return judged.where("verdict != 'ok'").selectExpr(*REFUSED_SCHEMA.names)
 
 
+def _with_verdicts(log: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    unknown = by_kind({kind: json.unknown_paths("body", schema) for kind, schema in schemas.items()})
+    mistyped = by_kind(
+        {kind: json.is_mistyped("body", schema, numbers_as_text=True) for kind, schema in schemas.items()}
+    )
+    verdict = f"""CASE
+        WHEN body IS NULL THEN 'bad_json'
+        WHEN coalesce({json.typed_member("body", "id", StringType())}, '') = '' THEN 'bad_id'
+        WHEN size(unknown_fields) > 0 THEN 'unknown_field'
+        WHEN {mistyped} THEN 'bad_type'
+        ELSE 'ok' END"""
+    parsed = parse_payloads(log, schemas)
+    return parsed.selectExpr("*", f"{unknown} AS unknown_fields").selectExpr("*", f"{verdict} AS verdict")
+
+
 def _document(schema: StructType) -> str:
     fields = ", ".join(f"{quoted(field.name)}, {body_value(field.name, field.dataType)}" for field in schema)
     return f"named_struct({fields})"

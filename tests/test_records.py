@@ -11,7 +11,7 @@ from docviews.catalog.folder import DataFolder
 from docviews.catalog.ingest import ingest_records
 from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
 from docviews.catalog.views import MOVIES
-from docviews.functions.json import SURE_TO_FIT
+from docviews.functions.json_outline import SURE_TO_FIT
 from docviews.operators.payloads import accepted_writes, complete_records, judge_writes, refused_writes
 from docviews.operators.rows import upsert
 from docviews.operators.validation import RejectedRecordError
