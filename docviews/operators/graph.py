@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docviews.operators.graph_blocks import block_leaders
+from docviews.operators.graph_blocks import UNREACHED, block_distances, block_leaders
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
@@ -25,6 +25,9 @@ BLOCK_EDGES = 1_000_000
 # About this many of a node's neighbours share a row.
 CHUNK_SIZE = 4096
 
+# The results of this many iterations are merged, so that plans stay short.
+MAX_BRANCHES = 32
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(node, component)`` for each node with an edge; ``component`` is one of the component's nodes.
@@ -61,30 +64,31 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels
 
 
-def hop_distances(edges: DataFrame, origins: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """``(node, hops)`` for each node that can be reached from a distinct ``origins.node``.
+def hop_distances(edges: DataFrame, origins: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """``(node, hops)`` for each node that can be reached from an ``origins.node``, without a depth limit.
 
-    Breadth-first search without a depth limit, over an adjacency table that is grouped once. Levels
-    are staged, so Spark broadcasts a narrow one and the table is then only scanned. Whenever a third
-    of the table's nodes have settled they are pruned from it, so the thin last levels read little.
+    Edges carry the distances of their ends. In each iteration every block of edges lowers these to a
+    fixed point of its own, however deep, and the blocks then exchange what improved. No distance can
+    later fall to the least improved one or below, so edges that cannot matter any more are dropped, and
+    the rest close up into fewer blocks: the thin tails of a search end up inside one.
     """
-    adjacency, n_chunks = _staged_and_counted(_adjacency(edges, _degrees(edges), chunk_size))
-    frontier, width = _staged_and_counted(origins.selectExpr("node", "0 AS hops"))
-    levels, settled, n_settled = [frontier], [], 0
-    while width:
-        starts = frontier.selectExpr("node AS src")
-        reached = adjacency.join(starts, "src", "left_semi").selectExpr("explode(neighbours)", str(len(levels)))
-        settled.append(starts)
-        n_settled += width
-        # A level's neighbours lie in the level before it, itself or the next, so older ones need no look.
-        nearest = union_all(levels[-2:]).union(reached).groupBy("node").agg(F.expr("min(hops) AS hops"))
-        frontier, width = _staged_and_counted(nearest.where(f"hops = {len(levels)}"))
-        levels.append(frontier)
-        if width and 3 * n_settled >= n_chunks:
-            pruned, n_chunks = _staged_and_counted(adjacency.join(union_all(settled), "src", "left_anti"))
-            discard(adjacency)
-            adjacency, settled, n_settled = pruned, [], 0
-    return union_all(levels)
+    improved = stage(origins.selectExpr("node", "0 AS hops").distinct())
+    found, floor = [improved], 0
+    live = edges.selectExpr("src", "dst", f"{UNREACHED} AS src_hops", f"{UNREACHED} AS dst_hops")
+    while floor is not None:
+        told = live
+        for end in ("src", "dst"):
+            told = lookup(told, improved.toDF(end, "hops"), end, "left", like=live)
+            told = told.withColumn(f"{end}_hops", F.least(f"{end}_hops", "hops")).drop("hops")
+        unsettled, n_edges = _staged_and_counted(told.where(f"greatest(src_hops, dst_hops) > {floor + 1}"))
+        discard(live)
+        live = unsettled
+        blocks = live.select("src", "dst", "src_hops", "dst_hops").coalesce(n_edges // block_edges + 1)
+        lowered = blocks.mapInArrow(partial(block_distances, block_edges=block_edges), "node BIGINT, hops INT")
+        improved = stage(_nearest(lowered))
+        floor = improved.agg(F.min("hops")).first()[0]
+        found = [*found, improved] if len(found) < MAX_BRANCHES else [stage(_nearest(union_all(found))), improved]
+    return _nearest(union_all(found))
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -111,6 +115,10 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chu
     return scores
 
 
+def _nearest(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("node").agg(F.expr("min(hops) AS hops"))
+
+
 def _adjacency(edges: DataFrame, degrees: DataFrame, chunk_size: int) -> DataFrame:
     """``(src, chunk, neighbours)``. A hub's neighbours are salted into as many chunks as its degree calls for."""
     return (

@@ -12,17 +12,51 @@ from pyspark import cloudpickle
 # Executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The distance of a node that no search has come to yet.
+UNREACHED = 2**31 - 1
+
 
 def block_leaders(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
     """Per block of ``(src, dst, src_rank, dst_rank)``, each node with the lowest-ranked node connected to it there."""
-    block = []
+    return map(_leaders, _blocks(batches, block_edges))
+
+
+def block_distances(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
+    """Per block of ``(src, dst, src_hops, dst_hops)``, each node whose distance the block's own edges can lower."""
+    return map(_lowered, _blocks(batches, block_edges))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.Table]:
+    block, room = [], block_edges
     for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*block, batch[:room]])
+            block, room, batch = [], block_edges, batch[room:]
         block.append(batch)
-        if sum(map(len, block)) >= block_edges:
-            yield _leaders(pa.Table.from_batches(block))
-            block = []
-    if block:
-        yield _leaders(pa.Table.from_batches(block))
+        room -= len(batch)
+    if room < block_edges:
+        yield pa.Table.from_batches(block)
+
+
+def _lowered(edges: pa.Table) -> pa.RecordBatch:
+    """Breadth-first search that each node joins at the distance which it already has."""
+    src, dst, src_hops, dst_hops = (column.to_numpy() for column in edges.columns)
+    nodes, first, tails = np.unique(np.concatenate([src, dst]), return_index=True, return_inverse=True)
+    given = np.concatenate([src_hops, dst_hops])[first]
+    neighbours, degrees = np.roll(tails, len(src))[np.argsort(tails)], np.bincount(tails)
+    stops, by_distance = np.cumsum(degrees), np.argsort(given)
+    hops, levels = given.copy(), np.append(given[by_distance], UNREACHED)
+
+    frontier, n_joined, level = np.empty(0, np.int64), 0, levels[0]
+    while level < UNREACHED:
+        joining = by_distance[n_joined : levels.searchsorted(level, "right")]
+        frontier, n_joined = np.concatenate([frontier, joining[hops[joining] == level]]), n_joined + len(joining)
+        sizes = degrees[frontier]
+        reached = neighbours[np.arange(sizes.sum()) + np.repeat(stops[frontier] - np.cumsum(sizes), sizes)]
+        frontier = np.unique(reached[hops[reached] > level + 1])
+        hops[frontier] = level + 1
+        level = level + 1 if len(frontier) else levels[n_joined]
+    return pa.record_batch({"node": nodes[hops < given], "hops": hops[hops < given]})
 
 
 def _leaders(edges: pa.Table) -> pa.RecordBatch:

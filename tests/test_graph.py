@@ -3,9 +3,11 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from docviews.operators import graph
+from docviews.operators.graph_blocks import UNREACHED, block_distances
 from tests.support import plain_graph
 from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
@@ -30,12 +32,25 @@ def test_components_of_a_long_chain_that_is_scattered_over_tasks(cluster_like):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain_graph.components(neighbours)))
 
 
-@pytest.mark.parametrize(("chain_length", "chunk_size"), [(40, 4096), (10, 3)])
-def test_distances_have_no_depth_limit_whether_or_not_hubs_are_cut(spark, chain_length, chunk_size):
-    edges, neighbours = build(spark, chain_length)
-    origins = frame(spark, "node bigint", [(1000,), (5000,)])
-    found = graph.hop_distances(edges, origins, chunk_size)
-    assert_same_rows(found, plain_graph.distances(neighbours, [1000, 5000]).items())
+@pytest.mark.parametrize(("plan", "chain_length", "block_edges"), [("", 900, graph.BLOCK_EDGES), ("large", 10, 25)])
+def test_distances_have_no_depth_limit_however_the_edges_fall_into_blocks(sessions, plan, chain_length, block_edges):
+    edges, neighbours = build(sessions[plan], chain_length)
+    origins = frame(sessions[plan], "node bigint", [(1000,), (2001,), (5000,)])
+    found = graph.hop_distances(edges.repartition("src"), origins, block_edges)
+    assert_same_rows(found, plain_graph.distances(neighbours, [1000, 2001, 5000]).items())
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_block_lowers_any_given_distances_to_their_fixed_point(seed):
+    make = random.Random(seed)
+    given = {node: make.choice([UNREACHED] * 3 + [make.randrange(30)]) for node in range(60)}
+    pairs = [make.sample(range(60), 2) for _ in range(70)]
+    hops = dict(given)
+    for a, b in pairs * 60:
+        hops[a], hops[b] = min(hops[a], hops[b] + 1), min(hops[b], hops[a] + 1)
+    batch = pa.record_batch(list(zip(*[(a, b, given[a], given[b]) for a, b in pairs])), list("abcd"))
+    lowered = pa.Table.from_batches(block_distances([batch[:30], batch[30:]], 70))
+    assert_same_rows(lowered, [(node, hops[node]) for node in hops if hops[node] < given[node]])
 
 
 def test_page_rank_is_unchanged_by_cutting_hubs_into_chunks(spark):
