@@ -9,19 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from docviews.functions import english, russian
+from docviews.functions import english, russian, word_breaks
 from docviews.functions.literals import quoted, quoted_list
 
 # Letters, numbers and underscores, with single apostrophes or dots between them.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['’.][\p{L}\p{N}_]++)*+"
 
 
-def tokens(text: str) -> str:
+def pattern_words(text: str) -> str:
+    """The stretches of a text that match ``TOKEN_PATTERN``."""
+    return f"regexp_extract_all({text}, {quoted(TOKEN_PATTERN)}, 0)"
+
+
+# The ways of cutting a text into words. Only "unicode" finds any inside text without spaces, or keeps emoji.
+TOKENIZERS = {"pattern": pattern_words, "unicode": word_breaks.words}
+DEFAULT_TOKENIZER = "pattern"
+
+
+def tokens(text: str, tokenizer: str = DEFAULT_TOKENIZER) -> str:
     """A text's lower-case tokens, in order.
 
     Splitting comes first because lower-casing can add combining marks, which separate tokens.
     """
-    return f"transform(regexp_extract_all({text}, {quoted(TOKEN_PATTERN)}, 0), t -> lower(t))"
+    return f"transform({TOKENIZERS[tokenizer](text)}, t -> lower(t))"
 
 
 def is_stop_word(token: str) -> str:
@@ -45,14 +55,14 @@ def terms_of_tokens(token_list: str) -> str:
     return token_list
 
 
-def terms(text: str) -> str:
+def terms(text: str, tokenizer: str = DEFAULT_TOKENIZER) -> str:
     """A text's terms by token position, with nulls where stop words stood."""
-    return terms_of_tokens(tokens(text))
+    return terms_of_tokens(tokens(text, tokenizer))
 
 
-def distinct_terms(text: str) -> str:
+def distinct_terms(text: str, tokenizer: str = DEFAULT_TOKENIZER) -> str:
     """The set of a text's terms."""
-    return f"array_distinct(array_compact({terms(text)}))"
+    return f"array_distinct(array_compact({terms(text, tokenizer)}))"
 
 
 def _english_pass(word: str, endings: Sequence[str], rewrites: Iterable[tuple[str, str]]) -> str:
