@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import itertools
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from docviews.operators import sizing
-from docviews.operators.rows import union_all
+from docviews.operators.skew import lookup
 from docviews.sources.base import Source
-from docviews.storage import stage_all
+from docviews.storage import stage
 
 # SQLSTATE prefixes of a lost connection: the standard class, and a server that is stopping or starting.
 CONNECTION_STATES = ("08", "57P01", "57P02", "57P03")
@@ -28,6 +27,9 @@ class DatabaseSource(Source):
     That column is an id: a UUID or a number. Ranges of the edit time would not do: a row edited
     during the read could move between them and be read twice or never. ``options`` go to Spark's
     JDBC reader (user, password, fetchsize and so on).
+
+    ``work_schema`` names a schema in which the account may create tables. Rows are then fetched by
+    key inside the database, however many the keys are. The source's own tables are only ever read.
     """
 
     def __init__(
@@ -38,40 +40,78 @@ class DatabaseSource(Source):
         schema_name: str | None = None,
         connections: int = 8,
         options: Mapping[str, str] | None = None,
+        work_schema: str | None = None,
     ):
         super().__init__(spark, schemas)
         self.url = url
         self.schema_name = schema_name
         self.connections = connections
-        self.options = {"fetchsize": "10000", **(options or {})}
+        self.options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
+        if url.startswith("jdbc:postgresql"):
+            # Lets ids, which Spark holds as text, into a column of the type uuid.
+            self.options.setdefault("stringtype", "unspecified")
+        self.work_schema = work_schema
+        self._spent_key_tables: list[str] = []
+        self._altering = threading.RLock()
 
     def read(self, name: str) -> DataFrame:
-        declared = self.schemas[name]
-        predicates = range_predicates(self._quoted(declared.names[0]), self._range_bounds(name))
-        rows = self.spark.read.jdbc(self.url, self._qualified(name), predicates=predicates, properties=self.options)
-        return rows.select(*declared.names)
+        return self._in_ranges(name, self.schemas[name][0])
 
     def found_schema(self, name: str) -> StructType:
-        return self._unsplit(name).schema
+        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options).schema
 
     def fetch(self, name: str, column: str, keys: DataFrame) -> DataFrame:
-        """Ask for any number of keys, one list of them per query and ``connections`` queries at a time.
+        """Stage the rows of any number of keys, in a fixed number of Spark jobs.
+
+        The executors write the keys to a table in the ``work_schema``, and each connection's query joins
+        it. A link table is split by its other end, so that all connections share the rows of a hot key.
 
-        Only that many keys are held at once. Spark's JDBC dialect quotes them, and the rows go from
-        the database to the executors and into one staged table.
+        Without that schema, a list of up to ``MAX_PUSHED_KEYS`` goes into the queries. Any more keys
+        stay on the executors, where they are joined to one parallel scan.
         """
-        table = self._unsplit(name).select(*self.schemas[name].names)
-        values = (row.id for row in keys.select("id").dropna().distinct().toLocalIterator())
-        lists = itertools.batched(values, sizing.MAX_PUSHED_KEYS)
-        queries = (table.where(F.col(column).isin(*some)) for some in lists)
-        return stage_all(self.spark, map(union_all, itertools.batched(queries, self.connections)), table.schema)
-
-    def _unsplit(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self._qualified(name), properties=self.options)
-
-    def _range_bounds(self, name: str) -> list[str]:
-        """SQL literals that cut a table's ids into even ranges."""
-        column = self.schemas[name][0]
+        distinct = keys.selectExpr(f"id AS {column}").dropna().distinct()
+        if self.work_schema is None:
+            return stage(lookup(self.read(name), stage(distinct), column, "left_semi").select(self.schemas[name].names))
+        other_ends = [field for field in self.schemas[name] if field.name.endswith("_id") and field.name != column]
+        with self._key_table(name, column, distinct) as listed:
+            is_asked = f"{self._quoted(column)} IN (SELECT {self._quoted(column)} FROM {listed})"
+            return stage(self._in_ranges(name, [*other_ends, *self.schemas[name]][0], is_asked))
+
+    def execute(self, *statements: str) -> None:
+        """Run statements over a connection made as Spark makes its own."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        with self._altering, closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _key_table(self, name: str, column: str, keys: DataFrame) -> Iterator[str]:
+        """A new table of keys, of their column's own type. One that an outage leaves behind is dropped later."""
+        label, quoted = f"docviews_keys_{uuid.uuid4().hex}", self._quoted(column)
+        table = f"{self.work_schema}.{label}"
+        self.execute(f"CREATE TABLE {table} AS SELECT {quoted} FROM {self._qualified(name)} WITH NO DATA")
+        try:
+            keys.write.option("numPartitions", self.connections).jdbc(self.url, table, "append", self.options)
+            # Indexing the keys also tells the database's planner how many they are.
+            self.execute(f"CREATE INDEX {label}_index ON {table} ({quoted})")
+            yield table
+        finally:
+            with self._altering:
+                self._spent_key_tables.append(table)
+                while self._spent_key_tables:
+                    self.execute(f"DROP TABLE {self._spent_key_tables[-1]}")
+                    self._spent_key_tables.pop()
+
+    def _in_ranges(self, name: str, by: StructField, condition: str = "1 = 1") -> DataFrame:
+        ranges = range_predicates(self._quoted(by.name), self._range_bounds(name, by))
+        predicates = [f"({each}) AND {condition}" for each in ranges]
+        rows = self.spark.read.jdbc(self.url, self._qualified(name), predicates=predicates, properties=self.options)
+        return rows.select(*self.schemas[name].names)
+
+    def _range_bounds(self, name: str, column: StructField) -> list[str]:
+        """SQL literals that cut a column of ids into even ranges."""
         cuts = range(1, self.connections)
         if column.dataType == StringType():
             return [f"'{uuid.UUID(int=(cut << 128) // self.connections)}'" for cut in cuts]
@@ -84,7 +124,11 @@ class DatabaseSource(Source):
         return f"{self.schema_name}.{name}" if self.schema_name else name
 
     def _quoted(self, column: str) -> str:
-        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+        return self._dialect.quoteIdentifier(column)
+
+    @property
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
 
 def range_predicates(column: str, bounds: list[str]) -> list[str]:

@@ -1,6 +1,5 @@
 """Reading tables from files and from a database."""
 
-import re
 import uuid
 
 import pyarrow as pa
@@ -13,13 +12,13 @@ from docviews.catalog.service import open_sync
 from docviews.catalog.views import GENRES, VIEWS
 from docviews.catalog.work_list import write_extract
 from docviews.operators.changes import changed_since
-from docviews.operators.rows import union_all
 from docviews.operators.validation import SchemaError
 from docviews.sources import DatabaseSource, FileSource, open_source
 from docviews.sources.database import is_lost_connection
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.database import Database
 from tests.support.folders import day, frame, write_folder
+from tests.support.site import stop
 from tests.support.small_catalog import by_id, small_tables
 
 
@@ -31,6 +30,11 @@ def database(spark):
     return database
 
 
+def key_tables(spark, database):
+    names = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables) names")
+    return names.where("tablename LIKE 'DOCVIEWS%'").count()
+
+
 def test_a_database_lands_as_a_snapshot_that_is_a_source_itself(spark, database, tmp_path):
     open_source(spark, database.url, SOURCE_TABLES, schema_name="content").land(SOURCE_TABLES, str(tmp_path))
     for name, rows in small_tables().items():
@@ -70,17 +74,48 @@ def test_a_few_keys_reach_the_database_as_a_filter_of_any_join(spark, database):
 def test_any_number_of_documents_is_fetched_by_key_without_a_table_scan(spark, database, monkeypatch, view):
     odd_ids = ["${env:HOME}", "') OR ('1' = '1", "back\\"]
     database.execute("INSERT INTO content.genre VALUES (?, 'Odd', NULL, NULL)", *zip(odd_ids))
-    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", connections=2)
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", connections=2, work_schema="scratch")
     ids = [*odd_ids, "f1", "f3", "f4", "g1", "p1", "p3"]
     expected = view.documents(source.tables()).where(F.col("id").isin(ids)).toArrow()
 
-    queries = []
-    monkeypatch.setattr("docviews.operators.sizing.MAX_PUSHED_KEYS", 3)
-    monkeypatch.setattr("docviews.sources.database.union_all", lambda parts: queries.extend(parts) or union_all(parts))
     monkeypatch.setattr(source, "read", lambda name: pytest.fail(f"{name} is scanned"))
     assert_same_rows(view.documents(source.tables(), frame(spark, "id string", zip([*ids, None]))), expected)
-    assert queries and all(re.search(r"\*(In|EqualTo)\(", plan_of(query)) for query in queries)
     assert view.documents(source.tables(), frame(spark, "id string", [])).isEmpty()
+    assert not key_tables(spark, database)
+
+
+@pytest.mark.parametrize("work_schema", ["scratch", None])
+def test_the_jobs_of_a_fetch_do_not_grow_with_its_keys(spark, database, monkeypatch, work_schema):
+    source, n_jobs = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", 2, work_schema=work_schema), []
+    for n_keys in (2000, 40_000):
+        keys, group = spark.range(n_keys, numPartitions=2).selectExpr("concat('p', id + 3) AS id"), str(uuid.uuid4())
+        with monkeypatch.context() as patched:
+            for way_out in ("collect", "toLocalIterator", "toArrow") if work_schema else ("toLocalIterator",):
+                patched.setattr(type(keys), way_out, lambda _: pytest.fail("keys leave the executors"))
+            spark.sparkContext.setJobGroup(group, "fetch")
+            fetched = source.fetch("person_film_work", "person_id", keys)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_rows(fetched, small_tables()["person_film_work"][3:])
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < n_jobs[1] <= n_jobs[0] < 8
+
+
+def test_the_connections_share_the_rows_of_a_hot_key(spark, database):
+    films = [str(uuid.UUID(int=n << 122)) for n in range(64)]
+    database.execute("INSERT INTO content.genre_film_work VALUES (?, 'hot')", *zip(films))
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", 4, work_schema="scratch")
+    fetched = source.fetch("genre_film_work", "genre_id", frame(spark, "id string", [("hot",), ("hot",)]))
+    assert_same_rows(fetched.groupBy("_metadata.file_name").count().select("count"), [(16,)] * 4)
+
+
+def test_a_key_table_that_an_outage_leaves_behind_is_dropped_by_the_next_fetch(spark, database, monkeypatch):
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", 1, work_schema="scratch")
+    keys, execute = frame(spark, "id string", [("g1",)]), source.execute
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(source, "execute", lambda sql: execute(sql) if "CREATE TABLE" in sql else stop())
+        source.fetch("genre", "id", keys)
+    assert key_tables(spark, database) == 1
+    assert source.fetch("genre", "id", keys).count() == 1 and not key_tables(spark, database)
 
 
 def test_an_extract_from_a_database_builds_the_same_documents_as_its_source(spark, database, tmp_path):
@@ -117,6 +152,25 @@ def test_edits_made_during_a_read_reach_the_index_in_the_next_cycle(spark, datab
     assert by_id(sync.indexes[0].documents.read())["g2"]["film_ids"] == ["f1"]
 
 
+def test_edits_made_between_keyed_fetches_reach_the_index_in_the_next_cycle(spark, database, tmp_path, monkeypatch):
+    source = DatabaseSource(spark, database.url, SOURCE_TABLES, "content", 2, work_schema="scratch")
+    sync, fetch = open_sync(spark, source, f"{tmp_path}/state", f"{tmp_path}/indexes", [GENRES]), source.fetch
+    sync.run_cycle()
+    touch = 'UPDATE content.film_work SET "modified" = ? WHERE "id" = ?'
+    database.execute(touch, (day(8), "f3"))
+    edits = [("""DELETE FROM content.genre_film_work WHERE "film_work_id" = 'f3'""",), (touch, (day(9), "f3"))]
+
+    def fetch_and_edit(name, column, keys):
+        rows = fetch(name, column, keys)
+        while edits and column == "genre_id":
+            database.execute(*edits.pop(0))
+        return rows
+
+    monkeypatch.setattr(source, "fetch", fetch_and_edit)
+    lists = [by_id(sync.run_cycle()["genres"])["g2"]["film_ids"] for _ in range(2)]
+    assert not edits and lists == [["f1", "f3"], ["f1"]] and sync.indexes[0].documents.get("g2").film_ids == ["f1"]
+
+
 def test_a_lost_connection_is_told_from_other_failures(spark, database):
     def failure(url, schema_name):
         with pytest.raises(Exception) as caught:
