@@ -51,8 +51,8 @@ class DataFolder:
 
     def due_ids(self, view: View) -> DataFrame:
         """The ids that a cycle from the saved positions would rebuild."""
-        edits = edits_by_path(view.paths, self.tables, self.positions)
-        return view.affected_ids(self.tables, edits, lambda *_: self.stored(view.name))
+        edits, stored = edits_by_path(view.paths, self.tables, self.positions), self.stored(view.name)
+        return view.affected_ids(self.tables, edits, lambda path, edited: path.remembered_reach(stored, edited))
 
     def for_messages(self) -> DataFolder:
         """This folder, after letting its session parse JSON objects that repeat a key, as ``raw_record`` may hold."""

@@ -5,16 +5,35 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docviews.catalog.schemas import DOCUMENTS
 from docviews.catalog.views import digest
+from docviews.operators.nesting import attach_children, collect_children
 from docviews.operators.rows import union_tagged
 from docviews.plans.index import Index
+from docviews.storage import exists, stage
 
 DOCUMENT_KEY = ["index_name", "id"]
 
 
+class RebuiltIds:
+    """A subscriber that notes in a folder which documents were rebuilt, over any number of cycles or batches."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def __call__(self, index_name: str, documents: DataFrame) -> None:
+        documents.select("id").write.mode("append").parquet(f"{self.folder}/{index_name}")
+
+    def read(self) -> dict[str, DataFrame]:
+        """Each index's ids so far, with repeats."""
+        reader, paths = self.spark.read.schema("id STRING"), {name: f"{self.folder}/{name}" for name in DOCUMENTS}
+        return {name: reader.parquet(*[path] if exists(self.spark, path) else []) for name, path in paths.items()}
+
+
 def read_indexes(indexes: Sequence[Index]) -> dict[str, DataFrame]:
     """The current documents of each index, by name."""
     return {index.view.name: index.documents.read() for index in indexes}
@@ -50,3 +69,26 @@ def outcome_digests(
         .groupBy(*DOCUMENT_KEY)
         .agg(F.expr(f"{outcome} AS outcome"), F.expr("max(label) AS label"), F.expr("max(n_links) AS n_links"))
     )
+
+
+def film_references(indexes: Sequence[Index]) -> DataFrame:
+    """``(index_name, item, id)``: what the written reverse indexes of the film lists hold now."""
+    return union_tagged({index.view.name: index.references["film_ids"].read() for index in indexes}, "index_name")
+
+
+def reference_changes(start: DataFrame, end: DataFrame) -> DataFrame:
+    """Per film of two ``film_references``, the documents that list it at the end, and how many came and went."""
+    pairs = stage(
+        union_tagged({"start": start, "end": end}, "moment")
+        .groupBy(F.expr("item AS film_id"), "index_name", F.expr("id AS owner"))
+        .agg(F.expr("bool_or(moment = 'start') AS at_start"), F.expr("bool_or(moment = 'end') AS at_end"))
+        .withColumnRenamed("film_id", "id")
+    )
+    films = pairs.groupBy("id").agg(
+        F.expr("count_if(NOT at_start) AS n_added"), F.expr("count_if(NOT at_end) AS n_removed")
+    )
+    lists = [
+        collect_children(pairs.where(f"at_end AND index_name = '{name}s'"), ["id"], f"{name}_ids", "owner")
+        for name in ("genre", "person")
+    ]
+    return attach_children(films, *lists).selectExpr("id AS film_id", "genre_ids", "person_ids", "n_added", "n_removed")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from docviews.catalog.schemas import SOURCE_TABLES
-from docviews.catalog.views import VIEWS
+from docviews.catalog.views import MOVIES, MOVIES_WITH_DIRECTORS, VIEWS
 from docviews.plans.index import Index, Subscriber
 from docviews.plans.sync import Sync
 from docviews.plans.view import View
+from docviews.sinks.derived import DerivedTable
 from docviews.sinks.positions import PositionStore
 from docviews.sources import Source, open_source
 
@@ -23,13 +24,20 @@ def open_sync(
     views: Sequence[View] = VIEWS,
     strict: bool = False,
     subscribers: Sequence[Subscriber] = (),
+    followers: Sequence[DerivedTable] = (),
     **options,
 ) -> Sync:
     """The sync from a source (a folder or JDBC URL) into indexes, with its positions kept at ``state``.
 
-    ``options`` are those of ``Sync``: lookback, policy and in_turn.
+    ``options`` are those of ``Sync``, such as lookback and policy.
     """
     if isinstance(source, str):
         source = open_source(spark, source, SOURCE_TABLES)
-    indexes = [Index(spark, view, index_root, strict, subscribers) for view in views]
+    indexes = [Index(spark, view, index_root, strict, subscribers, followers) for view in views]
     return Sync(source, PositionStore(spark, state), indexes, **options)
+
+
+def views_in_force(spark: SparkSession, index_root: str) -> list[View]:
+    """The three views, with the movies in the form that their written index has been switched to."""
+    schema = Index(spark, MOVIES, index_root).documents.snapshot().schema_in_force
+    return [MOVIES_WITH_DIRECTORS if view is MOVIES and "directors" in schema.names else view for view in VIEWS]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from docviews.catalog.schemas import DOCUMENTS, SOURCE_TABLES
@@ -125,6 +127,14 @@ MOVIES = View(
         DOCUMENTS["movies"], tuple(SOURCE_TABLES), film_records, {"imdb_rating": "rating", **NAME_LISTS, **OBJECT_LISTS}
     ),
 )
+# The next form of the movies, whose directors have ids as well. ``Index.backfill`` sets ``DIRECTOR_FIELDS``.
+MOVIES_WITH_DIRECTORS = replace(
+    MOVIES,
+    shape=MOVIES.shape.with_field(
+        "directors", DOCUMENTS["movies"]["actors"].dataType, objects_in_role("persons", "director")
+    ),
+)
+DIRECTOR_FIELDS = ("director", "directors")
 GENRES = View(
     name="genres",
     paths=(GENRE_EDITS, GENRES_BY_FILM),

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
+from docviews.catalog.schemas import DOCUMENTS
 from docviews.jobs.changes_sql import AFFECTED_KEYS, ENTITY_ROWS, EPOCH, POSITIONS, work_list
-from docviews.jobs.documents_sql import GENRE_DOCUMENTS, MOVIE_DOCUMENTS, PERSON_DOCUMENTS
+from docviews.jobs.documents_sql import FILM_RECORDS, GENRE_DOCUMENTS, MOVIE_DOCUMENTS, PERSON_DOCUMENTS
 
 FRESH_DOCUMENTS = {"movies": MOVIE_DOCUMENTS, "genres": GENRE_DOCUMENTS, "persons": PERSON_DOCUMENTS}
 
@@ -40,7 +41,10 @@ SYNC_MOVIES = after_rebuilding("movies", AFFECTED_KEYS)
 SYNC_GENRES = after_rebuilding("genres", AFFECTED_KEYS)
 SYNC_PERSONS = after_rebuilding("persons", AFFECTED_KEYS)
 SYNC_CATALOG = outcomes(AFFECTED_KEYS)
-SYNC_LOST_STATE = outcomes(work_list(f"SELECT * REPLACE ({EPOCH} AS since) FROM ({POSITIONS})"))
+
+_KEYS_WITHOUT_POSITIONS = work_list(f"SELECT * REPLACE ({EPOCH} AS since) FROM ({POSITIONS})")
+
+SYNC_LOST_STATE = outcomes(_KEYS_WITHOUT_POSITIONS)
 
 _A_DAY_EARLIER = f"SELECT * REPLACE (since - INTERVAL 24 HOUR AS since) FROM ({POSITIONS})"
 
@@ -68,9 +72,13 @@ UNION ALL SELECT 'genres', id, 'film_work', unnest(film_ids) FROM stored_genres
 UNION ALL SELECT 'persons', id, 'film_work', unnest(film_ids) FROM stored_persons
 """
 
+_LIVE_LINKS = """
+genre_live_links AS (FROM genre_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
+person_live_links AS (FROM person_film_work WHERE film_work_id IN (SELECT id FROM film_work))
+"""
+
 PROPAGATE_DELETIONS = f"""
-WITH genre_live_links AS (FROM genre_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
-person_live_links AS (FROM person_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
+WITH {_LIVE_LINKS},
 affected AS (
     SELECT DISTINCT index_name, id, true AS is_affected
     FROM ({_MENTIONS}) m ANTI JOIN ({ENTITY_ROWS}) e ON e.entity = m.entity AND e.id = named WHERE named IS NOT NULL
@@ -86,3 +94,64 @@ LEFT JOIN ({ENTITY_ROWS}) USING (index_name, id)
 LEFT JOIN affected USING (index_name, id)
 WHERE entity IS NULL OR is_affected
 """
+
+
+def _references(index_name: str, entity: str) -> str:
+    """The films that an index lists at the start, and at the end of a sync and a purge."""
+    return f"""(
+    WITH remaining AS (FROM ({after_rebuilding(index_name, AFFECTED_KEYS)}) SEMI JOIN {entity} USING (id)),
+    affected AS (
+        SELECT l.id FROM (SELECT id, unnest(film_ids) AS film_id FROM remaining) l
+        ANTI JOIN film_work f ON f.id = film_id WHERE film_id IS NOT NULL
+    ),
+    cleaned AS (FROM ({FRESH_DOCUMENTS[index_name].replace("_film_work", "_live_links")}) SEMI JOIN affected USING (id))
+    SELECT '{entity}' AS entity, id, unnest(film_ids) AS film_id, false AS is_end FROM stored_{index_name}
+    UNION ALL SELECT '{entity}', id, unnest(coalesce(cleaned.film_ids, remaining.film_ids)), true
+    FROM remaining LEFT JOIN cleaned USING (id)
+    )"""
+
+
+FILM_REVERSE_INDEX = f"""
+WITH {_LIVE_LINKS},
+pairs AS (
+    SELECT entity, id, film_id, bool_or(NOT is_end) AS at_start, bool_or(is_end) AS at_end
+    FROM ({_references("genres", "genre")} UNION ALL {_references("persons", "person")})
+    WHERE film_id IS NOT NULL GROUP BY ALL
+)
+SELECT film_id,
+    coalesce(list(id ORDER BY id) FILTER (at_end AND entity = 'genre'), []) AS genre_ids,
+    coalesce(list(id ORDER BY id) FILTER (at_end AND entity = 'person'), []) AS person_ids,
+    count(*) FILTER (NOT at_start) AS n_added, count(*) FILTER (NOT at_end) AS n_removed
+FROM pairs GROUP BY film_id
+"""
+
+
+def _differing_documents(index_name: str) -> str:
+    """The fresh documents that an index lacks or holds in another form."""
+    names = sorted(DOCUMENTS[index_name].names)
+    differing = ", ".join(f"if(fresh.{name} IS DISTINCT FROM stored.{name}, '{name}', NULL)" for name in names)
+    return f"""
+    SELECT fresh.*, if(stored.id IS NULL, 'inserted', 'updated') AS action,
+        [field FOR field IN [{differing}] IF field IS NOT NULL AND stored.id IS NOT NULL] AS changed_fields
+    FROM ({FRESH_DOCUMENTS[index_name]}) fresh LEFT JOIN stored_{index_name} stored ON fresh.id = stored.id
+    WHERE stored.id IS NULL OR len(changed_fields) > 0
+    """
+
+
+PUBLISH_INDEX_CHANGES = f"""
+SELECT index_name, id, if(due.paths IS NULL, 3, 1) AS cycle_no, action, changed_fields, label, n_links
+FROM ({digests(_differing_documents, "action, changed_fields,")})
+LEFT JOIN ({AFFECTED_KEYS}) due USING (index_name, id)
+LEFT JOIN ({_KEYS_WITHOUT_POSITIONS}) reloaded USING (index_name, id)
+WHERE due.paths IS NOT NULL OR reloaded.paths IS NOT NULL
+"""
+
+MIGRATE_MOVIES_SCHEMA = f"""
+WITH accepted AS (
+    SELECT id, [{{'id': p.id, 'name': p.name}} FOR p IN persons IF p.role = 'director'] AS directors
+    FROM ({FILM_RECORDS}) SEMI JOIN ({MOVIE_DOCUMENTS}) USING (id)
+)
+SELECT movie.* EXCLUDE (outcome) REPLACE (coalesce([p.name FOR p IN directors], director) AS director), directors,
+    CASE WHEN movie.outcome != 'kept' THEN 'synced' WHEN directors IS NULL THEN 'kept' ELSE 'backfilled' END AS outcome
+FROM ({SYNC_MOVIES}) movie LEFT JOIN accepted USING (id)
+"""

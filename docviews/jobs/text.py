@@ -8,10 +8,13 @@ from docviews.catalog.folder import DataFolder
 from docviews.catalog.schemas import TEXT_FIELDS
 from docviews.catalog.views import MOVIES
 from docviews.operators.sizing import spread
+from docviews.plans.index import snapshots
 from docviews.search import postings
-from docviews.session import run_together
+from docviews.search.inverted import PostingsTable
 from docviews.storage import stage
 
+_FREQUENCIES = ("coalesce(before.tf, 0) AS tf_before", "coalesce(after.tf, 0) AS tf_after")
+
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the movies' titles and descriptions, in lower case, with its position."""
@@ -31,25 +34,29 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inverted index over every text field of the three indexes."""
     folder = DataFolder(spark, data_dir)
-    table = postings.PostingsTable(spark, f"{folder.output}/postings", TEXT_FIELDS, searchable=False)
+    table = PostingsTable(spark, f"{folder.output}/postings", TEXT_FIELDS, searchable=False)
     return table.build(folder.all_stored())
 
 
 def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the movies and update their written postings by the difference only, which is returned."""
     folder = DataFolder(spark, data_dir)
-    fields = {"movies": TEXT_FIELDS["movies"]}
-    table = postings.PostingsTable(spark, f"{folder.output}/postings", fields, searchable=False)
-    _, written = run_together(
-        spark,
-        lambda: table.build({"movies": folder.stored("movies")}),
-        lambda: folder.resume_sync([MOVIES]).run_cycle(),
-    )
-    differences = stage(table.differences("movies", written["movies"]))
-    table.apply(differences)
-    return differences.selectExpr(
-        "field_name", "term", "id", "coalesce(before.tf, 0) AS tf_before", "coalesce(after.tf, 0) AS tf_after"
-    )
+    table = PostingsTable(spark, f"{folder.output}/postings", {"movies": TEXT_FIELDS["movies"]}, searchable=False)
+    sync = folder.resume_sync([MOVIES], followers=[table])
+    table.build(snapshots(sync.indexes))
+    built = table.version()
+    sync.run_cycle()
+    return table.snapshot().changes_since(built).selectExpr("field_name", "term", "id", *_FREQUENCIES)
+
+
+def reindex_word_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a written inverted index to Unicode word breaking, and list the postings whose count that changes."""
+    folder = DataFolder(spark, data_dir)
+    table = PostingsTable(spark, f"{folder.output}/postings", TEXT_FIELDS)
+    before = table.build(folder.all_stored())
+    after = table.build(folder.all_stored(), tokenizer="unicode")
+    changes = postings.differences(before.select(*table.key, "tf"), after.select(*table.key, "tf"))
+    return changes.selectExpr(*table.key, *_FREQUENCIES)
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

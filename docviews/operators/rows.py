@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from docviews.functions.literals import quoted
 from docviews.operators.sizing import narrowed
@@ -61,3 +61,18 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str], version: s
     winners = latest_per_key(changes, key, version) if version else changes
     untouched = target.join(winners, list(key), "left_anti")
     return winners.selectExpr(*[f"`{name}`" for name in target.columns]).unionByName(untouched)
+
+
+def differs(one: str, other: str, data_type: DataType) -> str:
+    """Whether two values differ at any depth. Null equals null, NaN equals NaN, and the order of a list matters."""
+    if any(kind in data_type.simpleString() for kind in ("map<", "variant")):
+        # Spark cannot compare these types.
+        one, other = f"to_json(array({one}))", f"to_json(array({other}))"
+    return f"NOT {one} <=> {other}"
+
+
+def changed_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is not among the stored ones, or is stored with another value in some column."""
+    row = f"struct({', '.join(f'`{name}`' for name in rows.columns)})"
+    compared = rows.join(stored.selectExpr("id", f"{row} AS _stored"), "id", "left")
+    return compared.where(differs(row, "_stored", rows.schema)).drop("_stored")

@@ -6,7 +6,10 @@ an input of unknown size, such as a database table, counts as large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -49,12 +52,19 @@ def narrowed(scan: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     As a list of constants the keys reach the source, so that a database uses its index and
     Parquet skips row groups. The join that follows gives the same rows either way.
     """
-    if not (_is_large(scan) and is_broadcastable(partner)):
-        return scan
-    if not isinstance(partner.schema[key].dataType, (StringType, IntegralType)):
-        return scan
-    keys = partner.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
-    return scan if len(keys) > MAX_PUSHED_KEYS else scan.where(F.col(key).isin([row[0] for row in keys]))
+    condition = key_filter(partner.select(key)) if _is_large(scan) else None
+    return scan if condition is None else scan.where(condition)
+
+
+def key_filter(keys: DataFrame) -> Column | None:
+    """For each column of a few keys, a list of its non-null values. None if they are many or of other types."""
+    are_plain = all(isinstance(field.dataType, (StringType, IntegralType)) for field in keys.schema)
+    if not (are_plain and is_broadcastable(keys)):
+        return None
+    few = keys.dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(few) > MAX_PUSHED_KEYS:
+        return None
+    return reduce(and_, (F.col(name).isin(sorted({row[name] for row in few})) for name in keys.columns))
 
 
 def _cores(rows: DataFrame) -> int:

@@ -48,17 +48,21 @@ def hold_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def schema_differences(actual: DataType, expected: DataType, path: str = "") -> Iterator[str]:
+def schema_differences(
+    actual: DataType, expected: DataType, path: str = "", allow_unknown: bool = False
+) -> Iterator[str]:
     """Describe each unknown, missing or mistyped field. Field order and nullability are ignored."""
     if isinstance(actual, StructType) and isinstance(expected, StructType):
         prefix = f"{path}." if path else ""
-        yield from (f"unknown field {prefix}{name}" for name in actual.names if name not in expected.names)
+        if not allow_unknown:
+            yield from (f"unknown field {prefix}{name}" for name in actual.names if name not in expected.names)
         for field in expected:
+            inside = prefix + field.name
             if field.name in actual.names:
-                yield from schema_differences(actual[field.name].dataType, field.dataType, prefix + field.name)
+                yield from schema_differences(actual[field.name].dataType, field.dataType, inside, allow_unknown)
             else:
-                yield f"missing field {prefix}{field.name}"
+                yield f"missing field {inside}"
     elif isinstance(actual, ArrayType) and isinstance(expected, ArrayType):
-        yield from schema_differences(actual.elementType, expected.elementType, path)
+        yield from schema_differences(actual.elementType, expected.elementType, path, allow_unknown)
     elif actual.simpleString() != expected.simpleString():
         yield f"field {path} is {actual.simpleString()}, not {expected.simpleString()}"

@@ -1,4 +1,4 @@
-"""A view's written documents, and the quarantine of the records that it rejected."""
+"""A view's written documents, the tables that follow them, and the quarantine of the records that it rejected."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from docviews.operators.sizing import measured
-from docviews.operators.validation import fail_on_rejects, rejected
+from docviews.operators.rows import changed_rows
+from docviews.operators.validation import fail_on_rejects, hold_to_schema, rejected
+from docviews.plans.references import ReverseIndex
 from docviews.plans.view import ChangePath, Edits, View
-from docviews.session import run_together
+from docviews.session import run_together, side_by_side
+from docviews.sinks.derived import DerivedTable
+from docviews.sinks.snapshot import Snapshot
 from docviews.sinks.table import KeyedTable
 from docviews.sources import Tables
 from docviews.storage import checkpoint, scratch_folder, stage
@@ -20,35 +23,47 @@ Subscriber = Callable[[str, DataFrame], object]
 
 
 class Index:
-    """Keeps ``<root>/<name>/documents`` and ``<root>/<name>/quarantine``.
+    """Keeps ``documents``, ``quarantine`` and a reverse index ``by_<field>`` for each path with ``listed_in``.
 
-    In ``strict`` mode a rejected record fails the job before anything is written.
+    All lie under ``<root>/<name>``. A rebuilt document is stored only if it differs from the one that is
+    there. ``subscribers`` get every rebuilt document before that, and ``followers`` each real change
+    after it. In ``strict`` mode a rejected record fails the job before anything is written.
     """
 
     def __init__(
-        self, spark: SparkSession, view: View, root: str, strict: bool = False, subscribers: Sequence[Subscriber] = ()
+        self,
+        spark: SparkSession,
+        view: View,
+        root: str,
+        strict: bool = False,
+        subscribers: Sequence[Subscriber] = (),
+        followers: Sequence[DerivedTable] = (),
     ):
+        folder, schema = f"{root}/{view.name}", view.shape.schema
         self.spark = spark
         self.view = view
         self.strict = strict
         self.subscribers = subscribers
-        self.documents = KeyedTable(spark, f"{root}/{view.name}/documents", view.shape.schema)
+        self.documents = KeyedTable(spark, f"{folder}/documents", schema)
         reasons = [StructField("errors", ArrayType(StringType())), StructField("record", StringType())]
-        self.quarantine = KeyedTable(
-            spark, f"{root}/{view.name}/quarantine", StructType([view.shape.schema["id"], *reasons])
-        )
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", StructType([schema["id"], *reasons]))
+        lists = {path.listed_in for path in view.paths if path.listed_in}
+        self.references = {field: ReverseIndex(spark, f"{folder}/by_{field}", schema, field) for field in lists}
+        self.followers = [*self.references.values(), *followers]
 
     def load(self, tables: Tables) -> DataFrame:
         """Build every document and swap the result in, which also clears deleted entities."""
         with scratch_folder(self.spark):
             documents, rejects = self._build(tables, None)
+            self._announce(documents)
             written, _ = run_together(
                 self.spark, lambda: self.documents.replace(documents), lambda: self.quarantine.replace(rejects)
             )
+        self.catch_up()
         return written
 
     def refresh(self, tables: Tables, ids: DataFrame) -> DataFrame:
-        """Rebuild and upsert the documents of some ids, and return those that were written.
+        """Rebuild and store the documents of some ids, and return them, changed or not.
 
         A rejected or deleted entity keeps the document it had. The ids are staged, so that a few
         of them are broadcast to the scans and the source tables are not shuffled whole.
@@ -57,48 +72,83 @@ class Index:
             keys = stage(ids)
             documents, rejects = self._build(tables, keys)
             # In this order, a stop cannot take an id out of quarantine before its document is stored.
-            written = self.documents.upsert(documents)
-            released = self.quarantine.read(among=keys).select("id").join(rejects, "id", "left_anti")
-            self.quarantine.upsert(rejects.unionByName(released, allowMissingColumns=True), delete_if="errors IS NULL")
-        return written
-
-    def put(self, documents: DataFrame) -> DataFrame:
-        """Hand finished documents to the subscribers, then upsert them and return them as written."""
-        self._announce(documents)
-        return self.documents.upsert(documents)
+            self._store(documents, keys)
+            run_together(self.spark, self.catch_up, lambda: self._requarantine(keys, rejects))
+        return documents
 
     def follow_edits(self, tables: Tables, edits: Edits) -> DataFrame:
         """Refresh the documents that the edits of the view's paths reach."""
+        self.catch_up()
         return self.refresh(tables, self.view.affected_ids(tables, edits, self._listing))
 
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""
         return self.refresh(tables, self.quarantine.read().select("id"))
 
+    def backfill(self, tables: Tables, fields: Sequence[str], pending: str) -> DataFrame:
+        """Rebuild some fields of the documents that meet the SQL condition ``pending``, and return those documents.
+
+        All other fields stay as stored, and nothing is inserted. A deleted entity keeps its document,
+        and so does a rejected one, which goes to the quarantine.
+        """
+        with scratch_folder(self.spark):
+            keys = stage(self.documents.read().where(pending).select("id"))
+            fresh, rejects = self._build(tables, keys)
+            patched = self.documents.read(among=keys).drop(*fields).join(fresh.select("id", *fields), "id")
+            documents = checkpoint(hold_to_schema(patched, self.documents.schema))
+            self._store(documents, keys)
+            run_together(self.spark, self.catch_up, lambda: self._requarantine(rejects.select("id"), rejects))
+        return documents
+
+    def put(self, documents: DataFrame) -> None:
+        """Store finished documents, one per id; pass a written frame, since it is read several times."""
+        self._store(documents, documents.select("id"))
+        self.catch_up()
+
+    def remove(self, ids: DataFrame) -> None:
+        """Delete the documents of some distinct ids."""
+        self.catch_up()
+        self.documents.delete(ids)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring the followers up to the documents. When they are, this only lists a few folders."""
+        documents = self.documents.snapshot()
+        side_by_side(self.spark, lambda follower: follower.catch_up(self.view.name, documents), self.followers)
+
+    def _store(self, documents: DataFrame, keys: DataFrame) -> None:
+        """Subscribers go first: a stored document no longer lists the links it lost, so a rerun would not find it.
+
+        Followers that a stop left behind are served before the write, which may compact what they lack.
+        """
+        self._announce(documents)
+        self.catch_up()
+        self.documents.upsert(changed_rows(documents, self.documents.read(among=keys)))
+
     def _announce(self, documents: DataFrame) -> None:
+        self.documents.verify_schema()
         for subscriber in self.subscribers:
-            subscriber(self.view.name, documents)
+            subscriber(self.view.name, hold_to_schema(documents, self.documents.schema))
 
-    def _listing(self, path: ChangePath, edits: DataFrame) -> DataFrame:
-        """The current form of the documents of which any version lists an edited row.
+    def _requarantine(self, keys: DataFrame, rejects: DataFrame) -> None:
+        """Of the given ids, leave exactly the rejects in the quarantine."""
+        held = self.quarantine.read(among=keys)
+        released = held.select("id").join(rejects, "id", "left_anti")
+        moves = changed_rows(rejects, held).unionByName(released, allowMissingColumns=True)
+        self.quarantine.upsert(moves, delete_if="errors IS NULL")
 
-        Finding these in the unmerged folders spares merging the whole index in every cycle.
-        """
-        if self.documents.n_folders() <= 1:
-            return self.documents.read()
-        candidates = path.remembered_reach(self.documents.read_unmerged(), edits).select("id").distinct()
-        return self.documents.read(among=measured(candidates))
+    def _listing(self, path: ChangePath, edits: DataFrame) -> DataFrame:
+        return self.references[path.listed_in].listing(edits)
 
     def _build(self, tables: Tables, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Join the records once, tell the subscribers, and return the documents and the rejects.
-
-        Subscribers go first. Once a document is stored it no longer lists the links it lost, so
-        a run restarted after that would not find it again for them.
-        """
+        """Join the records once, and return the documents and the rejects."""
         records = checkpoint(self.view.validated_records(tables, keys))
         if self.strict:
             fail_on_rejects(records, self.view.name)
-        documents = self.view.to_documents(records)
-        self._announce(documents)
         record = "to_json(struct(* EXCEPT (errors)), map('ignoreNullFields', 'false')) AS record"
-        return documents, rejected(records).selectExpr("id", "errors", record)
+        return self.view.to_documents(records), rejected(records).selectExpr("id", "errors", record)
+
+
+def snapshots(indexes: Sequence[Index]) -> dict[str, Snapshot]:
+    """The documents of each index as they are now, by its name."""
+    return {index.view.name: index.documents.snapshot() for index in indexes}

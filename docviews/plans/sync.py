@@ -31,12 +31,13 @@ PAUSE = timedelta(seconds=60)
 class Sync:
     """Keeps indexes current with a source.
 
-    An index's positions are saved only after its documents are written, and writing a document
-    again is harmless, so a run may be stopped anywhere and simply started again.
+    An index's positions are saved only after its documents and their followers are written, and
+    building a document again is harmless, so a run may be stopped anywhere and simply started again.
 
     ``lookback`` makes each cycle reach back before its positions, for edits that are committed
     late. Indexes are served side by side unless ``in_turn`` is set. Polling and rebuilding start
-    over after a lost connection, with the waits of ``backoff``.
+    over after a lost connection, with the waits of ``backoff``. ``after_cycle`` is called whenever a
+    cycle or a rebuild has served every index.
     """
 
     source: Source
@@ -46,12 +47,14 @@ class Sync:
     policy: Policy = newest_edit
     in_turn: bool = False
     backoff: Backoff = Backoff()
+    after_cycle: Callable[[], object] | None = None
 
     def run_cycle(self) -> dict[str, DataFrame]:
-        """Rebuild what changed since the saved positions; returns each index's written documents.
+        """Rebuild what changed since the saved positions; returns each index's rebuilt documents.
 
         The bound is inclusive, so rows that tie with a position are rebuilt in every cycle until it
-        moves on. That is what picks up a link which was committed after its film's row.
+        moves on. That is what picks up a link which was committed after its film's row. As long as
+        such documents come out the same, they are not written again.
         """
         before = with_defaults(self.positions.load(), (path.state_key for path in self._paths))
         with scratch_folder(self.source.spark) as scratch:
@@ -78,7 +81,7 @@ class Sync:
             logger.info("Cycle %d finished.", number)
 
     def cycles(self, pause: timedelta = PAUSE) -> Iterator[dict[str, DataFrame]]:
-        """Run a cycle for each item that is asked for, with a pause between them, and yield what it wrote.
+        """Run a cycle for each item that is asked for, with a pause between them, and yield what it rebuilt.
 
         The source's columns are verified once, at the start.
         """
@@ -109,7 +112,11 @@ class Sync:
             logger.info("Index %s is up to date.", index.view.name)
             return index.view.name, written
 
-        return dict(map(serve, self.indexes) if self.in_turn else side_by_side(self.source.spark, serve, self.indexes))
+        serve_each = map if self.in_turn else partial(side_by_side, self.source.spark)
+        rebuilt = dict(serve_each(serve, self.indexes))
+        if self.after_cycle:
+            self.after_cycle()
+        return rebuilt
 
 
 def replay_quarantined(source: Source, indexes: Sequence[Index], backoff: Backoff = Backoff()) -> dict[str, DataFrame]:

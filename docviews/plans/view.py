@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from docviews.operators import changes
 from docviews.operators.rows import union_all, union_tagged
@@ -85,6 +85,11 @@ class Shape:
         """The expressions that turn a record into a document."""
         return [f"{self.fields.get(name, name)} AS {name}" for name in self.schema.names]
 
+    def with_field(self, name: str, data_type: DataType, expression: str) -> Shape:
+        """This shape with one more field, made from the record by an SQL expression."""
+        schema = StructType([*self.schema, StructField(name, data_type)])
+        return replace(self, schema=schema, fields={**self.fields, name: expression})
+
 
 @dataclass(frozen=True)
 class View:
@@ -114,19 +119,16 @@ class View:
         return self.to_documents(self.validated_records(tables, keys))
 
     def affected_ids(
-        self, tables: Tables, edits: Edits, stored: Callable[[ChangePath, DataFrame], DataFrame]
+        self, tables: Tables, edits: Edits, listing: Callable[[ChangePath, DataFrame], DataFrame]
     ) -> DataFrame:
         """Each id that some path's edits reach, once, so that no document is built twice.
 
         A stored document that lists an edited row is affected whether or not the link still
-        exists, which saves telling the two cases apart. ``stored`` is given a path and its edits,
-        and returns current documents among which are all that list one of them.
+        exists, which saves telling the two cases apart. ``listing`` is given a path and its edits,
+        and returns the ``id`` of each such document.
         """
-        reached = []
-        for path in self.paths:
-            reached.append(path.reach(tables, edits[path]))
-            if path.listed_in:
-                reached.append(path.remembered_reach(stored(path, edits[path]), edits[path]))
+        reached = [path.reach(tables, edits[path]) for path in self.paths]
+        reached += [listing(path, edits[path]) for path in self.paths if path.listed_in]
         return union_all(each.select("id") for each in reached).distinct()
 
 

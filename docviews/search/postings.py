@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from docviews.functions import text
 from docviews.functions.arrays import once, value_counts, value_places
 from docviews.functions.literals import quoted
 from docviews.operators.rows import union_tagged
-from docviews.operators.sizing import measured, spread
-from docviews.sinks.table import KeyedTable
 
 FIELD_KEY = ["index_name", "field_name"]
 TERM_KEY = [*FIELD_KEY, "term"]
@@ -27,25 +23,49 @@ TextFields = Mapping[str, Sequence[str]]
 
 
 def field_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``(id, field_name, text)``. A list's elements are joined by spaces, which no token spans."""
-    pairs = ", ".join(f"struct({quoted(field)}, concat_ws(' ', {field}))" for field in fields)
+    """``(id, field_name, text)`` for some text fields of each document."""
+    pairs = ", ".join(f"struct({quoted(field)}, {_as_text(field)})" for field in fields)
     return documents.selectExpr("id", f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<field_name STRING, text STRING>>))")
 
 
+def changed_texts(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """From ``(id, before, after)``, the fields whose text differs: the old with the ``sign`` -1, and the new with 1."""
+    triples = (f"{quoted(field)}, {_as_text(f'before.{field}')}, {_as_text(f'after.{field}')}" for field in fields)
+    return (
+        changes.selectExpr("id", f"stack({len(fields)}, {', '.join(triples)}) AS (field_name, old, new)")
+        .where("old != new")
+        .selectExpr("id", "field_name", "stack(2, -1, old, 1, new) AS (sign, text)")
+    )
+
+
+def _as_text(field: str) -> str:
+    """A list's elements are joined by line breaks, which no token spans."""
+    return rf"concat_ws('\n', {field})"
+
+
 def corpus_texts(documents: Mapping[str, DataFrame], fields: TextFields) -> DataFrame:
     """``(index_name, id, field_name, text)`` for the given fields of several indexes."""
     return union_tagged({name: field_texts(documents[name], fields[name]) for name in fields}, "index_name")
 
 
-def term_vectors(texts: DataFrame) -> DataFrame:
+def term_vectors(texts: DataFrame, tokenizer: str = text.DEFAULT_TOKENIZER) -> DataFrame:
     """Replace ``text`` by ``counts``, its terms with their frequencies, and ``length``, their sum.
 
     A text is counted inside its own row, so indexing needs no shuffle.
     """
-    counts = once(value_counts(text.terms("text"), "term", "tf"))
-    return texts.selectExpr("* EXCEPT (text)", f"{counts} AS counts").selectExpr(
-        "*", "aggregate(counts, 0L, (total, c) -> total + c.tf) AS length"
-    )
+    return _vectors(texts, value_counts(text.terms("text", tokenizer), "term", "tf"))
+
+
+def positional_vectors(texts: DataFrame, tokenizer: str = text.DEFAULT_TOKENIZER) -> DataFrame:
+    """Term vectors whose counts also hold the ``positions`` of their term."""
+    places = value_places(text.terms("text", tokenizer), "term", "positions")
+    entry = "named_struct('term', p.term, 'tf', bigint(size(p.positions)), 'positions', p.positions)"
+    return _vectors(texts, f"transform({places}, p -> {entry})")
+
+
+def _vectors(texts: DataFrame, counts: str) -> DataFrame:
+    counted = texts.selectExpr("* EXCEPT (text)", f"{once(counts)} AS counts")
+    return counted.selectExpr("*", "aggregate(counts, 0L, (total, c) -> total + c.tf) AS length")
 
 
 def postings(vectors: DataFrame) -> DataFrame:
@@ -59,16 +79,15 @@ def rankable_postings(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("* EXCEPT (counts)", f"inline({counts})").where("tf > 0")
 
 
-def positional_postings(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by rankable postings that also hold the ``positions`` of their term."""
-    places = once(value_places(text.terms("text"), "term", "positions"))
-    whole_field = f"named_struct('term', {quoted(ANY_TERM)}, 'positions', NULL)"
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The postings that differ, with their values as the structs ``before`` and ``after``; null where there is none."""
+    key = [*TERM_KEY, "id"]
+    value = f"struct({', '.join(name for name in after.columns if name not in key)})"
     return (
-        texts.selectExpr("* EXCEPT (text)", f"{places} AS places")
-        .selectExpr("*", "aggregate(places, 0L, (total, p) -> total + size(p.positions)) AS length")
-        .selectExpr("* EXCEPT (places)", f"inline(concat(places, array({whole_field})))")
-        .selectExpr("*", "coalesce(array_size(positions), length) AS tf")
-        .where("tf > 0")
+        union_tagged({"before": before, "after": after}, "side")
+        .groupBy(*key)
+        .agg(*[F.expr(f"max({value}) FILTER (WHERE side = '{side}') AS {side}") for side in ("before", "after")])
+        .where("NOT before <=> after")
     )
 
 
@@ -104,63 +123,3 @@ def vocabulary(texts: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its ``term``, null for a stop word, and ``n_occurrences``."""
     counts = token_positions(texts).groupBy("token").count()
     return counts.selectExpr("token", f"{text.terms_of_tokens('array(token)')}[0] AS term", "count AS n_occurrences")
-
-
-class PostingsTable(KeyedTable):
-    """Written postings that follow their documents; pass ``follow`` to a sync as a subscriber.
-
-    A ``searchable`` table also holds positions and field lengths, which ``search.stored`` needs for
-    phrases and ranking. Without them it holds frequencies alone, and changes only where those do.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, fields: TextFields, searchable: bool = True):
-        key = [*TERM_KEY, "id"]
-        columns = [*(StructField(name, StringType()) for name in key), StructField("tf", LongType())]
-        if searchable:
-            columns += [StructField("length", LongType()), StructField("positions", ArrayType(IntegerType()))]
-        super().__init__(spark, path, StructType(columns), key)
-        self.fields = fields
-        self.searchable = searchable
-        self._writing = threading.Lock()
-
-    def build(self, documents: Mapping[str, DataFrame]) -> DataFrame:
-        """Replace the table by the postings of all the documents."""
-        return self.replace(self._postings_of(spread(corpus_texts(documents, self.fields))))
-
-    def differences(self, index_name: str, rebuilt: DataFrame) -> DataFrame:
-        """The postings that change with some rebuilt documents, as structs ``before`` and ``after``; null if absent."""
-        old = self._postings_by_id(index_name, rebuilt)
-        new = self._postings_of(spread(corpus_texts({index_name: rebuilt}, {index_name: self.fields[index_name]})))
-        value = f"struct({', '.join(name for name in self.schema.names if name not in self.key)})"
-        return (
-            union_tagged({"before": old, "after": new}, "side")
-            .groupBy(*self.key)
-            .agg(*[F.expr(f"max({value}) FILTER (WHERE side = '{side}') AS {side}") for side in ("before", "after")])
-            .where("NOT before <=> after")
-        )
-
-    def apply(self, differences: DataFrame) -> None:
-        """Write the changed postings, and delete those of terms that a document lost."""
-        self.upsert(differences.selectExpr(*self.key, "after.*"), delete_if="tf IS NULL")
-
-    def follow(self, index_name: str, rebuilt: DataFrame) -> None:
-        """Bring the postings of some rebuilt documents up to date."""
-        if index_name in self.fields:
-            with self._writing:
-                self.apply(self.differences(index_name, rebuilt))
-
-    def forget(self, index_name: str, deleted: DataFrame) -> None:
-        """Remove the postings of the documents with some ids."""
-        with self._writing:
-            self.delete(self._postings_by_id(index_name, deleted))
-
-    def write_folder(self, rows: DataFrame, path: str) -> None:
-        """Sort each file by term, so that a lookup skips most of its pages."""
-        super().write_folder(rows.sortWithinPartitions(*TERM_KEY), path)
-
-    def _postings_by_id(self, index_name: str, documents: DataFrame) -> DataFrame:
-        return self.read(among=measured(documents.select("id"))).where(F.col("index_name") == index_name)
-
-    def _postings_of(self, texts: DataFrame) -> DataFrame:
-        found = positional_postings(texts) if self.searchable else postings(term_vectors(texts))
-        return found.selectExpr(*self.schema.names)

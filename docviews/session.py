@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this many pushed keys are sought one by one in the page indexes, rather than as one range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Cycles and batches repeat the same few hundred generated classes; compile them once.
     "spark.sql.codegen.cache.maxEntries": "2000",

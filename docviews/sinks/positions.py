@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import threading
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -55,8 +56,8 @@ class PositionStore:
         """Read all positions."""
         try:
             self._known = collect_positions(self.table.read())
-        except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" not in str(error):
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            if not (isinstance(error, ValueError) or re.search("FAILED_READ_FILE|ChecksumException", str(error))):
                 raise
             logger.warning("The positions in %s are unreadable; everything will be reloaded.", self.table.path)
             self._known = {}

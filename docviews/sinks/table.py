@@ -2,167 +2,193 @@
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from docviews import storage
-from docviews.operators.rows import literal_rows, upsert
-from docviews.operators.skew import lookup
-from docviews.operators.validation import hold_to_schema
-
-_DELETED = StructField("_deleted", BooleanType())
-_WRITE_NUMBER = StructField("delta", LongType())
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    path: str
+from docviews.operators.validation import SchemaError, hold_to_schema, schema_differences
+from docviews.sinks.layout import Layout
+from docviews.sinks.snapshot import DELETED, Notes, Snapshot, Write
 
 
 class KeyedTable:
     """A table with one row per key, kept as numbered folders ``full=N`` and ``delta=N``.
 
-    Readers see the newest full copy with the later deltas applied. A folder counts only once
-    Spark has put ``_SUCCESS`` in it, and none is ever changed, so a stopped write is invisible and
-    an open DataFrame keeps its rows. After ``max_deltas`` deltas the next write first makes a new
-    full copy, and ``retention`` in time removes this writer's older folders. A table has one writer
-    at a time, and keys are not null.
+    Readers see the newest full copy with the later deltas applied. A folder counts only once its
+    ``_SUCCESS`` mark is there, and none is ever changed, so a stopped write is invisible and an open
+    DataFrame keeps its rows. The mark also holds the schema and the writer's ``notes``, which
+    therefore change in one step with the rows. A table has one writer at a time, and keys are not null.
+
+    At ``max_deltas`` deltas, the next write first folds the small ones together. The full copy is
+    rewritten only once they have grown to ``rewrite_share`` of its size.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ("id",), max_deltas: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = ("id",),
+        sought: str | None = None,
+        max_deltas: int = 16,
+        rewrite_share: float = 0.25,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.layout = Layout(self.key, sought or self.key[-1])
         self.max_deltas = max_deltas
+        self.rewrite_share = rewrite_share
         self.retention = storage.Retention(spark)
+        self._marks: dict[str, Write] = {}
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; none if the table was never written.
+    def snapshot(self) -> Snapshot:
+        """The table as it is now; empty if it was never written."""
+        current, covered_from = [], math.inf
+        for number, path in reversed(self._folders()):
+            if number < covered_from and (write := self._marks.get(path) or self._read_mark(number, path)):
+                current.append(write)
+                covered_from = write.first
+        if current and covered_from:
+            raise FileNotFoundError(f"{self.path} has lost the full copy that its deltas build on")
+        self._marks = {write.path: write for write in current}
+        return Snapshot(self.spark, self.path, self.schema, self.key, current[::-1])
 
-        ``among`` holds distinct values of some key columns and picks rows before the deltas are
-        applied, which for a few keys is much cheaper than a join afterwards.
-        """
-        current = self._current()
-        if not current:
-            return self._scan([])
-        *deltas, full = (write.path for write in current)
-
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if among is None else lookup(rows, among, among.columns, "left_semi").selectExpr(*rows.columns)
-
-        rows = picked(self._scan([full]))
-        if not deltas:
-            return rows
-        changes = picked(self._scan(deltas, _DELETED, _WRITE_NUMBER, basePath=self.path))
-        version = _WRITE_NUMBER.name if len(deltas) > 1 else None
-        merged = upsert(rows.selectExpr("*", "false AS _deleted"), changes, self.key, version)
-        return merged.where("_deleted IS NOT TRUE").drop("_deleted")
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows together with those they replaced since the last full copy. This never shuffles."""
-        return self._scan([write.path for write in self._current()])
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or those picked by ``among`` as in ``Snapshot.read``."""
+        return self.snapshot().read(among)
 
     def get(self, *key: str | int) -> Row | None:
-        """The row of one key, or None. For many keys, join with ``read()`` instead."""
+        """The row of one key, or None. This reads at most a page of each folder."""
         rows = self.read()
         for name, value in zip(self.key, key, strict=True):
             rows = rows.where(F.col(name) == F.lit(value))
-        return rows.first()
+        return next(iter(rows.collect()), None)
+
+    def version(self) -> int:
+        """The version of the current snapshot."""
+        return self.snapshot().version
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Swap in a whole new content, and return it as written."""
-        return self._scan([self._add("full", hold_to_schema(rows, self.schema))])
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Swap in whole new rows and notes, and return the rows as written."""
+        self._add(hold_to_schema(rows, self.schema), notes or {}, first=0)
+        return self.read()
 
-    def upsert(self, rows: DataFrame, delete_if: str | None = None) -> DataFrame:
-        """Insert or replace rows, one per key, and return them as written.
+    def upsert(self, rows: DataFrame, delete_if: str | None = None, notes: Notes | None = None) -> DataFrame:
+        """Insert or replace rows, one per key, add any notes, and return the rows as written.
 
-        Rows that meet the SQL condition ``delete_if`` remove their key instead. A table's first
-        rows, usually by far the most, become its full copy, which readers need not shuffle.
+        Rows that meet ``delete_if``, an SQL condition or the name of one further column, remove their key
+        instead. Without rows or notes nothing is written. A table's first rows become its full copy.
         """
-        n_folders = self.n_folders()
-        if not n_folders:
-            return self.replace(rows.where(f"({delete_if}) IS NOT TRUE") if delete_if else rows)
-        rows = hold_to_schema(rows, self.schema)
-        if delete_if:
-            rows = rows.selectExpr("*", f"{delete_if} AS _deleted")
-        if n_folders > self.max_deltas:
-            self.compact()
-        return self._scan([self._add("delta", rows)])
+        marked = rows.selectExpr("*", f"{delete_if or 'false'} AS _deleted")
+        if delete_if in rows.columns and delete_if not in self.schema.names:
+            marked = marked.drop(delete_if)
+        return self._change(hold_to_schema(marked, StructType([*self.schema, DELETED])), notes)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows of some distinct keys."""
-        if self.n_folders():
-            self._add("delta", keys.selectExpr(*self.key, "true AS _deleted"))
+        if self.version():
+            self._change(keys.selectExpr(*self.key, "true AS _deleted"), None)
+
+    def annotate(self, notes: Notes) -> None:
+        """Add notes and leave the rows alone."""
+        self.verify_schema()
+        self._extend(None, notes)
+
+    def verify_schema(self) -> None:
+        """Raise unless the declared schema is the one in force."""
+        if problems := list(schema_differences(self.schema, self.snapshot().schema_in_force)):
+            raise SchemaError(f"{self.path} is under another schema: {'; '.join(problems)}")
+
+    def adopt_schema(self) -> None:
+        """Put the declared schema in force. It may only add fields, which are null in the rows written so far."""
+        current = self.snapshot()
+        if problems := list(schema_differences(self.schema, current.schema_in_force, allow_unknown=True)):
+            raise SchemaError(f"A new schema for {self.path} may not drop or retype fields: {'; '.join(problems)}")
+        if any(schema_differences(self.schema, current.schema_in_force)):
+            self._add(None, current.notes)
 
     def compact(self) -> None:
-        """Fold the deltas into a new full copy."""
-        self.replace(self.read())
-
-    def compact_if_due(self) -> None:
-        """Compact if the deltas have reached ``max_deltas``."""
-        if self.n_folders() > self.max_deltas:
-            self.compact()
-
-    def n_folders(self) -> int:
-        """How many folders a reader has to merge: the full copy and its deltas."""
-        return len(self._current())
-
-    def version(self) -> int:
-        """The number of the last finished write, or 0. It only ever rises."""
-        return max((write.number for write in self._current()), default=0)
-
-    def keys_upserted_after(self, version: int) -> DataFrame:
-        """The distinct keys of the upserts since a version other than 0, while their grace period lasts."""
-        later = [write for write in self._writes() if write.number > version and write.kind == "delta"]
-        return self._scan([write.path for write in later if self._is_finished(write)]).select(*self.key).distinct()
+        """Fold all deltas into a new full copy."""
+        self.verify_schema()
+        current = self.snapshot()
+        self._add(current.read(), current.notes, first=0, version=current.version)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that new readers no longer need; a retention job removes those that earlier runs left."""
-        oldest_needed = min((write.number for write in self._current()), default=0)
-        return [write.path for write in self._writes() if write.number < oldest_needed]
+        needed = [write.path for write in self.snapshot().writes]
+        paths = [path for _, path in self._folders()]
+        return [path for path in paths[: paths.index(needed[-1])] if path not in needed] if needed else []
 
     def write_folder(self, rows: DataFrame, path: str) -> None:
-        """Write one new folder. Subclasses may lay out its files differently."""
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-
-    def _add(self, kind: str, rows: DataFrame) -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        path = f"{self.path}/{kind}={number}"
-        self.write_folder(rows, path)
-        self.retention.add(path, supersedes_all=kind == "full")
-        return path
-
-    def _writes(self) -> list[_Write]:
-        """All writes, finished or not, oldest first."""
-        found = (re.fullmatch(r"(full|delta)=(\d+)", name) for name in storage.list_names(self.spark, self.path))
-        return sorted(_Write(int(match[2]), match[1], f"{self.path}/{match[0]}") for match in found if match)
-
-    def _is_finished(self, write: _Write) -> bool:
-        return storage.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _current(self) -> list[_Write]:
-        """The finished writes from the newest back to the last full copy."""
-        current = []
-        for write in reversed(self._writes()):
-            if self._is_finished(write):
-                current.append(write)
-                if write.kind == "full":
-                    return current
-        if current:
-            raise FileNotFoundError(f"{self.path} has lost the full copy that its deltas build on")
-        return current
-
-    def _scan(self, paths: list[str], *extra: StructField, **options: str) -> DataFrame:
-        schema = StructType([*self.schema, *extra])
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        """Write the files of one new folder."""
+        self.layout.write(rows, path)
+
+    def _change(self, rows: DataFrame, notes: Notes | None) -> DataFrame:
+        """Staging shows whether there is anything to write, and how much, at one evaluation of the rows."""
+        self.verify_schema()
+        with storage.scratch_folder(self.spark):
+            staged = storage.stage(rows)
+            is_empty = staged.isEmpty()
+            if notes or not is_empty:
+                self._extend(None if is_empty else staged, notes or {})
+        current = self.snapshot()
+        return current.scan([] if is_empty else current.writes[-1:])
+
+    def _extend(self, rows: DataFrame | None, notes: Notes) -> None:
+        current = self.snapshot()
+        if not current.writes:
+            return self._add(rows and rows.where("_deleted IS NOT TRUE").drop("_deleted"), notes, first=0)
+        full, *deltas = current.writes
+        if len(deltas) >= self.max_deltas:
+            if sum(write.n_bytes for write in deltas) > self.rewrite_share * full.n_bytes:
+                self.compact()
+            else:
+                small = deltas[-n_to_fold([write.n_bytes for write in deltas]) :]
+                folded = current.net_effect(small) if any(write.n_bytes for write in small) else None
+                self._add(folded, current.notes, small[0].first, current.version)
+        self._add(rows, {**current.notes, **notes})
+
+    def _add(self, rows: DataFrame | None, notes: Notes, first: int | None = None, version: int | None = None) -> None:
+        """Write the next folder. By default it is a new version, and stands for no earlier write."""
+        folders = self._folders()
+        number = max((number for number, _ in folders), default=0) + 1
+        first = number if first is None else first
+        path, n_bytes = f"{self.path}/{'delta' if first else 'full'}={number}", 0
+        if rows is not None:
+            self.write_folder(rows, path)
+            n_bytes = storage.size_of(self.spark, path)
+        mark = {"first": first, "version": version or number, "n_bytes": n_bytes, "notes": notes}
+        storage.write_text(self.spark, f"{path}/_SUCCESS", json.dumps({**mark, "schema": self.schema.jsonValue()}))
+        self.retention.add(path, supersedes={older for number, older in folders if number >= first})
+
+    def _folders(self) -> list[tuple[int, str]]:
+        """The numbers and paths of all writes, finished or not, oldest first."""
+        found = (re.fullmatch(r"(?:full|delta)=(\d+)", name) for name in storage.list_names(self.spark, self.path))
+        return sorted((int(match[1]), f"{self.path}/{match[0]}") for match in found if match)
+
+    def _read_mark(self, number: int, path: str) -> Write | None:
+        text = storage.read_text(self.spark, f"{path}/_SUCCESS")
+        if text == "":
+            # Spark's own, empty mark: a plain copy or delta without notes.
+            first = 0 if path.endswith(f"full={number}") else number
+            return Write(path, first, number, storage.size_of(self.spark, path))
+        return text and Write(path, **json.loads(text))
+
+
+def n_to_fold(sizes: Sequence[int]) -> int:
+    """How many of the last deltas to fold: two, and each earlier one that is at most twice the size of those after it.
+
+    A row is then rewritten only as its folder grows by a factor, so a logarithmic number of times.
+    """
+    count = min(2, len(sizes))
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    return count

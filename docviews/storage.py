@@ -10,13 +10,12 @@ import tempfile
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,6 +62,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear with its whole content or not at all."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"{path} could not be written")
+
+
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
@@ -74,18 +98,16 @@ class Retention:
     def __init__(self, spark: SparkSession, grace_seconds: float = 6 * 3600):
         self.spark = spark
         self.grace_seconds = grace_seconds
-        self._in_use: list[str] = []
+        self._in_use: set[str] = set()
         self._superseded: deque[tuple[float, str]] = deque()
 
-    def add(self, folder: str, supersedes_all: bool) -> None:
+    def add(self, folder: str, supersedes: set[str]) -> None:
         """Note a folder that the writer has just made. What it supersedes outlasts at least the next write."""
         now = time.monotonic()
         while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
             _remove_own_folder(self.spark, self._superseded.popleft()[1])
-        if supersedes_all:
-            self._superseded.extend((now, older) for older in self._in_use)
-            self._in_use.clear()
-        self._in_use.append(folder)
+        self._superseded.extend((now, own) for own in self._in_use & supersedes)
+        self._in_use = self._in_use - supersedes | {folder}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -135,14 +157,6 @@ def stage(rows: DataFrame, path: str | None = None, options: Mapping[str, object
     return staged
 
 
-def stage_all(spark: SparkSession, parts: Iterable[DataFrame], schema: StructType) -> DataFrame:
-    """Write any number of frames, one after the other, into one new table and read it back."""
-    folder = _stage_folder(spark)
-    for part in parts:
-        part.write.mode("append").parquet(folder)
-    return spark.read.schema(schema).parquet(*[folder] if exists(spark, folder) else [])
-
-
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage the result of a computation, and remove whatever it staged along the way."""
     folder = _stage_folder(spark)

@@ -44,9 +44,8 @@ class RunningSummary(ABC):
         """Add distinct new notices to the table in a single upsert; ``seen`` holds the earlier ones, with repeats."""
 
     def __call__(self, notices: DataFrame) -> None:
-        self.table.compact_if_due()
         version = self.table.version()
-        seen = self.ledger.read_unmerged().where(f"seen_at < {version}")
+        seen = self.ledger.snapshot().read_unmerged().where(f"seen_at < {version}")
         fresh = notices.distinct()
         if version:
             # Where ids rise with time, this filter skips nearly all of the ledger's files.

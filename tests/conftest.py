@@ -12,6 +12,7 @@ import pytest
 from docviews.session import build_session
 from tests.support.folders import Dataset, write_folder
 from tests.support.odd_catalog import odd_tables
+from tests.support.site import Site
 
 # "built-odd" and "built-empty" are made by the tests; any other name is a folder in TEST_DATA_DIR.
 # A suffix after "@" names one of the PLANS.
@@ -103,6 +104,11 @@ def open_dataset(tmp_path_factory):
     return open_by_name
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def dataset(open_dataset, dataset_name):
     return open_dataset(dataset_name)

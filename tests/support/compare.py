@@ -51,3 +51,18 @@ def columns_of(table: pa.Table) -> str:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and add up the rows that its file scans report to have read."""
+
+    def scanned(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scanned(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+        return sum(scanned(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    rows.collect()
+    return scanned(rows._jdf.queryExecution().executedPlan())

@@ -8,12 +8,12 @@ from functools import cache
 
 from docviews.catalog.schemas import TEXT_FIELDS
 from docviews.jobs.sync_sql import SYNC_GENRES, SYNC_MOVIES, SYNC_PERSONS
-from tests.support import plain_records
+from tests.support import plain_records, plain_word_breaks
 from tests.support.folders import Dataset
 from tests.support.plain_text import term, terms, tokens
 
 
-def _counts(document: dict, field: str) -> Counter:
+def _counts(document: dict, field: str, terms=terms) -> Counter:
     column, _, inner = field.partition(".")
     values = document[column] if isinstance(document[column], list) else [document[column]]
     return Counter(found for value in values if value for found in terms(value[inner] if inner else value))
@@ -93,6 +93,16 @@ def build_postings(dataset: Dataset):
         yield from ((*place, word, id_, tf) for id_, counts in vectors.items() for word, tf in counts.items())
 
 
+def reindex_word_breaks(dataset: Dataset):
+    def unicode_terms(text: str | None) -> list[str]:
+        return [found for word in plain_word_breaks.words(text) if (found := term(word.lower())) is not None]
+
+    for (index, field), vectors in _vectors(dataset).items():
+        for row in dataset.rows(f"stored_{index}"):
+            old, new = vectors.get(row["id"], Counter()), _counts(row, field, unicode_terms)
+            yield from ((index, field, w, row["id"], old[w], new[w]) for w in old | new if old[w] != new[w])
+
+
 def refresh_postings(dataset: Dataset):
     for movie in dataset.query(SYNC_MOVIES).to_pylist():
         for field in TEXT_FIELDS["movies"]:

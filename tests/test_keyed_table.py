@@ -1,12 +1,17 @@
-"""Upserts, deletes and stopped writes of a keyed table."""
+"""Upserts, deletes, stopped writes, compaction and lookups of a keyed table."""
 
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 
 from docviews import KeyedTable
 from docviews.catalog.schemas import TEXT, WHOLE_NUMBER, struct_of
 from docviews.functions.literals import quoted_list
+from docviews.operators.rows import changed_rows
 from docviews.operators.validation import SchemaError
-from tests.support.compare import assert_same_rows
+from docviews.sinks.table import n_to_fold
+from tests.support.compare import assert_same_rows, rows_scanned
 from tests.support.folders import frame
 
 SCHEMA = struct_of(id=TEXT, value=WHOLE_NUMBER)
@@ -21,6 +26,10 @@ def rows(table, **values):
     return frame(table.spark, SCHEMA, values.items())
 
 
+def many(table, start, end):
+    return table.spark.range(start, end).selectExpr("md5(string(id)) AS id", "id AS value")
+
+
 def test_an_unwritten_table_is_empty_and_has_its_schema(table):
     assert table.read().schema == SCHEMA and table.read().isEmpty() and table.version() == 0
 
@@ -30,7 +39,7 @@ def test_the_last_write_of_a_key_replaces_the_whole_row(table):
     table.upsert(rows(table, b=3, c=4))
     table.upsert(rows(table, c=None))
     assert_same_rows(table.read(), [("a", 1), ("b", 3), ("c", None)])
-    assert_same_rows(table.keys_upserted_after(1), [("b",), ("c",)])
+    assert_same_rows(table.snapshot().changes_since(1), [("b", ("b", 2), ("b", 3)), ("c", None, ("c", None))])
     assert (table.get("b").value, table.get("absent")) == (3, None)
 
 
@@ -90,3 +99,74 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(table):
 def test_rows_of_another_schema_are_refused(table, columns, problem):
     with pytest.raises(SchemaError, match=problem):
         table.upsert(rows(table, a=1).selectExpr(*columns))
+
+
+def test_small_deltas_are_folded_and_the_full_copy_is_rewritten_only_at_its_share(table, tmp_path):
+    table.max_deltas, table.retention.grace_seconds = 3, 0
+    table.replace(many(table, 0, 20_000).union(rows(table, doomed=-1)))
+    table.upsert(many(table, 20_000, 22_000))
+    full, medium = table.snapshot().writes
+    table.delete(rows(table, doomed=-1))
+    for number in range(7):
+        table.upsert(rows(table, **{f"k{number % 2}": -number - 1}), notes={"last": number})
+        assert table.snapshot().writes[:2] == [full, medium] and len(list(tmp_path.iterdir())) <= 4
+    assert_same_rows(table.read().where("value < 0"), [("k0", -7), ("k1", -6)])
+
+    table.upsert(many(table, 22_000, 26_000))
+    version = table.version()
+    table.upsert(rows(table, k0=-8))
+    current = table.snapshot()
+    assert len(current.writes) == 2 and current.notes == {"last": 6} and current.read().count() == 26_002
+    assert_same_rows(current.changes_since(version), [("k0", ("k0", -7), ("k0", -8))])
+    assert current.changes_since(full.version) is None
+
+
+def test_a_year_of_cycles_rewrites_each_row_only_a_few_times():
+    sizes, rewritten = [], 0
+    for _ in range(500_000):
+        if len(sizes) >= 16:
+            count = n_to_fold(sizes)
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        sizes.append(1)
+    assert len(sizes) <= 16 and rewritten < 12 * sum(sizes)
+
+
+def test_an_upsert_without_rows_writes_nothing_but_its_notes(table, tmp_path):
+    assert table.upsert(rows(table)).isEmpty() and not list(tmp_path.iterdir())
+    table.upsert(rows(table), notes={"a": 1})
+    table.upsert(rows(table, x=1), notes={"b": 2})
+    before = table.snapshot()
+    table.annotate({"a": 3})
+    assert (before.notes, table.snapshot().notes) == ({"a": 1, "b": 2}, {"a": 3, "b": 2})
+    assert_same_rows(table.read(), [("x", 1)])
+
+
+def test_folders_that_spark_wrote_by_itself_are_read(table):
+    rows(table, a=1, b=2).write.parquet(f"{table.path}/full=1")
+    rows(table, b=3).write.parquet(f"{table.path}/delta=2")
+    table.upsert(rows(table, c=4))
+    assert_same_rows(table.read(), [("a", 1), ("b", 3), ("c", 4)])
+
+
+def test_lookups_skip_most_row_groups(spark, cluster_like, tmp_path):
+    writer = KeyedTable(cluster_like, str(tmp_path), SCHEMA)
+    writer.layout = replace(writer.layout, row_group_bytes=16 << 10)
+    writer.replace(many(writer, 0, 400_000))
+    files = [pq.read_table(path)["id"].to_pylist() for path in sorted(tmp_path.glob("*/*.parquet"))]
+    assert len(files) > 1 and sum(files, []) == sorted(sum(files, []))
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA)
+    table.upsert(many(table, 399_999, 400_001))
+    for n_keys in (1, 150):
+        found = table.read(among=many(table, 400_001 - n_keys, 400_001).select("id"))
+        assert rows_scanned(found) <= 500 * n_keys and found.count() == n_keys
+
+
+def test_only_rows_that_differ_count_as_changed(spark):
+    schema, nan = "id string, score double, items array<string>, counts map<string, int>", float("nan")
+    stored = [("same", nan, ["a", None], {"k": 1}), ("nulls", None, None, None), ("order", 1.0, ["a", "b"], None)]
+    stored += [("emptied", 1.0, None, None), ("map", 1.0, [], {"k": 1})]
+    fresh = [*stored[:2], ("order", 1.0, ["b", "a"], None), ("emptied", 1.0, [], None), ("map", 1.0, [], {"k": 2})]
+    changed = changed_rows(frame(spark, schema, [*fresh, ("new",)]), frame(spark, schema, stored))
+    assert_same_rows(changed.select("id"), zip(["order", "emptied", "map", "new"]))

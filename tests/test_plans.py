@@ -14,7 +14,8 @@ from docviews.jobs.sync import sync_catalog
 from docviews.operators.payloads import accepted_writes, judge_writes
 from docviews.operators.profile import frequent_values
 from docviews.operators.sizing import measured
-from docviews.search.postings import PostingsTable, corpus_texts, postings, term_vectors
+from docviews.search.inverted import PostingsTable
+from docviews.search.postings import corpus_texts, postings, term_vectors
 from docviews.search.stored import search_postings
 from docviews.storage import stage
 from tests.support.compare import plan_of

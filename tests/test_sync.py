@@ -9,41 +9,18 @@ import pytest
 
 from docviews.catalog.deletions import purge_deleted
 from docviews.catalog.schemas import TEXT_FIELDS
-from docviews.catalog.service import open_sync
-from docviews.catalog.views import GENRES, MOVIES, PERSONS, VIEWS
+from docviews.catalog.views import GENRES, MOVIES, PERSONS
 from docviews.operators.validation import RejectedRecordError
 from docviews.plans import policies
 from docviews.plans.sync import replay_quarantined
 from docviews.retry import Backoff
-from docviews.search.postings import ANY_TERM, PostingsTable
+from docviews.search.inverted import PostingsTable, statistics_of
 from docviews.sinks.positions import PositionStore
 from docviews.streaming.notices import NoticeSync
 from tests.support.compare import assert_same_rows
 from tests.support.folders import day, frame, write_folder
-from tests.support.small_catalog import by_id, small_tables
-
-
-class Site:
-    """An editable source; each ``sync()`` is a new process that knows only what is in storage."""
-
-    def __init__(self, spark, home):
-        self.spark, self.home, self.rows = spark, home, small_tables()
-
-    def sync(self, *views, **options):
-        source = write_folder(self.home / "source", **self.rows).path
-        return open_sync(self.spark, source, f"{self.home}/state", f"{self.home}/indexes", views or VIEWS, **options)
-
-    def touch(self, table, id_, moment):
-        self.rows[table] = [(*row[:-1], moment) if row[0] == id_ else row for row in self.rows[table]]
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
-def stop(*_):
-    raise InterruptedError
+from tests.support.site import stop
+from tests.support.small_catalog import by_id
 
 
 def test_cycles_follow_inserts_updates_and_link_edits_like_a_full_build(site):
@@ -62,7 +39,7 @@ def test_cycles_follow_inserts_updates_and_link_edits_like_a_full_build(site):
     assert by_id(written["persons"])["p3"]["film_ids"] == ["f1"]
 
 
-def test_an_idle_cycle_rewrites_only_what_ties_with_its_positions(site):
+def test_an_idle_cycle_rebuilds_only_what_ties_with_its_positions(site):
     first = by_id(site.sync(GENRES).run_cycle()["genres"])
     sync = site.sync(GENRES)
     assert by_id(sync.run_cycle()["genres"]).keys() == {"g1", "g3"}
@@ -126,7 +103,7 @@ def test_a_service_keeps_a_bounded_number_of_folders(site):
     for table in tables:
         table.max_deltas, table.retention.grace_seconds = 2, 0
     for number in range(8, 15):
-        site.touch("genre", "g1", day(number))
+        site.rows["genre"][:2] = [("g1", f"Name {number}", None, day(number)), ("g2", None, None, day(number))]
         write_folder(site.home / "source", **site.rows)
         sync.run_cycle()
         assert all(len(list(Path(table.path).iterdir())) <= 3 for table in tables)
@@ -163,11 +140,11 @@ def test_every_writing_mode_waits_out_lost_connections_and_no_other_error(site,
 def test_a_purge_reaches_a_deleted_director_and_is_idle_the_second_time(site, spark):
     site.rows["person_film_work"].append(("f2", "p4", "director"))
     postings = PostingsTable(spark, f"{site.home}/postings", {"persons": ["name"]})
-    site.sync(subscribers=[postings.follow]).run_cycle()
+    site.sync(followers=[postings]).run_cycle()
     site.rows["person"].pop()
     site.rows["film_work"].pop()
-    sync = site.sync()
-    report = purge_deleted(sync.source.tables(), sync.indexes, [postings.forget])
+    sync = site.sync(followers=[postings])
+    report = purge_deleted(sync.source.tables(), sync.indexes)
     expected = [("p4", "deleted", None), ("f4", "deleted", None), ("f2", "replaced", 0), ("g1", "replaced", 1)]
     assert_same_rows(report.select("id", "outcome", "n_links"), expected)
     assert by_id(sync.indexes[2].documents.read()).keys() == {"p1", "p2", "p3"}
@@ -273,14 +250,16 @@ def test_polling_pauses_between_cycles_and_waits_out_lost_connections(site, monk
 def test_postings_that_follow_a_sync_equal_a_fresh_build(site, spark):
     fields = {"genres": TEXT_FIELDS["genres"]}
     postings = PostingsTable(spark, f"{site.home}/postings", fields)
-    site.sync(GENRES, subscribers=[postings.follow]).run_cycle()
+    site.sync(GENRES, followers=[postings]).run_cycle()
     site.rows["genre"][0] = ("g1", "Action actions", "loud", day(9))
-    sync = site.sync(GENRES, subscribers=[postings.follow])
+    sync = site.sync(GENRES, followers=[postings])
     sync.run_cycle()
     fresh = PostingsTable(spark, f"{site.home}/fresh", fields).build({"genres": sync.indexes[0].documents.read()})
     assert_same_rows(postings.read(), fresh)
-    expected = [("action", 2, [0, 1]), (ANY_TERM, 2, None), ("loud", 1, [0]), (ANY_TERM, 1, None)]
-    assert_same_rows(postings.read().where("id = 'g1'").select("term", "tf", "positions"), expected)
+    expected = [("action", 2, 2, [0, 1]), ("loud", 1, 1, [0])]
+    assert_same_rows(postings.read().where("id = 'g1'").select("term", "tf", "length", "positions"), expected)
+    statistics = [("genres", "name", 3, 4 / 3), ("genres", "description", 1, 1.0)]
+    assert_same_rows(statistics_of(postings.snapshot()), statistics)
 
 
 def test_positions_round_trip_to_the_microsecond_and_keep_other_keys(spark, tmp_path):
@@ -291,11 +270,11 @@ def test_positions_round_trip_to_the_microsecond_and_keep_other_keys(spark, tmp_
     assert PositionStore(spark, str(tmp_path)).load() == {"a": moment, "it's\\${env:HOME}": None, "b": day(4)}
 
 
-@pytest.mark.parametrize("content", [b"", b"not parquet"])
-def test_corrupt_positions_cause_a_reload_and_are_then_readable_again(site, content):
+@pytest.mark.parametrize(("name", "content"), [("*.parquet", b""), ("*.parquet", b"not parquet"), ("_SUCCESS", b"{")])
+def test_corrupt_positions_cause_a_reload_and_are_then_readable_again(site, name, content):
     site.sync(GENRES).run_cycle()
     # The damage is made up for the test.
-    for path in site.home.glob("state/*/*.parquet"):
+    for path in site.home.glob(f"state/*/{name}"):
         path.write_bytes(content)
     sync = site.sync(GENRES)
     assert sync.run_cycle()["genres"].count() == 3
