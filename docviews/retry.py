@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -26,12 +25,18 @@ class Backoff:
     attempts: int | None = None
     sleep: Callable[[float], None] = time.sleep
 
+    def waits(self) -> Iterator[float]:
+        """The waits between successive attempts, without end."""
+        wait = self.first_wait
+        while True:
+            yield wait
+            wait = min(2 * wait, self.longest_wait)
+
     def run(
         self, action: Callable[[], Result], is_transient: Callable[[Exception], bool] = is_connection_error
     ) -> Result:
         """Repeat an action until it succeeds or fails for a reason that is not transient."""
-        wait = self.first_wait
-        for attempt in itertools.count(1):
+        for attempt, wait in enumerate(self.waits(), 1):
             try:
                 return action()
             except Exception as error:
@@ -39,4 +44,3 @@ class Backoff:
                     raise
                 logging.getLogger(__name__).warning("Connection lost on attempt %d; waiting %.1f s.", attempt, wait)
             self.sleep(wait)
-            wait = min(2 * wait, self.longest_wait)

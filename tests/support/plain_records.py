@@ -154,6 +154,20 @@ def enforce_strict_schema(dataset: Dataset):
     return [write[:4] for write in judged_writes(dataset, *DOCUMENTS)]
 
 
+def relay_writes(dataset: Dataset):
+    ids = {record_id: body and body.get("id") for record_id, _, body in messages(dataset, *DOCUMENTS)}
+    writes = [(*write[:3], ids[write[0]]) for write in judged_writes(dataset, *DOCUMENTS)]
+    held = {(kind, id_): record_id for record_id, kind, verdict, id_ in writes if verdict == "ok"}
+    for record_id, kind, verdict, id_ in writes:
+        n_answers = 1 if record_id % 7 else 2
+        if verdict in ("bad_json", "bad_id"):
+            yield record_id, kind, None, "unsent", verdict, 0
+        elif verdict != "ok":
+            yield record_id, kind, id_, "refused", verdict, n_answers
+        else:
+            yield record_id, kind, id_, "current" if held[kind, id_] == record_id else "superseded", None, n_answers
+
+
 def upsert_documents(dataset: Dataset):
     index = {movie["id"]: movie | {"record_id": None} for movie in dataset.rows("stored_movies")}
     index |= {movie["id"]: movie | {"record_id": record_id} for record_id, movie in accepted(dataset, "movies")}

@@ -1,4 +1,4 @@
-"""Bulk files, chunked delivery and retries."""
+"""Bulk files, chunked delivery, answers item by item, and retries."""
 
 import io
 import json
@@ -7,13 +7,16 @@ import urllib.error
 
 import pytest
 
+from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
 from docviews.retry import Backoff
 from docviews.sinks.bulk import bulk_actions, write_bulk_files
-from docviews.sinks.delivery import Chunk, FileReceiver, HttpReceiver, deliver, read_acknowledged
+from docviews.sinks.delivery import ACCEPTED, DEFERRED, REFUSED, Answer, Chunk, Item, RefusedError, deliver, settle
+from docviews.sinks.receivers import FileReceiver, HttpReceiver, read_acknowledged, read_answers
+from docviews.sinks.relay import Relay
 from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
 
-CHUNK = Chunk("movies", "sender-0", 0, ["a"], ['{"index":{}}\n{"id":"a"}'])
+CHUNK = Chunk("movies", "sender-0", 0, [Item("a", '{"index":{}}\n{"id":"a"}')])
 
 
 def test_bulk_files_keep_each_action_with_its_body(spark, tmp_path):
@@ -99,3 +102,68 @@ def test_the_http_receiver_retries_only_what_may_pass(monkeypatch, answer, raise
             receiver(CHUNK)
     else:
         receiver(CHUNK)
+
+
+def test_the_http_receiver_answers_item_by_item(monkeypatch):
+    # The server's answers are made up for the test; nothing is sent.
+    results = [{"status": 201}, {"status": 429, "error": "full"}, {"status": 400, "error": {"type": "strict"}}]
+    reply = {"errors": True, "items": [{"index": each} for each in [*results, {"status": 409, "error": "older"}]]}
+    monkeypatch.setattr("urllib.request.urlopen", lambda *_, **__: io.StringIO(json.dumps(reply)))
+    answers = HttpReceiver("http://search.invalid")(Chunk("movies", "sender-0", 0, [Item("a", "", 5)] * 4))
+    assert answers == [(ACCEPTED, None), (DEFERRED, "full"), (REFUSED, '{"type": "strict"}'), (ACCEPTED, None)]
+
+
+def test_only_deferred_items_are_sent_again_after_waits_that_double():
+    sent, waits, final = [], [], {"bad": Answer(REFUSED, "no"), "late bad": Answer(REFUSED, "still no")}
+    busy_until = {"good": 0, "bad": 0, "late bad": 1, "slow": 8}
+
+    def receiver(chunk):
+        sent.append([item.id for item in chunk.items])
+        now = final | {id_: Answer(DEFERRED) for id_, last in busy_until.items() if chunk.attempt <= last}
+        return [now.get(id_, Answer(ACCEPTED)) for id_ in sent[-1]]
+
+    chunk = Chunk("movies", "sender-0", 0, [Item(id_, "") for id_ in busy_until])
+    assert {item.id: answer for item, answer in settle(chunk, receiver, Backoff(sleep=waits.append))} == final
+    assert sent == [list(busy_until), ["late bad", "slow"], *[["slow"]] * 7]
+    assert waits == [0.2, 0.4, 0.8, 1.6, 3.2, 6.4, 10, 10]
+    with pytest.raises(TimeoutError, match="still defers 1"):
+        list(settle(chunk, receiver, Backoff(attempts=3, sleep=waits.append)))
+    with pytest.raises(ValueError, match="shorter"):
+        list(settle(chunk, lambda _: [Answer(ACCEPTED)], Backoff()))
+
+
+def test_a_refused_document_spares_its_chunk_and_is_held_until_it_is_accepted(spark, tmp_path):
+    def judge(chunk):
+        return [Answer(REFUSED, "negative") if ":-" in item.entry else Answer(ACCEPTED) for item in chunk.items]
+
+    files = FileReceiver(f"{tmp_path}/received", judge)
+    documents = spark.range(5).selectExpr("id", "id - 2 AS value")
+    with pytest.raises(RefusedError, match="negative"):
+        Relay(files, str(tmp_path), strict=True, senders=1).send_documents("numbers", documents)
+    assert_same_rows(read_acknowledged(spark, files.folder).select("id"), zip("234"))
+
+    relay = Relay(files, str(tmp_path), senders=1)
+    assert_same_rows(relay.send_documents("numbers", documents).read().select("id"), zip("01"))
+    held = relay.send_documents("numbers", spark.range(1).selectExpr("id", "id AS value"))
+    assert_same_rows(held.read().select("id", "reason"), [("1", "negative")])
+
+
+def test_relayed_writes_carry_their_order_and_are_quarantined_unchanged(spark, tmp_path):
+    def judge(chunk):
+        return [Answer(ACCEPTED if item.remark == "ok" else REFUSED, item.remark) for item in chunk.items]
+
+    # The payloads, broken ones included, are made up for the test.
+    turned_away = [(300, "b", "unknown_field", '{"id": "b",\r\n "x": 1}'), (301, None, "bad_id", '{"id": 1}')]
+    writes = [(n, "genres", f'{{"id": "hot",\n "name": "{n}"}}') for n in range(300)]
+    log = frame(spark, FOLDER_TABLES["raw_record"], writes + [(row[0], "genres", row[3]) for row in turned_away])
+    files = FileReceiver(f"{tmp_path}/received", judge)
+    held = Relay(files, str(tmp_path), senders=2).send_log(log, DOCUMENTS)
+    assert_same_rows(held.read().drop("index_name"), turned_away)
+
+    hot = read_answers(spark, files.folder).where("id = 'hot'").collect()
+    assert len(hot) == 300 and len({row.sender_id for row in hot}) == 2
+    for action, body in (map(json.loads, row.entry.split("\n")) for row in hot):
+        assert (action["index"]["version"], action["index"]["version_type"]) == (int(body["name"]), "external_gte")
+    for some, problem in [(log, "cannot be addressed"), (log.where("record_id < 301"), "unknown_field")]:
+        with pytest.raises(RefusedError, match=problem):
+            Relay(judge, str(tmp_path), strict=True).send_log(some, DOCUMENTS)
