@@ -5,112 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from docviews.catalog.deletions import purge_deleted
-from docviews.catalog.reports import read_indexes
-from docviews.catalog.schemas import FOLDER_TABLES, SOURCE_TABLES, TEXT_FIELDS
-from docviews.catalog.views import VIEWS
-from docviews.functions.ids import canonical_uuid
+from docviews import commands
+from docviews.catalog.schemas import DOCUMENTS
+from docviews.functions.text import TOKENIZERS
 from docviews.jobs import all_jobs
-from docviews.operators.rows import union_all
-from docviews.plans.index import Index, Subscriber
 from docviews.plans.policies import POLICIES
-from docviews.plans.sync import PAUSE, Sync, replay_quarantined
-from docviews.retry import Backoff
-from docviews.search.postings import PostingsTable
-from docviews.search.stored import search_postings
+from docviews.plans.sync import PAUSE
 from docviews.session import build_session
-from docviews.sinks.bulk import bulk_actions, write_bulk_files
-from docviews.sinks.delivery import HttpReceiver, deliver
-from docviews.sinks.positions import PositionStore
-from docviews.sources import DatabaseSource, FileSource, Source
-from docviews.sources.database import is_outage
-from docviews.storage import scratch_folder
-from docviews.streaming import runner
-from docviews.streaming.notices import NoticeSync
-
-# Database credentials come from the environment, which keeps them out of process listings.
-CREDENTIAL_VARIABLES = {"user": "DOCVIEWS_DB_USER", "password": "DOCVIEWS_DB_PASSWORD"}
-
-
-def sync(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one sync cycle, or with --forever keep polling."""
-    job = Sync(
-        _source(spark, args),
-        PositionStore(spark, args.state),
-        _indexes(spark, args, _postings(spark, args)),
-        args.lookback,
-        POLICIES[args.policy],
-    )
-    if args.forever:
-        job.poll(args.pause)
-    else:
-        next(job.cycles())
-
-
-def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the indexes by a full load, which clears deleted entities."""
-    documents = Sync(_source(spark, args), PositionStore(spark, args.state), _indexes(spark, args)).rebuild()
-    if postings := _postings(spark, args):
-        postings.build(documents)
-
-
-def replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Try the quarantined records again."""
-    replay_quarantined(_source(spark, args), _indexes(spark, args, _postings(spark, args)))
-
-
-def purge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the documents of deleted entities and rebuild those that mention them, without a full load."""
-    postings = _postings(spark, args)
-    source, indexes = _source(spark, args), _indexes(spark, args, postings)
-
-    def attempt() -> None:
-        with scratch_folder(spark) as scratch:
-            purge_deleted(source.bulk_tables(SOURCE_TABLES, scratch), indexes, [postings.forget] if postings else [])
-
-    Backoff().run(attempt, partial(is_outage, spark))
-
-
-def search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer saved full-text and phrase searches from a written inverted index."""
-    requests = spark.read.schema(FOLDER_TABLES["search_request"]).parquet(args.requests)
-    with scratch_folder(spark):
-        _hand_over(search_postings(_postings(spark, args), requests), args.to)
-
-
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Sync from a folder of change notices: those that are there, or with --forever all to come."""
-    notices = spark.readStream.schema(FOLDER_TABLES["change_feed"]).parquet(args.notices)
-    source = _source(spark, args)
-    if isinstance(source, DatabaseSource):
-        # Other text matches no row, and comparing it with a UUID column would fail every retry of the batch.
-        notices = notices.where(f"id = {canonical_uuid('id')}")
-    handler = NoticeSync(source, _indexes(spark, args, _postings(spark, args)))
-    runner.start(notices, handler, args.progress, args.pause if args.forever else None).awaitTermination()
-
-
-def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the source tables into a new folder."""
-    _source(spark, args).land(SOURCE_TABLES, args.to, args.since)
-
-
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the indexes into a new folder as newline-delimited JSON."""
-    documents = read_indexes([Index(spark, view, args.indexes) for view in VIEWS])
-    write_bulk_files(union_all(bulk_actions(rows, name) for name, rows in documents.items()), args.to)
-
-
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the ready-made jobs on a data folder."""
-    with scratch_folder(spark):
-        _hand_over(all_jobs()[args.job](spark, args.data), args.to)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -121,34 +27,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    if not args.source.startswith("jdbc:"):
-        return FileSource(spark, args.source, SOURCE_TABLES, args.format)
-    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return DatabaseSource(spark, args.source, SOURCE_TABLES, args.db_schema, args.connections, credentials)
-
-
-def _postings(spark: SparkSession, args: argparse.Namespace) -> PostingsTable | None:
-    return PostingsTable(spark, args.postings, TEXT_FIELDS) if args.postings else None
-
-
-def _hand_over(result: DataFrame, folder: str | None) -> None:
-    if folder:
-        result.write.parquet(folder)
-    else:
-        result.show()
-
-
-def _indexes(spark: SparkSession, args: argparse.Namespace, postings: PostingsTable | None = None) -> list[Index]:
-    def send(index_name: str, documents: DataFrame) -> None:
-        deliver(bulk_actions(documents, index_name), HttpReceiver(args.send_to), senders=args.senders)
-
-    subscribers: list[Subscriber] = [send] if args.send_to else []
-    if postings:
-        subscribers.append(postings.follow)
-    return [Index(spark, view, args.indexes, args.strict, subscribers) for view in VIEWS]
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -159,47 +37,65 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, indexes, writing, state, looping = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, indexes, sending, writing, state, looping = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help="folder of table files, or a JDBC URL")
     source.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="of the table files")
     source.add_argument("--db-schema", help="database schema that holds the tables")
+    source.add_argument("--work-schema", help="database schema for short-lived key tables, which spare table scans")
     source.add_argument("--connections", type=int, default=8, help="parallel database reads per table")
     indexes.add_argument("--indexes", required=True, help="folder of the indexes and their quarantines")
-    writing.add_argument("--strict", action="store_true", help="fail on a rejected record instead of quarantining it")
+    sending.add_argument("--strict", action="store_true", help="fail on a rejected record instead of quarantining it")
+    sending.add_argument("--senders", type=int, default=8, help="parallel connections to the search server per index")
     writing.add_argument("--postings", help="folder of an inverted index to keep in step")
+    writing.add_argument("--log", help="folder of a change log to keep in step")
     writing.add_argument("--send-to", metavar="URL", help="search server that also receives the documents")
-    writing.add_argument("--senders", type=int, default=8, help="parallel connections to it per index")
     state.add_argument("--state", required=True, help="folder of the saved positions")
     looping.add_argument("--forever", action="store_true", help="keep running")
     looping.add_argument("--pause", type=_seconds, default=PAUSE, help="seconds between cycles (default 60)")
+    updating = (source, indexes, writing, sending)
 
     parser = argparse.ArgumentParser(prog="docviews", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, parents=parents, help=command.__doc__, description=command.__doc__)
+        sub = choices.add_parser(command.__name__, parents=parents, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         return sub
 
-    sub = add(sync, source, indexes, state, writing, looping)
+    sub = add(commands.sync, *updating, state, looping)
     sub.add_argument("--lookback", type=_seconds, default=timedelta(0), help="seconds to reach back for late commits")
     sub.add_argument("--policy", choices=POLICIES, default="high", help="how far positions advance")
-    add(rebuild, source, indexes, state, writing)
-    add(replay, source, indexes, writing)
-    add(purge, source, indexes, writing)
-    sub = add(search)
+    sub = add(commands.stream, *updating, looping)
+    sub.add_argument("--notices", required=True, help="folder in which Parquet files of notices arrive")
+    sub.add_argument("--progress", required=True, help="folder of the stream's recorded progress")
+    add(commands.rebuild, *updating, state)
+    add(commands.replay, *updating)
+    add(commands.purge, *updating)
+    add(commands.migrate, *updating)
+    sub = add(commands.reindex, indexes)
+    sub.add_argument("--postings", required=True, help="folder of the inverted index")
+    sub.add_argument("--tokenizer", choices=TOKENIZERS, help="how texts are cut into words (default: as before)")
+    sub = add(commands.replicate, indexes)
+    sub.add_argument("--log", required=True, help="folder of the change log")
+    sub.add_argument("--to", required=True, help="folder of the copy")
+    sub.add_argument("--from-cycle", type=int, help="first cycle that the copy lacks (default: where it left off)")
+    sub = add(commands.relay, sending)
+    sub.add_argument("--writes", required=True, help="Parquet table of record_id, kind and payload")
+    sub.add_argument("--send-to", required=True, metavar="URL", help="search server")
+    sub.add_argument("--quarantine", required=True, help="folder for the writes that are not taken")
+    sub = add(commands.search)
     sub.add_argument("--postings", required=True, help="folder of the inverted index")
     sub.add_argument("--requests", required=True, help="Parquet table of saved searches")
     sub.add_argument("--to", help="new folder for the hits; without it, the first rows are shown")
-    sub = add(stream, source, indexes, writing, looping)
-    sub.add_argument("--notices", required=True, help="folder in which Parquet files of notices arrive")
-    sub.add_argument("--progress", required=True, help="folder of the stream's recorded progress")
-    sub = add(snapshot, source)
+    sub = add(commands.get, indexes)
+    sub.add_argument("index", choices=DOCUMENTS)
+    sub.add_argument("ids", nargs="+", metavar="ID")
+    sub = add(commands.snapshot, source)
     sub.add_argument("--to", required=True, help="new folder")
     sub.add_argument("--since", type=_instant, help="copy only the entities edited from this ISO time on")
-    add(export, indexes).add_argument("--to", required=True, help="new folder")
+    add(commands.export, indexes).add_argument("--to", required=True, help="new folder")
 
-    jobs = add(run).add_subparsers(dest="job", required=True, metavar="JOB")
+    jobs = add(commands.run).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         sub = jobs.add_parser(name, help=inspect.getdoc(job).splitlines()[0].replace("%", "%%"))
         sub.add_argument("--data", required=True, help="data folder")

@@ -1,5 +1,7 @@
 """The command line, end to end on a small catalogue."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from docviews import Index
 from docviews.catalog.schemas import SOURCE_TABLES
 from docviews.catalog.views import MOVIES
 from docviews.cli import main
-from docviews.search.postings import PostingsTable
+from docviews.search.inverted import PostingsTable
 from tests.support.database import Database
 from tests.support.folders import day, write_folder, write_table
 from tests.support.small_catalog import by_id, small_tables
@@ -61,8 +63,8 @@ def test_a_stream_from_a_database_stores_nothing_until_the_receiver_accepts(spar
     notices = [(1, "film_work", film, None, day(9)), (2, "film_work", "not a uuid", None, day(9))]
     write_table(tmp_path / "notices" / "0.parquet", "change_feed", notices)
     movies = Index(spark, MOVIES, f"{tmp_path}/indexes").documents
-    command = f"""stream --source {database.url} --db-schema content --connections 1 --indexes ~/indexes
-        --notices ~/notices --progress ~/progress --send-to file://~ --senders 1"""
+    command = f"""stream --source {database.url} --db-schema content --work-schema scratch --connections 1
+        --indexes ~/indexes --notices ~/notices --progress ~/progress --send-to file://~ --senders 1"""
 
     # A file stands in for the search server; its answers are made up for the test.
     (tmp_path / "_bulk").write_text('{"errors": true, "items": [{"index": {"_id": "x", "error": "disk full"}}]}')
@@ -74,6 +76,33 @@ def test_a_stream_from_a_database_stores_nothing_until_the_receiver_accepts(spar
     assert by_id(movies.read()).keys() == {film}
 
 
+def test_later_commands_keep_a_new_schema_and_tokenizer_and_a_replica_gets_the_changes(spark, tmp_path, run, capsys):
+    tables, targets = small_tables(), "--source ~/source --indexes ~/indexes --log ~/log"
+    write_folder(tmp_path / "source", **tables)
+    run(f"sync {targets} --state ~/state")
+    run("replicate --indexes ~/indexes --log ~/log --to ~/replica")
+    run("reindex --indexes ~/indexes --postings ~/postings --tokenizer unicode")
+    run(f"migrate {targets} --postings ~/postings")
+    tables["film_work"].append({"id": "f5", "title": "東京", "modified": day(9)})
+    write_folder(tmp_path / "source", **tables)
+    run(f"sync {targets} --state ~/state --postings ~/postings")
+    run("replicate --indexes ~/indexes --log ~/log --to ~/replica")
+
+    run("get --indexes ~/replica movies f1 f5 absent")
+    movies = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {movie["id"]: movie["directors"] for movie in movies} == {"f1": [{"id": "p3", "name": "Bo Chan"}], "f5": []}
+    assert PostingsTable(spark, f"{tmp_path}/postings", {}).read().where("term = '京'").first().id == "f5"
+
+
+def test_a_relay_quarantines_what_the_server_finds_malformed(spark, tmp_path, run):
+    write_table(tmp_path / "writes.parquet", "raw_record", [(1, "genres", '{"id": "a", "x": 1}'), (2, "genres", "{")])
+    # A file stands in for the search server; its answer is made up for the test.
+    (tmp_path / "_bulk").write_text('{"errors": true, "items": [{"index": {"status": 400, "error": "unknown x"}}]}')
+    run("relay --writes ~/writes.parquet --send-to file://~ --quarantine ~/held")
+    held = spark.read.parquet(f"{tmp_path}/held/writes").select("record_id", "reason")
+    assert dict(held.collect()) == {1: "unknown x", 2: "bad_json"}
+
+
 def test_a_job_runs_by_name(spark, tmp_path, run):
     write_folder(tmp_path / "data", **small_tables())
     run("run unlinked_entities --data ~/data --to ~/result")
