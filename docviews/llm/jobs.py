@@ -13,13 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docviews.llm import language, language_model, mixing, neighbours, packing, quality, token_counts
+from docviews.llm import language, language_model, mixing, neighbours, packing, pieces, quality, token_counts
+from docviews.llm.piece_model import PieceModel
 from docviews.llm.simhash import SimHash
 from docviews.llm.surrogates import Pseudonymiser
 from docviews.llm.tokenizer import TokenizerFile
 from docviews.storage import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SEQUENCE_LENGTH = 1024
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
@@ -118,3 +120,14 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability and perplexity of every document under a language model of four fifths of them."""
     return language_model.score_documents(read_table(spark, data_dir), ~in_fold(1, 5))
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode these again; their number and the digests of both."""
+    model = PieceModel.load(PIECE_MODEL)
+    return pieces.encode_documents(read_table(spark, data_dir), model).select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.expr("sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256"),
+        F.sha2(pieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
