@@ -2,7 +2,7 @@
 
 Three tables hold whole arrays in each row. *Blocks* are the tokenised documents. *Pair shards* divide
 the distinct pairs by a hash of both words, so that a frequent word is spread over all of them. *Word
-shards* divide the distinct words. Each shard keeps routes back to the rows that use its keys.
+shards* divide the distinct words. Each shard keeps a list of the blocks that use its keys.
 
 A token is a word with A to Z lower-cased, known by its 64-bit hash, or the end of a text. The end
 is also the context of the next text's first word, so every token is a context exactly once.
@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docviews.llm.arrays import mixed
-from docviews.llm.parcels import PARCELS, Inbox, Routes, pack, receive, sent, shard_of, stage_wide, unpack, wrap
+from docviews.llm.shards import ARRAYS, Columns, arrays_of, column_totals, pack, receive, send, shard_of, stage_wide
 from docviews.llm.texts import split_words, text_blocks, text_or_empty, word_hashes
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
-from docviews.storage import discard
 
 END = xxhash.xxh64_intdigest(b" ")
 
@@ -36,7 +35,12 @@ N_WAVES = 2
 
 # Of the training tokens or pairs: all, the distinct ones, and those seen once and twice.
 TALLIES = ["n_seen", "n_distinct", "n_once", "n_twice"]
-SHARD = f"counts ARRAY<BINARY>, routes ARRAY<BINARY>, parcels {PARCELS}, {' BIGINT, '.join(TALLIES)} BIGINT"
+PAIR_SHARD, WORD_SHARD = (
+    f"{name} {ARRAYS}, users {ARRAYS}, {' BIGINT, '.join(TALLIES)} BIGINT" for name in ("repeated", "vocabulary")
+)
+
+# A block tells a key's shard how often it has the key in training, and under which place it wants the answer.
+_USE = "shard BIGINT, block BIGINT, place INT, n INT, word BIGINT"
 
 
 class Block(NamedTuple):
@@ -49,29 +53,28 @@ class Block(NamedTuple):
     words: np.ndarray
     tokens: np.ndarray
 
-    def pairs(self, n_shards: int, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
-        """The shard, word and context of each distinct pair in the order of sending, and each token's pair."""
-        keys = self.tokens[chosen] * len(self.words) + np.roll(self.tokens, 1)[chosen]
+    def pairs(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word and context of each distinct pair among some tokens, and each token's pair."""
+        keys = np.roll(self.tokens, 1)[chosen] * len(self.words) + self.tokens[chosen]
         keys, pair_nos = np.unique(keys, return_inverse=True)
-        words, contexts = (self.words[places] for places in np.divmod(keys, len(self.words)))
-        shards = _pair_shards(words, contexts, n_shards)
-        order = np.argsort(shards, kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return shards[order], words[order], contexts[order], places[pair_nos]
+        return keys % len(self.words), keys // len(self.words), pair_nos
+
+    def training_tokens(self) -> np.ndarray:
+        """For each token, whether its document is one to learn from."""
+        return np.repeat(self.is_training, self.sizes)
 
 
 @dataclass(frozen=True)
 class BigramCounts:
     """The three tables, with the ``TALLIES`` of pairs and of words.
 
-    A pair shard's ``counts`` are the word, context and training count of each pair, where words are
-    places among the shard's own; ``repeated`` is the same for counts above 1. A word shard's ``counts``
-    are those of its words, and its ``parcels`` return them to the pair shards.
+    A pair shard's ``repeated`` are its words' hashes, and the word, context and count of each pair that
+    training has more than once. A word shard's ``vocabulary`` are the hashes and counts of its training
+    words. ``users`` are a block, a place in it and a key's number for each answer that a shard owes.
     """
 
     blocks: DataFrame
-    pairs: DataFrame
+    pair_waves: list[DataFrame]
     words: DataFrame
     n_shards: int
     pair_tallies: Row
@@ -79,7 +82,7 @@ class BigramCounts:
 
 
 def count_bigrams(docs: DataFrame, is_training: Column, block_tokens: int) -> BigramCounts:
-    """Count over the training rows; pairs and words that only other rows have are listed with the count 0.
+    """Count over the training rows, and note which counts the tokens of all rows need.
 
     A block ends with the document that fills ``block_tokens``, and a shard expects no more keys than that.
     """
@@ -87,24 +90,16 @@ def count_bigrams(docs: DataFrame, is_training: Column, block_tokens: int) -> Bi
     cut = spread(rows.toDF("doc_id", "is_training", "text")).mapInArrow(
         partial(_cut_blocks, block_tokens), "block ARRAY<BINARY>, n_tokens BIGINT"
     )
-    blocks = stage_wide(cut.withColumn("part", F.monotonically_increasing_id()))
+    blocks = stage_wide(cut.withColumn("shard", F.monotonically_increasing_id()))
     n_shards = column_totals(blocks, "n_tokens").n_tokens // block_tokens + 1
 
+    words = stage_wide(receive(send(blocks, partial(_words_used, n_shards), _USE), _count_words, WORD_SHARD))
     waves = []
     for wave in range(min(N_WAVES, n_shards)):
-        send = partial(_send_pairs, n_shards, wave)
-        posted = sent(blocks.select("part", "block").mapInArrow(send, f"part BIGINT, parcels {PARCELS}"))
-        waves.append(stage_wide(receive(posted, partial(_merge_pairs, n_shards), f"{SHARD}, repeated ARRAY<BINARY>")))
-    words = stage_wide(receive(sent(union_all(waves)), _merge_words, SHARD))
-    # The delivered hashes are half of the pair shards' size, and are not needed again.
-    pairs = stage_wide(union_all(waves).drop("parcels"))
-    discard(*waves)
-    return BigramCounts(blocks, pairs, words, n_shards, column_totals(pairs, *TALLIES), column_totals(words, *TALLIES))
-
-
-def column_totals(rows: DataFrame, *columns: str) -> Row:
-    """The sums of some columns; 0 if there are no rows."""
-    return rows.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in columns]).first()
+        used = send(blocks, partial(_pairs_used, n_shards, wave), f"{_USE}, context BIGINT")
+        waves.append(stage_wide(receive(used, _count_pairs, PAIR_SHARD)))
+    tallies = column_totals(union_all(waves), *TALLIES), column_totals(words, *TALLIES)
+    return BigramCounts(blocks, waves, words, n_shards, *tallies)
 
 
 def _cut_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,51 +121,52 @@ def _block_row(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({"block": [list(map(pack, Block(*about, *_distinct(hashes))))], "n_tokens": [len(hashes)]})
 
 
-def _send_pairs(n_shards: int, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels_type = pa.list_(pa.struct({"receiver": pa.int64(), "arrays": pa.list_(pa.binary())}))
-    for batch in batches:
-        for part, packed in zip(*batch.columns):
-            block = Block(*map(unpack, packed.as_py()))
-            hashes = block.words[block.tokens]
-            chosen = _pair_shards(hashes, np.roll(hashes, 1), n_shards) % N_WAVES == wave
-            shards, words, contexts, pair_nos = block.pairs(n_shards, chosen)
-            counts = np.bincount(pair_nos[np.repeat(block.is_training, block.sizes)[chosen]], minlength=len(shards))
-            parcels = pa.array([wrap(shards, words, contexts, counts)], parcels_type)
-            yield pa.record_batch({"part": [part.as_py()], "parcels": parcels})
-
-
-def _pair_shards(words: np.ndarray, contexts: np.ndarray, n_shards: int) -> np.ndarray:
-    """As the narrowest type, which sorts fastest."""
-    return shard_of(mixed(mixed(contexts, 0), words), n_shards).astype(np.min_scalar_type(n_shards))
-
-
-def _merge_pairs(n_shards: int, _: int, inboxes: dict[str, Inbox]) -> dict:
-    inbox = inboxes["parcels"]
-    hashes, places = _distinct(np.concatenate([*inbox.parts(0), *inbox.parts(1)]))
-    sent_words, sent_contexts = np.split(places, 2)
-    keys, places = np.unique(sent_words * len(hashes) + sent_contexts, return_inverse=True)
-    routes, counts = _routes_and_counts(inbox, places)
-    words, contexts = np.divmod(keys, len(hashes))
-    word_counts = np.bincount(words, counts, len(hashes)).astype(np.int64)
-    return {
-        "counts": [pack(column) for column in (words, contexts, counts)],
-        "repeated": [pack(column[counts > 1]) for column in (words, contexts, counts)],
-        "routes": routes.save(),
-        "parcels": wrap(shard_of(hashes, n_shards), hashes, word_counts),
-        **_tallies(counts),
-    }
-
-
-def _merge_words(_: int, inboxes: dict[str, Inbox]) -> dict:
-    inbox = inboxes["parcels"]
-    routes, counts = _routes_and_counts(inbox, _distinct(inbox.joined(0))[1])
-    return {"counts": [pack(counts)], "routes": routes.save(), "parcels": routes.replies(counts), **_tallies(counts)}
-
-
-def _routes_and_counts(inbox: Inbox, places: np.ndarray) -> tuple[Routes, np.ndarray]:
-    partial_counts = inbox.parts(-1)
-    routes = Routes(np.repeat(inbox.senders, list(map(len, partial_counts))), places)
-    return routes, routes.totals(np.concatenate(partial_counts))
+def _words_used(n_shards: int, row: Columns) -> Columns:
+    block = Block(*row["block"])
+    counts = np.bincount(block.tokens[block.training_tokens()], minlength=len(block.words))
+    return _uses(shard_of(block.words, n_shards), row["shard"], np.arange(len(counts)), counts, block.words)
+
+
+def _pairs_used(n_shards: int, wave: int, row: Columns) -> Columns:
+    """A pair's place is that of one of its tokens."""
+    block = Block(*row["block"])
+    hashes = block.words[block.tokens]
+    shards = shard_of(mixed(mixed(np.roll(hashes, 1), 0), hashes), n_shards)
+    chosen = np.flatnonzero(shards % N_WAVES == wave)
+    words, contexts, pair_nos = block.pairs(chosen)
+    places = np.empty(len(words), np.int64)
+    places[pair_nos] = chosen
+    counts = np.bincount(pair_nos[block.training_tokens()[chosen]], minlength=len(words))
+    uses = _uses(shards[places], row["shard"], places, counts, block.words[words])
+    return uses | {"context": block.words[contexts].view(np.int64)}
+
+
+def _uses(shards: np.ndarray, block_no: int, places: np.ndarray, counts: np.ndarray, words: np.ndarray) -> Columns:
+    blocks = np.full(len(shards), block_no)
+    return {"shard": shards, "block": blocks, "place": places, "n": counts, "word": words.view(np.int64)}
+
+
+def _count_words(_: Columns, uses: pa.Table) -> Columns:
+    blocks, places, n, words = arrays_of(uses, "block", "place", "n", "word")
+    hashes, word_nos = _distinct(words.view(np.uint64))
+    counts = np.bincount(word_nos, n).astype(np.int64)
+    is_known = counts > 0
+    users = [column[is_known[word_nos]] for column in (blocks, places, np.cumsum(is_known)[word_nos] - 1)]
+    return {"vocabulary": [hashes[is_known], counts[is_known]], "users": users, **_tallies(counts)}
+
+
+def _count_pairs(_: Columns, uses: pa.Table) -> Columns:
+    """Repeated pairs are numbered from 1. Of a pair seen once, only blocks that lack that token are told, under 0."""
+    blocks, places, n, words, contexts = arrays_of(uses, "block", "place", "n", "word", "context")
+    hashes, ends = _distinct(np.concatenate([words, contexts]).view(np.uint64))
+    keys, pair_nos = np.unique(ends[: len(n)] * len(hashes) + ends[len(n) :], return_inverse=True)
+    counts = np.bincount(pair_nos, n).astype(np.int64)
+    is_repeated = counts > 1
+    involved, ends = np.unique(np.divmod(keys[is_repeated], len(hashes)), return_inverse=True)
+    numbers = (np.cumsum(is_repeated) * is_repeated)[pair_nos]
+    users = [column[counts[pair_nos] > np.minimum(n, 1)] for column in (blocks, places, numbers)]
+    repeated = [hashes[involved], *ends.reshape(2, -1), counts[is_repeated]]
+    return {"repeated": repeated, "users": users, **_tallies(counts)}
 
 
 def _tallies(counts: np.ndarray) -> dict[str, int]:

@@ -4,40 +4,28 @@ Every word is the context of a Chinese restaurant, whose customers are the train
 follow it. Each table sends a customer to the parent restaurant that all contexts share, and that
 draws from a uniform base over the training vocabulary and one unknown word. Seatings are sampled by
 Gibbs, and a token's probability is its predictive probability averaged over the samples.
-
-Sampling is distributed as in Newman et al., "Distributed algorithms for topic models" (2009): in a
-sweep every pair shard reseats its own customers, given the restaurants' totals from the sweep
-before. The word shards then add up new totals and reseat the parent. A seating is recorded as its
-*joiners*, the customers that did not open a table; most pairs occur once and have none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 
-from docviews.llm.arrays import bounds_of
-from docviews.llm.bigram_counts import BigramCounts, Block, column_totals, count_bigrams
-from docviews.llm.parcels import PARCELS, Inbox, Routes, kept, pack, receive, sent, stage_wide, unpack, wrap
+from docviews.llm.arrays import as_lists, bounds_of
+from docviews.llm.bigram_counts import BigramCounts, Block, count_bigrams
+from docviews.llm.gibbs import OFFERS, PAIR_STATE, REPORTS, WORD_STATE, Parent, Sampler
 from docviews.llm.seating import Prior
+from docviews.llm.shards import Columns, arrays_of, column_totals, receive, send, stage_wide
 from docviews.operators.rows import union_all
 from docviews.storage import discard, dropping_shuffles
 
 SCORES = "doc_id: BIGINT, held_out: BOOLEAN, n_tokens: BIGINT, n_known: BIGINT, base_score: DOUBLE, score: DOUBLE"
 
 
-class Seating(NamedTuple):
-    """One state of the chain: its two staged tables, and the parent restaurant's totals."""
-
-    pairs: DataFrame
-    words: DataFrame
-    parent: Row
-
-
 def score_documents(
     docs: DataFrame,
     is_training: Column,
@@ -59,123 +47,61 @@ def score_documents(
     carried along, and repeated rows count and are scored each time. With no training row every token
     is the unknown word, whose probability is then 1. Scores do not depend on the partitioning.
 
-    Nothing is pruned, and only sums reach the client. Tasks need some 150 bytes per ``block_tokens``;
-    raise it as memory allows, since shuffled parcels grow with its square and so get cheaper.
+    Nothing is pruned, and only sums reach the client. Tasks need some 150 bytes per ``block_tokens``.
+    No exchange has more than two rows per token, whatever the number of blocks.
     """
     if n_samples < 1 or burn_in < 0:
         raise ValueError("At least one sample is needed, after no fewer than zero sweeps.")
     with dropping_shuffles(docs.sparkSession):
         counts = count_bigrams(docs, is_training, block_tokens)
         discounts = discounts or (_discount(counts.pair_tallies), _discount(counts.word_tallies))
-        sampler = Sampler(*(Prior(each, strength) for each in discounts), counts.word_tallies.n_distinct, seed)
-        samples = [_sweep(sampler, counts, 0, None)]
-        for sweep_no in range(1, burn_in + n_samples + 1):
-            samples.append(_sweep(sampler, counts, sweep_no, samples[-1]))
-            if len(samples) > n_samples:
-                oldest = samples.pop(0)
-                discard(oldest.pairs, oldest.words)
-        predictions = _predict(sampler, counts, samples)
-    discard(counts.pairs, counts.words, *(each.pairs for each in samples), *(each.words for each in samples))
-
-    add_up = partial(_score_block, counts.n_shards, counts.word_tallies)
-    scored = receive(kept(counts.blocks, "block").union(sent(predictions)), add_up, f"docs ARRAY<STRUCT<{SCORES}>>")
+        priors, training = [Prior(each, strength) for each in discounts], counts.word_tallies
+        sampler = Sampler(*priors, training.n_distinct, counts.n_shards, n_samples, seed)
+        pairs, words, parents = _run_chain(sampler, counts, burn_in + n_samples)
+
+    address = "shard BIGINT, place INT"
+    about_pairs = send(pairs, partial(_own_weights, sampler), f"{address}, own FLOAT")
+    about_words = send(words, partial(_word_values, sampler, parents), f"{address}, seen BIGINT, drawn ARRAY<FLOAT>")
+    answers = about_pairs.unionByName(about_words, allowMissingColumns=True)
+    add_up = partial(_score_block, sampler, parents, training)
+    scored = receive(answers, add_up, f"docs ARRAY<STRUCT<{SCORES}>>", counts.blocks)
     return scored.selectExpr("inline(docs)").selectExpr(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
-        f"{counts.word_tallies.n_seen}L AS train_tokens",
+        f"{training.n_seen}L AS train_tokens",
         "base_score",
         "score",
         "pow(10, -score / n_tokens) AS perplexity",
     )
 
 
-@dataclass(frozen=True)
-class Sampler:
-    """The steps of the chain. Random numbers depend on seed, sweep and shard, so a repeated task repeats its draws."""
-
-    context: Prior
-    parent: Prior
-    n_words: int
-    seed: int
-
-    def seat_contexts(self, sweep_no: int, parent: Row | None, shard: int, inboxes: dict[str, Inbox]) -> dict:
-        """Reseat a pair shard, and send its joiners by context and by dish to the word shards."""
-        words, contexts, customers = map(inboxes["repeated"].joined, range(3))
-        seen = inboxes["seen"].parts(0)
-        if parent is None:
-            tables = self.context.first_seating(customers)
-        else:
-            random = np.random.default_rng([self.seed, sweep_no, shard, 1])
-            context_tables, in_parent = self._per_word(np.concatenate(seen), inboxes["parcels"], parent)
-            # The parent's weights are drawn around its predictive probabilities, as its posterior has them.
-            evidence = self.parent.strength + parent.customers
-            weights = random.standard_gamma(in_parent * evidence) / evidence
-            rates = self.context.table_rates(context_tables, random)[contexts] * weights[words]
-            tables = self.context.reseat(customers, rates, random)
-
-        word_shards, joiners = np.repeat(inboxes["seen"].senders, list(map(len, seen))), customers - tables
-        sums = [np.bincount(places, joiners, len(word_shards)).astype(np.int64) for places in (contexts, words)]
-        return {"joiners": [pack(joiners)], "parcels": wrap(word_shards, *sums)}
-
-    def seat_parent(self, sweep_no: int, rate: float, shard: int, inboxes: dict[str, Inbox]) -> dict:
-        """Reseat a word shard's dishes in the parent, and return each word's totals to the pair shards."""
-        routes = Routes.load(inboxes["routes"].parcels[0])
-        joined_after, joined_at = (routes.totals(inboxes["parcels"].joined(n)) for n in range(2))
-        customers = inboxes["counts"].joined(0) - joined_at
-        random = np.random.default_rng([self.seed, sweep_no, shard, 2])
-        tables = self.parent.reseat(customers, np.full(len(customers), rate), random)
-        parcels = routes.replies(joined_after, joined_at, tables)
-        return {"customers": int(customers.sum()), "tables": int(tables.sum()), "parcels": parcels}
-
-    def _per_word(self, seen: np.ndarray, totals: Inbox, parent: Row) -> tuple[np.ndarray, np.ndarray]:
-        """For each word of a pair shard, the tables in its own restaurant and its probability in the parent."""
-        joined_after, joined_at, tables = map(totals.joined, range(3))
-        base = 1 / (self.n_words + 1)
-        in_parent = self.parent.predictive(seen - joined_at, tables, parent.customers, parent.tables, base)
-        return seen - joined_after, in_parent
-
-    def average(self, parents: list[Row], _: int, inboxes: dict[str, Inbox]) -> dict:
-        """Average a pair shard's predictive probabilities over the samples, and return them to the blocks."""
-        words, contexts, customers = map(inboxes["counts"].joined, range(3))
-        seen, total = inboxes["seen"].joined(0), 0.0
-        for n, parent in enumerate(parents):
-            context_tables, in_parent = self._per_word(seen, inboxes[f"totals {n}"], parent)
-            tables = customers.copy()
-            tables[customers > 1] -= inboxes[f"joiners {n}"].joined(0)
-            total += self.context.predictive(
-                customers, tables, seen[contexts], context_tables[contexts], in_parent[words]
-            )
-        log_means = np.log10(total / len(parents)).astype(np.float32)
-        return {"parcels": Routes.load(inboxes["routes"].parcels[0]).replies(log_means, seen[words])}
-
-
-def _sweep(sampler: Sampler, counts: BigramCounts, sweep_no: int, last: Seating | None) -> Seating:
-    """Reseat all context restaurants and then their parent; without a last seating, make the first."""
-    given = [kept(last.pairs, "joiners"), sent(last.words)] if last else []
-    pairs = receive(
-        union_all([kept(counts.pairs, "repeated"), sent(counts.words, topic="seen"), *given]),
-        partial(sampler.seat_contexts, sweep_no, last and last.parent),
-        f"joiners ARRAY<BINARY>, parcels {PARCELS}",
-    ).transform(stage_wide)
-    random = np.random.default_rng([sampler.seed, sweep_no])
-    rate = sampler.parent.table_rates(last.parent.tables if last else sampler.n_words, random) / (sampler.n_words + 1)
-    words = receive(
-        union_all([kept(counts.words, "counts"), kept(counts.words, "routes"), sent(pairs)]),
-        partial(sampler.seat_parent, sweep_no, rate),
-        f"customers BIGINT, tables BIGINT, parcels {PARCELS}",
-    ).transform(stage_wide)
-    return Seating(pairs, words, column_totals(words, "customers", "tables"))
-
-
-def _predict(sampler: Sampler, counts: BigramCounts, samples: list[Seating]) -> DataFrame:
-    """Parcels that give each block the log10 of the mean probability of its pairs, and their words' counts."""
-    parcels = [kept(counts.pairs, "counts"), kept(counts.pairs, "routes"), sent(counts.words, topic="seen")]
-    for n, sample in enumerate(samples):
-        parcels += [kept(sample.pairs, "joiners", f"joiners {n}"), sent(sample.words, topic=f"totals {n}")]
-    average = partial(sampler.average, [sample.parent for sample in samples])
-    return stage_wide(receive(union_all(parcels), average, f"parcels {PARCELS}"))
+def _run_chain(sampler: Sampler, counts: BigramCounts, n_sweeps: int) -> tuple[DataFrame, DataFrame, list[Parent]]:
+    """The pair and word shards with their users and their last seatings, and the parent's totals for those."""
+    all_pairs = union_all(counts.pair_waves)
+    pairs, words, parents = all_pairs.select("shard", "repeated"), counts.words.select("shard", "vocabulary"), []
+    for sweep_no in range(n_sweeps + 1):
+        last, mass = parents[-1] if parents else None, None
+        if last:
+            known = column_totals(send(words, partial(sampler.total_weight, last), "weight DOUBLE"), "weight")
+            mass = known.weight + sampler.unknown_weight(last)
+        offers = send(words if last else words.limit(0), partial(sampler.offer, last, mass), OFFERS)
+        seated = stage_wide(receive(offers, partial(sampler.seat_contexts, sweep_no), PAIR_STATE, pairs))
+
+        customers = counts.word_tallies.n_seen - column_totals(seated, "n_joiners").n_joiners
+        seat_parent = partial(sampler.seat_parent, sweep_no, sampler.rescaled_rate(last, mass, customers))
+        above = stage_wide(receive(send(seated, sampler.report, REPORTS), seat_parent, WORD_STATE, words))
+        parents.append(sampler.parent_after(sweep_no, customers, column_totals(above, "n_tables").n_tables))
+        discard(pairs, words)
+        pairs, words = seated, above
+
+    with_users = [
+        stage_wide(state.hint("merge").join(counted.select("shard", "users"), "shard"))
+        for state, counted in [(pairs, all_pairs), (words.drop("askers"), counts.words)]
+    ]
+    discard(pairs, words, counts.words, *counts.pair_waves)
+    return *with_users, parents[-sampler.n_samples :]
 
 
 def _discount(tallies: Row) -> float:
@@ -183,11 +109,40 @@ def _discount(tallies: Row) -> float:
     return min(max(tallies.n_once / max(tallies.n_once + 2 * tallies.n_twice, 1), 0.1), 0.95)
 
 
-def _score_block(n_shards: int, training: Row, _: int, inboxes: dict[str, Inbox]) -> dict:
-    block = Block(*map(unpack, inboxes["block"].parcels[0]))
-    pair_nos, starts = block.pairs(n_shards)[-1], bounds_of(block.sizes)[:-1]
-    log_means, seen = map(inboxes["parcels"].joined, range(2))
+def _own_weights(sampler: Sampler, shard: Columns) -> Columns:
+    """For each user of a pair, its customers less their discounted tables, averaged over the samples."""
+    customers, (blocks, places, pair_nos) = shard["repeated"][-1], shard["users"]
+    tables = customers - np.mean(shard["joiners"], axis=0)
+    own = np.append(1, customers) - sampler.context.discount * np.append(1, tables)
+    return {"shard": blocks, "place": places, "own": own.astype(np.float32)[pair_nos]}
+
+
+def _word_values(sampler: Sampler, parents: list[Parent], shard: Columns) -> Columns:
+    """For each user of a word, its count and the ``sampled_values``."""
+    blocks, places, word_nos = shard["users"]
+    values = sampler.sampled_values(shard["seatings"], parents)[word_nos]
+    drawn = as_lists(values.ravel(), np.full(len(values), values.shape[1]))
+    return {"shard": blocks, "place": places, "seen": shard["vocabulary"][1][word_nos], "drawn": drawn}
+
+
+def _score_block(sampler: Sampler, parents: list[Parent], training: Row, row: Columns, answers: pa.Table) -> Columns:
+    """A word without an answer is unknown. A pair without one has no customer but the one that the block may hold."""
+    block, prior = Block(*row["block"]), sampler.context
+    about_words, about_pairs = (answers.filter(answers[name].is_valid()) for name in ("seen", "own"))
+    unknown = sampler.sampled_values([np.zeros(1)] * 3 * len(parents), parents)
+    seen, drawn = np.zeros(len(block.words), np.int64), unknown.repeat(len(block.words), axis=0)
+    places, counts = arrays_of(about_words, "place", "seen")
+    seen[places], drawn[places] = counts, pc.list_flatten(about_words["drawn"]).to_numpy().reshape(-1, drawn.shape[1])
+
+    words, contexts, pair_nos = block.pairs()
+    own = float(np.float32(1 - prior.discount)) * np.bincount(pair_nos[block.training_tokens()], minlength=len(words))
+    places, weights = arrays_of(about_pairs, "place", "own")
+    own[pair_nos[places]] = weights
+    inherited = sum(drawn[contexts, 2 * n].astype(float) * drawn[words, 2 * n + 1] for n in range(len(parents)))
+    log_means = np.log10((own + inherited / len(parents)) / (prior.strength + seen[contexts]))
+
     base = np.log10((seen + 0.5) / (training.n_seen + 0.5 * (training.n_distinct + 1)))
-    sums = (np.add.reduceat(each[pair_nos], starts) for each in (np.sign(seen), base, log_means.astype(float)))
+    by_token = np.sign(seen)[block.tokens], base[block.tokens], log_means[pair_nos]
+    sums = (np.add.reduceat(each, bounds_of(block.sizes)[:-1]) for each in by_token)
     columns = [np.where(block.has_id, block.doc_ids, None), ~block.is_training, block.sizes, *sums]
     return {"docs": list(zip(*(column.tolist() for column in columns)))}

@@ -9,15 +9,18 @@ variate per restaurant in that rate (Buntine and Hutter, 2010), all dishes can b
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from docviews.llm.arrays import runs
+from docviews.llm.stirling import log_stirling_ratio, log_stirling_table
 
-# Up to this many customers the conditional is exact. Beyond, it is a binomial with its saddle-point moments.
-EXACT_CUSTOMERS = 256
+# Up to this many customers, it is quickest to weigh every number of tables. Beyond, a few are weighed.
+TABULATED_CUSTOMERS = 1024
 
 
 @dataclass(frozen=True)
@@ -41,43 +44,101 @@ class Prior:
         return np.rint(customers**self.discount).astype(np.int64)
 
     def reseat(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Draw the tables of each dish, given the rate of a new table: ``table_rates`` times the parent's weight."""
-        tables = np.minimum(customers, 1).astype(np.int64)
-        rates = np.maximum(rates, np.finfo(float).tiny)
-        few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
-        few = few[np.argsort(customers[few].astype(np.int16), kind="stable")]
-        for run in runs(customers[few]):
-            dishes, n = few[run], int(customers[few[run.start]])
-            weights = self._log_stirling[n, 1 : n + 1, None] + np.outer(np.arange(n), np.log(rates[dishes]))
+        """Draw each dish's tables from their exact conditional, given ``table_rates`` times the parent's weight."""
+        tables, log_rates = np.minimum(customers, 1).astype(np.int64), np.log(np.maximum(rates, np.finfo(float).tiny))
+        order = np.flatnonzero(customers > 1)
+        sizes = np.minimum(customers[order], TABULATED_CUSTOMERS + 1).astype(np.int16)
+        order, sizes = order[np.argsort(sizes, kind="stable")], np.sort(sizes)
+        for run in runs(sizes, np.cumsum(sizes) >> 18):
+            dishes, n = order[run], int(sizes[run.start])
+            if n > TABULATED_CUSTOMERS:
+                tables[dishes] = self._seat_crowds(customers[dishes], log_rates[dishes], random)
+                continue
+            weights = self._log_stirling[n, 1 : n + 1, None] + np.outer(np.arange(n), log_rates[dishes])
             mass = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
             tables[dishes] = 1 + (mass < random.random(len(dishes)) * mass[-1]).sum(axis=0)
-        many = np.flatnonzero(customers > EXACT_CUSTOMERS)
-        tables[many] = 1 + self._further_tables(customers[many] - 1.0, rates[many], random)
         return tables
 
     def table_rates(self, all_tables, random: np.random.Generator):
         """For each restaurant, the auxiliary variate that stands for its strength plus its discounted tables."""
         return self.discount * random.standard_gamma(self.strength / self.discount + all_tables)
 
+    def dish_weights(
+        self, customers: np.ndarray, tables: np.ndarray, rate: float, random: np.random.Generator
+    ) -> np.ndarray:
+        """Draw a restaurant's distribution over its dishes, up to a factor (Pitman and Yor, 1997, Proposition 21).
+
+        A dish has a gamma weight for its tables, and for those yet to be opened at ``rate`` a tempered
+        stable one. That is summed from parts so small that a plain stable variate is usually accepted.
+        """
+        weights, n_parts = random.standard_gamma(customers - self.discount * tables), math.ceil(rate / self.discount)
+        power, waiting = self.discount, np.repeat(np.arange(len(customers)), n_parts)
+        while len(waiting):
+            angle, (wait, limit) = random.uniform(0, np.pi, len(waiting)), random.exponential(size=(2, len(waiting)))
+            base = rate / power / n_parts / np.sin(angle) * (np.sin((1 - power) * angle) / wait) ** (1 - power)
+            stable = np.sin(power * angle) * base ** (1 / power)
+            weights += np.bincount(waiting, np.where(stable < limit, stable, 0), len(weights))
+            waiting = waiting[~(stable < limit)]
+        return weights
+
     @cached_property
     def _log_stirling(self) -> np.ndarray:
-        """By customers and tables: the next customer opens a table, or joins one with its discounted weight."""
-        table = np.full((EXACT_CUSTOMERS + 1,) * 2, -np.inf)
-        np.fill_diagonal(table, 0)
-        for n in range(1, EXACT_CUSTOMERS):
-            joining = table[n, 1 : n + 1] + np.log(n - self.discount * np.arange(1, n + 1))
-            table[n + 1, 1 : n + 1] = np.logaddexp(table[n, :n], joining)
-        return table
-
-    def _further_tables(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The tables that a crowd opens beside its first. The saddle point ``1 - gap`` is found by bisection."""
+        return log_stirling_table(TABULATED_CUSTOMERS, self.discount)
+
+    def _seat_crowds(self, customers: np.ndarray, log_rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The saddle point ``1 - gap``, found by bisection, shows where the weights peak. It only guides the draw."""
         low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
         for _ in range(64):
             log_gap = (low + high) / 2
-            seats_all = np.log(-np.expm1(log_gap)) + (self.discount - 1) * log_gap > np.log(customers) - np.log(rates)
+            seats_all = np.log(-np.expm1(log_gap)) + (self.discount - 1) * log_gap > np.log(customers) - log_rates
             low, high = np.where(seats_all, log_gap, low), np.where(seats_all, high, log_gap)
-        gap = np.exp(low)
-        mean = np.minimum(-rates * np.expm1(self.discount * low) / self.discount, customers)
-        shortfall = customers * gap / (1 - self.discount + self.discount * gap)
-        trials = np.rint(mean / np.clip(shortfall / mean, 0.001, 1)).clip(min=1)
-        return np.minimum(random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), customers)
+        gap, mean = np.exp(low), -np.exp(log_rates) * np.expm1(self.discount * low) / self.discount
+        variance = mean - customers * gap / (1 - self.discount + self.discount * gap)
+
+        def log_weights(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+            return log_stirling_ratio(customers[dishes], tables, self.discount) + tables * log_rates[dishes]
+
+        return draw_log_concave(log_weights, customers, mean, np.sqrt(np.maximum(variance, 0)), random)
+
+
+def draw_log_concave(
+    log_weights: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    most: np.ndarray,
+    peak: np.ndarray,
+    spread: np.ndarray,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """One exact draw from each of some log-concave distributions on 1 to ``most``, given a guess at its bulk.
+
+    Two chords through three points around the peak bound the weights: by their own lines outside these
+    points, and by a constant between them. Values are proposed under that bound and accepted or rejected.
+    """
+    cases, sides = np.arange(len(most)), np.array([[-1], [1]])
+    middle, reach = np.rint(np.minimum(peak, most)).astype(np.int64), np.rint(spread).astype(np.int64) + 1
+    at_middle, at_ends, unsure = np.zeros(len(most)), np.zeros((2, len(most))), cases
+    while len(unsure):
+        middle = np.clip(middle, 2, most - 1)
+        ends = np.clip(middle + sides * reach, 1, most)
+        found = log_weights(np.tile(unsure, 3), np.append(middle[unsure], ends[:, unsure])).reshape(3, -1)
+        at_middle[unsure], at_ends[:, unsure], has_tail = found[0], found[1:] - found[0], (ends > 1) & (ends < most)
+        # Where the weights do not yet fall towards a tail, the points move that way and further apart.
+        is_rising = has_tail & (at_ends > -0.1)
+        middle += (sides * is_rising).sum(axis=0) * ((reach + 1) // 2)
+        unsure = np.flatnonzero(is_rising.any(axis=0))
+        reach[unsure] += reach[unsure] // 8 + 1
+
+    slopes = at_ends / np.abs(ends - middle)
+    top, decay = np.maximum((-slopes[::-1] * np.abs(ends - middle)).max(axis=0), 0), np.where(has_tail, -slopes, 1)
+    tails = np.where(has_tail, np.exp(np.minimum(at_ends - top, 0) - decay) / -np.expm1(-decay), 0)
+    masses, drawn = np.cumsum([*tails, ends[1] - ends[0] + 1], axis=0), np.zeros(len(most), np.int64)
+    while len(cases):
+        part = (masses[:, cases] < random.random(len(cases)) * masses[2, cases]).sum(axis=0)
+        tail = np.minimum(part, 1), cases
+        steps = random.geometric(-np.expm1(-decay[tail]))
+        between = random.integers(*ends[:, cases], endpoint=True)
+        values = np.where(part == 2, between, ends[tail] + (2 * part - 1) * steps)
+        bounds = at_middle[cases] + np.where(part == 2, top[cases], at_ends[tail] - decay[tail] * steps)
+        drawn[cases] = np.clip(values, 1, most[cases])
+        is_under = log_weights(cases, drawn[cases]) > bounds - random.exponential(size=len(cases))
+        cases = cases[~(is_under & (drawn[cases] == values))]
+    return drawn

@@ -27,6 +27,13 @@ def prose(lang: str, n_words: int, seed: object = 0) -> str:
     return " ".join(random.Random(f"{lang} {seed}").choices(VOCABULARIES[lang].split(), k=n_words))
 
 
+def hashed(seed: int, *values: int) -> int:
+    """The operators' chained 64-bit hash, in plain numbers."""
+    for value in values:
+        seed = ((seed ^ seed >> 29) + value) * 0x9E3779B97F4A7C15 % 2**64
+    return seed
+
+
 def odd_rows() -> list[tuple]:
     """Plain documents, and nulls in every column, blank and very long texts, copies and repeated rows."""
     plain = [(n, prose(lang, 30 + n, n), lang, f"s{n % 4}", 0) for n, lang in enumerate([*VOCABULARIES] * 8)]

@@ -4,21 +4,24 @@ import itertools
 import math
 import zlib
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from docviews.llm import jobs
+from docviews.llm import bigram_counts, jobs, language_model
+from docviews.llm.gibbs import Sampler
 from docviews.llm.jobs_sql import UNIGRAM_SCORES
 from docviews.llm.language_model import score_documents
-from docviews.llm.parcels import pack, unpack
-from docviews.llm.seating import Prior
-from tests.llm.corpus import column, numbered, odd_rows
+from docviews.llm.seating import Prior, draw_log_concave
+from docviews.llm.shards import pack, receive, unpack
+from docviews.llm.stirling import log_stirling_ratio, log_stirling_table
+from tests.llm.corpus import column, hashed, numbered, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
 QUICK = {"burn_in": 0, "n_samples": 1}
@@ -52,21 +55,41 @@ def test_tables_are_drawn_by_the_weight_of_their_seatings(rate):
     assert np.bincount(drawn[:, 2], minlength=7) / len(drawn) == pytest.approx(weights / weights.sum(), abs=0.01)
 
 
-@pytest.mark.parametrize("rate", [1e-300, 0.01, 3.0, 40.0, 500.0, 1e9])
-def test_a_crowd_gets_nearly_the_tables_of_the_exact_conditional(monkeypatch, rate):
-    def draws():
-        return Prior(0.75, 1).reseat(np.full(4000, 600), np.full(4000, rate), np.random.default_rng(0))
+@pytest.mark.parametrize("discount", [0.1, 0.5, 0.75, 0.95])
+def test_single_stirling_numbers_match_the_table_and_keep_its_recurrence_far_beyond(discount):
+    def single(customers, tables):
+        return log_stirling_ratio(np.full(len(tables), customers), tables, discount) + math.lgamma(customers + 1)
 
-    approximate = draws()
-    monkeypatch.setattr("docviews.llm.seating.EXACT_CUSTOMERS", 600)
-    exact = draws()
-    assert approximate.mean() == pytest.approx(exact.mean(), abs=1.5)
-    assert approximate.std() == pytest.approx(exact.std(), rel=0.1, abs=0.1)
+    assert single(1100, np.arange(1, 1101)) == pytest.approx(log_stirling_table(1100, discount)[-1, 1:], abs=1e-6)
+    n, tables = 10**8, np.geomspace(2, 10**8 - 1, 40).astype(int)
+    seated_next = np.logaddexp(single(n, tables - 1), single(n, tables) + np.log(n - discount * tables))
+    assert single(n + 1, tables) == pytest.approx(seated_next, rel=0, abs=1e-4)
 
 
-def test_the_averaged_prediction_is_near_the_exact_posterior_and_sums_to_one(spark):
-    training, discount, strength = ["a b a b a b a a", "b a", "a"], 0.5, 1.0
-    pairs = Counter(pair for text in training for pair in itertools.pairwise(["$", *text.split(), "$"]))
+@pytest.mark.parametrize("rate", [1e-300, 0.01, 3.0, 40.0, 500.0, 1e5, 1e9])
+def test_a_crowd_gets_the_tables_of_the_exact_conditional(rate):
+    drawn = Prior(0.75, 1).reseat(np.full(1000, 1100), np.full(1000, rate), np.random.default_rng(0))
+    weights = log_stirling_table(1100, 0.75)[-1] + np.arange(1101) * math.log(rate)
+    exact = np.exp(weights - np.logaddexp.reduce(weights))
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=1101) / 1000 - exact)).max() < 0.05
+
+
+@pytest.mark.parametrize(("peak", "spread"), [(12, 3), (1, 0), (10, 5), (22, 1)])
+def test_a_wrong_guess_at_the_bulk_does_not_bias_the_draw(peak, spread):
+    exact = np.array([math.comb(39, k) * 0.3**k * 0.7 ** (39 - k) for k in range(40)])
+    guesses = (np.full(50_000, each) for each in (40, peak, spread))
+    drawn = draw_log_concave(lambda _, values: np.log(exact)[values - 1], *guesses, np.random.default_rng(0))
+    assert np.bincount(drawn - 1, minlength=40) / len(drawn) == pytest.approx(exact, abs=0.006)
+
+
+TRAINING, DISCOUNT, STRENGTH = ["a b a b a b a a", "b a", "a"], 0.5, 1.0
+PAIRS = Counter(pair for text in TRAINING for pair in itertools.pairwise(["$", *text.split(), "$"]))
+
+
+@cache
+def exact_posterior():
+    """The probability of each word after each other, summed over all seatings of the small training corpus."""
+    discount, strength, pairs = DISCOUNT, STRENGTH, PAIRS
 
     def restaurant(seating):
         """The probability of ``{dish: (customers, tables)}`` apart from the dishes, and its predictive rule."""
@@ -86,14 +109,60 @@ def test_the_averaged_prediction_is_near_the_exact_posterior_and_sums_to_one(spa
             weight *= 0.25 ** sum(above) * math.prod(each for each, _ in contexts.values())
             evidence += weight
             exact.update({(u, w): weight * contexts[u][1](w, parent(w, 0.25)) for u in "ab$" for w in "ab$"})
-
+    return {pair: weight / evidence for pair, weight in exact.items()}
+
+
+def chain_in_memory(n_sweeps):
+    """The prediction of each word after each other, for every sweep of the sampler's steps over two shards."""
+    prior, counts = Prior(DISCOUNT, STRENGTH), np.array([[PAIRS[u, w] for w in "ab$"] for u in "ab$"])
+    sampler, hashes = Sampler(prior, prior, 3, 2, 1, 0), [xxhash.xxh64_intdigest(each) for each in (b"a", b"b", b" ")]
+    pair_shards, word_shards = [], []
+    for n in (0, 1):
+        cells = [(u, w) for u, w in np.argwhere(counts > 1) if hashed(hashes[u], 0, hashes[w]) >> 63 == n]
+        u, w = np.array(sorted(cells, key=lambda cell: (hashes[cell[1]], hashes[cell[0]])), int).reshape(-1, 2).T
+        involved, ends = np.unique(np.uint64(hashes)[[w, u]], return_inverse=True)
+        pair_shards.append({"shard": n, "cells": (u, w), "repeated": [involved, *ends.reshape(2, -1), counts[u, w]]})
+        own = [word for word in np.argsort(np.uint64(hashes)) if hashes[word] >> 63 == n]
+        word_shards.append({"shard": n, "own": own, "vocabulary": [np.uint64(hashes)[own], counts.sum(axis=0)[own]]})
+
+    def exchange(senders, write, receivers, handle):
+        rows = write and pa.concat_tables(pa.table(write(shard)) for shard in senders)
+        for shard in receivers:
+            shard |= handle(shard, write and rows.filter(rows["shard"].to_numpy() == shard["shard"]))
+
+    parent = mass = None
+    for sweep_no in range(n_sweeps + 1):
+        offer, tables, values = parent and partial(sampler.offer, parent, mass), counts.copy(), np.zeros((3, 2))
+        exchange(word_shards, offer, pair_shards, partial(sampler.seat_contexts, sweep_no))
+        for shard in pair_shards:
+            tables[shard["cells"]] -= shard["joiners"][0]
+        rate = sampler.rescaled_rate(parent, mass, tables.sum())
+        exchange(pair_shards, sampler.report, word_shards, partial(sampler.seat_parent, sweep_no, rate))
+        parent = sampler.parent_after(sweep_no, tables.sum(), sum(shard["n_tables"] for shard in word_shards))
+        mass = sampler.unknown_weight(parent)
+        for shard in word_shards:
+            mass += sampler.total_weight(parent, shard)["weight"][0]
+            values[shard["own"]] = sampler.sampled_values(shard["seatings"], [parent])
+        yield (counts - DISCOUNT * tables + np.outer(*values.T)) / (STRENGTH + counts.sum(axis=1, keepdims=True))
+
+
+def averaged(predictions):
+    return dict(zip(itertools.product("ab$", repeat=2), np.mean(list(predictions), axis=0).ravel()))
+
+
+def test_a_long_chain_reaches_the_exact_posterior():
+    assert averaged(chain_in_memory(3000)) == pytest.approx(exact_posterior(), rel=0.03)
+
+
+def test_the_scores_are_those_of_that_chain_draw_for_draw_and_sum_to_one(spark):
+    expected = averaged(list(chain_in_memory(2 + 8))[-8:])
     probes = ["", "a", "b", "a a", "a b", "b a", "z", "z z", "a z", "z a", "b b", "b z", "z b"]
-    docs, is_training = numbered(spark, probes + training), F.col("doc_id") >= len(probes)
-    scored = score_documents(docs, is_training, 2, 8, strength, (discount, discount), block_tokens=30)
+    docs, is_training = numbered(spark, probes + TRAINING), F.col("doc_id") >= len(probes)
+    scored = score_documents(docs, is_training, 2, 8, STRENGTH, (DISCOUNT, DISCOUNT), block_tokens=30)
     p = {text: 10**score for text, score in zip(probes, column(scored, "score"))}
     for text in probes[:6]:
         steps = itertools.pairwise(["$", *text.split(), "$"])
-        assert p[text] == pytest.approx(math.prod(exact[step] / evidence for step in steps), rel=0.25)
+        assert p[text] == pytest.approx(math.prod(expected[step] for step in steps), rel=1e-5)
     # Ratios of these texts give a matrix that is similar to the transitions, and so the mass of all texts.
     onward = np.array([[p[f"{u} {w}"] / p[u] for w in "abz"] for u in "abz"])
     assert p[""] + [p[u] for u in "abz"] @ np.linalg.inv(np.eye(3) - onward).sum(axis=1) == pytest.approx(1, abs=1e-5)
@@ -116,6 +185,22 @@ def test_odd_rows_get_exact_counts_and_the_same_scores_in_any_partitioning(odd):
     assert all(1 < perplexity < math.inf for perplexity in first["perplexity"].to_pylist())
 
 
+def test_exchanged_rows_less_than_double_when_the_shards_double(spark, monkeypatch):
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return receive(rows, *arguments)
+
+    for module in (bigram_counts, language_model):
+        monkeypatch.setattr(module, "receive", counting)
+    docs, totals = numbered(spark, [prose("en", 19, n) for n in range(600)]), []
+    for n_shards in (20, 40):
+        sizes = []
+        score_documents(docs, F.lit(True), block_tokens=12_000 // n_shards, **QUICK)
+        totals.append(sum(sizes))
+        assert max(sizes) <= 2 * 12_000
+    assert totals[1] < 1.6 * totals[0]
+
+
 def test_without_training_rows_every_token_is_certain_and_no_rows_give_none(spark, empty):
     scored = score_documents(numbered(spark, ["a a", None]), F.lit(False), **QUICK)
     assert_same_rows(scored.select("n_tokens", "train_tokens", "base_score", "score"), [(3, 0, 0, 0), (1, 0, 0, 0)])
