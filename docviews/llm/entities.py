@@ -6,34 +6,13 @@ that differ only in case or separators are one *entity*, named by its kind and c
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from docviews.functions.literals import quoted, quoted_list
-from docviews.llm.expressions import let
-
-# Common given names, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): """alice amelia anna barbara camille carmen charlotte claire elena elizabeth emily emma
-        hannah isabel jane jennifer julia laura linda lucia margaret maria marie mary olivia patricia sarah
-        sofia sophie susan""".split(),
-    ("Latin", "male"): """alexander andreas antonio carlos charles daniel david edward george hans henry jacques
-        james javier john joseph juan klaus louis lucas michael miguel pablo paul peter pierre richard robert
-        thomas william""".split(),
-    ("Cyrillic", "female"): "анна дарья екатерина елена ирина мария наталья ольга светлана татьяна".split(),
-    ("Cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
-    ("Greek", "female"): "άννα ελένη κατερίνα μαρία σοφία".split(),
-    ("Greek", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος".split(),
-}
-
-# Forms of address that announce a name, in English, German, French, Spanish and Russian.
-TITLES = [
-    *("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof"),
-    *("Herr", "Frau"),
-    *("Monsieur", "Madame", "Mme", "Mlle"),
-    *("Señor", "Señora", "Sr", "Sra"),
-    *("Господин", "Госпожа", "господин", "госпожа"),
-]
+from docviews.functions.literals import quoted
+from docviews.llm import persons
+from docviews.llm.expressions import let, running_sums
+from docviews.llm.name_words import HAN_SURNAMES, HAN_TITLES
 
 # Kinds of street: after the name in English, joined to it in German, before it in French, Spanish and Russian.
 STREET_WORDS = {
@@ -48,6 +27,9 @@ STREET_PARTICLES = "de del des du la las los".split()
 # Words that announce a secret.
 SECRET_WORDS = "password passwd pwd secret token apikey api_key api-key accesskey access_key access-key".split()
 
+# Words that announce a payment card, whose number then need not be a valid one.
+CARD_WORDS = ["card number", "card no.", "credit card", "debit card", "visa", "mastercard", "amex"]
+
 # Words that announce a date of birth, in English, German, French, Spanish and Russian.
 BIRTH_WORDS = [
     *("born on", "born", "date of birth", "birth date", "dob"),
@@ -64,7 +46,7 @@ DATE_FORMATS = [
     *("d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"),
 ]
 
-GIVEN_NAME, SURNAME, BIRTH_DATE = "given_name", "surname", "birth_date"
+NAME, BIRTH_DATE = "name", "birth_date"
 
 # Scripts without case are written without blanks too, so their letters may touch a mention.
 START, END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
@@ -77,6 +59,7 @@ _LOWER, _BARE = "lower({})", "regexp_replace({}, '[^0-9A-Z]', '')"
 _STREET = {lang: f"(?:{'|'.join(words)})" for lang, words in STREET_WORDS.items()}
 _STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 _HOUSE = r"[1-9]\d{0,4}+[A-Da-d]?"
+_CARD = r"\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"
 _READINGS = ", ".join(f"try_to_date({{0}}, '{each}')" for each in DATE_FORMATS)
 
 
@@ -94,10 +77,16 @@ class Rule:
     in_prose: bool = False
 
 
+def luhn_sum(digits: str) -> str:
+    """The sum that is a multiple of 10 for a valid card number."""
+    term = "IF(place % 2 = 1, 2 * int(digit) % 10 + int(digit) DIV 5, int(digit))"
+    return f"aggregate(transform(split(reverse({digits}), ''), (digit, place) -> {term}), 0L, (a, b) -> a + b)"
+
+
 def _any_case(words: Sequence[str]) -> str:
     """A pattern for some words in any case, which turns most others away by their first two letters."""
     first, second = ("".join(sorted({word[place] for word in words})) for place in range(2))
-    return f"(?=[{first}{first.upper()}][{second}{second.upper()}])(?iu:{'|'.join(words)})"
+    return f"(?=[{first}{first.upper()}][{second}{second.upper()}])(?iu:{'|'.join(words).replace('.', '[.]')})"
 
 
 # Where several rules match at one place, the first wins.
@@ -116,6 +105,7 @@ RULES = [
     Rule("secret", r"[A-Z0-9]{16}", lead="AKIA", in_prose=True),
     Rule("secret", r"[A-Za-z0-9_-]{20,}+", lead="(?:gh[pousr]_|sk-|xox[abp]-)"),
     Rule("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
+    Rule("secret", r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{15,}\w", lead="(?:Bearer|Basic) ", in_prose=True),
     Rule("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", in_prose=True),
     Rule(
         BIRTH_DATE,
@@ -128,10 +118,25 @@ RULES = [
     Rule("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Rule("ipv6", rf"{_HEX}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{1,5}}:(?::{_HEX}){{1,5}})", canonical=_LOWER),
     Rule("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?", canonical=_BARE),
-    Rule("card", r"\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})", canonical=_BARE),
+    Rule("card", _CARD, lead=f"{_any_case(CARD_WORDS)}(?: is|:)? ", canonical=_BARE, in_prose=True),
+    # Sixteen digits in one piece are an account of some kind, unless they are part of a fraction.
+    Rule("card", r"(?<!\d[.,])\d{16}(?![.,]\d)"),
+    # Any other form could be a list of years or amounts, so it needs an issuer's first digits and its check digit.
+    Rule(
+        "card",
+        rf"(?<!\d\.)(?=[3-6]|2[2-7]){_CARD}",
+        canonical=let(f"IF({luhn_sum('digits')} % 10 = 0, digits, NULL)", digits=_BARE),
+    ),
     Rule("social_security", r"\d{3}-\d\d-\d{4}", canonical=_BARE),
     Rule("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+\d{1,3}[ .-]?)?", canonical=_BARE),
     Rule("phone", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,12}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", canonical=_BARE),
+    # National numbers of ten or eleven digits, with their trunk zero and the usual grouping.
+    Rule(
+        "phone",
+        r"[1-9](?:\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{3} \d{6}|(?: \d\d){4})(?! \d)",
+        lead=r"(?<!\d[ .,])0",
+        canonical=_BARE,
+    ),
     Rule(
         "street",
         rf"{_HOUSE},? (?:(?:{NAME_WORD} ){{1,3}}{_STREET['en']}|{_STREET['fr']} {_STREET_NAME})",
@@ -146,62 +151,50 @@ RULES = [
     ),
 ]
 
-NamePools = Mapping[tuple[str, str], Sequence[str]]
+_HAN_NAME = rf"[{HAN_SURNAMES}]\p{{IsHan}}{{0,2}}?(?={'|'.join(sum(HAN_TITLES.values(), []))})"
 
 
-class Detector:
-    """Expressions that cut a text into mentions and the gaps between them.
+def scan(text: str) -> str:
+    """A struct of what one pass of the patterns finds in a text, with places counted in bytes.
 
-    A person is a title or a listed given name before a capitalised word. Within a text, every word of
-    a person's name is a mention wherever it stands capitalised, so a later bare surname is found too.
+    ``coded`` lists ``(start, value, kind, canonical, style)`` for the mentions that their form gives away.
+    ``words`` lists the ``persons.Word.features`` of all capitalised words, if any of them may be a name.
     """
-
-    def __init__(self, given_names: NamePools = GIVEN_NAMES):
-        self.given_names = [name for pool in given_names.values() for name in pool]
-        if not all(name.isalpha() and name.islower() for name in self.given_names):
-            raise ValueError("Given names must be single words in lower case.")
-        given = f"(?:{'|'.join(name.capitalize() for name in self.given_names)})"
-        titled = rf"(?:{'|'.join(TITLES)})\.? ({NAME_WORD}(?:[ '’-]{NAME_WORD}){{0,2}})"
-        untitled = rf"((?:{given}[ -]){{1,3}}(?:\p{{Lu}}\. |\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?)"
-        self.person = rf"(?=[\p{{Lu}}г]){START}(?:{titled}|{untitled}){END}"
-        coded, worded = (
-            "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES if rule.in_prose == in_prose)
-            for in_prose in (False, True)
-        )
-        written = rf"(?!\s|{_PLAIN_WORD})(?:{coded})|{worded}"
-        self.without_names = f"{START}(?:{written}){END}"
-        self.with_names = f"{START}(?:{written}|{NAME_WORD}){END}"
-
-    def names(self, text: str) -> str:
-        """The distinct lower-case words of all persons' names in a text."""
-        persons = f"regexp_extract_all({text}, {quoted(self.person)}, 0)"
-        name = f"lower(regexp_replace(person, {quoted(self.person)}, '$1$2'))"
-        words = rf"regexp_extract_all({name}, {quoted(r'\p{LC}{2,}')}, 0)"
-        return f"array_distinct(flatten(transform({persons}, person -> {words})))"
-
-    def matches(self, text: str, names: str) -> str:
-        """The stretches of a text that may be mentions, given its ``names``."""
-        return self._by_names(names, f"regexp_extract_all({text}, {{}}, 0)")
-
-    def gaps(self, text: str, names: str) -> str:
-        """What lies before, between and after the ``matches``."""
-        return self._by_names(names, f"split({text}, {{}})")
-
-    def mention(self, match: str, names: str) -> str:
-        """A match as ``(kind, lead, value, canonical)``, or null if it is no name or possible date after all."""
-        cases = []
-        for rule in RULES:
-            whole = quoted(f"^({rule.lead})({rule.value})$")
-            lead, value = (f"regexp_extract({match}, {whole}, {group})" for group in (1, 2))
-            cases.append(f"WHEN {match} RLIKE {whole} THEN {_mention(quoted(rule.kind), lead, value, rule.canonical)}")
-        kind = f"IF(lower({match}) IN ({quoted_list(self.given_names)}), '{GIVEN_NAME}', '{SURNAME}')"
-        name = f"IF(array_contains({names}, lower({match})), {_mention(kind, quoted(''), match, _LOWER)}, NULL)"
-        return let("IF(parts.canonical IS NULL, NULL, parts)", parts=f"CASE {' '.join(cases)} ELSE {name} END")
-
-    def _by_names(self, names: str, call: str) -> str:
-        plain, named = (call.format(quoted(pattern)) for pattern in (self.without_names, self.with_names))
-        return f"IF(size({names}) = 0, {plain}, {named})"
-
-
-def _mention(kind: str, lead: str, value: str, canonical: str) -> str:
-    return f"named_struct('kind', {kind}, 'lead', {lead}, 'value', {value}, 'canonical', {canonical.format(value)})"
+    coded, worded = (
+        "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES if rule.in_prose == in_prose)
+        for in_prose in (False, True)
+    )
+    pattern = rf"{START}(?:((?!\s|{_PLAIN_WORD})(?:{coded}|{_HAN_NAME})|{worded})|({NAME_WORD})){END}"
+    # The text falls into threes: a gap, a match of a rule and a word, one of these two being empty.
+    marked = f"regexp_replace(replace({text}, '\x01', '\x02'), {quoted(pattern)}, '\x01$1\x01$2\x01')"
+    numbers = "filter(sequence(0, size(pieces) - 1, 3), n -> get(pieces, n + {}) != '')".format
+    gap = "IF(get(pieces, n - 1) != '' AND sizes[n] <= 16, pieces[n], NULL)"
+    word = persons.Word("pieces[n + 2]", "stops[n]", gap, "bytes")
+    words = f"IF(exists(word_nos, n -> {word.may_be_name()}), transform(word_nos, n -> {word.features()}), array())"
+    return let(
+        f"named_struct('coded', filter(found, mention -> mention.canonical IS NOT NULL), 'words', {words})",
+        bytes=f"binary({text})",
+        pieces=f"split({marked}, '\x01')",
+        sizes="transform(pieces, piece -> octet_length(piece))",
+        stops=running_sums("sizes"),
+        found=f"transform({numbers(1)}, n -> {_mention('pieces[n + 1]', 'stops[n]', 'pieces[n + 3]')})",
+        word_nos=numbers(2),
+    )
+
+
+def _mention(match: str, start: str, rest: str) -> str:
+    """A match under the first rule that fits it. A Chinese name takes its gender from the title in the rest."""
+
+    def described(kind: str, value: str, canonical: str, style: str = "''") -> str:
+        place = f"'start', {start} + octet_length({match}) - octet_length(value), 'value', value"
+        entity = f"'kind', '{kind}', 'canonical', {canonical.format('value')}, 'style', {style}"
+        return let(f"named_struct({place}, {entity})", value=value)
+
+    cases = []
+    for rule in RULES:
+        whole = quoted(rf"\A{rule.lead}({rule.value})\z")
+        value = f"regexp_extract({match}, {whole})"
+        cases.append(f"WHEN {match} RLIKE {whole} THEN {described(rule.kind, value, rule.canonical)}")
+    gender = f"IF({rest} RLIKE '^(?:{'|'.join(HAN_TITLES['female'])})', 'female', 'male')"
+    cases.append(f"WHEN {match} RLIKE '^[{HAN_SURNAMES}]' THEN {described(NAME, match, '{}', gender)}")
+    return f"CASE {' '.join(cases)} END"

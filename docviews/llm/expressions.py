@@ -13,3 +13,10 @@ def let(body: str, /, **values: str) -> str:
     for name, value in reversed(values.items()):
         body = arrays.let(value, name, body)
     return body
+
+
+def running_sums(values: str) -> str:
+    """The sums of a non-empty list up to each element. Doubling strides take n log n steps; appending takes n²."""
+    strides = f"transform(sequence(0, int(log2(size({values})))), power -> shiftleft(1, power))"
+    widened = "transform(sums, (so_far, place) -> so_far + coalesce(get(sums, place - stride), 0))"
+    return f"aggregate({strides}, {values}, (sums, stride) -> {widened})"

@@ -1,25 +1,23 @@
-"""Spark expressions that make up a stand-in of an entity's own kind, script and format."""
+"""Spark expressions that make up a stand-in of an entity's own kind, gender, script and format.
+
+They read the entity from the columns ``kind``, ``canonical`` and ``style``, and a mention of it from ``value``.
+"""
 
 from __future__ import annotations
 
 import hmac
 import itertools
 import string
+from collections.abc import Callable, Mapping
 
 from docviews.functions.literals import quoted, quoted_list
-from docviews.llm.entities import (
-    BIRTH_DATE,
-    DATE_FORMATS,
-    GIVEN_NAME,
-    STREET_PARTICLES,
-    STREET_WORDS,
-    SURNAME,
-    NamePools,
-)
+from docviews.llm.entities import BIRTH_DATE, DATE_FORMATS, NAME, STREET_PARTICLES, STREET_WORDS, luhn_sum
 from docviews.llm.expressions import let
+from docviews.llm.name_words import HAN_GIVEN, HAN_SURNAMES, NamePools
 
 # The consonants and vowels from which words of each script are made up.
 LETTERS = {
+    "Armenian": ("բգդզլկհմնպսվտր", "աեիո"),
     "Cyrillic": ("бвгдзклмнпрстфхш", "аеиоу"),
     "Greek": ("βγδζθκλμνπρτφχ", "αειου"),
     "Latin": ("bcdfghjklmnprstvwz", "aeiou"),
@@ -28,14 +26,28 @@ LETTERS = {
 # Surname endings that tell gender in Russian, Polish, Czech, Icelandic and Greek; a stand-in keeps them.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ová son dóttir ος ου ης".split()
 
-# After this many collisions a format counts as full, and each further attempt is one character longer.
+# Endings of made-up female and male given names, by script.
+GIVEN_ENDINGS = {
+    "Armenian": ("ուհի", "են"),
+    "Cyrillic": ("ина", "имир"),
+    "Greek": ("ίνα", "ος"),
+    "Latin": ("ina", "ert"),
+}
+
+# After this many collisions a format counts as crowded. A number then takes its reserve; values of free length grow.
 ATTEMPTS_IN_FORMAT = 8
 
+# The least number that is written like the octet or digit ``part``, with any leading zero, and how many there are.
+_OCTET_LOW = "IF(part RLIKE '^(0|.$)', 0, IF(length(part) = 2, 10, 100))"
+_OCTET_VALUES = "IF(part RLIKE '^(0|.$)', IF(length(part) = 3, 100, 10), IF(length(part) = 2, 90, 156))"
+
 
 def name_swaps(given_names: NamePools, key: bytes) -> dict[str, str]:
     """Each given name's successor in a keyed cycle through its pool: one to one, and never the name itself."""
     swaps = {}
     for pool in given_names.values():
+        if not all(name.isalpha() and name.islower() for name in pool):
+            raise ValueError("Given names must be single words in lower case.")
         cycle = sorted(set(pool) - swaps.keys(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         if len(cycle) < 2:
             raise ValueError("Each script and gender needs at least two given names of its own.")
@@ -43,43 +55,45 @@ def name_swaps(given_names: NamePools, key: bytes) -> dict[str, str]:
     return swaps
 
 
-def stand_in(kind: str, canonical: str, attempt: str, key: str, swaps: str) -> str:
-    """An entity's stand-in, in canonical form. All arguments are SQL; ``swaps`` is the map of ``name_swaps``."""
-    top_level = f"concat('.', substring_index({canonical}, '.', -1))"
-    mailbox = f"concat(spare, left({canonical}, length({canonical}) - length({top_level})))"
+def stand_in(attempt: int, key: str) -> str:
+    """An entity's stand-in at some attempt, in canonical form."""
+    top_level = "concat('.', substring_index(canonical, '.', -1))"
+    mailbox = f"concat(spare, left(canonical, length(canonical) - length({top_level})))"
     forms = {
         "email": f"concat({_scrambled(mailbox)}, {top_level})",
-        "ipv4": f"concat({_octets(canonical)}, {_scrambled('spare')})",
-        "card": _with_luhn_digit(f"concat(left({canonical}, 1), {_scrambled(f'substr({canonical}, 3) || spare')})"),
-        "iban": _with_iban_digits(f"left({canonical}, 2)", _scrambled(f"substr({canonical}, 5) || spare")),
-        "street": _street(canonical),
-        BIRTH_DATE: _other_day(canonical, key),
-        GIVEN_NAME: f"{swaps}[{canonical}]",
-        SURNAME: _surname(canonical),
+        "ipv4": _octets("canonical", keep_lengths=2 * attempt < ATTEMPTS_IN_FORMAT),
+        "card": _with_luhn_digit(f"concat(left(canonical, 1), {_scrambled('substr(canonical, 3)')})"),
+        "iban": _with_iban_digits("left(canonical, 2)", _scrambled("substr(canonical, 5)")),
+        "street": _street("canonical"),
+        NAME: f"IF(canonical RLIKE {quoted(r'\p{IsHan}')}, {_han_name('canonical')}, {_name('canonical')})",
     }
     cases = " ".join(f"WHEN '{name}' THEN {form}" for name, form in forms.items())
     return let(
-        f"CASE {kind} {cases} ELSE {_scrambled(f'{canonical} || spare')} END",
-        seed=f"sha2(concat({key}, sha2(concat_ws(' ', {key}, {kind}, {attempt}, {canonical}), 256)), 256)",
-        spare=f"repeat('0', {attempt} + 1 - {ATTEMPTS_IN_FORMAT})",
+        f"CASE kind {cases} ELSE {_scrambled('canonical || spare')} END",
+        seed=f"sha2(concat({key}, sha2(concat_ws(' ', {key}, kind, {attempt}, canonical), 256)), 256)",
+        spare=quoted("0" * (attempt + 1 - ATTEMPTS_IN_FORMAT)),
     )
 
 
-def written_like(mention: str, surrogate: str) -> str:
-    """A canonical stand-in with the lead, separators, case and date format of a mention."""
-    kind, value = f"{mention}.kind", f"{mention}.value"
-    separated = f"zip_with(split({value}, '[0-9A-Z]'), split({surrogate}, ''), (gap, c) -> concat_ws('', gap, c))"
-    cased = f"zip_with(split({value}, ''), split({surrogate}, ''), (old, c) -> IF(old != lower(old), upper(c), c))"
+def reserve(key: str, swaps: Mapping[str, str]) -> str:
+    """An entity's image under a keyed permutation of its format that leaves nothing in place; null if it has none."""
+    return f"""CASE WHEN kind IN ('ipv4', 'ipv6', 'mac', 'phone', 'social_security') THEN {_rotated("canonical", key)}
+        WHEN kind = '{BIRTH_DATE}' THEN {_other_day("canonical", key)}
+        WHEN kind = '{NAME}' THEN map({quoted_list(itertools.chain.from_iterable(swaps.items()))})[canonical] END"""
+
+
+def written_like(surrogate: str) -> str:
+    """A canonical stand-in with the separators, case and date format of a mention."""
+    separated = f"zip_with(split(value, '[0-9A-Z]'), split({surrogate}, ''), (gap, c) -> concat_ws('', gap, c))"
+    cased = f"zip_with(split(value, ''), split({surrogate}, ''), (old, c) -> IF(old != lower(old), upper(c), c))"
     dated = " ".join(
-        f"WHEN try_to_date({value}, '{each}') IS NOT NULL THEN date_format(date({surrogate}), '{each}')"
+        f"WHEN try_to_date(value, '{each}') IS NOT NULL THEN date_format(date({surrogate}), '{each}')"
         for each in DATE_FORMATS
     )
-    return (
-        f"concat({mention}.lead, CASE WHEN {value} = {mention}.canonical THEN {surrogate} "
-        f"WHEN {kind} = '{BIRTH_DATE}' THEN CASE {dated} END "
-        f"WHEN {kind} IN ('card', 'iban', 'phone', 'social_security') THEN array_join({separated}, '') "
-        f"WHEN {value} = upper({value}) THEN upper({surrogate}) ELSE array_join({cased}, '') END)"
-    )
+    return f"""CASE WHEN value = canonical THEN {surrogate}
+        WHEN kind = '{BIRTH_DATE}' THEN CASE {dated} END
+        WHEN kind IN ('card', 'iban', 'phone', 'social_security') THEN array_join({separated}, '')
+        WHEN value = upper(value) THEN upper({surrogate}) ELSE array_join({cased}, '') END"""
 
 
 def _draw(place: str, n_values: str | int) -> str:
@@ -90,13 +104,17 @@ def _pick(characters: str, place: str) -> str:
     return let(f"substr(choices, {_draw(place, 'greatest(length(choices), 1)')} + 1, 1)", choices=characters)
 
 
-def _by_script(text: str, letters_of) -> str:
-    """Letters of the script that a text is in; any script that is not listed gets Latin ones."""
-    cases = " ".join(
-        f"WHEN {text} RLIKE {quoted(rf'\p{{Is{script}}}')} THEN '{letters_of(*letters)}'"
-        for script, letters in LETTERS.items()
-    )
-    return f"CASE {cases} ELSE '{letters_of(*LETTERS['Latin'])}' END"
+def _by_script(text: str, letters_of: Callable[[str, str], str]) -> str:
+    """Letters of a text's script. For one that is not listed, they are those beside its first letter in Unicode."""
+    row = f"transform(sequence(0, 15), column -> ascii(lower({text})) DIV 16 * 16 + column)"
+    characters = f"array_join(transform({row}, point -> decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32')), '')"
+    beside = f"regexp_replace({characters}, {quoted(r'[^\p{Ll}\p{Lo}\p{Lm}]')}, '')"
+    return _in_script(text, {script: letters_of(*letters) for script, letters in LETTERS.items()}, beside)
+
+
+def _in_script(text: str, by_script: Mapping[str, str], otherwise: str) -> str:
+    cases = (f"WHEN {text} RLIKE {quoted(rf'\p{{Is{script}}}')} THEN '{each}'" for script, each in by_script.items())
+    return f"CASE {' '.join(cases)} ELSE {otherwise} END"
 
 
 def _scrambled(value: str) -> str:
@@ -112,19 +130,29 @@ def _scrambled(value: str) -> str:
     )
 
 
-def _octets(value: str) -> str:
-    """Four valid octets, each with as many digits as before."""
-    octet = (
-        f"CASE length(octet) WHEN 1 THEN {_draw('-1 - place', 10)} WHEN 2 THEN 10 + {_draw('-1 - place', 90)} "
-        f"ELSE 100 + {_draw('-1 - place', 156)} END"
-    )
-    return f"array_join(transform(split({value}, '[.]'), (octet, place) -> string({octet})), '.')"
+def _octets(value: str, keep_lengths: bool) -> str:
+    """Four valid octets, each with as many digits as before or with any."""
+    drawn = f"{_OCTET_LOW} + {_draw('place', _OCTET_VALUES)}" if keep_lengths else _draw("place", 256)
+    octet = f"lpad(string({drawn}), length(part), '0')" if keep_lengths else f"string({drawn})"
+    return f"array_join(transform(split({value}, '[.]'), (part, place) -> {octet}), '.')"
+
+
+def _rotated(value: str, key: str) -> str:
+    """Each octet, digit or hexadecimal letter moves on among its like, by a keyed step that the parts before it set."""
+
+    def moved(number: str, low: str | int, n_values: str | int) -> str:
+        step = f"1 + pmod(xxhash64(sha2(concat_ws('', {key}, slice(parts, 1, place)), 256)), {n_values} - 1)"
+        return f"{low} + ({number} - {low} + {step}) % {n_values}"
+
+    number = f"lpad(string({moved('int(part)', _OCTET_LOW, _OCTET_VALUES)}), length(part), '0')"
+    letter = f"char({moved('ascii(part)', ord('a'), 6)})"
+    part = f"CASE WHEN part RLIKE '[0-9]' THEN {number} WHEN part RLIKE '[a-f]' THEN {letter} ELSE part END"
+    parts = f"regexp_extract_all({value}, IF(kind = 'ipv4', '[0-9]+|.', '.'), 0)"
+    return let(f"array_join(transform(parts, (part, place) -> {part}), '')", parts=parts)
 
 
 def _with_luhn_digit(digits: str) -> str:
-    term = "IF(place % 2 = 0, 2 * int(digit) % 10 + int(digit) DIV 5, int(digit))"
-    total = f"aggregate(transform(split(reverse(body), ''), (digit, place) -> {term}), 0L, (a, b) -> a + b)"
-    return let(f"concat(body, pmod(-{total}, 10))", body=digits)
+    return let(f"concat(body, pmod(-{luhn_sum("concat(body, '0')")}, 10))", body=digits)
 
 
 def _with_iban_digits(country: str, account: str) -> str:
@@ -166,11 +194,26 @@ def _syllable_letters(word: str) -> str:
     return f"IF(place % 2 = 0, {consonants}, {vowels})"
 
 
-def _surname(value: str) -> str:
-    """A pronounceable word of about the same length, in the same script and with the same gendered ending."""
+def _name(value: str) -> str:
+    """A pronounceable word of about the same length and in the same script, with an ending of the same gender.
+
+    A given name whose gender no title tells keeps a final vowel, which is the best sign that there is.
+    """
+    female, male = (
+        _in_script(value, {script: endings[side] for script, endings in GIVEN_ENDINGS.items()}, "''") for side in (0, 1)
+    )
     letter = _pick(_syllable_letters(value), "place")
     last_place = f"2 * (greatest((length({value}) - length(ending)) DIV 2, 2) + length(spare))"
     return let(
         f"concat(array_join(transform(sequence(0, {last_place}), place -> {letter}), ''), ending)",
-        ending=f"regexp_extract({value}, '.({'|'.join(GENDERED_ENDINGS)})$', 1)",
+        ending=f"""CASE style WHEN 'female' THEN {female} WHEN 'male' THEN {male}
+            WHEN 'given' THEN regexp_extract({value}, '[aeoаяαη]$', 0)
+            ELSE regexp_extract({value}, '.({"|".join(GENDERED_ENDINGS)})$', 1) END""",
     )
+
+
+def _han_name(value: str) -> str:
+    """A Chinese surname, and as many characters of a given name of the same gender as before."""
+    given = f"IF(style = 'female', '{HAN_GIVEN['female']}', '{HAN_GIVEN['male']}')"
+    character = _pick(f"IF(place = 0, '{HAN_SURNAMES}', {given})", "place")
+    return f"array_join(transform(sequence(0, length({value}) + length(spare) - 1), place -> {character}), '')"

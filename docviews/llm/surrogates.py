@@ -1,9 +1,9 @@
 """Replacing personal data by keyed surrogates, in Spark expressions and joins alone.
 
-A surrogate is a keyed function of its entity and an attempt number, so all mentions of an entity get
-the same one, in every document. A corpus-wide check moves an entity on to its next attempt if its
-surrogate is a real value or belongs to another entity. Only these few exceptions are joined back;
-every other surrogate is computed where its text lies.
+Texts are searched once, and only the places of what is found are kept. Each distinct entity then claims
+a surrogate that is a keyed function of itself and an attempt number, so all its mentions get the same
+one, in every document. A corpus-wide check moves it on to its next attempt if that surrogate is a real
+value or belongs to another entity. Last, the edits of each distinct text are joined back and spliced in.
 """
 
 from __future__ import annotations
@@ -15,21 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docviews.functions.literals import quoted, quoted_list
-from docviews.llm.entities import BIRTH_DATE, GIVEN_NAME, GIVEN_NAMES, Detector, NamePools
+from docviews.llm import entities, persons
+from docviews.llm.entities import BIRTH_DATE, NAME
 from docviews.llm.expressions import let
-from docviews.llm.surrogate_forms import name_swaps, stand_in, written_like
+from docviews.llm.name_words import GIVEN_NAMES, NamePools
+from docviews.llm.surrogate_forms import ATTEMPTS_IN_FORMAT, name_swaps, reserve, stand_in, written_like
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
 from docviews.storage import stage, stage_outcome
 
-TEXT_HASH = "xxhash64(text) AS text_hash"
+# Edits are by place, so this has to tell apart all texts of a corpus. 64 bits would not.
+TEXT_KEY = "unhex(left(sha2(text, 256), 32)) AS text_key"
+
+ENTITY_KEY = ["kind", "canonical"]
 
 
 class Pseudonymiser:
     """Surrogates for names, dates of birth, addresses, identifying numbers and secrets.
 
-    Addresses are of streets, e-mail and networks; numbers of phones, cards, bank accounts and social security.
+    Addresses are of streets, e-mail and networks; numbers of phones, cards, bank accounts and social
+    security. Names are learned from the corpus itself, as ``persons`` describes.
 
     Whoever knows ``key`` can test guesses at the originals. A digest of it is part of the query
     plan, so plans and event logs need the same care as the key.
@@ -37,91 +43,76 @@ class Pseudonymiser:
 
     def __init__(self, key: str, given_names: NamePools = GIVEN_NAMES):
         digest = hashlib.sha256(key.encode())
-        swaps = name_swaps(given_names, digest.digest())
         self._key = quoted(digest.hexdigest())
-        self._swaps = f"map({quoted_list(itertools.chain.from_iterable(swaps.items()))})"
-        self._detector = Detector(given_names)
+        self._swaps = name_swaps(given_names, digest.digest())
 
     def replace(self, docs: DataFrame, count_as: str | None = None) -> DataFrame:
         """Every row with all its columns, and surrogates in its ``text``; ``count_as`` adds how many.
 
-        Distinct entities get distinct surrogates, and none is a value found anywhere in ``docs``. Given
-        names and dates of birth are the exception to the latter, since a large corpus holds them all:
-        names are exchanged within their script and gender, and dates within their year.
+        Distinct entities get distinct surrogates, and none is a value found anywhere in ``docs``, except
+        where a corpus may hold all values. There a keyed permutation is used: listed given names are
+        exchanged within their script and gender, dates of birth within their year, and numbers within
+        their format once it proves too crowded.
 
         A text without mentions, and a null one, stay exactly as they are. No other column is read, so
         null ids and repeated rows pass through. A column named like ``count_as`` is replaced.
         """
-        exceptions = stage_outcome(docs.sparkSession, lambda: self._exceptions(docs))
-        rows = spread(docs).select(F.struct("*").alias("row"), F.expr(TEXT_HASH))
-        rewritten = lookup(rows, exceptions, "text_hash", "left").selectExpr("row", f"inline({self._rewritten()})")
-        row = F.col("row").withField("text", F.col("text"))
-        row = row.withField(count_as, F.col("n_mentions")) if count_as else row
-        return rewritten.select(row.alias("row")).select("row.*")
+        edits = stage_outcome(docs.sparkSession, lambda: self._edits(docs))
+        rows = lookup(docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY)), edits, "text_key", "left")
+        row = F.col("row").withField("text", F.expr(f"IF(edits IS NULL, row.text, {_spliced('row.text', 'edits')})"))
+        row = row.withField(count_as, F.expr("bigint(coalesce(array_size(edits), 0))")) if count_as else row
+        return rows.select(row.alias("row")).select("row.*")
 
     def mentions(self, docs: DataFrame) -> DataFrame:
-        """``(text_hash, kind, canonical)`` for each row and distinct entity in its text."""
-        found = let(
-            f"transform(array_distinct(matches), match -> {self._detector.mention('match', 'names')})",
-            names=self._detector.names("text"),
-            matches=self._detector.matches("text", "names"),
-        )
-        # The outer generator keeps the optimizer from running the detection again in a filter on empty lists.
-        mentions = spread(docs.select("text")).selectExpr(TEXT_HASH, f"inline_outer({found})")
-        return mentions.where("kind IS NOT NULL").select("text_hash", "kind", "canonical")
-
-    def _exceptions(self, docs: DataFrame) -> DataFrame:
-        """For each distinct text with an entity whose first surrogate collided, the ``attempts`` that succeeded."""
+        """``(text_key, start, value, kind, canonical, style)`` for each distinct text; ``start`` counts bytes."""
+        texts = spread(docs.select("text"))
+        found = texts.selectExpr(TEXT_KEY, f"inline(array({entities.scan('text')}))")
+        found = stage(found.where("size(coded) + size(words) > 0").dropDuplicates(["text_key"]))
+        names = persons.name_mentions(found.selectExpr("text_key", "inline(words)"), texts, self._swaps)
+        return found.selectExpr("text_key", "inline(coded)").unionByName(names.withColumn("kind", F.lit(NAME)))
+
+    def _edits(self, docs: DataFrame) -> DataFrame:
+        """For each distinct text with mentions, its ``edits`` in order: ``(start, stop, text)``."""
         mentions = stage(self.mentions(docs))
-        retried = self._retried(stage(mentions.select("kind", "canonical").distinct()))
-        return (
-            lookup(mentions, stage(retried), ["kind", "canonical"])
-            .groupBy("text_hash")
-            .agg(F.expr("map_from_entries(collect_set(struct(concat(kind, ' ', canonical), attempt))) AS attempts"))
-        )
-
-    def _retried(self, entities: DataFrame) -> DataFrame:
-        """``(kind, canonical, attempt)`` for the entities whose first surrogate collided.
-
-        In each round the waiting entities claim a surrogate. A claim fails if that is a real value or
-        was granted earlier, and among equal claims the least entity wins.
+        surrogates = stage(self._surrogates(mentions.groupBy(*ENTITY_KEY).agg(F.expr("min(style) AS style"))))
+        edit = f"named_struct('start', start, 'stop', start + octet_length(value), 'text', {written_like('surrogate')})"
+        edits = lookup(mentions, surrogates, ENTITY_KEY).selectExpr("text_key", f"{edit} AS edit")
+        return edits.groupBy("text_key").agg(F.expr("sort_array(collect_list(edit)) AS edits"))
+
+    def _surrogates(self, found: DataFrame) -> DataFrame:
+        """``(kind, canonical, surrogate)`` for each entity.
+
+        In each round the waiting entities claim a surrogate. A claim fails if that is a real value, another
+        entity's reserve or was granted earlier, and among equal claims the least entity wins. Reserves are
+        one to one and never claimed, so an entity can always fall back on its own.
         """
-        waiting = entities.where(f"kind NOT IN ('{GIVEN_NAME}', '{BIRTH_DATE}')")
-        taken, granted = [entities.selectExpr("kind", "canonical AS surrogate")], []
+        found = stage(found.selectExpr("*", f"{reserve(self._key, self._swaps)} AS reserve"))
+        is_exchanged = f"reserve IS NOT NULL AND kind IN ({quoted_list([NAME, BIRTH_DATE])})"
+        reserves = [*ENTITY_KEY, "reserve AS surrogate"]
+        granted, waiting = [found.where(is_exchanged).selectExpr(*reserves)], found.where(f"NOT ({is_exchanged})")
+        taken = [found.selectExpr("kind", "explode(array_compact(array(canonical, reserve))) AS surrogate")]
         for attempt in itertools.count():
-            claims = waiting.selectExpr("*", f"{self._stand_in('kind', 'canonical', str(attempt))} AS surrogate")
+            if attempt == ATTEMPTS_IN_FORMAT:
+                granted.append(waiting.where("reserve IS NOT NULL").selectExpr(*reserves))
+                waiting = waiting.where("reserve IS NULL")
+            if waiting.isEmpty():
+                return union_all(granted)
+            claims = waiting.selectExpr(*ENTITY_KEY, f"{stand_in(attempt, self._key)} AS surrogate")
             winners = stage(
                 claims.unionByName(union_all(taken), allowMissingColumns=True)
                 .groupBy("kind", "surrogate")
                 .agg(F.expr("min(canonical) AS canonical"), F.expr("every(canonical IS NOT NULL) AS is_free"))
                 .where("is_free")
+                .drop("is_free")
             )
             taken.append(winners.select("kind", "surrogate"))
-            granted.append(winners.select("kind", "canonical", F.lit(attempt).alias("attempt")))
-            waiting = stage(waiting.join(winners, ["kind", "canonical"], "left_anti"))
-            if waiting.isEmpty():
-                return union_all(granted).where("attempt > 0")
-
-    def _stand_in(self, kind: str, canonical: str, attempt: str) -> str:
-        return stand_in(kind, canonical, attempt, self._key, self._swaps)
-
-    def _rewritten(self) -> str:
-        """A list of the one struct ``(text, n_mentions)`` for ``row.text``, given its ``attempts``."""
-        replacement = let(
-            written_like("found[n]", "surrogate"),
-            attempt="coalesce(attempts[concat(found[n].kind, ' ', found[n].canonical)], 0)",
-            surrogate=self._stand_in("found[n].kind", "found[n].canonical", "attempt"),
-        )
-        text = let(
-            "array_join(zip_with(gaps, fills, (gap, fill) -> concat_ws('', gap, fill)), '')",
-            gaps=self._detector.gaps("row.text", "names"),
-            fills=f"transform(matches, (match, n) -> IF(found[n] IS NULL, match, {replacement}))",
-        )
-        outcome = let(
-            f"named_struct('text', IF(n_mentions > 0, {text}, row.text), 'n_mentions', n_mentions)",
-            names=self._detector.names("row.text"),
-            matches=self._detector.matches("row.text", "names"),
-            found=f"transform(matches, match -> {self._detector.mention('match', 'names')})",
-            n_mentions="bigint(coalesce(array_size(array_compact(found)), 0))",
-        )
-        return f"array({outcome})"
+            granted.append(winners)
+            waiting = stage(waiting.join(winners, ENTITY_KEY, "left_anti"))
+
+
+def _spliced(text: str, edits: str) -> str:
+    """A text with its edits made. It is cut as bytes, where a cut costs nothing for the text before it."""
+    kept = "string(substring(bytes, since + 1, edit.start - since))"
+    piece = let(f"concat({kept}, edit.text)", since=f"coalesce(get({edits}, n - 1).stop, 0)")
+    rest = f"string(substring(bytes, element_at({edits}, -1).stop + 1))"
+    return let(f"concat(array_join(transform({edits}, (edit, n) -> {piece}), ''), {rest})", bytes=f"binary({text})")
