@@ -69,7 +69,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, its ten nearest among all the others."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

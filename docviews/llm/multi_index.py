@@ -47,6 +47,20 @@ class Codebooks:
         (row_costs, column_costs), (rows, columns) = self.half_distances(query), np.divmod(cells, len(self.second))
         return row_costs[rows] + column_costs[columns]
 
+    def along_widest(self, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where some cells lie along the direction in which their entries spread most, as judged from 256 of these."""
+        ends, halves = np.cumsum(sizes), list(zip((self.first, self.second), np.divmod(cells, len(self.second))))
+        drawn = ends.searchsorted(np.linspace(1, ends[-1], min(len(cells), 256)))
+        points = np.hstack([centroids[numbers[drawn]] for centroids, numbers in halves])
+        points -= points.mean(axis=0)
+        points /= np.abs(points).max() or 1
+        direction = np.linalg.eigh(points @ points.T)[1][:, -1] @ points
+        places = np.zeros(len(cells))
+        for (centroids, numbers), part in zip(halves, np.array_split(direction, 2)):
+            used, numbers = np.unique(numbers, return_inverse=True)
+            places += (centroids[used] @ part)[numbers]
+        return places
+
     def traverse(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
         """``(summed distance, cell)`` in rising order. The heap holds only the next cell of each row under way."""
         (rows, row_costs), (columns, column_costs) = (
@@ -63,11 +77,16 @@ class Codebooks:
 
 
 class Layout:
-    """All entries in cell order, cut into shards of equal size. A crowded cell spans as many shards as it needs."""
+    """All entries cell by cell, cut into shards of equal size. A crowded cell spans as many shards as it needs.
+
+    The cells are halved again and again across their widest direction, so each shard is a compact
+    region, and a query reaches the few around it however many there are.
+    """
 
     def __init__(self, codebooks: Codebooks, cell_sizes: np.ndarray, shard_rows: int):
         self.codebooks, self.cell_sizes, self.shard_rows = codebooks, cell_sizes, shard_rows
-        self.cell_bounds = bounds_of(cell_sizes)
+        order, self.cell_starts = self._arranged(np.flatnonzero(cell_sizes), 0), np.zeros_like(cell_sizes)
+        self.cell_starts[order] = bounds_of(cell_sizes[order])[:-1]
 
     def reach(self, query: np.ndarray, n_candidates: int) -> tuple[float, np.ndarray]:
         """The least summed distance within which the cells hold ``n_candidates`` entries, and those cells' shards."""
@@ -80,8 +99,8 @@ class Layout:
                 n_candidates -= size
                 if n_candidates <= 0:
                     radius = cost
-        first = self.cell_bounds[cells] // self.shard_rows
-        last = (self.cell_bounds[1:][cells] - 1) // self.shard_rows
+        first = self.cell_starts[cells] // self.shard_rows
+        last = (self.cell_starts[cells] + self.cell_sizes[cells] - 1) // self.shard_rows
         return radius, np.unique(ranges(first, last - first + 1))
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> list[int]:
@@ -89,6 +108,16 @@ class Layout:
         costs = np.add.outer(*self.codebooks.half_distances(query)).ravel()
         return [int(self.cell_sizes[costs <= costs[cell]].sum() - self.cell_sizes[cell]) for cell in cells]
 
+    def _arranged(self, cells: np.ndarray, start: int) -> np.ndarray:
+        """Some cells, whose entries begin at ``start``, in their order. Halves meet at the edge of a shard."""
+        if len(cells) <= 4 or self.cell_sizes[cells].sum() < 1.5 * self.shard_rows:
+            return cells
+        cells = cells[np.argsort(self.codebooks.along_widest(cells, self.cell_sizes[cells]), kind="stable")]
+        ends = start + np.cumsum(self.cell_sizes[cells])
+        middle = round((start + ends[-1]) / 2 / self.shard_rows) * self.shard_rows
+        cut = min(max(ends.searchsorted(middle, "right"), 1), len(cells) - 1)
+        return np.concatenate([self._arranged(cells[:cut], start), self._arranged(cells[cut:], ends[cut - 1])])
+
 
 def contenders(queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
     """Narrow ``allowed[query, vector]`` to the vectors that may be among a query's ``k`` nearest.

@@ -2,13 +2,13 @@
 
 Tables of vectors have the columns ``vec_id`` and ``embedding``; any others are ignored. Rows take no
 part if their id is null or their vector is null, empty, zero, or holds a null or non-finite value.
-A repeated id stands for the least of its vectors.
+A repeated id stands for the least of its vectors. Vectors of different lengths are never neighbours.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docviews.llm.arrays import as_lists, runs
+from docviews.llm.arrays import as_lists, ranges, runs
 from docviews.llm.multi_index import Codebooks, Layout, closest, contenders
 from docviews.operators.ordering import top_per_group
+from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 from docviews.storage import stage
 
@@ -38,7 +39,7 @@ HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell BIGINT"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its cell, and how many entries a search reranks. Made by ``build_index``."""
+    """Every usable vector of one length with its cell, and how many entries a search reranks."""
 
     entries: DataFrame
     dimension: int = 0
@@ -96,7 +97,7 @@ class VectorIndex:
 
     def _shards(self, k: int) -> DataFrame:
         """Entries with their shards. Of equal vectors only the first ``k + 1`` can be among any query's nearest."""
-        sizes, starts = self.layout.cell_sizes, self.layout.cell_bounds
+        sizes, starts = self.layout.cell_sizes, self.layout.cell_starts
         used = np.flatnonzero(sizes)
         cells = self.entries.sparkSession.createDataFrame(
             pa.table({"cell": used, "start": starts[used], "size": sizes[used]})
@@ -117,27 +118,33 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def build_index(
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Index the vectors and answer every query from those of its own length, as in ``VectorIndex.search``."""
+    return union_all(index.search(queries, k) for index in build_indexes(vectors, k=k))
+
+
+def build_indexes(
     vectors: DataFrame,
     recall: float = 0.98,
     k: int = 10,
     rows_per_cell: int = 8,
     sample_rows: int = 20_000,
     tuning_queries: int = 200,
-) -> VectorIndex:
-    """Index all usable vectors of the commonest dimension, tuned to find ``recall`` of the ``k`` nearest.
+) -> list[VectorIndex]:
+    """An index for each length of the usable vectors, or one empty index, tuned to ``recall`` of the ``k`` nearest.
 
     Only the codebooks are fitted on a sample, of at most ``sample_rows`` vectors. The search depth is
     measured against brute force with ``tuning_queries`` of the entries, so clustered vectors get short
     searches and structureless ones as long as they need.
     """
     usable = stage(usable_vectors(vectors))
-    commonest = usable.groupBy(F.size("embedding").alias("dimension")).count().orderBy(F.desc("count"), "dimension")
-    dimension, n_rows = commonest.first() or (0, 0)
-    if not n_rows:
-        return VectorIndex(usable.selectExpr("*", "0L AS cell"))
+    counts = sorted(usable.groupBy(F.size("embedding")).count().collect())
+    indexes = [_index(usable, *each, rows_per_cell, sample_rows).tuned(recall, k, tuning_queries) for each in counts]
+    return indexes or [VectorIndex(usable.selectExpr("*", "0L AS cell"))]
+
 
-    usable = usable.where(F.size("embedding") == dimension)
+def _index(vectors: DataFrame, dimension: int, n_rows: int, rows_per_cell: int, sample_rows: int) -> VectorIndex:
+    usable = vectors.where(F.size("embedding") == dimension)
     _, sample = _ids_and_vectors(_sample(usable, sample_rows, "codebooks").toArrow())
     codebooks = Codebooks.fit(sample, min(math.isqrt(n_rows // rows_per_cell) + 1, MAX_CENTROIDS))
     assign = partial(_assign_cells, codebooks)
@@ -148,7 +155,7 @@ def build_index(
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     n_tasks = vectors.sparkSession.sparkContext.defaultParallelism
     layout = Layout(codebooks, cell_sizes, min(SHARD_VALUES // dimension, n_rows // n_tasks) + 1)
-    return VectorIndex(entries, dimension, layout).tuned(recall, k, tuning_queries)
+    return VectorIndex(entries, dimension, layout)
 
 
 def _sample(rows: DataFrame, n_rows: int, purpose: str) -> DataFrame:
@@ -178,28 +185,25 @@ def _plan_visits(layout: Layout, n_candidates: int, batches: Iterator[pa.RecordB
 
 
 class _Entries:
-    """A bounded block of entries, against which queries are ranked exactly."""
+    """A bounded block of entries in cell order, against which queries are ranked exactly."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
-        self.ids, self.vectors = _ids_and_vectors(rows)
-        self.cells, self.cell_nos = np.unique(rows["cell"].to_numpy(), return_inverse=True)
-
-    def blocks(self, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
-        """The queries in blocks that make at most ``BLOCK_PAIRS`` pairs with the entries, or else one by one."""
-        size = max(BLOCK_PAIRS // len(self.ids), 1)
-        return (queries.slice(start, size) for start in range(0, len(queries), size))
-
-    def hits(self, block: pa.Table | pa.RecordBatch, visited: np.ndarray, k: int) -> pa.RecordBatch:
-        """Each query's ``k`` nearest entries, other than itself, in the cells that ``visited[query, cell]`` marks."""
-        query_ids, queries = _ids_and_vectors(block)
-        places = np.flatnonzero(visited.any(axis=0)[self.cell_nos])
-        ids, vectors, cell_nos = self.ids[places], self.vectors[places], self.cell_nos[places]
-        allowed = visited.take(cell_nos, axis=1) & (ids != query_ids[:, None])
+        rows = rows.sort_by("cell")
+        (self.ids, self.vectors), self.entry_cells = _ids_and_vectors(rows), rows["cell"].to_numpy()
+        self.cells, self.starts, self.sizes = np.unique(self.entry_cells, return_index=True, return_counts=True)
+
+    def within(self, codebooks: Codebooks, query: np.ndarray, radius: float) -> np.ndarray:
+        """The places of the entries in the cells that a query's traversal has visited."""
+        visited = ~(codebooks.summed_distances(query, self.cells) > radius)
+        return ranges(self.starts[visited], self.sizes[visited])
+
+    def hits(self, queries: pa.Table | pa.RecordBatch, candidates: Iterable[np.ndarray], k: int) -> pa.RecordBatch:
+        """Each query's ``k`` nearest entries, other than itself, among the places given for it."""
         found = []
-        for query_id, query, is_near in zip(query_ids, queries, contenders(queries, vectors, allowed, k)):
-            near = np.flatnonzero(is_near)
-            best, scores = closest(query, ids[near], vectors[near], k)
-            found.append([np.full(len(best), query_id), ids[near[best]], scores, self.cells[cell_nos[near[best]]]])
+        for query_id, query, places in zip(*_ids_and_vectors(queries), candidates, strict=True):
+            near = places[self.ids[places] != query_id]
+            best, scores = closest(query, self.ids[near], self.vectors[near], k)
+            found.append([np.full(len(best), query_id), self.ids[near[best]], scores, self.entry_cells[near[best]]])
         return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "cell"])
 
 
@@ -216,13 +220,14 @@ def _rerank(codebooks: Codebooks, k: int, batches: Iterator[pa.RecordBatch]) ->
                 arriving.append(rows)
             elif arriving:
                 entries = entries or _Entries(pa.Table.from_batches(arriving))
-                for block in entries.blocks(rows):
-                    costs = [codebooks.summed_distances(query, entries.cells) for query in _ids_and_vectors(block)[1]]
-                    is_beyond = np.array(costs) > block["radius"].to_numpy()[:, None]
-                    yield entries.hits(block, ~is_beyond, k)
+                visited = map(partial(entries.within, codebooks), _ids_and_vectors(rows)[1], rows["radius"].to_numpy())
+                yield entries.hits(rows, visited, k)
 
 
 def _scan(queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Brute force, for blocks of queries that make at most ``BLOCK_PAIRS`` pairs with a batch of entries."""
     for entries in map(_Entries, filter(len, batches)):
-        for block in entries.blocks(queries):
-            yield entries.hits(block, np.ones((len(block), len(entries.cells)), bool), k)
+        for block in queries.to_batches(max(BLOCK_PAIRS // len(entries.ids), 1)):
+            query_ids, vectors = _ids_and_vectors(block)
+            near = contenders(vectors, entries.vectors, entries.ids != query_ids[:, None], k)
+            yield entries.hits(block, map(np.flatnonzero, near), k)

@@ -7,7 +7,7 @@ import pytest
 
 from docviews.llm import jobs
 from docviews.llm.multi_index import Codebooks, Layout, closest, contenders
-from docviews.llm.neighbours import build_index
+from docviews.llm.neighbours import build_indexes, nearest
 from tests.support.compare import assert_same_rows, columns_of
 from tests.support.folders import frame
 
@@ -42,14 +42,32 @@ def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
 def test_a_radius_stands_for_just_enough_cells_and_names_all_their_shards(n_candidates):
     sample = np.random.default_rng(0).normal(size=(200, 6))
     codebooks = Codebooks.fit(sample, 7)
-    cells = np.sort(codebooks.cells(sample))
+    cells = codebooks.cells(sample)
     layout = Layout(codebooks, np.bincount(cells, minlength=codebooks.n_cells), shard_rows=3)
+    cells = cells[np.argsort(layout.cell_starts[cells])]
     radius, shards = layout.reach(sample[0], n_candidates)
     costs = codebooks.summed_distances(sample[0], cells)
     assert (costs < radius).sum() < n_candidates and (costs <= radius).sum() >= min(n_candidates, 200)
     assert shards.tolist() == sorted(set(np.flatnonzero(costs <= radius) // 3))
 
 
+@pytest.mark.parametrize("n_shards", [4, 16, 64])
+def test_a_query_reaches_about_as_few_shards_however_many_there_are(n_shards):
+    random, n_rows = np.random.default_rng(n_shards), 2000 * n_shards
+    centres = random.normal(size=(n_rows // 200, 16))
+    points = centres[random.integers(0, len(centres), n_rows)] + 0.1 * random.normal(size=(n_rows, 16))
+    codebooks = Codebooks.fit(points[:8000], math.isqrt(n_rows // 8))
+    cells = codebooks.cells(points)
+    layout = Layout(codebooks, np.bincount(cells, minlength=codebooks.n_cells), shard_rows=2000)
+    n_reached, recalls = [], []
+    for query in points[:60]:
+        radius, shards = layout.reach(query, 300)
+        truth = closest(query, np.arange(n_rows), points, 11)[0][1:]
+        n_reached.append(len(shards))
+        recalls.append(np.mean(codebooks.summed_distances(query, cells[truth]) <= radius))
+    assert np.mean(n_reached) < 2.5 and np.mean(recalls) >= 0.9
+
+
 @pytest.mark.parametrize("offset, scale", [(0, 1), (1e8, 1), (1e4, 1e-4), (0, 1e-162), (1e154, 1e150)])
 def test_narrowing_by_estimates_loses_no_neighbour_to_rounding_ties_or_overflow(offset, scale):
     random = np.random.default_rng(2)
@@ -57,11 +75,11 @@ def test_narrowing_by_estimates_loses_no_neighbour_to_rounding_ties_or_overflow(
     queries, allowed = vectors[:20], random.random((20, 500)) < np.linspace(0, 1, 20)[:, None]
     narrowed = contenders(queries, vectors, allowed, 10)
 
-    def nearest(query, is_candidate):
+    def ranked(query, is_candidate):
         ids = np.flatnonzero(is_candidate)
         return ids[closest(query, ids, vectors[ids], 10)[0]].tolist()
 
-    assert list(map(nearest, queries, narrowed)) == list(map(nearest, queries, allowed))
+    assert list(map(ranked, queries, narrowed)) == list(map(ranked, queries, allowed))
     assert (offset, scale) != (0, 1) or narrowed.sum() < allowed.sum() / 10
 
 
@@ -69,7 +87,7 @@ def test_clustered_vectors_reach_the_recall_from_a_small_share_of_the_entries(cl
     random = np.random.default_rng(1)
     points = random.normal(size=(60, 16))[random.integers(0, 60, 4000)] + 0.2 * random.normal(size=(4000, 16))
     vectors = table(cluster_like, enumerate(points.tolist()))
-    index, queries = build_index(vectors, sample_rows=1500), vectors.where("vec_id % 100 = 0")
+    (index,), queries = build_indexes(vectors, sample_rows=1500), vectors.where("vec_id % 100 = 0")
     recall = recall_of(index.search(queries).collect(), dict(enumerate(points.tolist())))
     assert recall >= 0.9 and index.recall(queries) == pytest.approx(recall)
     assert index.entries.count() == 4000 and index.n_candidates < 400
@@ -79,20 +97,26 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     vectors = {5: [1.0, 0.0, 0.0], 4: [0.0, 1.0, 0.0], -3: [0.0, 0.0, 1.0], 2: [0.0, 1.0, 0.0]}
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [-math.inf, 1.0, 1.0], [1.0, 2.0]]
     rows = table(spark, [*vectors.items(), *vectors.items(), (None, [1.0, 1.0, 1.0]), *enumerate(unusable, 10)])
-    assert_same_rows(build_index(rows).search(rows), brute_force(vectors, vectors))
+    assert_same_rows(nearest(rows, rows), brute_force(vectors, vectors))
+
+
+def test_a_query_of_a_rarer_length_is_answered_from_its_own_kind(spark):
+    common, rare = {n: [1.0, 2.0, float(n)] for n in range(3)}, {100: [1.0, 2.0], 101: [4.0, 6.0]}
+    rows = table(spark, (common | rare).items())
+    assert_same_rows(nearest(rows, rows.where("vec_id % 100 = 0")), [*brute_force(common, [0]), (100, 1, 101, 5.0)])
 
 
 def test_a_vector_with_very_many_copies_is_spread_over_shards_and_still_exact(cluster_like):
     vectors = {id_: [7.0 if id_ % 2 else id_ + 0.5] for id_ in range(600)}
     rows = table(cluster_like, vectors.items())
-    found = build_index(rows, k=3).search(rows.where("vec_id IN (1, 5, 599)"), k=3)
+    found = nearest(rows, rows.where("vec_id IN (1, 5, 599)"), k=3)
     assert_same_rows(found, brute_force(vectors, [1, 5, 599], k=3))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0, 2.0])]])
 def test_without_a_candidate_there_are_no_rows(spark, rows):
     vectors = table(spark, rows)
-    found = build_index(vectors).search(vectors).toArrow()
+    found = nearest(vectors, vectors).toArrow()
     assert (columns_of(found), len(found)) == ("query_id int64, rank int32, vec_id int64, score double", 0)
 
 
