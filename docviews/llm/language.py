@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docviews.llm.arrays import mixed, owners
-from docviews.llm.scripts import N_CODES, Words, WordSplitter, script_ranges
-from docviews.llm.texts import BlockFunction, map_texts, text_blocks, text_or_empty, flat_bytes
-from docviews.llm.viterbi import best_spans
+from docviews.llm.arrays import mixed, run_starts
+from docviews.llm.scripts import N_CODES, Words, WordSplitter, in_windows, script_ranges
+from docviews.llm.texts import BLOCK_BYTES, BlockFunction, flat_bytes, map_texts, text_or_empty
+from docviews.llm.viterbi import best_spans, final_scores
 from docviews.operators.sizing import spread
 from docviews.storage import discard, stage
 
@@ -34,6 +35,7 @@ MAX_LANGUAGES = 256
 
 N_GRAMS = 1 << GRAM_BITS
 LONGEST_GRAM = 4
+GRAM_PORTION = 1 << 18
 
 # Scores are whole numbers of this fraction of a nat, so that paths compare exactly.
 UNITS_PER_NAT = 256
@@ -41,11 +43,23 @@ UNITS_PER_NAT = 256
 # What a word costs a language that is not written in its script, in nats: far more than switching away and back.
 FOREIGN_SCRIPT_COST = 10_000
 
+# A task works on windows of this many characters, divided by the number of languages.
+WINDOW_CELLS = 8 << 20
+
 VERDICT = "STRUCT<lang: STRING, score: DOUBLE, spans: ARRAY<STRUCT<start: BIGINT, stop: BIGINT, lang: STRING>>>"
 SPAN_TYPE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "lang": pa.string()})
 VERDICT_TYPE = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(SPAN_TYPE)})
 
 
+class _Window(NamedTuple):
+    """Consecutive words of one text, with their log likelihoods by language."""
+
+    scripts: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    likelihoods: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Per language, the scripts that it is written in and the log probability of each n-gram.
@@ -71,47 +85,81 @@ class LanguageIdentifier:
         return map_texts(text_or_empty(), self._labeller, VERDICT)
 
     def _labeller(self) -> BlockFunction:
-        split = WordSplitter(self.ranges)
-
-        def label(texts: pa.Array) -> pa.Array:
-            words = split(texts)
+        split, size = WordSplitter(self.ranges), min(WINDOW_CELLS // max(len(self.languages), 1), BLOCK_BYTES)
+
+        def window_of(words: Words, scores: np.ndarray, text: slice, offset: int = 0) -> _Window:
+            likelihoods = scores.take(words.spellings.indices[text].to_numpy(), axis=1)
+            return _Window(words.scripts[text], words.starts[text] + offset, words.sizes[text], likelihoods)
+
+        def analyse(offset: int, text: pa.Array) -> _Window:
+            words = split(text)
+            return window_of(words, self._spelling_scores(words.spellings.dictionary), slice(None), offset)
+
+        def verdicts(windows: list[tuple[int, pa.Array]]) -> Iterator[tuple[str, float, list]]:
+            if len(windows) > 1:
+                scripts = [np.unique(split(text).scripts) for _, text in windows]
+                worded = [partial(analyse, *window) for window, found in zip(windows, scripts) if len(found)]
+                yield self._verdict(np.concatenate(scripts), worded)
+                return
+            words = split(windows[0][1])
             scores = self._spelling_scores(words.spellings.dictionary)
-            stretches = itertools.starmap(slice, itertools.pairwise(words.bounds.tolist()))
-            return pa.array([self._verdict(words, stretch, scores) for stretch in stretches], VERDICT_TYPE)
+            for text in itertools.starmap(slice, itertools.pairwise(words.bounds.tolist())):
+                yield self._verdict(words.scripts[text], [partial(window_of, words, scores, text)])
 
-        return label
+        return lambda texts: pa.array([*itertools.chain(*map(verdicts, in_windows(texts, size)))], VERDICT_TYPE)
 
     def _spelling_scores(self, spellings: pa.Array) -> np.ndarray:
         """Log likelihoods by language and distinct word. N-grams overlap, so each has only a share of a vote."""
-        word_nos, grams = _grams(spellings)
-        scores = np.empty((len(self.languages), len(spellings)), np.int64)
-        for row, gram_scores in zip(scores, self.gram_scores):
-            row[:] = np.bincount(word_nos, gram_scores.take(grams), len(spellings)) * (UNITS_PER_NAT / LONGEST_GRAM)
-        return scores
-
-    def _verdict(self, words: Words, text: slice, spelling_scores: np.ndarray) -> tuple[str, float, list]:
-        scripts, starts, sizes = words.scripts[text], words.starts[text], words.sizes[text]
+        scores = np.zeros((len(self.languages), len(spellings)))
+        for word_nos, grams in _grams(spellings):
+            for row, gram_scores in zip(scores, self.gram_scores):
+                row += np.bincount(word_nos, gram_scores.take(grams), len(spellings))
+        return (scores * (UNITS_PER_NAT / LONGEST_GRAM)).astype(np.int64)
+
+    def _verdict(self, scripts: np.ndarray, windows: Sequence[Callable[[], _Window]]) -> tuple[str, float, list]:
         if not (len(scripts) and self.languages):
             return UNDETERMINED, 0.0, []
         candidates = np.flatnonzero(self.writes @ np.bincount(scripts, minlength=N_CODES))
         if not len(candidates):
             return self.languages[0], 0.0, []
 
-        allowed = self.writes[candidates].take(scripts, axis=1)
-        scores = spelling_scores.take(words.spellings.indices[text].to_numpy(), axis=1)[candidates]
+        # A span that reaches across windows comes in parts, which are put together first.
+        labels, starts, stops, sums = (np.hstack(part[::-1]) for part in zip(*self._decode(candidates, windows)))
+        heads = run_starts(labels)
+        labels, sums = labels[heads], np.add.reduceat(sums, heads, axis=1)
+        letters, all_letters, evidence = sums[0], sums[1].sum(), sums[2:] / UNITS_PER_NAT
+        winner, odds = np.bincount(labels, letters).argmax(), np.exp(evidence - evidence.max(axis=0))
+        score = min(1.0, (odds[winner] / odds.sum(axis=0)) @ letters / all_letters)
+        names = [self.languages[candidate] for candidate in candidates[labels]]
+        spans = zip(starts[heads].tolist(), np.maximum.reduceat(stops, heads).tolist(), names)
+        return self.languages[candidates[winner]], score, list(spans)
+
+    def _decode(self, candidates: np.ndarray, windows: Sequence[Callable[[], _Window]]) -> Iterator[tuple]:
+        """Per window from the last, its spans' labels, starts, stops, and sums of known letters, letters and scores.
+
+        The way forward keeps only what each path is worth between windows. The way back scores each
+        window again, so a text of any length needs the memory of one, and gets its exact Viterbi path.
+        """
+        penalty, carried = round(self.switch_penalty * UNITS_PER_NAT), [np.zeros(len(candidates), np.int64)]
+        for window in windows[:-1]:
+            scores = self._word_scores(candidates, window())[1]
+            carried.append(final_scores(np.column_stack([carried[-1], scores]), penalty))
+        last = None
+        for window in reversed(windows):
+            words = window()
+            is_known, scores = self._word_scores(candidates, words)
+            steps, labels = best_spans(np.column_stack([carried.pop(), scores]), penalty, last=last)
+            last, firsts = labels[0], [0, *(step - 1 for step in steps if step > 1)]
+            sums = np.add.reduceat(np.vstack([words.sizes * is_known, words.sizes, scores]), firsts, axis=1)
+            stops = np.maximum.reduceat(words.starts + words.sizes, firsts)
+            yield labels[-len(firsts) :], words.starts[firsts], stops, sums
+
+    def _word_scores(self, candidates: np.ndarray, words: _Window) -> tuple[np.ndarray, np.ndarray]:
+        """Whether any candidate is written in each word's script, and how far each lies behind the word's best."""
+        allowed, scores = self.writes[candidates].take(words.scripts, axis=1), words.likelihoods[candidates]
         behind = np.where(allowed, scores, scores.min()).max(axis=0) - scores
         limit = round(self.word_limit * UNITS_PER_NAT)
-        scores = -np.where(allowed, np.minimum(behind, limit), FOREIGN_SCRIPT_COST * UNITS_PER_NAT)
-        firsts, labels = best_spans(scores, round(self.switch_penalty * UNITS_PER_NAT))
-
-        letters = np.add.reduceat(sizes * allowed.any(axis=0), firsts)
-        winner = np.bincount(labels, letters).argmax()
-        evidence = np.add.reduceat(scores, firsts, axis=1) / UNITS_PER_NAT
-        odds = np.exp(evidence - evidence.max(axis=0))
-        score = min(1.0, (odds[winner] / odds.sum(axis=0)) @ letters / sizes.sum())
-        stops = (starts + sizes)[[*(first - 1 for first in firsts[1:]), -1]]
-        names = [self.languages[candidate] for candidate in candidates[labels]]
-        return self.languages[candidates[winner]], score, list(zip(starts[firsts].tolist(), stops.tolist(), names))
+        return allowed.any(axis=0), -np.where(allowed, np.minimum(behind, limit), FOREIGN_SCRIPT_COST * UNITS_PER_NAT)
 
 
 def fit_languages(docs: DataFrame, min_script_share: float = 0.02) -> LanguageIdentifier:
@@ -166,24 +214,27 @@ def _count_features(ranges: list[tuple[int, int, int]], batches: Iterator[pa.Rec
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for block in text_blocks(texts):
-                words, counts = split(texts[block]), totals[lang.as_py()]
-                word_nos, grams = _grams(words.spellings.dictionary)
-                counts[:N_GRAMS] += np.bincount(grams, np.bincount(words.spellings.indices)[word_nos], N_GRAMS)
+            for _, window in itertools.chain.from_iterable(in_windows(texts, BLOCK_BYTES)):
+                words, counts = split(window), totals[lang.as_py()]
+                for word_nos, grams in _grams(words.spellings.dictionary):
+                    counts[:N_GRAMS] += np.bincount(grams, np.bincount(words.spellings.indices)[word_nos], N_GRAMS)
                 counts[N_GRAMS:] += np.bincount(words.scripts, minlength=N_CODES)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.repeat(lang, len(seen)), seen, counts[seen]], ["lang", "feature", "n"])
 
 
-def _grams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed character n-grams of words with a blank at either end, each with the number of its word."""
+def _grams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the hashed character n-grams of words with a blank at either end, and the numbers of their words."""
     data, bounds = flat_bytes(spellings)
-    points = np.insert(data.view("<u4"), np.repeat(bounds // 4, 2)[1:-1], ord(" "))
-    word_nos, hashes = owners(np.diff(bounds) // 4 + 2), np.ones(len(points) + 1, np.uint64)
-    found = []
-    for skip in range(LONGEST_GRAM):
-        hashes = mixed(hashes[:-1], points[skip:])
-        inside = word_nos[skip:] == word_nos[: len(hashes)]
-        found.append((word_nos[skip:][inside], (hashes[inside] >> np.uint64(64 - GRAM_BITS)).view(np.int64)))
-    return tuple(map(np.concatenate, zip(*found)))
+    all_points = np.insert(data.view("<u4"), np.repeat(bounds // 4, 2)[1:-1], ord(" "))
+    all_word_nos = np.repeat(np.arange(len(spellings), dtype=np.int32), np.diff(bounds) // 4 + 2)
+    for start in range(0, len(all_points), GRAM_PORTION):
+        points, word_nos = (each[start : start + GRAM_PORTION + LONGEST_GRAM] for each in (all_points, all_word_nos))
+        hashes, found = np.ones(GRAM_PORTION, np.uint64), []
+        for skip in range(LONGEST_GRAM):
+            lasts = slice(skip, skip + GRAM_PORTION)
+            hashes = mixed(hashes[: len(points[lasts])], points[lasts])
+            inside = word_nos[lasts] == word_nos[: len(hashes)]
+            found.append((word_nos[lasts][inside], (hashes[inside] >> np.uint64(64 - GRAM_BITS)).view(np.int64)))
+        yield tuple(np.concatenate(each, dtype=np.int64) for each in zip(*found))

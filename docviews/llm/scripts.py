@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from docviews.llm.arrays import bounds_of, run_starts
+from docviews.llm.arrays import bounds_of, run_starts, runs
 
 # The Unicode scripts that are told apart. Letters of all others count as one further script.
 SCRIPTS = (
@@ -39,6 +42,22 @@ def script_ranges() -> list[tuple[int, int, int]]:
     return [(*run.span(), code) for code, each in enumerate(classes, MARK) for run in regex.finditer(each, characters)]
 
 
+def in_windows(texts: pa.Array, size: int) -> Iterator[list[tuple[int, pa.Array]]]:
+    """Groups of short texts as one window each, and each long text as several of about ``size`` characters.
+
+    A window comes with its offset in the text, and splits no word.
+    """
+    lengths = pc.binary_length(texts).to_numpy()
+    for some in runs(bounds_of(lengths)[:-1] // size, np.cumsum(lengths > size)):
+        if lengths[some.start] <= size:
+            yield [(0, texts[some])]
+            continue
+        text, cuts = str(texts[some.start].as_buffer(), "utf-8", "replace"), [0]
+        while gap := regex.search(r"[^\p{L}\p{M}]", text, pos=cuts[-1] + size):
+            cuts.append(gap.start())
+        yield [(start, pa.array([text[start:stop]])) for start, stop in itertools.pairwise([*cuts, len(text)])]
+
+
 class WordSplitter:
     """A word is a run of letters of one script, with their combining marks. Spellings are lower-case UTF-32."""
 

@@ -5,9 +5,31 @@ from __future__ import annotations
 import numpy as np
 
 
-def best_spans(scores: np.ndarray, penalty: int, window: int = 1024) -> tuple[list[int], list[int]]:
+def best_spans(
+    scores: np.ndarray, penalty: int, window: int = 1024, last: int | None = None
+) -> tuple[list[int], list[int]]:
     """The first step and the label of each span on the Viterbi path through whole-number ``scores[label, step]``.
 
+    With ``last``, it is the best path that ends in that label.
+    """
+    totals, lead = _totals_and_leads(scores, penalty, window)
+    firsts, labels, step = [], [], scores.shape[1] - 1
+    while step >= 0:
+        labels.append(int((totals[:, step] + lead[:, step]).argmax()) if labels or last is None else last)
+        firsts.append(int(lead[labels[-1]].searchsorted(lead[labels[-1], step])))
+        step = firsts[-1] - 1
+    return firsts[::-1], labels[::-1]
+
+
+def final_scores(scores: np.ndarray, penalty: int, window: int = 1024) -> np.ndarray:
+    """What the best path that ends in each label is worth. As a first step, these carry a sequence on."""
+    totals, lead = _totals_and_leads(scores, penalty, window)
+    return totals[:, -1] + lead[:, -1]
+
+
+def _totals_and_leads(scores: np.ndarray, penalty: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The forward pass.
+
     The best path that ends in a label is worth the label's running total plus its *lead*: the most
     that was to be gained by coming from the best path at any earlier step. The recurrence is thus a
     running maximum, and is solved for a window of steps at once, with one pass for each switch in it.
@@ -26,10 +48,4 @@ def best_spans(scores: np.ndarray, penalty: int, window: int = 1024) -> tuple[li
             if (improved == best[here]).all():
                 break
             best[here] = improved
-
-    firsts, labels, step = [], [], len(best) - 1
-    while step >= 0:
-        labels.append(int((totals[:, step] + lead[:, step]).argmax()))
-        firsts.append(int(lead[labels[-1]].searchsorted(lead[labels[-1], step])))
-        step = firsts[-1] - 1
-    return firsts[::-1], labels[::-1]
+    return totals, lead

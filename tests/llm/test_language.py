@@ -1,14 +1,22 @@
 """Language identification: the decoder against the textbook recurrence, spans, and held-out accuracy."""
 
+import itertools
+import math
+import random
+import re
+import tracemalloc
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from docviews.llm import jobs
-from docviews.llm.language import fit_languages, identify, keep_languages
+from docviews.llm.language import GRAM_BITS, fit_languages, identify, keep_languages
 from docviews.llm.scripts import WordSplitter, script_ranges
 from docviews.llm.viterbi import best_spans
-from tests.llm.corpus import column, numbered, odd_rows, prose
+from tests.llm.corpus import column, documents, hashed, numbered, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
 
@@ -20,9 +28,9 @@ def identifier(odd):
 @pytest.mark.parametrize("penalty", [0, 3, 12, 1000])
 @pytest.mark.parametrize("window", [1, 7, 1024])
 def test_the_decoded_path_is_worth_what_the_step_by_step_recurrence_gives(penalty, window):
-    random = np.random.default_rng(penalty)
+    make = np.random.default_rng(penalty)
     for n_labels, n_steps in [(1, 5), (3, 1), (2, 2), (4, 200)]:
-        scores = random.integers(-9, 1, (n_labels, n_steps))
+        scores = make.integers(-9, 1, (n_labels, n_steps))
         best = scores[:, 0]
         for step in scores.T[1:]:
             best = np.maximum(best, best.max() - penalty) + step
@@ -47,6 +55,71 @@ def test_passages_become_spans_but_a_stray_word_does_not(spark, identifier):
     assert (verdict.lang, verdict.score) == ("en", pytest.approx(english, abs=0.01))
 
 
+def test_verdicts_are_those_of_plain_counting_and_trying_every_path(spark):
+    training = {lang: prose(lang, 300) for lang in ("de", "en")}
+
+    def grams(word):
+        padded = [ord(letter) for letter in f" {word} "]
+        runs = (padded[start : start + n] for n in range(1, 5) for start in range(len(padded) - n + 1))
+        return [hashed(1, *run) >> 64 - GRAM_BITS for run in runs]
+
+    counts = [Counter(gram for word in text.split() for gram in grams(word)) for text in training.values()]
+
+    def verdict(text):
+        words, nats = list(re.finditer(r"\w+", text)), []
+        for word in words:
+            shares = [[each[gram] / each.total() + 0.01 / 2**GRAM_BITS for gram in grams(word[0])] for each in counts]
+            likelihoods = np.log(shares).sum(axis=1) / 4
+            nats.append(np.maximum(likelihoods - likelihoods.max(), -6))
+
+        def worth(path):
+            return sum(row[label] for row, label in zip(nats, path)) - 12 * np.count_nonzero(np.diff(path))
+
+        best, runner_up, *_ = sorted(itertools.product((0, 1), repeat=len(words)), key=worth, reverse=True)
+        letters, expected, spans = np.zeros(2), np.zeros(2), []
+        for label, span in itertools.groupby(range(len(words)), best.__getitem__):
+            span = list(span)
+            size, odds = sum(len(words[n][0]) for n in span), np.exp(sum(nats[n] for n in span))
+            letters[label], expected = letters[label] + size, expected + size * odds / odds.sum()
+            spans.append((words[span[0]].start(), words[span[-1]].end(), list(training)[label]))
+        score = pytest.approx(expected[letters.argmax()] / letters.sum(), abs=0.01)
+        return (list(training)[letters.argmax()], score, spans) if worth(best) > worth(runner_up) + 0.1 else None
+
+    texts = [f"{prose('en', n % 6, n)}, {prose('de', 7 - n % 6, n)} in" for n in range(24)]
+    found = identify(numbered(spark, texts), fit_languages(documents(spark, [(0, t, k) for k, t in training.items()])))
+    compared = [(row[1:], expected) for row in found.collect() if (expected := verdict(texts[row.doc_id]))]
+    assert len(compared) > 15 and [pair for pair in compared if pair[0] != pair[1]] == []
+
+
+def test_of_two_languages_with_equally_many_letters_the_first_by_name_wins(spark, identifier):
+    docs = numbered(spark, ["погода острове weather island", "weather island погода острове"])
+    assert column(identify(docs, identifier), "lang") == ["en", "en"]
+
+
+@pytest.mark.parametrize("cells", [3, 60, 900])
+def test_windows_of_any_size_give_the_verdicts_of_whole_texts(identifier, monkeypatch, cells):
+    make = random.Random(0)
+    passages = [*(prose(make.choice(["en", "de", "ru"]), n % 9 + 1, n) for n in range(60)), "天気", "1, 2, " * 9]
+    texts = pa.array(["", "1 " * 500, *(" ".join(make.choices(passages, k=n)) for n in range(1, 25))])
+    whole = identifier._labeller()(texts)
+    monkeypatch.setattr("docviews.llm.language.WINDOW_CELLS", cells)
+    monkeypatch.setattr("docviews.llm.language.GRAM_PORTION", cells)
+    assert identifier._labeller()(texts) == whole
+
+
+def test_a_text_of_25_megabytes_in_20_languages_needs_under_500(identifier):
+    rows = [n % 2 for n in range(20)]
+    many = replace(identifier, languages=[*map(str, range(20))], writes=identifier.writes[rows])
+    passage = f"{prose('en', 3000)} {prose('de', 1000)} "
+    n_passages = math.ceil(25e6 / len(passage))
+    texts = pa.array([passage * n_passages])
+    tracemalloc.start()
+    verdict = replace(many, gram_scores=identifier.gram_scores[rows])._labeller()(texts)[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (verdict["lang"], len(verdict["spans"])) == ("1", 2 * n_passages) and peak < 500e6
+
+
 def test_a_script_that_no_language_was_seen_in_scores_nothing_and_is_not_kept(spark, identifier):
     docs = numbered(spark, ["天気がいい", f"天気 {prose('de', 30)}", "совсем другие слова"])
     assert column(identify(docs, identifier), "score") == pytest.approx([0, 1, 1], abs=0.02)
