@@ -26,6 +26,7 @@ from docviews.storage import scratch_folder, stage
 # N-grams are hashed into this many bits, which bounds the model whatever the corpus.
 FEATURE_BITS = 19
 N_FEATURES = 1 << FEATURE_BITS
+PORTION_WORDS = 1 << 19
 
 # Up to this many labels are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_LABELS = 2_000_000
@@ -99,15 +100,12 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = _shapes(words.dictionary)[words.indices.to_numpy()]
     shapes[1:][(hashes[1:] == hashes[:-1]) & (text_nos[1:] == text_nos[:-1])] = 1 << len(BYTE_KINDS)
 
-    keys = []
-    for channel, (units, longest) in enumerate([(hashes, 2), (shapes, 3)]):
-        grams = np.full(len(units) + 1, channel + 1, np.uint64)
-        for skip in range(longest):
-            grams = mixed(grams[:-1], units[skip:])
-            features = (mixed(grams, 0) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-            keys.append((text_nos[skip:] << FEATURE_BITS | features)[text_nos[skip:] == text_nos[: len(grams)]])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[run_starts(keys)]
+    # Portions overlap by two words, so every run lies within one, and a long text needs no more memory than that.
+    keys = np.empty(0, np.int64)
+    for start in range(0, len(hashes), PORTION_WORDS):
+        some = slice(start, start + PORTION_WORDS + 2)
+        keys = np.sort(np.concatenate([keys, *_feature_keys(text_nos[some], hashes[some], shapes[some])]))
+        keys = keys[run_starts(keys)]
     return keys >> FEATURE_BITS, keys & (N_FEATURES - 1)
 
 
@@ -141,6 +139,15 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
+def _feature_keys(text_nos: np.ndarray, hashes: np.ndarray, shapes: np.ndarray) -> Iterator[np.ndarray]:
+    for channel, (units, longest) in enumerate([(hashes, 2), (shapes, 3)]):
+        grams = np.full(len(units) + 1, channel + 1, np.uint64)
+        for skip in range(longest):
+            grams = mixed(grams[:-1], units[skip:])
+            features = (mixed(grams, 0) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+            yield (text_nos[skip:] << FEATURE_BITS | features)[text_nos[skip:] == text_nos[: len(grams)]]
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     bits = np.zeros(256, np.uint64)
     for kind, characters in enumerate(BYTE_KINDS):

@@ -29,6 +29,9 @@ from docviews.storage import stage, stage_outcome
 
 HASH_SEED = 42
 
+# A long text's hashes are spread into their bits this many at a time.
+UNPACKED_HASHES = 1 << 16
+
 # The average bucket is meant to be this many times smaller than the largest allowed.
 HEADROOM = 4
 
@@ -163,5 +166,8 @@ def _majority_bits(shingle_words: int, text: bytes) -> bytes:
     shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), UNPACKED_HASHES):
+        bits = np.unpackbits(hashes[start : start + UNPACKED_HASHES].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(ones > len(hashes) // 2).tobytes()

@@ -1,14 +1,17 @@
 """The quality classifier: its optimiser, its features and its held-out accuracy."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from docviews.llm import jobs
-from docviews.llm.quality import classify, dual_coordinate_descent, fit_quality, indicators
-from tests.llm.corpus import column, numbered, odd_rows, prose
+from docviews.llm.quality import BYTE_KINDS, FEATURE_BITS, classify, dual_coordinate_descent, fit_quality, indicators
+from tests.llm.corpus import column, hashed, numbered, odd_rows, prose
 from tests.support.folders import frame
 
 
@@ -16,6 +19,46 @@ def labels_of(spark, rows):
     return frame(spark, "doc_id bigint, label int", rows)
 
 
+def plain_features(text):
+    words = text.split()
+    shapes = [sum(1 << n for n, kind in enumerate(BYTE_KINDS) if set(kind) & set(word)) for word in words]
+    shapes = [1 << len(BYTE_KINDS) if n and words[n - 1] == words[n] else shape for n, shape in enumerate(shapes)]
+    channels = [(1, [xxhash.xxh64_intdigest(word.encode()) for word in words], 2), (2, shapes, 3)]
+    return {
+        hashed(channel, *units[start : start + n], 0) >> 64 - FEATURE_BITS
+        for channel, units, longest in channels
+        for n in range(1, longest + 1)
+        for start in range(len(words) - n + 1)
+    }
+
+
+@pytest.mark.parametrize("portion", [1, 7, 1000])
+def test_portions_of_any_size_give_the_plain_features(monkeypatch, portion):
+    monkeypatch.setattr("docviews.llm.quality.PORTION_WORDS", portion)
+    texts = [prose("de", 40), "", "BUY buy buy <b>NOW</b> 99%", "one"]
+    expected = [(n, feature) for n, text in enumerate(texts) for feature in sorted(plain_features(text))]
+    assert list(zip(*indicators(pa.array(texts)))) == expected
+
+
+def test_ratios_and_scores_are_those_of_plain_counts_and_a_dense_solver(spark):
+    texts = [prose("en", 12, n) if n % 2 else f"{prose('en', 4, n).upper()} !! click click" for n in range(30)]
+    docs, sets = numbered(spark, texts), list(map(plain_features, texts))
+    model = fit_quality(docs, labels_of(spark, [(n, n % 2) for n in range(20)]))
+
+    bad, good = (Counter(feature for each in sets[label:20:2] for feature in each) for label in (0, 1))
+    prior = 2 / (bad.total() + good.total())
+    ratios = {f: math.log((good[f] / good.total() + prior) / (bad[f] / bad.total() + prior)) for f in bad | good}
+    assert {f: model.ratios[f] for f in np.flatnonzero(model.ratios)} == pytest.approx(ratios)
+
+    dense = np.array([[ratio * (feature in each) for feature, ratio in ratios.items()] for each in sets])
+    dense = np.column_stack([dense / np.linalg.norm(dense, axis=1, keepdims=True), np.ones(30)])
+    signed, multipliers = dense[:20] * np.tile([[-1], [1]], (10, 1)), np.zeros(20)
+    for _ in range(5000):
+        multipliers = np.clip(multipliers + 0.03 * (1 - signed @ (multipliers @ signed)), 0, 1)
+    expected = 1 / (1 + np.exp(-2 * dense @ (multipliers @ signed)))
+    assert column(classify(docs, model), "score") == pytest.approx(expected, abs=0.02)
+
+
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     random = np.random.default_rng(0)
     scales, examples = random.normal(size=12), [random.choice(12, 4, replace=False) for _ in range(80)]
