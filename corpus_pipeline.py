@@ -9,6 +9,7 @@ rows for no rows, takes texts whole, and carries nulls in ``doc_id``, ``source``
 from __future__ import annotations
 
 import argparse
+import os
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -47,12 +48,18 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the training mix takes it, under its own id: never, once or twice."""
+    """Repeat each document as often as the training mix takes it, under its own id: never, once or twice.
+
+    A null source is a source of its own. A null or blank text has no words, so it costs its source nothing.
+    """
     return jobs.training_mix(docs.select(*DOCUMENT_COLUMNS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a document that the mix repeats is packed each time."""
+    """Place the pieces of every row in sequences; a document that the mix repeats is packed each time.
+
+    A null or empty text is one piece, which holds just the id that ends a document.
+    """
     return jobs.packing_manifest(docs)
 
 
@@ -82,6 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--to", required=True, help="new folder for the result")
     parser.add_argument("--sequences", action="store_true", help="write the token ids instead of where each piece lies")
     args = parser.parse_args(argv)
+    if not os.environ.get(jobs.KEY_VARIABLE):
+        parser.error(f"set {jobs.KEY_VARIABLE} to a secret, or anyone could reproduce the surrogates")
     spark = SparkSession.getActiveSession() or build_session()
     result = jobs.packed_sequences(run(spark, args.data, STAGES[:-1])) if args.sequences else run(spark, args.data)
     result.write.parquet(args.to)

@@ -44,7 +44,7 @@ class Forest:
 
     @classmethod
     def grow(cls, leaves: DataFrame, height: int) -> Forest:
-        """Build a tree for each non-null ``tree`` of ``(tree, label, digest)``, with its leaves ascending by the rest."""
+        """Build a tree for each non-null ``tree`` of ``(tree, label, digest)``; its leaves ascend by the rest."""
         numbered = number_in_groups(leaves, ["tree"], ["label", "digest"], size="width")
         nodes, tiers = numbered.selectExpr("* EXCEPT (seq)", "seq - 1 AS position"), []
         while not tiers or not nodes.isEmpty():

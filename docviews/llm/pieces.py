@@ -147,4 +147,4 @@ def _as_text(stretches: pa.Array) -> pa.Array:
         return stretches.cast(pa.large_string())
     except pa.ArrowInvalid:
         escaped = (each.decode(errors="surrogateescape") for each in stretches.to_pylist())
-        return pa.array([re.sub(r"[\udc80-\udcff]", "�", each) for each in escaped], pa.large_string())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\ufffd", each) for each in escaped], pa.large_string())

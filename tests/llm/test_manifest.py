@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
 
 # Languages whose sizes lie on and around the edges of blocks of four, and whose bytes sort unlike UTF-16.
-SIZES = {"": 1, "-": 2, "a": 4, "b": 5, "￿": 16, "😀": 17}
+SIZES = {"": 1, "-": 2, "a": 4, "b": 5, "\uffff": 16, "😀": 17}
 
 
 def sized_rows():

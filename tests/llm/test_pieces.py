@@ -23,7 +23,7 @@ from tests.support.folders import frame
 # Settings to append to a model file, where they override its own.
 NO_LEADING_SPACE, UNIGRAM_TYPE = b"\x1a\x02\x18\x00", b"\x12\x02\x18\x01"
 
-FRAGMENTS = [*"  ▁\n\t\x00�.,=-_aeinrst01é漢😀𝒳", "    ", "the", "ing", "<s>", "<0x41>", "стр", "é"]
+FRAGMENTS = [*"  ▁\n\t\x00\ufffd.,=-_aeinrst01é漢😀𝒳", "    ", "the", "ing", "<s>", "<0x41>", "стр", "e\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +96,7 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(odd, model, library):
 def test_empty_tables_blank_blocks_broken_text_and_unknown_ids_have_defined_results(spark, empty, model, library):
     assert encode_documents(empty, model).select(decoded(F.col("ids"), model)).isEmpty()
     # The broken bytes are made up for the test.
-    for text, read_as in [("string(NULL)", ""), ("string(X'61FF')", "a�")]:
+    for text, read_as in [("string(NULL)", ""), ("string(X'61FF')", "a\ufffd")]:
         docs = spark.range(1).selectExpr("id AS doc_id", f"{text} AS text")
         assert_same_rows(encode_documents(docs, model), [(0, library.encode(read_as))])
     lists = frame(spark, "ids array<bigint>", zip([None, [], [None, -1, 2**40]]))

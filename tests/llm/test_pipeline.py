@@ -7,13 +7,16 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from docviews.llm.jobs import KEY_VARIABLE
 from docviews.storage import stage
 from tests.llm.corpus import documents, numbered, odd_rows
+from tests.support.compare import assert_same_rows
 
 STEPS = dict(corpus_pipeline.STAGES)
 
 
-def test_the_stages_filter_deduplicate_rewrite_repeat_and_pack(spark, tmp_path, library_ids):
+def test_the_stages_filter_deduplicate_rewrite_repeat_and_pack(spark, tmp_path, library_ids, monkeypatch):
+    monkeypatch.setenv(KEY_VARIABLE, "made up for the test")
     rows = [*odd_rows(), (50, "天気がいい", None, "s0", 5)]
     docs = stage(documents(spark, rows), f"{tmp_path}/documents.parquet")
     results = []
@@ -43,11 +46,50 @@ def test_the_stages_filter_deduplicate_rewrite_repeat_and_pack(spark, tmp_path,
 
 
 @pytest.mark.parametrize("name", STEPS)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, empty, name):
-    assert STEPS[name](spark, documents(spark, odd_rows()), "").collect()
+def test_each_stage_gives_no_rows_for_no_rows(spark, empty, name):
     assert STEPS[name](spark, empty, "").isEmpty()
 
 
+def on_odd_rows(spark, name):
+    return STEPS[name](spark, documents(spark, odd_rows()), "")
+
+
+def test_the_language_stage_keeps_exactly_the_odd_rows_with_letters(spark):
+    expected = [(*row[:2], *row[3:]) for row in odd_rows() if any(map(str.isalpha, row[1] or ""))]
+    assert_same_rows(on_odd_rows(spark, "language_id").drop("lang"), expected)
+
+
+def test_the_duplicate_stage_keeps_one_of_the_copies_and_one_of_the_blank_texts(spark):
+    expected = {row for row in odd_rows() if row[0] not in (30, 32, 33) and any(row)}
+    assert_same_rows(on_odd_rows(spark, "near_dedup"), expected)
+
+
+def test_the_surrogate_stage_changes_only_the_odd_row_with_an_address(spark):
+    rows = on_odd_rows(spark, "pii").collect()
+    assert_same_rows([row for row in rows if row[0] != -38], [row for row in odd_rows() if row[0] != -38])
+    assert [("ann.lee" in row.text, row.n_chars - len(row.text)) for row in rows if row[0] == -38] == [(False, 0)]
+
+
+def test_the_mixing_stage_takes_the_small_sources_twice_and_the_large_one_at_least_once(spark):
+    taken, given = Counter(map(tuple, on_odd_rows(spark, "mixing").collect())), Counter(odd_rows())
+    worded = {row for row in given if (row[1] or "").split()}
+    assert taken.keys() <= given.keys() and all(taken[row] <= 2 * given[row] for row in given)
+    assert all(taken[row] >= (1 if row[3] == "s3" else 2) * given[row] for row in worded)
+
+
+def test_the_packing_stage_places_every_token_of_every_odd_row(spark, library_ids):
+    sizes = [(row[0], len(library_ids(row[1])) + 1) for row in odd_rows()]
+    expected = [(id_, start, min(size - start, 1024), size) for id_, size in sizes for start in range(0, size, 1024)]
+    assert_same_rows(on_odd_rows(spark, "packing").select("doc_id", "start", "length", "doc_tokens"), expected)
+
+
+def test_the_command_line_refuses_to_run_without_a_secret(monkeypatch, capsys):
+    monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data", "unread", "--to", "unwritten"])
+    assert KEY_VARIABLE in capsys.readouterr().err
+
+
 def test_without_labels_only_letterless_texts_are_dropped(spark):
     kept = corpus_pipeline.keep_known_languages(spark, numbered(spark, ["words", "123", None]), "")
     assert [row.text for row in kept.collect()] == ["words"]
