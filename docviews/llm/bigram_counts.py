@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docviews.llm.arrays import mixed
-from docviews.llm.shards import ARRAYS, Columns, arrays_of, column_totals, pack, receive, send, shard_of, stage_wide
+from docviews.llm.shards import ARRAYS, Columns, column_totals, pack, receive, send, shard_of, stage_wide
 from docviews.llm.texts import split_words, text_blocks, text_or_empty, word_hashes
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 
 END = xxhash.xxh64_intdigest(b" ")
 
-# The pairs are by far the largest shuffle, so the shards are filled in turns and only a part is on disk at once.
-N_WAVES = 2
+# The two large exchanges, of pairs and of their answers, go in turns, so that only a part is on disk at once.
+N_WAVES = 3
 
 # Of the training tokens or pairs: all, the distinct ones, and those seen once and twice.
 TALLIES = ["n_seen", "n_distinct", "n_once", "n_twice"]
@@ -40,7 +40,8 @@ PAIR_SHARD, WORD_SHARD = (
 )
 
 # A block tells a key's shard how often it has the key in training, and under which place it wants the answer.
-_USE = "shard BIGINT, block BIGINT, place INT, n INT, word BIGINT"
+WORD_USE = np.dtype([("block", "i8"), ("n", "i4"), ("place", "i4"), ("word", "u8")])
+PAIR_USE = np.dtype([("context", "u8"), *WORD_USE.descr])
 
 
 class Block(NamedTuple):
@@ -93,11 +94,11 @@ def count_bigrams(docs: DataFrame, is_training: Column, block_tokens: int) -> Bi
     blocks = stage_wide(cut.withColumn("shard", F.monotonically_increasing_id()))
     n_shards = column_totals(blocks, "n_tokens").n_tokens // block_tokens + 1
 
-    words = stage_wide(receive(send(blocks, partial(_words_used, n_shards), _USE), _count_words, WORD_SHARD))
+    words = stage_wide(receive([send(blocks, partial(_words_used, n_shards), WORD_USE)], _count_words, WORD_SHARD))
     waves = []
     for wave in range(min(N_WAVES, n_shards)):
-        used = send(blocks, partial(_pairs_used, n_shards, wave), f"{_USE}, context BIGINT")
-        waves.append(stage_wide(receive(used, _count_pairs, PAIR_SHARD)))
+        used = send(blocks, partial(_pairs_used, n_shards, wave), PAIR_USE)
+        waves.append(stage_wide(receive([used], _count_pairs, PAIR_SHARD)))
     tallies = column_totals(union_all(waves), *TALLIES), column_totals(words, *TALLIES)
     return BigramCounts(blocks, waves, words, n_shards, *tallies)
 
@@ -138,27 +139,27 @@ def _pairs_used(n_shards: int, wave: int, row: Columns) -> Columns:
     places[pair_nos] = chosen
     counts = np.bincount(pair_nos[block.training_tokens()[chosen]], minlength=len(words))
     uses = _uses(shards[places], row["shard"], places, counts, block.words[words])
-    return uses | {"context": block.words[contexts].view(np.int64)}
+    return uses | {"context": block.words[contexts]}
 
 
 def _uses(shards: np.ndarray, block_no: int, places: np.ndarray, counts: np.ndarray, words: np.ndarray) -> Columns:
     blocks = np.full(len(shards), block_no)
-    return {"shard": shards, "block": blocks, "place": places, "n": counts, "word": words.view(np.int64)}
+    return {"shard": shards, "block": blocks, "place": places, "n": counts, "word": words}
 
 
-def _count_words(_: Columns, uses: pa.Table) -> Columns:
-    blocks, places, n, words = arrays_of(uses, "block", "place", "n", "word")
-    hashes, word_nos = _distinct(words.view(np.uint64))
+def _count_words(_: Columns, uses: np.ndarray) -> Columns:
+    blocks, n, places, words = (uses[name] for name in WORD_USE.names)
+    hashes, word_nos = _distinct(words)
     counts = np.bincount(word_nos, n).astype(np.int64)
     is_known = counts > 0
     users = [column[is_known[word_nos]] for column in (blocks, places, np.cumsum(is_known)[word_nos] - 1)]
     return {"vocabulary": [hashes[is_known], counts[is_known]], "users": users, **_tallies(counts)}
 
 
-def _count_pairs(_: Columns, uses: pa.Table) -> Columns:
+def _count_pairs(_: Columns, uses: np.ndarray) -> Columns:
     """Repeated pairs are numbered from 1. Of a pair seen once, only blocks that lack that token are told, under 0."""
-    blocks, places, n, words, contexts = arrays_of(uses, "block", "place", "n", "word", "context")
-    hashes, ends = _distinct(np.concatenate([words, contexts]).view(np.uint64))
+    contexts, blocks, n, places, words = (uses[name] for name in PAIR_USE.names)
+    hashes, ends = _distinct(np.concatenate([words, contexts]))
     keys, pair_nos = np.unique(ends[: len(n)] * len(hashes) + ends[len(n) :], return_inverse=True)
     counts = np.bincount(pair_nos, n).astype(np.int64)
     is_repeated = counts > 1

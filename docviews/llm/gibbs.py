@@ -16,17 +16,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from docviews.llm.seating import Prior
-from docviews.llm.shards import ARRAYS, Columns, arrays_of, shard_of
+from docviews.llm.shards import ARRAYS, Columns, shard_of
 
 # Shards keep their last seatings. That of a word is three arrays: its own tables, its customers and tables above.
 PAIR_STATE = f"repeated {ARRAYS}, joiners {ARRAYS}, n_joiners BIGINT"
 WORD_STATE = f"vocabulary {ARRAYS}, seatings {ARRAYS}, askers {ARRAYS}, n_tables BIGINT"
 
-REPORTS = "shard BIGINT, sender BIGINT, word BIGINT, joined_after BIGINT, joined_at BIGINT"
-OFFERS = "shard BIGINT, word BIGINT, rate DOUBLE, share DOUBLE"
+REPORT = np.dtype([("sender", "i8"), ("word", "u8"), ("joined_after", "i8"), ("joined_at", "i8")])
+OFFER = np.dtype([("word", "u8"), ("rate", "f8"), ("share", "f8")])
 
 
 class Parent(NamedTuple):
@@ -49,13 +48,13 @@ class Sampler:
     n_samples: int
     seed: int
 
-    def seat_contexts(self, sweep_no: int, shard: Columns, offers: pa.Table) -> Columns:
+    def seat_contexts(self, sweep_no: int, shard: Columns, offers: np.ndarray) -> Columns:
         """Reseat a pair shard, or in sweep 0 make its first seating."""
         _, words, contexts, customers = shard["repeated"]
         if sweep_no:
-            hashes, rates, shares = arrays_of(offers, "word", "rate", "share")
-            order, random = np.argsort(hashes.view(np.uint64)), self._random("contexts", sweep_no, shard["shard"])
-            tables = self.context.reseat(customers, rates[order][contexts] * shares[order][words], random)
+            order, random = np.argsort(offers["word"]), self._random("contexts", sweep_no, shard["shard"])
+            rates = offers["rate"][order][contexts] * offers["share"][order][words]
+            tables = self.context.reseat(customers, rates, random)
         else:
             tables = self.context.first_seating(customers)
         kept = [*shard.get("joiners", []), customers - tables][-self.n_samples :]
@@ -66,12 +65,12 @@ class Sampler:
         (hashes, words, contexts, _), joiners = shard["repeated"], shard["joiners"][-1]
         after, at = (np.bincount(places, joiners, len(hashes)).astype(np.int64) for places in (contexts, words))
         address = {"shard": shard_of(hashes, self.n_shards), "sender": np.full(len(hashes), shard["shard"])}
-        return address | {"word": hashes.view(np.int64), "joined_after": after, "joined_at": at}
+        return address | {"word": hashes, "joined_after": after, "joined_at": at}
 
-    def seat_parent(self, sweep_no: int, rate: float, shard: Columns, reports: pa.Table) -> Columns:
+    def seat_parent(self, sweep_no: int, rate: float, shard: Columns, reports: np.ndarray) -> Columns:
         """Reseat a word shard's dishes in the parent, and note who waits for its offers."""
-        (hashes, seen), (senders, words, *joined) = shard["vocabulary"], arrays_of(reports, *reports.column_names[1:])
-        word_nos = hashes.searchsorted(words.view(np.uint64))
+        (hashes, seen), (senders, words, *joined) = shard["vocabulary"], (reports[name] for name in REPORT.names)
+        word_nos = hashes.searchsorted(words)
         own_tables, customers = (seen - np.bincount(word_nos, each, len(seen)).astype(np.int64) for each in joined)
         random = self._random("parent", sweep_no, shard["shard"])
         tables = self.parent.reseat(customers, np.full(len(seen), rate), random)
@@ -95,7 +94,7 @@ class Sampler:
         """For each word that a pair shard reported, its variate as a context and its drawn share in the parent."""
         (askers, word_nos), hashes = shard["askers"], shard["vocabulary"][0]
         rates = self.context.table_rates(shard["seatings"][-3], self._random("rates", parent.sweep_no, shard["shard"]))
-        offered = {"word": hashes.view(np.int64), "rate": rates, "share": self._weights(parent, shard) / mass}
+        offered = {"word": hashes, "rate": rates, "share": self._weights(parent, shard) / mass}
         return {"shard": askers} | {name: values[word_nos] for name, values in offered.items()}
 
     def rescaled_rate(self, last: Parent | None, mass: float | None, customers: int) -> float:

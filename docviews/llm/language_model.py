@@ -11,20 +11,20 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 
-from docviews.llm.arrays import as_lists, bounds_of
-from docviews.llm.bigram_counts import BigramCounts, Block, count_bigrams
-from docviews.llm.gibbs import OFFERS, PAIR_STATE, REPORTS, WORD_STATE, Parent, Sampler
+from docviews.llm.arrays import bounds_of
+from docviews.llm.bigram_counts import N_WAVES, BigramCounts, Block, count_bigrams
+from docviews.llm.gibbs import OFFER, PAIR_STATE, REPORT, WORD_STATE, Parent, Sampler
 from docviews.llm.seating import Prior
-from docviews.llm.shards import Columns, arrays_of, column_totals, receive, send, stage_wide
+from docviews.llm.shards import Columns, column_totals, map_shards, receive, send, stage_wide
 from docviews.operators.rows import union_all
 from docviews.storage import discard, dropping_shuffles
 
 SCORES = "doc_id: BIGINT, held_out: BOOLEAN, n_tokens: BIGINT, n_known: BIGINT, base_score: DOUBLE, score: DOUBLE"
 
+PAIR_ANSWER = np.dtype([("place", "i4"), ("own", "f4")])
+
 
 def score_documents(
     docs: DataFrame,
@@ -57,14 +57,7 @@ def score_documents(
         discounts = discounts or (_discount(counts.pair_tallies), _discount(counts.word_tallies))
         priors, training = [Prior(each, strength) for each in discounts], counts.word_tallies
         sampler = Sampler(*priors, training.n_distinct, counts.n_shards, n_samples, seed)
-        pairs, words, parents = _run_chain(sampler, counts, burn_in + n_samples)
-
-    address = "shard BIGINT, place INT"
-    about_pairs = send(pairs, partial(_own_weights, sampler), f"{address}, own FLOAT")
-    about_words = send(words, partial(_word_values, sampler, parents), f"{address}, seen BIGINT, drawn ARRAY<FLOAT>")
-    answers = about_pairs.unionByName(about_words, allowMissingColumns=True)
-    add_up = partial(_score_block, sampler, parents, training)
-    scored = receive(answers, add_up, f"docs ARRAY<STRUCT<{SCORES}>>", counts.blocks)
+        scored = _score_blocks(sampler, counts, *_run_chain(sampler, counts, burn_in + n_samples))
     return scored.selectExpr("inline(docs)").selectExpr(
         "doc_id",
         "held_out",
@@ -84,14 +77,14 @@ def _run_chain(sampler: Sampler, counts: BigramCounts, n_sweeps: int) -> tuple[D
     for sweep_no in range(n_sweeps + 1):
         last, mass = parents[-1] if parents else None, None
         if last:
-            known = column_totals(send(words, partial(sampler.total_weight, last), "weight DOUBLE"), "weight")
+            known = column_totals(map_shards(words, partial(sampler.total_weight, last), "weight DOUBLE"), "weight")
             mass = known.weight + sampler.unknown_weight(last)
-        offers = send(words if last else words.limit(0), partial(sampler.offer, last, mass), OFFERS)
-        seated = stage_wide(receive(offers, partial(sampler.seat_contexts, sweep_no), PAIR_STATE, pairs))
+        offers = send(words if last else words.limit(0), partial(sampler.offer, last, mass), OFFER)
+        seated = stage_wide(receive([offers], partial(sampler.seat_contexts, sweep_no), PAIR_STATE, pairs))
 
         customers = counts.word_tallies.n_seen - column_totals(seated, "n_joiners").n_joiners
         seat_parent = partial(sampler.seat_parent, sweep_no, sampler.rescaled_rate(last, mass, customers))
-        above = stage_wide(receive(send(seated, sampler.report, REPORTS), seat_parent, WORD_STATE, words))
+        above = stage_wide(receive([send(seated, sampler.report, REPORT)], seat_parent, WORD_STATE, words))
         parents.append(sampler.parent_after(sweep_no, customers, column_totals(above, "n_tables").n_tables))
         discard(pairs, words)
         pairs, words = seated, above
@@ -104,6 +97,24 @@ def _run_chain(sampler: Sampler, counts: BigramCounts, n_sweeps: int) -> tuple[D
     return *with_users, parents[-sampler.n_samples :]
 
 
+def _score_blocks(
+    sampler: Sampler, counts: BigramCounts, pairs: DataFrame, words: DataFrame, parents: list[Parent]
+) -> DataFrame:
+    """Answer the blocks, and have each add up the scores of its ``docs``."""
+    word_answer = np.dtype([("place", "i4"), ("seen", "i8"), ("drawn", "f4", 2 * len(parents))])
+    answers = [
+        send(pairs, partial(_own_weights, sampler), PAIR_ANSWER),
+        send(words, partial(_word_values, sampler, parents), word_answer),
+    ]
+    add_up, scored = partial(_score_block, sampler, parents, counts.word_tallies), []
+    for wave in range(n_waves := min(N_WAVES, counts.n_shards)):
+        is_due = f"pmod(xxhash64(shard), {n_waves}) = {wave}"
+        due = [channel._replace(rows=channel.rows.where(is_due)) for channel in answers]
+        scored.append(stage_wide(receive(due, add_up, f"docs ARRAY<STRUCT<{SCORES}>>", counts.blocks.where(is_due))))
+    discard(pairs, words, counts.blocks)
+    return union_all(scored)
+
+
 def _discount(tallies: Row) -> float:
     """The leave-one-out estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1."""
     return min(max(tallies.n_once / max(tallies.n_once + 2 * tallies.n_twice, 1), 0.1), 0.95)
@@ -120,24 +131,22 @@ def _own_weights(sampler: Sampler, shard: Columns) -> Columns:
 def _word_values(sampler: Sampler, parents: list[Parent], shard: Columns) -> Columns:
     """For each user of a word, its count and the ``sampled_values``."""
     blocks, places, word_nos = shard["users"]
-    values = sampler.sampled_values(shard["seatings"], parents)[word_nos]
-    drawn = as_lists(values.ravel(), np.full(len(values), values.shape[1]))
+    drawn = sampler.sampled_values(shard["seatings"], parents)[word_nos]
     return {"shard": blocks, "place": places, "seen": shard["vocabulary"][1][word_nos], "drawn": drawn}
 
 
-def _score_block(sampler: Sampler, parents: list[Parent], training: Row, row: Columns, answers: pa.Table) -> Columns:
+def _score_block(
+    sampler: Sampler, parents: list[Parent], training: Row, row: Columns, of_pairs: np.ndarray, of_words: np.ndarray
+) -> Columns:
     """A word without an answer is unknown. A pair without one has no customer but the one that the block may hold."""
     block, prior = Block(*row["block"]), sampler.context
-    about_words, about_pairs = (answers.filter(answers[name].is_valid()) for name in ("seen", "own"))
     unknown = sampler.sampled_values([np.zeros(1)] * 3 * len(parents), parents)
     seen, drawn = np.zeros(len(block.words), np.int64), unknown.repeat(len(block.words), axis=0)
-    places, counts = arrays_of(about_words, "place", "seen")
-    seen[places], drawn[places] = counts, pc.list_flatten(about_words["drawn"]).to_numpy().reshape(-1, drawn.shape[1])
+    seen[of_words["place"]], drawn[of_words["place"]] = of_words["seen"], of_words["drawn"]
 
     words, contexts, pair_nos = block.pairs()
     own = float(np.float32(1 - prior.discount)) * np.bincount(pair_nos[block.training_tokens()], minlength=len(words))
-    places, weights = arrays_of(about_pairs, "place", "own")
-    own[pair_nos[places]] = weights
+    own[pair_nos[of_pairs["place"]]] = of_pairs["own"]
     inherited = sum(drawn[contexts, 2 * n].astype(float) * drawn[words, 2 * n + 1] for n in range(len(parents)))
     log_means = np.log10((own + inherited / len(parents)) / (prior.strength + seen[contexts]))
 

@@ -1,67 +1,99 @@
-"""Tables whose rows each hold a bounded shard of arrays, and the ordinary rows by which shards talk.
+"""Tables whose rows each hold a bounded shard of arrays, and the records by which shards talk.
 
 A table of shards has the column ``shard``, scalar columns, and columns of the type ``ARRAYS``. A shard
-sends one row per key that it has, however often that key occurs in it. No key can therefore be hot, and
-an exchange never has more rows than the shards have keys, however many shards there are.
+sends one record per key that it has, however often that key occurs in it, so no key can be hot. Its
+records for one receiver share a row, which is just a stretch of one buffer and costs no Python of its own.
+However many shards there are, an exchange therefore never costs more than one ordinary row per record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docviews.llm.arrays import bounds_of
+from docviews.llm.texts import flat_bytes
+from docviews.operators.rows import union_all
 from docviews.storage import stage
 
 ARRAYS = "ARRAY<BINARY>"
 
-# One row of such a table, with its arrays unpacked; or the columns of some ordinary rows.
+# One row of such a table, with its arrays unpacked; or the fields of some records, with their receiving ``shard``.
 Columns = dict[str, Any]
 
 
-def send(shards: DataFrame, write: Callable[[Columns], Columns], columns: str) -> DataFrame:
-    """The rows that ``write`` makes from each shard."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+class Channel(NamedTuple):
+    """Records of one layout on their way, as rows ``(shard, records)``."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row_no in range(len(batch)):
-                yield from pa.table(write(_opened(batch.slice(row_no, 1)))).cast(schema).to_batches(1 << 16)
+    rows: DataFrame
+    layout: np.dtype
 
-    return shards.mapInArrow(apply, columns)
+
+def send(shards: DataFrame, write: Callable[[Columns], Columns], layout: np.dtype) -> Channel:
+    """The records that ``write`` makes from each shard."""
+
+    def rows_of(shard: Columns) -> Columns:
+        fields = write(shard)
+        coded = pa.array(fields["shard"], pa.int64()).dictionary_encode()
+        receiver_nos = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        records = as_records(fields, layout, np.argsort(receiver_nos, kind="stable"))
+        buffers = [None, pa.py_buffer(layout.itemsize * bounds_of(np.bincount(receiver_nos))), pa.py_buffer(records)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(coded.dictionary), buffers)
+        return {"shard": coded.dictionary, "records": stretches.cast(pa.binary())}
+
+    return Channel(map_shards(shards, rows_of, "shard BIGINT, records BINARY"), layout)
 
 
 def receive(
-    rows: DataFrame, handle: Callable[[Columns, pa.Table], Columns], columns: str, shards: DataFrame | None = None
+    channels: Sequence[Channel], handle: Callable[..., Columns], columns: str, shards: DataFrame | None = None
 ) -> DataFrame:
-    """The shards that ``handle`` makes from the rows addressed to each, in no order, and from its earlier form.
+    """The shards that ``handle`` makes from their earlier form and from each channel's records, which are in no order.
 
     A column that ``handle`` leaves out keeps its earlier value.
     """
-    schema = to_arrow_schema(StructType.fromDDL(f"shard BIGINT, {columns}"))
+    columns, layouts = f"shard BIGINT, {columns}", [channel.layout for channel in channels]
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def apply(earlier, received):
-        made = handle(_opened(earlier), received)
+        stretches = (received["records"].filter(pc.equal(received["channel"], n)) for n in range(len(layouts)))
+        records = [flat_bytes(each.combine_chunks())[0].view(layout) for each, layout in zip(stretches, layouts)]
+        made = handle(_opened(earlier), *records)
         packed = {name: list(map(pack, made[name])) for name in made if _holds_arrays(schema.field(name))}
         return pa.Table.from_pylist([earlier.to_pylist()[0] | made | packed], schema)
 
     def apply_first(received):
         return apply(received.select(["shard"]).slice(0, 1), received)
 
+    rows = union_all(channel.rows.withColumn("channel", F.lit(n)) for n, channel in enumerate(channels))
     if shards is None:
-        return rows.groupBy("shard").applyInArrow(apply_first, f"shard BIGINT, {columns}")
-    return shards.groupBy("shard").cogroup(rows.groupBy("shard")).applyInArrow(apply, f"shard BIGINT, {columns}")
+        return rows.groupBy("shard").applyInArrow(apply_first, columns)
+    return shards.groupBy("shard").cogroup(rows.groupBy("shard")).applyInArrow(apply, columns)
+
+
+def map_shards(shards: DataFrame, rows_of: Callable[[Columns], Columns], columns: str) -> DataFrame:
+    """The ordinary rows that a function makes from each shard."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(rows_of(_opened(batch.slice(n, 1)))) for batch in batches for n in range(len(batch)))
+
+    return shards.mapInArrow(apply, columns)
 
 
-def arrays_of(rows: pa.Table, *names: str) -> list[np.ndarray]:
-    """Some columns without nulls."""
-    return [rows[name].to_numpy() for name in names]
+def as_records(fields: Columns, layout: np.dtype, order: np.ndarray) -> np.ndarray:
+    """Some fields as an array of records, in the given order."""
+    records = np.empty(len(order), layout)
+    for name in layout.names:
+        records[name] = fields[name][order]
+    return records
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:

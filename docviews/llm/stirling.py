@@ -23,13 +23,28 @@ def log_stirling_table(most: int, discount: float) -> np.ndarray:
 
 
 def log_stirling_ratio(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
-    """Single numbers over the factorial of their customers, in time logarithmic in those.
+    """Single numbers over the factorial of their many customers, in time at most logarithmic in those.
 
     For ``n`` customers at ``t`` tables, that is the coefficient of ``z ** n`` in ``w ** t / (t! * discount ** t)``,
-    where ``1 - w = (1 - z) ** discount``. Cauchy's integral for it is taken along the path on which
-    ``t * arg w = n * arg z``. There the integrand is positive, so nothing cancels.
+    where ``1 - w = (1 - z) ** discount``.
     """
-    n, t = customers[:, None].astype(float), np.minimum(tables, customers - 1)[:, None].astype(float)
+    coefficients, are_few = tables * math.log(discount), 8 * tables <= customers**discount
+    for chosen, formula in [(are_few, _by_series), (~are_few & (tables < customers), _by_integral)]:
+        if chosen.any():
+            coefficients[chosen] = formula(1.0 * customers[chosen, None], 1.0 * tables[chosen, None], discount)
+    return coefficients - tables * math.log(discount) - _log_gamma(tables + 1)
+
+
+def _by_series(n: np.ndarray, t: np.ndarray, discount: float) -> np.ndarray:
+    """The binomial expansion of ``w ** t``. For so few tables each term is under an eighth of the one before."""
+    k = np.arange(1, 17)
+    sizes = _log_gamma(n - k * discount) + _log_gamma(k * discount + 1)
+    terms = np.cumprod((k - 1 - t) / k, axis=1) * np.sin(np.pi * k * discount) * np.exp(sizes - sizes[:, :1])
+    return np.log(-terms.sum(axis=1) / np.pi) + sizes[:, 0] - _log_gamma(n[:, 0] + 1)
+
+
+def _by_integral(n: np.ndarray, t: np.ndarray, discount: float) -> np.ndarray:
+    """Cauchy's integral along the path on which ``t * arg w = n * arg z``, where nothing cancels."""
     # The nodes lie evenly near the real axis and geometrically further out, which suits a peak of any width.
     step, finest = min(discount, 0.5) / 2, 0.01 / n
     nodes = step * (np.arange(math.ceil(math.log(1000 * n.max()) / step)) + 0.5)
@@ -40,9 +55,8 @@ def log_stirling_ratio(customers: np.ndarray, tables: np.ndarray, discount: floa
 
     with np.errstate(divide="ignore", invalid="ignore"):
         at_one = _angle_at_one(z_angle, w_angle, discount)
-        heights = n * _log_sines(at_one, z_angle) - t * _log_sines(discount * at_one, w_angle)
-    integral = np.logaddexp.reduce(heights + np.log(widths / np.pi), axis=1)
-    return np.where(tables < customers, integral - tables * math.log(discount), 0) - _log_gamma(tables + 1)
+        heights = n * _log_sines(np.tan(at_one), z_angle) - t * _log_sines(np.tan(discount * at_one), w_angle)
+    return np.logaddexp.reduce(heights + np.log(widths / np.pi), axis=1)
 
 
 def _angle_at_one(z_angle: np.ndarray, w_angle: np.ndarray, discount: float) -> np.ndarray:
@@ -52,15 +66,16 @@ def _angle_at_one(z_angle: np.ndarray, w_angle: np.ndarray, discount: float) ->
         return (np.pi - z_angle) / (1 + np.exp(-logit))
 
     logit = earlier = earlier_miss = np.full(z_angle.shape, -20.0)
+    z_slope, w_slope = np.tan(z_angle), np.tan(w_angle)
     for step in range(HALVINGS + SECANT_STEPS):
         at_one, reach = angle(logit), 28 / 2 ** min(step, HALVINGS - 1)
-        miss = _log_sines(w_angle, discount * at_one) - discount * _log_sines(z_angle, at_one)
+        miss = _log_sines(w_slope, discount * at_one) - discount * _log_sines(z_slope, at_one)
         move = -np.sign(miss) * reach if step < HALVINGS else miss * (earlier - logit) / (miss - earlier_miss)
         earlier, earlier_miss, logit = logit, miss, logit + np.where(np.abs(move) <= 2 * reach, move, 0)
     return angle(logit)
 
 
-def _log_sines(angle: np.ndarray, added: np.ndarray) -> np.ndarray:
-    """``log(sin(angle + added) / sin(angle))``, precise however small the addition."""
+def _log_sines(tangent: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """``log(sin(angle + added) / sin(angle))`` for an angle with this tangent, precise however small the addition."""
     half = np.tan(added / 2)
-    return np.log1p(np.maximum(2 * half * (1 / np.tan(angle) - half) / (1 + half**2), -1))
+    return np.log1p(np.maximum(2 * half * (1 / tangent - half) / (1 + half**2), -1))

@@ -15,11 +15,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from docviews.llm import bigram_counts, jobs, language_model
-from docviews.llm.gibbs import Sampler
+from docviews.llm.gibbs import OFFER, REPORT, Sampler
 from docviews.llm.jobs_sql import UNIGRAM_SCORES
 from docviews.llm.language_model import score_documents
 from docviews.llm.seating import Prior, draw_log_concave
-from docviews.llm.shards import pack, receive, unpack
+from docviews.llm.shards import as_records, pack, receive, unpack
 from docviews.llm.stirling import log_stirling_ratio, log_stirling_table
 from tests.llm.corpus import column, hashed, numbered, odd_rows, prose
 from tests.support.compare import assert_same_rows
@@ -125,19 +125,20 @@ def chain_in_memory(n_sweeps):
         own = [word for word in np.argsort(np.uint64(hashes)) if hashes[word] >> 63 == n]
         word_shards.append({"shard": n, "own": own, "vocabulary": [np.uint64(hashes)[own], counts.sum(axis=0)[own]]})
 
-    def exchange(senders, write, receivers, handle):
-        rows = write and pa.concat_tables(pa.table(write(shard)) for shard in senders)
+    def exchange(senders, write, layout, receivers, handle):
+        sent = list(map(write, senders)) if write else []
         for shard in receivers:
-            shard |= handle(shard, write and rows.filter(rows["shard"].to_numpy() == shard["shard"]))
+            records = [as_records(each, layout, np.flatnonzero(each["shard"] == shard["shard"])) for each in sent]
+            shard |= handle(shard, np.concatenate([np.empty(0, layout), *records]))
 
     parent = mass = None
     for sweep_no in range(n_sweeps + 1):
         offer, tables, values = parent and partial(sampler.offer, parent, mass), counts.copy(), np.zeros((3, 2))
-        exchange(word_shards, offer, pair_shards, partial(sampler.seat_contexts, sweep_no))
+        exchange(word_shards, offer, OFFER, pair_shards, partial(sampler.seat_contexts, sweep_no))
         for shard in pair_shards:
             tables[shard["cells"]] -= shard["joiners"][0]
         rate = sampler.rescaled_rate(parent, mass, tables.sum())
-        exchange(pair_shards, sampler.report, word_shards, partial(sampler.seat_parent, sweep_no, rate))
+        exchange(pair_shards, sampler.report, REPORT, word_shards, partial(sampler.seat_parent, sweep_no, rate))
         parent = sampler.parent_after(sweep_no, tables.sum(), sum(shard["n_tables"] for shard in word_shards))
         mass = sampler.unknown_weight(parent)
         for shard in word_shards:
@@ -185,10 +186,13 @@ def test_odd_rows_get_exact_counts_and_the_same_scores_in_any_partitioning(odd):
     assert all(1 < perplexity < math.inf for perplexity in first["perplexity"].to_pylist())
 
 
-def test_exchanged_rows_less_than_double_when_the_shards_double(spark, monkeypatch):
-    def counting(rows, *arguments):
-        sizes.append(rows.count())
-        return receive(rows, *arguments)
+def test_the_records_that_bound_an_exchange_less_than_double_when_the_shards_double(spark, monkeypatch):
+    def counting(channels, *arguments):
+        for rows, layout in channels:
+            n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(records)), 0)").first()
+            sizes.append(n_bytes // layout.itemsize)
+            assert n_rows <= sizes[-1]
+        return receive(channels, *arguments)
 
     for module in (bigram_counts, language_model):
         monkeypatch.setattr(module, "receive", counting)
