@@ -42,7 +42,13 @@ def lookup(
         return (narrowed(rows, table, key[-1]) if keeps_only_matches else rows).join(table, key, how)
     if is_broadcastable(rows):
         return rows.join(narrowed(table, rows, key[-1]), key, how)
+    return salted_join(rows, table, key, how, like)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """What ``lookup`` does when neither side is small."""
     key_hash = f"xxhash64({', '.join(key)})"
     # Equal keys of different types have different hashes, and so could not be given matching salts.
     same_types = all(rows.schema[name].dataType == table.schema[name].dataType for name in key)
