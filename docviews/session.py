@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can plan a join on a union as co-partitioned, and then fail when it runs the union side by side.
+    "spark.sql.unionOutputPartitioning": "false",
     # Unlike the default INT96, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Up to this many pushed keys are sought one by one in the page indexes, rather than as one range.
