@@ -9,8 +9,6 @@ import numpy as np
 # The path of the integral is found by bisection, and then to full precision by secants.
 HALVINGS, SECANT_STEPS = 10, 5
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def log_stirling_table(most: int, discount: float) -> np.ndarray:
     """All up to ``most`` customers: the next one opens a table, or joins one with its discounted weight."""
@@ -75,6 +73,10 @@ def _angle_at_one(z_angle: np.ndarray, w_angle: np.ndarray, discount: float) ->
     return angle(logit)
 
 
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    return np.reshape(list(map(math.lgamma, values.ravel().tolist())), values.shape)
+
+
 def _log_sines(tangent: np.ndarray, added: np.ndarray) -> np.ndarray:
     """``log(sin(angle + added) / sin(angle))`` for an angle with this tangent, precise however small the addition."""
     half = np.tan(added / 2)
