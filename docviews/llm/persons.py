@@ -21,7 +21,6 @@ from docviews.functions.literals import quoted, quoted_list
 from docviews.llm import name_words
 from docviews.llm.expressions import let
 from docviews.llm.name_words import listed
-from docviews.operators.sizing import is_broadcastable
 from docviews.operators.skew import lookup
 from docviews.storage import stage
 
@@ -127,8 +126,6 @@ def _ordinary_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     free_standing = quoted(r"(?<!\S)\p{LC}{2,40}+(?=[,.;:!?]?(?!\S))")
     used = texts.selectExpr(f"explode_outer(array_distinct(regexp_extract_all(text, {free_standing}, 0))) AS word")
     used = used.selectExpr("word", "lower(word) AS canonical")
-    if is_broadcastable(candidates):
-        used = used.join(candidates, "canonical", "left_semi")
     shares = used.groupBy("canonical").agg(F.expr("avg(int(word = canonical)) AS share"))
     ordinary = shares.where(f"share > {MAX_LOWER_CASE_SHARE}").join(candidates, "canonical")
     return ordinary.selectExpr("canonical", "true AS is_ordinary")

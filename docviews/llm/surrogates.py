@@ -22,7 +22,7 @@ from docviews.llm.name_words import GIVEN_NAMES, NamePools
 from docviews.llm.surrogate_forms import ATTEMPTS_IN_FORMAT, name_swaps, reserve, stand_in, written_like
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
-from docviews.operators.skew import lookup
+from docviews.operators.skew import lookup, salted_join
 from docviews.storage import stage, stage_outcome
 
 # Edits are by place, so this has to tell apart all texts of a corpus. 64 bits would not.
@@ -58,7 +58,9 @@ class Pseudonymiser:
         null ids and repeated rows pass through. A column named like ``count_as`` is replaced.
         """
         edits = stage_outcome(docs.sparkSession, lambda: self._edits(docs))
-        rows = lookup(docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY)), edits, "text_key", "left")
+        keyed = docs.select(F.struct("*").alias("row"), F.expr(TEXT_KEY))
+        # The edits grow with the corpus, so they are never broadcast, and a trial run costs what its size suggests.
+        rows = salted_join(keyed, edits.hint("merge"), ["text_key"], "left")
         row = F.col("row").withField("text", F.expr(f"IF(edits IS NULL, row.text, {_spliced('row.text', 'edits')})"))
         row = row.withField(count_as, F.expr("bigint(coalesce(array_size(edits), 0))")) if count_as else row
         return rows.select(row.alias("row")).select("row.*")
