@@ -21,7 +21,7 @@ from docviews.functions.literals import quoted, quoted_list
 from docviews.llm import name_words
 from docviews.llm.expressions import let
 from docviews.llm.name_words import listed
-from docviews.operators.skew import lookup
+from docviews.operators.skew import salted_join
 from docviews.storage import stage
 
 # A word is ordinary if more than this share of the texts that hold it have it in lower case.
@@ -103,7 +103,7 @@ def name_mentions(words: DataFrame, texts: DataFrame, given_names: Collection[st
     """
     words = words.selectExpr("*", "lower(value) AS canonical")
     ordinary = stage(_ordinary_words(texts, stage(words.select("canonical").distinct())))
-    marked = lookup(words, ordinary, "canonical", "left")
+    marked = salted_join(words, ordinary, ["canonical"], "left")
     runs = stage(_runs(marked.withColumn("is_listed", F.col("canonical").isin(list(given_names)))))
 
     is_known = "IF(is_given, is_learned_given, is_learned_surname) OR is_listed AND NOT is_last"
@@ -112,7 +112,7 @@ def name_mentions(words: DataFrame, texts: DataFrame, given_names: Collection[st
     may_be_bare = "NOT (is_ordinary AND opens_sentence) OR has_verb"
     is_mention = f"in_person OR ({may_be_bare}) AND bool_or(in_person) OVER (PARTITION BY text_key, canonical)"
     return (
-        lookup(runs, stage(_learned_names(runs)), "canonical")
+        salted_join(runs, stage(_learned_names(runs)), ["canonical"], like=words)
         .repartition("text_key")
         .selectExpr("*", in_person)
         .selectExpr("*", f"{is_mention} AS is_mention")

@@ -22,7 +22,7 @@ from docviews.llm.name_words import GIVEN_NAMES, NamePools
 from docviews.llm.surrogate_forms import ATTEMPTS_IN_FORMAT, name_swaps, reserve, stand_in, written_like
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
-from docviews.operators.skew import lookup, salted_join
+from docviews.operators.skew import salted_join
 from docviews.storage import stage, stage_outcome
 
 # Edits are by place, so this has to tell apart all texts of a corpus. 64 bits would not.
@@ -78,7 +78,7 @@ class Pseudonymiser:
         mentions = stage(self.mentions(docs))
         surrogates = stage(self._surrogates(mentions.groupBy(*ENTITY_KEY).agg(F.expr("min(style) AS style"))))
         edit = f"named_struct('start', start, 'stop', start + octet_length(value), 'text', {written_like('surrogate')})"
-        edits = lookup(mentions, surrogates, ENTITY_KEY).selectExpr("text_key", f"{edit} AS edit")
+        edits = salted_join(mentions, surrogates, ENTITY_KEY).selectExpr("text_key", f"{edit} AS edit")
         return edits.groupBy("text_key").agg(F.expr("sort_array(collect_list(edit)) AS edits"))
 
     def _surrogates(self, found: DataFrame) -> DataFrame:
