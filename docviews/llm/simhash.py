@@ -22,7 +22,8 @@ from docviews.llm.arrays import owners, run_starts
 from docviews.llm.gray_index import GrayIndex
 from docviews.llm.texts import map_texts, text_or_empty
 from docviews.operators.graph import connected_components
-from docviews.operators.rows import union_all
+from docviews.operators.membership import sift
+from docviews.operators.rows import union_all, union_tagged
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
 from docviews.storage import stage, stage_outcome
@@ -77,19 +78,27 @@ class SimHash:
         """Exactly one row of each group, with all its columns: the one with the least id.
 
         A null id comes last. Between rows with one id a hash of the text decides, and of repeated
-        rows one stays.
+        rows one stays. Only the texts of rows that may have to go are shuffled, as far as ``sift`` can tell them.
         """
         identity = F.concat_ws(" ", "doc_id", F.xxhash64(text_or_empty())).alias("identity")
         order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity).alias("order")
-        prints = spread(docs.select("doc_id", "text")).select(order, self.fingerprint().alias("fingerprint"))
 
-        def first_of_each_group() -> DataFrame:
+        def judge_identities() -> DataFrame:
+            prints = stage(spread(docs.select("doc_id", "text")).select(order, self.fingerprint().alias("fingerprint")))
             distinct = stage(prints.groupBy("fingerprint").agg(F.min("order").alias("least")))
-            return self._with_components(distinct).groupBy("component").agg(F.expr("min(least).identity AS identity"))
+            firsts = self._with_components(distinct).groupBy("component").agg(F.min("least").alias("order"))
+            seen = union_tagged({"row": prints.select("order"), "first": firsts.select("order")}, "role")
+            return seen.groupBy("order.identity").agg(
+                F.expr("count_if(role = 'row') AS n_rows"), F.expr("bool_or(role = 'first') AS is_kept")
+            )
 
-        kept = stage_outcome(docs.sparkSession, first_of_each_group)
-        rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-        return rows.join(kept, "identity", "left_semi").select("row.*")
+        verdicts = stage_outcome(docs.sparkSession, judge_identities)
+        losing = verdicts.where("n_rows > 1 OR NOT is_kept").select("identity")
+        doubtful, safe = sift(docs.select(identity, F.struct("*").alias("row")), losing)
+        # The kept identities grow with the corpus, so they are never broadcast.
+        kept = verdicts.where("is_kept").hint("merge")
+        cleared = doubtful.dropDuplicates(["identity"]).join(kept, "identity", "left_semi")
+        return safe.unionByName(cleared).select("row.*")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """``(src, dst)`` edges that connect distinct ``fingerprint`` values just as all close pairs would."""
