@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from docviews.llm.texts import BlockFunction, map_texts, text_or_empty
 from docviews.llm.tokenizer import TokenizerFile
+from docviews.operators.membership import sift
 from docviews.operators.rows import literal_rows
 from docviews.operators.sizing import spread
 from docviews.operators.skew import lookup
@@ -47,9 +48,9 @@ def count_tokens(
     are exactly the library's. With ``normalise`` they are those of the text that it returns, while
     ``n_bytes`` stays the UTF-8 size of the original.
 
-    Rows with a null or repeated id are counted like any other. Copies shrink to one per task before
-    texts are shuffled, and if the cache has every digest no text is shuffled at all. The cache is
-    scanned once, and for a small batch it is not shuffled.
+    Rows with a null or repeated id are counted like any other. Before texts are shuffled, a Bloom
+    filter of the misses turns away those that the cache has, and copies shrink to one per task. The
+    cache is scanned once, and for a small batch it is not shuffled.
     """
     cache = CountCache(docs.sparkSession, cache_folder, tokenizer)
     content = F.coalesce(normalise(text_or_empty()), F.lit("")) if normalise else text_or_empty()
@@ -60,7 +61,8 @@ def count_tokens(
     counts = stage(cache.read().join(digests, "digest", "left_semi").distinct())
     misses = stage(digests.join(counts, "digest", "left_anti"))
     if not misses.isEmpty():
-        distinct = docs.select(digest, content.alias("text")).dropDuplicates(["digest"])
+        texts = docs.select(digest, content.alias("text"))
+        distinct = (texts if counts.isEmpty() else sift(texts, misses).candidates).dropDuplicates(["digest"])
         n_tokens = map_texts(F.col("text"), lambda: _counter(tokenizer), "BIGINT").alias("n_tokens")
         encoded = stage(spread(distinct.join(misses, "digest", "left_semi")).select("digest", n_tokens))
         cache.append(encoded)

@@ -15,6 +15,7 @@ from docviews.llm.token_counts import CountCache, count_tokens
 from docviews.llm.tokenizer import TokenizerFile
 from tests.llm.corpus import column, numbered, odd_rows
 from tests.support.compare import assert_same_rows
+from tests.support.shuffles import shuffled_bytes
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 ᠎   　", " ", " ", " ", *"aaZ9é.,'語😀", "'s", "'ll"]
 
@@ -51,6 +52,19 @@ def test_only_distinct_misses_are_appended_and_a_doubled_entry_doubles_no_row(sp
     assert column(counts, "n_tokens") == [2, 3, 3] and cache.read().count() == 5
 
 
+def test_a_warm_cache_keeps_known_texts_out_of_the_shuffle(cluster_like, data_dir, tokenizer, tmp_path):
+    docs = jobs.read_table(cluster_like, data_dir)
+    edited = docs.withColumn("text", F.expr("IF(doc_id % 100 = 1, text || ' again', text)"))
+    found, expected = [], []
+
+    def count(rows, cache, into):
+        return shuffled_bytes(cluster_like, lambda: into.extend(count_tokens(rows, tokenizer, cache).collect()))
+
+    count(docs, f"{tmp_path}/warm", [])
+    assert count(edited, f"{tmp_path}/warm", found) < 0.4 * count(edited, f"{tmp_path}/cold", expected)
+    assert_same_rows(found, expected)
+
+
 def test_texts_that_normalise_alike_share_an_entry(spark, tokenizer, tmp_path):
     counts = count_tokens(numbered(spark, ["a b", "  a b "]), tokenizer, str(tmp_path), normalise=F.trim)
     assert_same_rows(counts, [(0, 3, 2), (1, 6, 2)])
