@@ -30,6 +30,16 @@ SECRET_WORDS = "password passwd pwd secret token apikey api_key api-key accesske
 # Words that announce a payment card, whose number then need not be a valid one.
 CARD_WORDS = ["card number", "card no.", "credit card", "debit card", "visa", "mastercard", "amex"]
 
+# Words that announce a social security number without hyphens, or the number of an identity paper.
+SOCIAL_SECURITY_WORDS = ["social security", "ssn"]
+PAPER_WORDS = ["passport", "driver's license", "driving licence", "id card"]
+
+# Words after which four numbers with dots are no network address.
+NUMBERING_WORDS = "version release build section chapter clause версия пункт".split()
+
+# How the access tokens of common services begin.
+TOKEN_PREFIXES = "AIza gh[pousr]_ github_pat_ glpat- hf_(?=[A-Za-z0-9]{30}) sk- [rs]k_(?:live|test)_ xox[abp]-".split()
+
 # Words that announce a date of birth, in English, German, French, Spanish and Russian.
 BIRTH_WORDS = [
     *("born on", "born", "date of birth", "birth date", "dob"),
@@ -54,6 +64,8 @@ NAME_WORD = r"\p{Lu}\p{LC}{1,39}+"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}+"
+_LOOPBACK_OR_MASK = r"(?:127\.0\.0\.1|255\.(?:255\.(?:255\.(?:255|0)|0\.0)|0\.0\.0))(?!\d)"
+_NUMBER_IS = r"(?i: number| no\.?)?(?: is|:)? #?"
 _PLAIN_WORD = r"[a-zA-Z\p{LC}]++[.,]?\s"
 _LOWER, _BARE = "lower({})", "regexp_replace({}, '[^0-9A-Z]', '')"
 _STREET = {lang: f"(?:{'|'.join(words)})" for lang, words in STREET_WORDS.items()}
@@ -67,7 +79,7 @@ _READINGS = ", ".join(f"try_to_date({{0}}, '{each}')" for each in DATE_FORMATS)
 class Rule:
     """One way of writing a kind of entity. ``canonical`` is SQL with a gap for the value; null rejects the value.
 
-    At a word of plain prose, only the rules that are marked ``in_prose`` are tried.
+    At a word of plain prose, only the rules that are marked ``in_prose`` are tried. ``tail`` looks ahead of the value.
     """
 
     kind: str
@@ -75,6 +87,7 @@ class Rule:
     lead: str = ""
     canonical: str = "{}"
     in_prose: bool = False
+    tail: str = ""
 
 
 def luhn_sum(digits: str) -> str:
@@ -103,7 +116,9 @@ RULES = [
         in_prose=True,
     ),
     Rule("secret", r"[A-Z0-9]{16}", lead="AKIA", in_prose=True),
-    Rule("secret", r"[A-Za-z0-9_-]{20,}+", lead="(?:gh[pousr]_|sk-|xox[abp]-)"),
+    Rule("secret", r"[A-Za-z0-9_-]{20,}+", lead=f"(?:{'|'.join(TOKEN_PREFIXES)})"),
+    # The password in a link.
+    Rule("secret", r"""[^\s/@"',]{1,128}+""", lead=r"[a-z][a-z\d+]{1,23}+://[\w.%-]{0,64}+:", tail="(?=@)"),
     Rule("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
     Rule("secret", r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{15,}\w", lead="(?:Bearer|Basic) ", in_prose=True),
     Rule("secret", r"[A-Za-z0-9+/=\r\n]{32,}+", lead=r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", in_prose=True),
@@ -115,7 +130,11 @@ RULES = [
         in_prose=True,
     ),
     Rule("mac", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})", canonical=_LOWER),
-    Rule("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Rule(
+        "ipv4",
+        rf"(?!{_LOOPBACK_OR_MASK}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+        lead=rf"(?=\d{{1,3}}\.\d)(?<!\d\.|{START}(?iu:{'|'.join(NUMBERING_WORDS)}) )",
+    ),
     Rule("ipv6", rf"{_HEX}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{1,5}}:(?::{_HEX}){{1,5}})", canonical=_LOWER),
     Rule("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?", canonical=_BARE),
     Rule("card", _CARD, lead=f"{_any_case(CARD_WORDS)}(?: is|:)? ", canonical=_BARE, in_prose=True),
@@ -128,9 +147,18 @@ RULES = [
         canonical=let(f"IF({luhn_sum('digits')} % 10 = 0, digits, NULL)", digits=_BARE),
     ),
     Rule("social_security", r"\d{3}-\d\d-\d{4}", canonical=_BARE),
-    Rule("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", lead=r"(?:\+\d{1,3}[ .-]?)?", canonical=_BARE),
+    Rule("social_security", r"\d{9}", lead=_any_case(SOCIAL_SECURITY_WORDS) + _NUMBER_IS, in_prose=True),
+    Rule("paper", r"(?=[A-Z]{0,5}\d)[A-Z\d]{6,16}+", lead=_any_case(PAPER_WORDS) + _NUMBER_IS, in_prose=True),
+    # With nothing but blanks between its groups, a number needs a possible area code.
+    Rule(
+        "phone",
+        r"(?![01]\d\d \d{3} )(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+        lead=r"(?:\+\d{1,3}[ .-]?)?",
+        canonical=_BARE,
+    ),
     Rule("phone", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,12}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", canonical=_BARE),
-    # National numbers of ten or eleven digits, with their trunk zero and the usual grouping.
+    # National numbers of ten or eleven digits, with their trunk prefix and the usual grouping.
+    Rule("phone", r"(?:\(\d{3}\) ?|\d{3}[ -])\d{3}-\d\d-\d\d", lead="8[ -]?", canonical=_BARE),
     Rule(
         "phone",
         r"[1-9](?:\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{3} \d{6}|(?: \d\d){4})(?! \d)",
@@ -161,7 +189,7 @@ def scan(text: str) -> str:
     ``words`` lists the ``persons.Word.features`` of all capitalised words, if any of them may be a name.
     """
     coded, worded = (
-        "|".join(f"{rule.lead}(?:{rule.value})" for rule in RULES if rule.in_prose == in_prose)
+        "|".join(f"{rule.lead}(?:{rule.value}){rule.tail}" for rule in RULES if rule.in_prose == in_prose)
         for in_prose in (False, True)
     )
     pattern = rf"{START}(?:((?!\s|{_PLAIN_WORD})(?:{coded}|{_HAN_NAME})|{worded})|({NAME_WORD})){END}"

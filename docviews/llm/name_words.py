@@ -22,8 +22,8 @@ GIVEN_NAMES = {
 
 # Forms of address, by the gender that they tell. Only the abbreviations may take a full stop.
 TITLES = {
-    "female": "Mrs. Ms. Miss Frau Madame Mme. Mlle. Señora Sra. Госпожа госпожа".split(),
-    "male": "Mr. Herr Herrn Monsieur Señor Sr. Господин господин".split(),
+    "female": "Mrs. Ms. Miss Frau Madame Mme. Mlle. Señora Sra. Госпожа госпожа Г-жа г-жа".split(),
+    "male": "Mr. Herr Herrn Monsieur Señor Sr. Господин господин Г-н г-н".split(),
     "titled": "Dr. Prof. Professor".split(),
 }
 
@@ -42,6 +42,11 @@ TRAILING_CUES = """said, says, met, wrote, told, asked, replied, explained, marr
 PARTICLES = "al, bin, da, de, de la, del, di, du, van, van der, von"
 CONJUNCTIONS = "and, und, et, y, и"
 
+# Words that make the name before them that of a firm, an institution or a place. Common surnames are left out.
+DESIGNATORS = """agency airport association avenue award boulevard bridge college committee company corp corporation
+    council foundation gmbh hospital hotel inc institute library llc ltd ministry museum nations plc prize road
+    school society square stadium station street theater theatre university""".split()
+
 # Words that often open a sentence just before a name. They complete Spark's stop words of these languages.
 OPENERS = "also finally however later meanwhile soon today tomorrow yesterday".split()
 STOP_WORD_LANGUAGES = "english german french spanish russian".split()

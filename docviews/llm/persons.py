@@ -4,8 +4,10 @@
    together within a sentence form a *run*.
 2. A run after a title or an introduction is a person. So far as other runs stand by verbs of people
    rather than signs of places, they teach given names and surnames, and titles teach their gender.
-3. Any run of several words that holds a listed or learned name is a person too, wherever it stands.
-4. Within a text, each word of a person's name is a mention wherever it is capitalised.
+3. Any run of several words that holds a listed or learned name is a person too, unless a word such
+   as "Inc" or "Bridge" shows that it names a thing.
+4. Within a text, each word of a person's name is a mention wherever it is capitalised. A Russian
+   surname in -ов or -ев is one word in all its cases and both genders, and keeps their endings.
 """
 
 from __future__ import annotations
@@ -43,13 +45,15 @@ _SURE_CUES = quoted_list([*name_words.TITLES, "introduced"])
 # I, V and X are left out: as numerals they end far more sentences than they stand for names.
 _INITIALS = r"(?:[\p{Lu}&&[^IVX]]\. ?){0,3}(?:\p{Lu}['’])?"
 
+_CASE_ENDING = r"(?iu)(?<=\p{L}{2}[оеё]в)(?:[аеуы]|ой|ы[мх]|ыми)\z"
+
 
 def _any_of(*phrases: str) -> str:
     return f"(?:{'|'.join(listed(','.join(phrases)))})"
 
 
 def _ending_in(titles: str, phrases: str) -> str:
-    return quoted(rf"(?<!\p{{L}})({titles}|(?iu:{phrases})) {_INITIALS}\z")
+    return quoted(rf"(?<!\p{{L}})({titles}|(?iu:{phrases})) (?:{_any_of(name_words.PARTICLES)}[ -])?{_INITIALS}\z")
 
 
 class Word(NamedTuple):
@@ -104,7 +108,9 @@ def name_mentions(words: DataFrame, texts: DataFrame, given_names: Collection[st
     words = words.selectExpr("*", "lower(value) AS canonical")
     ordinary = stage(_ordinary_words(texts, stage(words.select("canonical").distinct())))
     marked = salted_join(words, ordinary, ["canonical"], "left")
-    runs = stage(_runs(marked.withColumn("is_listed", F.col("canonical").isin(list(given_names)))))
+    runs = _runs(marked.withColumn("is_listed", F.col("canonical").isin(list(given_names))))
+    stem = F.when(F.col("is_listed"), F.col("value")).otherwise(F.regexp_replace("value", _CASE_ENDING, ""))
+    runs = stage(runs.withColumns({"value": stem, "canonical": F.lower(stem)}))
 
     is_known = "IF(is_given, is_learned_given, is_learned_surname) OR is_listed AND NOT is_last"
     in_person = f"is_sure OR has_several AND bool_or({is_known}) OVER (PARTITION BY text_key, run_no) AS in_person"
@@ -143,10 +149,11 @@ def _runs(words: DataFrame) -> DataFrame:
     follows = f"is_usable AND lag(is_usable, 1, false) {in_text}"
     continues = f"""{follows} AND joins_name AND canonical != lag(canonical) {in_text}
         AND NOT (is_listed AND lag({is_opener}) {in_text})"""
+    is_designated = f"lead(joins_name AND canonical IN ({quoted_list(name_words.DESIGNATORS)}), 1, false) {in_text}"
     in_run, in_list = (f"OVER (PARTITION BY text_key, {number})" for number in ("run_no", "list_no"))
     return (
         words.fillna({"is_ordinary": False})
-        .selectExpr("*", f"{is_usable} AS is_usable")
+        .selectExpr("*", f"{is_usable} AS is_usable", f"{is_designated} AS is_designated")
         .selectExpr("*", f"NOT ({continues}) AS is_first", f"{follows} AND joins_list AS is_listed_next")
         .selectExpr(
             "*",
@@ -156,7 +163,7 @@ def _runs(words: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"count(*) {in_run} BETWEEN 2 AND {MAX_NAME_WORDS} AS has_several",
+            f"count(*) {in_run} BETWEEN 2 AND {MAX_NAME_WORDS} AND NOT any(is_designated) {in_run} AS has_several",
             f"max(IF(is_first AND is_usable, cue, NULL)) {in_run} AS run_cue",
             f"bool_or(has_verb OR cue <=> 'verb') {in_list} AS list_has_verb",
             "row_number() OVER (PARTITION BY text_key, run_no ORDER BY start) AS word_no",

@@ -34,8 +34,8 @@ ENTITY_KEY = ["kind", "canonical"]
 class Pseudonymiser:
     """Surrogates for names, dates of birth, addresses, identifying numbers and secrets.
 
-    Addresses are of streets, e-mail and networks; numbers of phones, cards, bank accounts and social
-    security. Names are learned from the corpus itself, as ``persons`` describes.
+    Addresses are of streets, e-mail and networks; numbers of phones, cards, bank accounts, identity
+    papers and social security. Names are learned from the corpus itself, as ``persons`` describes.
 
     Whoever knows ``key`` can test guesses at the originals. A digest of it is part of the query
     plan, so plans and event logs need the same care as the key.
