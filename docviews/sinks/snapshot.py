@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from docviews.operators.rows import latest_per_key, literal_rows, upsert
 from docviews.operators.sizing import key_filter
 from docviews.operators.skew import lookup
+from docviews.sinks.file_ranges import files_holding
 
 Notes = Mapping[str, Any]
 
@@ -23,7 +24,10 @@ _WRITE_NUMBER = StructField("delta", LongType())
 
 
 class Write(NamedTuple):
-    """A finished folder. It stands for all writes from the number ``first`` on, and brings the table to ``version``."""
+    """A finished folder. It stands for all writes from the number ``first`` on, and brings the table to ``version``.
+
+    ``n_ranges`` of its files have their range of keys noted. ``files``, if given, are the only ones to be read.
+    """
 
     path: str
     first: int
@@ -31,6 +35,14 @@ class Write(NamedTuple):
     n_bytes: int
     schema: Mapping | None = None
     notes: Notes = {}
+    n_ranges: int = 0
+    files: Sequence[str] | None = None
+
+    @property
+    def paths(self) -> Sequence[str]:
+        """What a scan has to be given."""
+        whole = [self.path] if self.n_bytes else []
+        return whole if self.files is None else self.files
 
 
 @dataclass(frozen=True)
@@ -41,6 +53,7 @@ class Snapshot:
     path: str
     schema: StructType
     key: Sequence[str]
+    sought: str
     writes: Sequence[Write]
 
     @property
@@ -62,14 +75,14 @@ class Snapshot:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows, or those whose key columns have one of the distinct values in ``among``.
 
-        Rows are picked before the deltas are applied. A few values reach the files as a filter, and
-        any more are joined to the scan.
+        Rows are picked before the deltas are applied, and only from files whose range can hold them.
+        A few values reach those files as a filter, and any more are joined to their scan.
         """
-        pick = self._picker(among)
-        rows = pick(self.scan(self.writes[:1]))
-        if not any(write.n_bytes for write in self.writes[1:]):
+        pick, writes = self._picker(among), self._writes_near(among)
+        rows = pick(self.scan(writes[:1]))
+        if not any(write.paths for write in writes[1:]):
             return rows
-        merged = upsert(rows.selectExpr("*", "false AS _deleted"), self.net_effect(self.writes[1:], pick), self.key)
+        merged = upsert(rows.selectExpr("*", "false AS _deleted"), self.net_effect(writes[1:], pick), self.key)
         return merged.where("_deleted IS NOT TRUE").drop("_deleted")
 
     def read_unmerged(self) -> DataFrame:
@@ -91,18 +104,28 @@ class Snapshot:
 
     def net_effect(self, deltas: Sequence[Write], pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The last row of each key in some deltas, with ``_deleted`` set where it removes the key."""
-        deltas = [write for write in deltas if write.n_bytes]
+        deltas = [write for write in deltas if write.paths]
         rows = self.scan(deltas, DELETED, _WRITE_NUMBER, basePath=self.path)
         rows = pick(rows) if pick else rows
         return (latest_per_key(rows, self.key, "delta") if len(deltas) > 1 else rows).drop("delta")
 
     def scan(self, writes: Sequence[Write], *extra: StructField, **options: str) -> DataFrame:
         """The rows of some folders as they lie."""
-        schema, paths = StructType([*self.schema, *extra]), [write.path for write in writes if write.n_bytes]
+        schema, paths = StructType([*self.schema, *extra]), [path for write in writes for path in write.paths]
         if not paths:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
+    def _writes_near(self, among: DataFrame | None) -> Sequence[Write]:
+        """A folder in which most files are needed is left whole, since listing it is cheaper than naming them."""
+        ranged = {write.path: write.n_ranges for write in self.writes if write.n_ranges}
+        sought = self.sought, self.schema[self.sought].dataType.simpleString()
+        if among is None or not ranged or sought not in among.dtypes:
+            return self.writes
+        found = files_holding(list(ranged), among.select(self.sought))
+        few = {path: files for path, files in found.items() if 2 * len(files) <= ranged[path]}
+        return [write._replace(files=few.get(write.path)) for write in self.writes]
+
     def _picker(self, among: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if among is None:
             return lambda rows: rows

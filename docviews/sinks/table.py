@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from docviews import storage
 from docviews.operators.validation import SchemaError, hold_to_schema, schema_differences
+from docviews.sinks.file_ranges import note_ranges
 from docviews.sinks.layout import Layout
-from docviews.sinks.snapshot import DELETED, Notes, Snapshot, Write
+from docviews.sinks.snapshot import DELETED, SMALL_TABLE_BYTES, Notes, Snapshot, Write
 
 
 class KeyedTable:
@@ -59,7 +60,7 @@ class KeyedTable:
         if current and covered_from:
             raise FileNotFoundError(f"{self.path} has lost the full copy that its deltas build on")
         self._marks = {write.path: write for write in current}
-        return Snapshot(self.spark, self.path, self.schema, self.key, current[::-1])
+        return Snapshot(self.spark, self.path, self.schema, self.key, self.layout.sought, current[::-1])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows as of now, or those picked by ``among`` as in ``Snapshot.read``."""
@@ -67,9 +68,11 @@ class KeyedTable:
 
     def get(self, *key: str | int) -> Row | None:
         """The row of one key, or None. This reads at most a page of each folder."""
-        rows = self.read()
-        for name, value in zip(self.key, key, strict=True):
-            rows = rows.where(F.col(name) == F.lit(value))
+        values = {name: F.lit(value) for name, value in zip(self.key, key, strict=True)}
+        sought = self.schema[self.layout.sought]
+        rows = self.read(among=self.spark.range(1).select(values[sought.name].cast(sought.dataType).alias(sought.name)))
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == value)
         return next(iter(rows.collect()), None)
 
     def version(self) -> int:
@@ -166,6 +169,8 @@ class KeyedTable:
             self.write_folder(rows, path)
             n_bytes = storage.size_of(self.spark, path)
         mark = {"first": first, "version": version or number, "n_bytes": n_bytes, "notes": notes}
+        if n_bytes > SMALL_TABLE_BYTES:
+            mark["n_ranges"] = note_ranges(self.spark, path, self.schema[self.layout.sought])
         storage.write_text(self.spark, f"{path}/_SUCCESS", json.dumps({**mark, "schema": self.schema.jsonValue()}))
         self.retention.add(path, supersedes={older for number, older in folders if number >= first})
 
