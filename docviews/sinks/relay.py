@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docviews.operators.payloads import address_writes
 from docviews.operators.sizing import spread
 from docviews.retry import Backoff
-from docviews.sinks.bulk import bulk_actions, versioned_actions
+from docviews.sinks.bulk import bulk_actions, delete_actions, versioned_actions
 from docviews.sinks.delivery import ACCEPTED, REFUSALS, REFUSED, Receiver, RefusedError, deliver
 from docviews.sinks.table import KeyedTable
 from docviews.storage import scratch_folder, stage
@@ -36,7 +36,7 @@ class Relay:
     def send_documents(self, index_name: str, documents: DataFrame) -> KeyedTable:
         """Send an index's documents, as its subscriber; returns the table of those whose last sending was refused."""
         spark = documents.sparkSession
-        refused = KeyedTable(spark, f"{self.folder}/{index_name}/refused", StructType.fromDDL(REFUSALS))
+        refused = self._refused(spark, index_name)
         with scratch_folder(spark):
             actions = bulk_actions(documents, index_name)
             refusals = self._deliver(actions)
@@ -45,6 +45,17 @@ class Relay:
             refused.upsert(refusals)
         return refused
 
+    def send_deletions(self, index_name: str, ids: DataFrame) -> None:
+        """Have the receiver delete the documents of some distinct ids, and forget any refusals of them.
+
+        A refused deletion fails the job in any mode: once the index has dropped the id, nothing would send it again.
+        """
+        refused = self._refused(ids.sparkSession, index_name)
+        with scratch_folder(ids.sparkSession):
+            actions = delete_actions(ids, index_name)
+            deliver(actions, self.receiver, senders=self.senders, backoff=self.backoff, strict=True)
+            refused.delete(refused.read(among=actions.select("id")))
+
     def send_log(self, log: DataFrame, schemas: Mapping[str, StructType]) -> KeyedTable:
         """Send the writes of a log ``(record_id, kind, payload)`` whose kind names one of the indexes.
 
@@ -64,6 +75,9 @@ class Relay:
             quarantine.upsert(unsent.unionByName(writes.drop("verdict").join(refusals, "record_id")))
         return quarantine
 
+    def _refused(self, spark: SparkSession, index_name: str) -> KeyedTable:
+        return KeyedTable(spark, f"{self.folder}/{index_name}/refused", StructType.fromDDL(REFUSALS))
+
     def _deliver(self, actions: DataFrame) -> DataFrame:
         return deliver(actions, self.receiver, senders=self.senders, backoff=self.backoff, strict=self.strict)
 
