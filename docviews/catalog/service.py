@@ -25,6 +25,7 @@ def open_sync(
     strict: bool = False,
     subscribers: Sequence[Subscriber] = (),
     followers: Sequence[DerivedTable] = (),
+    on_removal: Sequence[Subscriber] = (),
     **options,
 ) -> Sync:
     """The sync from a source (a folder or JDBC URL) into indexes, with its positions kept at ``state``.
@@ -33,7 +34,7 @@ def open_sync(
     """
     if isinstance(source, str):
         source = open_source(spark, source, SOURCE_TABLES)
-    indexes = [Index(spark, view, index_root, strict, subscribers, followers) for view in views]
+    indexes = [Index(spark, view, index_root, strict, subscribers, followers, on_removal) for view in views]
     return Sync(source, PositionStore(spark, state), indexes, **options)
 
 

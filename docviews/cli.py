@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(commands.sync, *updating, state, looping)
     sub.add_argument("--lookback", type=_seconds, default=timedelta(0), help="seconds to reach back for late commits")
-    sub.add_argument("--policy", choices=POLICIES, default="high", help="how far positions advance")
+    advance = sub.add_mutually_exclusive_group()
+    advance.add_argument("--policy", choices=POLICIES, default="high", help="how far positions advance")
+    advance.add_argument("--settle", type=_seconds, help="seconds after which the last edit is no longer read again")
     sub = add(commands.stream, *updating, looping)
     sub.add_argument("--notices", required=True, help="folder in which Parquet files of notices arrive")
     sub.add_argument("--progress", required=True, help="folder of the stream's recorded progress")

@@ -20,7 +20,7 @@ from docviews.jobs import all_jobs
 from docviews.operators.rows import literal_rows, union_all
 from docviews.plans.change_log import ChangeLog
 from docviews.plans.index import Index, snapshots
-from docviews.plans.policies import POLICIES
+from docviews.plans.policies import POLICIES, newest_edit
 from docviews.plans.sync import Sync, replay_quarantined
 from docviews.retry import Backoff
 from docviews.search.inverted import PostingsTable
@@ -46,12 +46,14 @@ class _Targets:
     def __init__(self, spark: SparkSession, args: Namespace, with_postings: bool = True):
         self.log = ChangeLog(spark, args.log, digest) if args.log else None
         postings = PostingsTable(spark, args.postings, TEXT_FIELDS) if args.postings and with_postings else None
-        followers, subscribers = [table for table in (self.log, postings) if table], []
+        followers, subscribers, on_removal = [table for table in (self.log, postings) if table], [], []
         if args.send_to:
             server = Relay(HttpReceiver(args.send_to), args.indexes, args.strict, args.senders)
-            subscribers.append(server.send_documents)
-        views = views_in_force(spark, args.indexes)
-        self.indexes = [Index(spark, view, args.indexes, args.strict, subscribers, followers) for view in views]
+            subscribers, on_removal = [server.send_documents], [server.send_deletions]
+        self.indexes = [
+            Index(spark, view, args.indexes, args.strict, subscribers, followers, on_removal)
+            for view in views_in_force(spark, args.indexes)
+        ]
 
     def close_cycle(self) -> None:
         if self.log:
@@ -60,7 +62,9 @@ class _Targets:
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Run one sync cycle, or with --forever keep polling."""
-    job = _sync(spark, args, _Targets(spark, args), lookback=args.lookback, policy=POLICIES[args.policy])
+    settles = args.settle is not None
+    policy = partial(newest_edit, settle=args.settle) if settles else POLICIES[args.policy]
+    job = _sync(spark, args, _Targets(spark, args), lookback=args.lookback, policy=policy, skip_idle=settles)
     if args.forever:
         job.poll(args.pause)
     else:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from docviews.operators.rows import changed_rows
+from docviews.operators.rows import changed_rows, literal_rows
 from docviews.operators.validation import fail_on_rejects, hold_to_schema, rejected
 from docviews.plans.references import ReverseIndex
 from docviews.plans.view import ChangePath, Edits, View
@@ -27,7 +27,8 @@ class Index:
 
     All lie under ``<root>/<name>``. A rebuilt document is stored only if it differs from the one that is
     there. ``subscribers`` get every rebuilt document before that, and ``followers`` each real change
-    after it. In ``strict`` mode a rejected record fails the job before anything is written.
+    after it. Those in ``on_removal`` get the ``id`` of every document before the index drops it.
+    In ``strict`` mode a rejected record fails the job before anything is written.
     """
 
     def __init__(
@@ -38,12 +39,14 @@ class Index:
         strict: bool = False,
         subscribers: Sequence[Subscriber] = (),
         followers: Sequence[DerivedTable] = (),
+        on_removal: Sequence[Subscriber] = (),
     ):
         folder, schema = f"{root}/{view.name}", view.shape.schema
         self.spark = spark
         self.view = view
         self.strict = strict
         self.subscribers = subscribers
+        self.on_removal = on_removal
         self.documents = KeyedTable(spark, f"{folder}/documents", schema)
         reasons = [StructField("errors", ArrayType(StringType())), StructField("record", StringType())]
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", StructType([schema["id"], *reasons]))
@@ -56,6 +59,8 @@ class Index:
         with scratch_folder(self.spark):
             documents, rejects = self._build(tables, None)
             self._announce(documents)
+            if self.on_removal:
+                self._announce_removal(stage(self.documents.read().select("id").join(documents, "id", "left_anti")))
             written, _ = run_together(
                 self.spark, lambda: self.documents.replace(documents), lambda: self.quarantine.replace(rejects)
             )
@@ -81,6 +86,11 @@ class Index:
         self.catch_up()
         return self.refresh(tables, self.view.affected_ids(tables, edits, self._listing))
 
+    def stand_by(self) -> DataFrame:
+        """What ``follow_edits`` comes to without any edit: no documents, and no table is read."""
+        self.catch_up()
+        return literal_rows(self.spark, [], self.documents.schema)
+
     def replay(self, tables: Tables) -> DataFrame:
         """Try the quarantined ids again, without waiting for their next edit."""
         return self.refresh(tables, self.quarantine.read().select("id"))
@@ -107,6 +117,7 @@ class Index:
 
     def remove(self, ids: DataFrame) -> None:
         """Delete the documents of some distinct ids."""
+        self._announce_removal(ids)
         self.catch_up()
         self.documents.delete(ids)
         self.catch_up()
@@ -130,6 +141,11 @@ class Index:
         for subscriber in self.subscribers:
             subscriber(self.view.name, hold_to_schema(documents, self.documents.schema))
 
+    def _announce_removal(self, ids: DataFrame) -> None:
+        self.documents.verify_schema()
+        for subscriber in self.on_removal:
+            subscriber(self.view.name, ids.select("id"))
+
     def _requarantine(self, keys: DataFrame, rejects: DataFrame) -> None:
         """Of the given ids, leave exactly the rejects in the quarantine."""
         held = self.quarantine.read(among=keys)

@@ -7,6 +7,7 @@ then newer than the position that gets saved, and is picked up by the next cycle
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,15 @@ from docviews.sources import Tables
 Policy = Callable[[Sequence[ChangePath], Tables, Positions], Positions]
 
 
-def newest_edit(paths: Sequence[ChangePath], tables: Tables, before: Positions) -> Positions:
-    """Move each path to the newest edit in its driving table. Paths that share a table share its scan."""
-    earliest = {}
+def newest_edit(
+    paths: Sequence[ChangePath], tables: Tables, before: Positions, settle: timedelta | None = None
+) -> Positions:
+    """Move each path to the newest edit in its driving table. Paths that share a table share its scan.
+
+    ``settle`` is the longest that an edit and its links take to be committed. Once the newest edit is
+    that old, this cycle sees all that ties with it, and the path moves one microsecond past it.
+    """
+    earliest, now = {}, datetime.now(timezone.utc)
     for path in sorted(paths, key=lambda path: before[path.state_key]):
         earliest.setdefault((path.table, path.time), path)
     edits = {path.state_key: path.edits(tables, before[path.state_key]) for path in earliest.values()}
@@ -33,6 +40,8 @@ def newest_edit(paths: Sequence[ChangePath], tables: Tables, before: Positions)
     for path in paths:
         found = newest.get(earliest[path.table, path.time].state_key)
         if found:
+            if settle is not None and now - found >= settle:
+                found += timedelta(microseconds=1)
             after[path.state_key] = max(found, before[path.state_key])
     return after
 

@@ -12,6 +12,7 @@ from time import sleep
 from pyspark.sql import DataFrame
 
 from docviews.functions.literals import EPOCH
+from docviews.operators.rows import union_all
 from docviews.plans.index import Index
 from docviews.plans.policies import Policy, newest_edit
 from docviews.plans.view import ChangePath, edits_by_path
@@ -38,6 +39,9 @@ class Sync:
     late. Indexes are served side by side unless ``in_turn`` is set. Polling and rebuilding start
     over after a lost connection, with the waits of ``backoff``. ``after_cycle`` is called whenever a
     cycle or a rebuild has served every index.
+
+    With ``skip_idle``, an index without any edit costs only the queries for edits, and its subscribers
+    are not called. That pays with a policy that moves past settled edits, as ``newest_edit`` can.
     """
 
     source: Source
@@ -48,6 +52,7 @@ class Sync:
     in_turn: bool = False
     backoff: Backoff = Backoff()
     after_cycle: Callable[[], object] | None = None
+    skip_idle: bool = False
 
     def run_cycle(self) -> dict[str, DataFrame]:
         """Rebuild what changed since the saved positions; returns each index's rebuilt documents.
@@ -62,7 +67,15 @@ class Sync:
             is_full_load = any(before[key] <= EPOCH < after[key] for key in before)
             tables = self.source.bulk_tables(self._table_names, scratch) if is_full_load else self.source.tables()
             edits = edits_by_path(self._paths, tables, {key: since - self.lookback for key, since in before.items()})
-            return self._serve_all(lambda index: index.follow_edits(tables, edits), after)
+
+            def follow(index: Index) -> DataFrame:
+                paths = index.view.paths
+                may_be_idle = self.skip_idle and all(after[path.state_key] == before[path.state_key] for path in paths)
+                if may_be_idle and union_all(edits[path].select("changed_at") for path in paths).isEmpty():
+                    return index.stand_by()
+                return index.follow_edits(tables, edits)
+
+            return self._serve_all(follow, after)
 
     def rebuild(self) -> dict[str, DataFrame]:
         """Replace every index by a full load, and save positions from which cycles can go on."""

@@ -10,6 +10,7 @@ from docviews.catalog.schemas import SOURCE_TABLES
 from docviews.catalog.views import MOVIES
 from docviews.cli import main
 from docviews.search.inverted import PostingsTable
+from docviews.sinks.delivery import RefusedError
 from tests.support.database import Database
 from tests.support.folders import day, write_folder, write_table
 from tests.support.small_catalog import by_id, small_tables
@@ -103,6 +104,23 @@ def test_a_relay_quarantines_what_the_server_finds_malformed(spark, tmp_path, ru
     assert dict(held.collect()) == {1: "unknown x", 2: "bad_json"}
 
 
+def test_a_purge_keeps_a_document_until_the_server_has_deleted_it(spark, tmp_path, run):
+    film, movies = small_tables()["film_work"][0], Index(spark, MOVIES, f"{tmp_path}/indexes").documents
+    write_folder(tmp_path / "source", film_work=[film])
+    run("sync --source ~/source --indexes ~/indexes --state ~/state --settle 600")
+    write_folder(tmp_path / "source")
+    command = "purge --source ~/source --indexes ~/indexes --send-to file://~ --senders 1"
+
+    # A file stands in for the search server; its answers are made up for the test.
+    (tmp_path / "_bulk").write_text('{"errors": true, "items": [{"delete": {"status": 400, "error": "closed"}}]}')
+    with pytest.raises(RefusedError, match="closed"):
+        run(command)
+    assert movies.get("f1")
+    (tmp_path / "_bulk").write_text('{"errors": true, "items": [{"delete": {"status": 404, "error": "no index"}}]}')
+    run(command)
+    assert movies.get("f1") is None
+
+
 def test_a_job_runs_by_name(spark, tmp_path, run):
     write_folder(tmp_path / "data", **small_tables())
     run("run unlinked_entities --data ~/data --to ~/result")

@@ -8,6 +8,7 @@ import urllib.error
 import pytest
 
 from docviews.catalog.schemas import DOCUMENTS, FOLDER_TABLES
+from docviews.catalog.views import GENRES
 from docviews.retry import Backoff
 from docviews.sinks.bulk import bulk_actions, write_bulk_files
 from docviews.sinks.delivery import ACCEPTED, DEFERRED, REFUSED, Answer, Chunk, Item, RefusedError, deliver, settle
@@ -15,6 +16,7 @@ from docviews.sinks.receivers import FileReceiver, HttpReceiver, read_acknowledg
 from docviews.sinks.relay import Relay
 from tests.support.compare import assert_same_rows
 from tests.support.folders import frame
+from tests.support.site import stop
 
 CHUNK = Chunk("movies", "sender-0", 0, [Item("a", '{"index":{}}\n{"id":"a"}')])
 
@@ -113,6 +115,43 @@ def test_the_http_receiver_answers_item_by_item(monkeypatch):
     assert answers == [(ACCEPTED, None), (DEFERRED, "full"), (REFUSED, '{"type": "strict"}'), (ACCEPTED, None)]
 
 
+@pytest.mark.parametrize("max_bytes", [100, 10_000])
+def test_an_oversized_request_is_halved_until_only_the_huge_item_is_refused(monkeypatch, max_bytes):
+    taken = []
+
+    # The server's answers are made up for the test; nothing is sent.
+    def fake_server(request, timeout):
+        assert len(request.data) <= max_bytes
+        if len(request.data) > 100:
+            raise urllib.error.HTTPError("", 413, "too large", {}, None)
+        taken.extend(request.data.decode().split())
+        return io.StringIO('{"errors": false}')
+
+    monkeypatch.setattr("urllib.request.urlopen", fake_server)
+    items = [Item(name, name * (200 if name == "c" else 30)) for name in "abcdefg"]
+    answers = HttpReceiver("http://search.invalid", max_bytes=max_bytes)(Chunk("movies", "sender-0", 0, items))
+    assert answers == [(REFUSED, "too large: 201 bytes") if item.id == "c" else (ACCEPTED, None) for item in items]
+    assert taken == [item.entry for item in items if item.id != "c"]
+
+
+def test_a_rebuild_sends_the_deletions_that_a_stopped_one_did_not_and_forgets_their_refusals(site):
+    def judge(chunk):
+        return [Answer(REFUSED, "unused") if "Unused" in item.entry else Answer(ACCEPTED) for item in chunk.items]
+
+    files = FileReceiver(f"{site.home}/received", judge)
+    relay = Relay(files, str(site.home), senders=1)
+    held = relay.send_documents("genres", site.sync(GENRES).rebuild()["genres"])
+    site.rows["genre"].pop()
+    with pytest.raises(InterruptedError):
+        site.sync(GENRES, on_removal=[stop]).rebuild()
+    assert held.get("g3").reason == "unused"
+
+    assert site.sync(GENRES, on_removal=[relay.send_deletions]).rebuild()["genres"].count() == 2
+    deletions = read_answers(site.spark, files.folder).where("entry LIKE '%delete%'").select("entry")
+    assert_same_rows(deletions, [('{"delete":{"_index":"genres","_id":"g3"}}',)])
+    assert held.read().isEmpty()
+
+
 def test_only_deferred_items_are_sent_again_after_waits_that_double():
     sent, waits, final = [], [], {"bad": Answer(REFUSED, "no"), "late bad": Answer(REFUSED, "still no")}
     busy_until = {"good": 0, "bad": 0, "late bad": 1, "slow": 8}

@@ -1,7 +1,8 @@
 """The sync cycle across edits, stops and failures."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -47,6 +48,26 @@ def test_an_idle_cycle_rebuilds_only_what_ties_with_its_positions(site):
     assert sync.positions.load() == {"genre_genre_since": day(6), "genre_film_work_since": day(5)}
 
 
+def test_a_fresh_edit_is_read_again_until_it_settles_and_then_cycles_build_nothing(site, monkeypatch):
+    def settling(hours):
+        return site.sync(GENRES, policy=partial(policies.newest_edit, settle=timedelta(hours=hours)), skip_idle=True)
+
+    edited, tick = datetime.now(timezone.utc) - timedelta(hours=2), timedelta(microseconds=1)
+    site.touch("film_work", "f2", edited)
+    settling(3).run_cycle()
+    site.rows["genre_film_work"].append(("f2", "g3"))
+    assert by_id(settling(1).run_cycle()["genres"]).keys() == {"g3"}
+
+    sync = settling(1)
+    monkeypatch.setattr(sync.indexes[0], "follow_edits", stop)
+    files = set(site.home.rglob("*"))
+    assert sync.run_cycle()["genres"].isEmpty() and set(site.home.rglob("*")) == files
+    assert sync.positions.load() == {"genre_genre_since": day(6) + tick, "genre_film_work_since": edited + tick}
+
+    site.touch("film_work", "f3", edited + tick)
+    assert by_id(settling(3).run_cycle()["genres"]).keys() == {"g2"}
+
+
 def test_a_row_that_ties_with_a_position_is_found_however_late_it_appears(site):
     site.sync(GENRES).run_cycle()
     site.sync(GENRES).run_cycle()
