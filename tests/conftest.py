@@ -30,6 +30,8 @@ PLANS = {
     # Every scan counts as large while selections are broadcast and pushed down, as in an ordinary cycle.
     "few-keys": {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"},
 }
+# Moreover, every table is worth a Bloom filter ahead of its joins, and documents are compared by their digests.
+PLANS["bulky"] = {**PLANS["large"], "spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
 
 
 def pytest_addoption(parser):
