@@ -117,6 +117,17 @@ def test_records_from_sifted_links_equal_the_plain_ones(spark, bulky, open_datas
     assert_same_rows(sifted, records(spark))
 
 
+def test_changes_pair_up_only_the_rows_that_were_there_before(bulky, tmp_path):
+    table = KeyedTable(bulky, str(tmp_path), struct_of(id=TEXT, body=TEXT))
+    old, new = stage(wide(bulky, 0, N_WIDE)), wide(bulky, N_WIDE - 50, 2 * N_WIDE, edition=1)
+    table.replace(old)
+    table.upsert(new)
+    found, n_bytes = measure(bulky, lambda: table.snapshot().changes_since(1))
+    before, after = old.selectExpr("id", "struct(*) AS before"), new.selectExpr("id", "struct(*) AS after")
+    assert_same_rows(found, before.join(after, "id", "right"))
+    assert n_bytes < N_WIDE * WIDE_BYTES / 4
+
+
 @pytest.mark.parametrize("step", ["restrict", "propagate"])
 def test_links_that_no_key_reaches_stay_out_of_the_shuffle(bulky, step):
     links = stage(bulky.range(0, 20_000, 1, 2).selectExpr(f"{uuid_of('id % 4000')} AS a", f"{uuid_of('-id')} AS b"))
