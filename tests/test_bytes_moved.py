@@ -128,6 +128,18 @@ def test_changes_pair_up_only_the_rows_that_were_there_before(bulky, tmp_path):
     assert n_bytes < N_WIDE * WIDE_BYTES / 4
 
 
+def test_rewritten_fields_are_compared_as_whole_vectors(bulky):
+    counts = "transform(sequence(sign, 200), n -> named_struct('term', string(n), 'tf', 1L)) AS counts"
+    fields = bulky.range(0, 200, 1, 1).selectExpr(f"{uuid_of('id')} AS id", "explode(array(-1, 1)) AS sign")
+    vectors = stage(fields.selectExpr("'movies' AS index_name", "'title' AS field_name", "*", counts))
+    columns = [*postings.TERM_KEY, "id", "tf"]
+    sides = [postings.postings(vectors.where(f"sign = {sign}")).select(*columns) for sign in (-1, 1)]
+    found, n_bytes = measure(bulky, lambda: postings.vector_differences(vectors, columns))
+    expected, n_unfolded = measure(bulky, lambda: postings.differences(*sides))
+    assert_same_rows(found, expected)
+    assert len(found) == 400 and n_bytes < 0.6 * n_unfolded
+
+
 @pytest.mark.parametrize("step", ["restrict", "propagate"])
 def test_links_that_no_key_reaches_stay_out_of_the_shuffle(bulky, step):
     links = stage(bulky.range(0, 20_000, 1, 2).selectExpr(f"{uuid_of('id % 4000')} AS a", f"{uuid_of('-id')} AS b"))
