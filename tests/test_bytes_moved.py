@@ -140,6 +140,18 @@ def test_rewritten_fields_are_compared_as_whole_vectors(bulky):
     assert len(found) == 400 and n_bytes < 0.6 * n_unfolded
 
 
+def test_references_are_reported_without_shuffling_their_ids_as_text(bulky):
+    def references(start, end):
+        pair = f"{uuid_of('id % 1000')} AS item", f"{uuid_of('-id')} AS id"
+        return bulky.range(start, end, 1, 1).selectExpr("'persons' AS index_name", *pair)
+
+    start, end = references(0, 2000), references(1000, 21_000)
+    found, n_bytes = measure(bulky, lambda: reports.reference_changes(start, end))
+    lists = end.groupBy("item").agg({"id": "collect_list"}).toDF("item", "ids")
+    assert_same_rows(found, lists.selectExpr("item", "slice(ids, 1, 0)", "sort_array(ids)", "19", "1"))
+    assert n_bytes < 21_000 * 140
+
+
 @pytest.mark.parametrize("step", ["restrict", "propagate"])
 def test_links_that_no_key_reaches_stay_out_of_the_shuffle(bulky, step):
     links = stage(bulky.range(0, 20_000, 1, 2).selectExpr(f"{uuid_of('id % 4000')} AS a", f"{uuid_of('-id')} AS b"))
