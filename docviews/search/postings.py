@@ -11,6 +11,7 @@ from docviews.functions import text
 from docviews.functions.arrays import once, value_counts, value_places
 from docviews.functions.literals import quoted
 from docviews.operators.rows import union_tagged
+from docviews.operators.short_ids import restore, shorten, text_columns
 
 FIELD_KEY = ["index_name", "field_name"]
 TERM_KEY = [*FIELD_KEY, "term"]
@@ -86,7 +87,10 @@ def rankable_postings(vectors: DataFrame) -> DataFrame:
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The postings that differ, with their values as the structs ``before`` and ``after``; null where there is none."""
-    return _differing(union_tagged({"before": before, "after": after}, "side"))
+    texts = text_columns(after, ["id"])
+    sides = shorten(union_tagged({"before": before, "after": after}, "side"), *texts)
+    # The two rows of a key never meet before the shuffle, so grouping there would only sort and spill them.
+    return restore(_differing(sides.repartition(*TERM_KEY, "id")), *texts)
 
 
 def vector_differences(vectors: DataFrame, columns: Sequence[str]) -> DataFrame:

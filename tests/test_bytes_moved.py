@@ -163,3 +163,13 @@ def test_links_that_no_key_reaches_stay_out_of_the_shuffle(bulky, step):
     found, n_bytes = measure(bulky, steps[step])
     assert_same_rows(found, bulky.range(20_000).where("id % 4000 < 200").selectExpr(uuid_of("-id")))
     assert n_bytes < 20_000 * 12
+
+
+def test_postings_are_compared_without_shuffling_their_ids_as_text(bulky):
+    def side(tf):
+        place = "'movies' AS index_name", "'title' AS field_name", "'star' AS term"
+        return bulky.range(0, 10_000, 1, 1).selectExpr(*place, f"{uuid_of('id')} AS id", f"{tf} AS tf")
+
+    found, n_bytes = measure(bulky, lambda: postings.differences(side("1"), side("IF(id = 7, 2, 1)")))
+    assert_same_rows(found, side("id").where("tf = 7").selectExpr("* EXCEPT (tf)", "struct(1)", "struct(2)"))
+    assert n_bytes < 20_000 * 32
