@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docviews.catalog.views import ENTITY_TABLES, PATHS, VIEWS, entities, links_of
-from docviews.functions.arrays import names_that_hold
 from docviews.operators import changes
-from docviews.operators.rows import restrict_to_keys, union_tagged
+from docviews.operators.membership import Parted, is_worth_sifting, part
+from docviews.operators.rows import restrict_to_keys, union_all, union_tagged
+from docviews.operators.short_ids import restore, shorten
 from docviews.operators.sizing import measured
 from docviews.operators.skew import lookup
 from docviews.plans.view import View, edits_by_path
 from docviews.session import run_together, side_by_side
 from docviews.sinks.positions import Positions
 from docviews.sources import Tables, covering
-from docviews.storage import stage
+from docviews.storage import DENSE, stage
 
 # How the rows of each source table are described in a manifest, as id, other id and label.
 MANIFEST_COLUMNS = {
@@ -57,10 +58,9 @@ def write_extract(tables: Tables, keys: Mapping[str, DataFrame], folder: str) ->
     """
     spark = keys["movies"].sparkSession
     keys = dict(zip(keys, side_by_side(spark, lambda ids: stage(ids.select("id")), keys.values())))
-    film_keys = keys["movies"].selectExpr("id AS film_work_id", "true AS for_film")
 
     def land(name: str, rows: DataFrame) -> DataFrame:
-        return stage(rows.select(*tables[name].columns), f"{folder}/{name}.parquet")
+        return stage(rows.select(*tables[name].columns), f"{folder}/{name}.parquet", DENSE)
 
     def films() -> dict[str, DataFrame]:
         written = land("film_work", entities(tables, "film_work", keys["movies"]))
@@ -69,17 +69,18 @@ def write_extract(tables: Tables, keys: Mapping[str, DataFrame], folder: str) ->
     def linked(index_name: str) -> dict[str, DataFrame]:
         entity, own_keys = ENTITY_TABLES[index_name], keys[index_name]
         link_table, end = f"{entity}_film_work", f"{entity}_id"
-        of_films = stage(links_of(tables, link_table, "film_work_id", keys["movies"]))
-        others = lookup(measured(links_of(tables, link_table, end, own_keys)), film_keys, "film_work_id", "left_anti")
+        of_films = stage(links_of(tables, link_table, "film_work_id", keys["movies"]), options=DENSE)
+        others = _split(links_of(tables, link_table, end, own_keys), "film_work_id", keys["movies"]).others
         links = land(link_table, of_films.unionByName(others))
-        flagged = lookup(links, film_keys, "film_work_id", "left")
-        flagged = lookup(flagged, own_keys.selectExpr(f"id AS {end}", "true AS for_own"), end, "left", like=links)
+        for_films, for_own = _split(links, "film_work_id", keys["movies"])
+        for_both, for_film = _split(for_films, end, own_keys)
+        by_need = {("movies", index_name): for_both, ("movies",): for_film, (index_name,): for_own}
+        flagged = union_all(rows.withColumn("needed_by", F.lit(sorted(names))) for names, rows in by_need.items())
 
         wanted = union_tagged({"movies": of_films.selectExpr(f"{end} AS id"), index_name: own_keys}, "index_name")
         needs = stage(wanted.groupBy("id").agg(F.expr("sort_array(collect_set(index_name)) AS needed_by")))
-        needed_by = names_that_hold({"movies": "for_film", index_name: "for_own"})
         return {
-            link_table: flagged.selectExpr("*", f"{needed_by} AS needed_by"),
+            link_table: flagged,
             entity: land(entity, entities(tables, entity, needs)).join(needs, "id"),
         }
 
@@ -89,5 +90,14 @@ def write_extract(tables: Tables, keys: Mapping[str, DataFrame], folder: str) ->
         for part in parts
         for name, rows in part.items()
     }
-    rows = union_tagged(described, "table_name")
-    return rows.groupBy(*rows.columns).count().selectExpr(*rows.columns[:-1], "count AS n_rows", "needed_by")
+    rows = shorten(union_tagged(described, "table_name"), "id", "other_id")
+    counted = restore(rows.groupBy(*rows.columns).count(), "id", "other_id")
+    return counted.selectExpr(*rows.columns[:-1], "count AS n_rows", "needed_by")
+
+
+def _split(links: DataFrame, end: str, keys: DataFrame) -> Parted:
+    """The links with one of some written keys at an end, and all the others."""
+    wanted = keys.selectExpr(f"id AS {end}")
+    if is_worth_sifting(links, wanted):
+        return part(links, wanted, lookup)
+    return Parted(*(lookup(links, wanted, end, how) for how in ("left_semi", "left_anti")))

@@ -165,6 +165,11 @@ def test_links_that_no_key_reaches_stay_out_of_the_shuffle(bulky, step):
     assert n_bytes < 20_000 * 12
 
 
+def test_an_extract_of_sifted_tables_equals_the_plain_one(spark, bulky, open_dataset):
+    path = open_dataset("built-odd").path
+    assert_same_rows(extract_by_keys(bulky, path), extract_by_keys(spark, path))
+
+
 def test_postings_are_compared_without_shuffling_their_ids_as_text(bulky):
     def side(tf):
         place = "'movies' AS index_name", "'title' AS field_name", "'star' AS term"
