@@ -9,7 +9,9 @@ from docviews.catalog import views
 from docviews.catalog.folder import DataFolder
 from docviews.operators.nesting import Children, nest
 from docviews.plans.index import Index
+from docviews.plans.references import ReverseIndex
 from docviews.plans.view import Shape, View
+from docviews.sinks.table import KeyedTable
 from docviews.streaming.notices import NoticeSync
 from tests.support.compare import assert_same_rows
 from tests.support.shuffles import shuffled_bytes
@@ -73,3 +75,18 @@ def test_a_lost_connection_repeats_only_the_indexes_that_it_stopped(site, monkey
     monkeypatch.setattr(sync.source, "read", flaky_read)
     NoticeSync(sync.source, sync.indexes)(site.spark.sql("SELECT 'genre' AS entity, 'g1' AS id"))
     assert served == ["genres", "persons"]
+
+
+def test_references_catch_up_by_pairing_nothing_but_the_lists(bulky, tmp_path):
+    def pages(*items):
+        return storage.stage(wide(bulky, 0, N_ROWS).selectExpr("*", f"array({', '.join(items)}) AS items"))
+
+    old, new = pages("'kept'", uuid_of(1)), pages("'kept'", "NULL", uuid_of(2), f"upper({uuid_of(2)})")
+    table = KeyedTable(bulky, f"{tmp_path}/pages", old.schema)
+    references = ReverseIndex(bulky, f"{tmp_path}/by_items", old.schema, "items")
+    table.replace(old)
+    references.catch_up("pages", table.snapshot())
+    table.upsert(new, in_place=True)
+    n_bytes = shuffled_bytes(bulky, lambda: references.catch_up("pages", table.snapshot()))
+    assert_same_rows(references.read(), new.selectExpr("explode(array_compact(items))", "id"))
+    assert n_bytes < N_ROWS * WIDE_BYTES / 2
