@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from docviews import storage
-from docviews.catalog import views
+from docviews.catalog import reports, views
 from docviews.catalog.folder import DataFolder
 from docviews.operators.nesting import Children, nest
 from docviews.plans.index import Index
@@ -15,7 +15,7 @@ from docviews.sinks.table import KeyedTable
 from docviews.streaming.notices import NoticeSync
 from tests.support.compare import assert_same_rows
 from tests.support.shuffles import shuffled_bytes
-from tests.test_bytes_moved import WIDE_BYTES, uuid_of, wide
+from tests.test_bytes_moved import WIDE_BYTES, measure, uuid_of, wide
 
 N_ROWS = 4000
 
@@ -90,3 +90,19 @@ def test_references_catch_up_by_pairing_nothing_but_the_lists(bulky, tmp_path):
     n_bytes = shuffled_bytes(bulky, lambda: references.catch_up("pages", table.snapshot()))
     assert_same_rows(references.read(), new.selectExpr("explode(array_compact(items))", "id"))
     assert n_bytes < N_ROWS * WIDE_BYTES / 2
+
+
+def persons(spark, start, end, n_films=0):
+    films = f"transform(slice(sequence(0, {n_films}), 2, {n_films}), n -> {uuid_of('id * 1000 + n')}) AS film_ids"
+    columns = f"{uuid_of('id')} AS id", "'Ann' AS name", "array('actor') AS role", films
+    return storage.stage(spark.range(start, end, 1, 1).selectExpr(*columns))
+
+
+def test_outcomes_are_reported_without_shuffling_their_ids_as_text(bulky, tmp_path):
+    index = Index(bulky, views.PERSONS, str(tmp_path))
+    index.documents.replace(persons(bulky, 0, 9000))
+    written, before = {"persons": persons(bulky, 3000, 9000)}, {"persons": persons(bulky, 0, 6000)}
+    found, n_bytes = measure(bulky, lambda: reports.outcome_digests([index], written, before))
+    outcome = "elt(int(id / 3000) + 1, 'kept', 'replaced', 'inserted')"
+    assert_same_rows(found, bulky.range(9000).selectExpr("'persons'", uuid_of("id"), outcome, "'Ann'", "0"))
+    assert n_bytes < 21_000 * 32
