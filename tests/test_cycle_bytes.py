@@ -12,6 +12,7 @@ from docviews.plans.index import Index
 from docviews.plans.references import ReverseIndex
 from docviews.plans.view import Shape, View
 from docviews.sinks.table import KeyedTable
+from docviews.sources import FileSource
 from docviews.streaming.notices import NoticeSync
 from tests.support.compare import assert_same_rows
 from tests.support.shuffles import shuffled_bytes
@@ -106,3 +107,13 @@ def test_outcomes_are_reported_without_shuffling_their_ids_as_text(bulky, tmp_pa
     outcome = "elt(int(id / 3000) + 1, 'kept', 'replaced', 'inserted')"
     assert_same_rows(found, bulky.range(9000).selectExpr("'persons'", uuid_of("id"), outcome, "'Ann'", "0"))
     assert n_bytes < 21_000 * 32
+
+
+def test_notices_and_rebuilt_ids_take_fewer_bytes_than_their_text(bulky, tmp_path):
+    notices = bulky.range(0, 10_000, 1, 1).selectExpr("'person' AS entity", f"{uuid_of('id')} AS id")
+    handle = NoticeSync(FileSource(bulky, str(tmp_path), {}), [])
+    assert shuffled_bytes(bulky, lambda: handle(notices)) < 10_000 * 30
+    rebuilt = reports.RebuiltIds(bulky, str(tmp_path))
+    rebuilt("persons", notices)
+    assert_same_rows(rebuilt.read()["persons"], notices.select("id"))
+    assert storage.size_of(bulky, str(tmp_path)) < 10_000 * 25
