@@ -117,3 +117,10 @@ def test_notices_and_rebuilt_ids_take_fewer_bytes_than_their_text(bulky, tmp_pat
     rebuilt("persons", notices)
     assert_same_rows(rebuilt.read()["persons"], notices.select("id"))
     assert storage.size_of(bulky, str(tmp_path)) < 10_000 * 25
+
+
+def test_a_lookback_is_reported_without_shuffling_its_ids_as_text(bulky):
+    written, due = {"persons": persons(bulky, 0, 9000)}, {"persons": persons(bulky, 1000, 10_000)}
+    found, n_bytes = measure(bulky, lambda: reports.lookback_digests(written, due))
+    assert_same_rows(found, bulky.range(9000).selectExpr("'persons'", uuid_of("id"), "'Ann'", "0", "id < 1000"))
+    assert n_bytes < 18_000 * 32
