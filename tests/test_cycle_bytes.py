@@ -124,3 +124,10 @@ def test_a_lookback_is_reported_without_shuffling_its_ids_as_text(bulky):
     found, n_bytes = measure(bulky, lambda: reports.lookback_digests(written, due))
     assert_same_rows(found, bulky.range(9000).selectExpr("'persons'", uuid_of("id"), "'Ann'", "0", "id < 1000"))
     assert n_bytes < 18_000 * 32
+
+
+def test_an_empty_table_is_not_searched_for_keys(bulky, tmp_path):
+    quarantine, keys = Index(bulky, views.PERSONS, str(tmp_path)).quarantine, persons(bulky, 0, 1000).select("id")
+    found = quarantine.read(among=keys)
+    assert not found.inputFiles() and found.isEmpty()
+    assert found.columns == quarantine.schema.names
