@@ -11,6 +11,9 @@ from docviews.operators.nesting import Children, nest
 from docviews.plans.index import Index
 from docviews.plans.references import ReverseIndex
 from docviews.plans.view import Shape, View
+from docviews.sinks.bulk import bulk_actions
+from docviews.sinks.delivery import deliver
+from docviews.sinks.receivers import FileReceiver, read_acknowledged
 from docviews.sinks.table import KeyedTable
 from docviews.sources import FileSource
 from docviews.streaming.notices import NoticeSync
@@ -131,3 +134,20 @@ def test_an_empty_table_is_not_searched_for_keys(bulky, tmp_path):
     found = quarantine.read(among=keys)
     assert not found.inputFiles() and found.isEmpty()
     assert found.columns == quarantine.schema.names
+
+
+def test_written_documents_are_sent_and_accounted_for_without_being_shuffled(bulky, tmp_path):
+    documents, receiver = storage.stage(wide(bulky, 0, N_ROWS)), FileReceiver(str(tmp_path))
+
+    def send_twice():
+        for _ in range(2):
+            deliver(bulk_actions(documents, "pages"), receiver, senders=2, in_place=True)
+        return read_acknowledged(bulky, receiver.folder, {"body": "get_json_object(body_line, '$.body') IS NOT NULL"})
+
+    found, n_bytes = measure(bulky, send_twice)
+    assert_same_rows(found.select(["id", "body"]), documents.selectExpr("id", "true"))
+    chunks = found.group_by(["sender_id", "chunk_no"]).aggregate([("id", "count")])
+    assert set(chunks["id_count"].to_pylist()) == {100}
+    assert n_bytes < N_ROWS * WIDE_BYTES / 4
+    whole = read_acknowledged(bulky, receiver.folder).selectExpr("id", "get_json_object(body_line, '$.body')")
+    assert_same_rows(whole, documents)
