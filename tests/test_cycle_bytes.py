@@ -11,6 +11,7 @@ from docviews.operators.nesting import Children, nest
 from docviews.plans.index import Index
 from docviews.plans.references import ReverseIndex
 from docviews.plans.view import Shape, View
+from docviews.search.inverted import PostingsTable
 from docviews.sinks.bulk import bulk_actions
 from docviews.sinks.delivery import deliver
 from docviews.sinks.receivers import FileReceiver, read_acknowledged
@@ -151,3 +152,20 @@ def test_written_documents_are_sent_and_accounted_for_without_being_shuffled(bul
     assert n_bytes < N_ROWS * WIDE_BYTES / 4
     whole = read_acknowledged(bulky, receiver.folder).selectExpr("id", "get_json_object(body_line, '$.body')")
     assert_same_rows(whole, documents)
+
+
+def test_postings_catch_up_by_pairing_nothing_but_the_indexed_texts(bulky, tmp_path):
+    def pages(name):
+        actors = f"array(named_struct('id', body, 'name', '{name}'), named_struct('id', id, 'name', 'sun')) AS actors"
+        return storage.stage(wide(bulky, 0, N_ROWS).selectExpr("id", "string(NULL) AS title", actors))
+
+    old, new = pages("star"), pages("moon")
+    table = KeyedTable(bulky, f"{tmp_path}/pages", old.schema)
+    terms = PostingsTable(bulky, f"{tmp_path}/terms", {"pages": ["title", "actors.name"]}, searchable=False)
+    table.replace(old)
+    terms.build({"pages": table.snapshot()})
+    table.upsert(new, in_place=True)
+    n_bytes = shuffled_bytes(bulky, lambda: terms.catch_up("pages", table.snapshot()))
+    expected = new.selectExpr("'pages'", "'actors.name'", "explode(array('moon', 'sun'))", "id", "1")
+    assert_same_rows(terms.read(), expected)
+    assert n_bytes < N_ROWS * WIDE_BYTES / 2
