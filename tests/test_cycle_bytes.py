@@ -7,7 +7,9 @@ import pytest
 from docviews import storage
 from docviews.catalog import reports, views
 from docviews.catalog.folder import DataFolder
+from docviews.operators import membership
 from docviews.operators.nesting import Children, nest
+from docviews.operators.rows import union_tagged
 from docviews.plans.index import Index
 from docviews.plans.references import ReverseIndex
 from docviews.plans.view import Shape, View
@@ -169,3 +171,20 @@ def test_postings_catch_up_by_pairing_nothing_but_the_indexed_texts(bulky, tmp_p
     expected = new.selectExpr("'pages'", "'actors.name'", "explode(array('moon', 'sun'))", "id", "1")
     assert_same_rows(terms.read(), expected)
     assert n_bytes < N_ROWS * WIDE_BYTES / 2
+
+
+@pytest.mark.parametrize(("max_words", "max_impostors"), [(20, 1 << 18), (1, 1 << 18), (20, 1)])
+def test_marks_are_exact_however_full_the_filter(bulky, monkeypatch, max_words, max_impostors):
+    monkeypatch.setattr(membership, "MAX_WORDS", max_words)
+    monkeypatch.setattr(membership, "MAX_IMPOSTORS", max_impostors)
+    rows = bulky.range(0, 3000, 1, 1).selectExpr("id AS n", f"{uuid_of('nullif(id % 2000, 0)')} AS id")
+    keys = bulky.range(0, 3000, 5, 1).selectExpr(f"{uuid_of('nullif(id % 2500, 0)')} AS id")
+    assert_same_rows(membership.mark(rows, keys, "is_key"), rows.selectExpr("*", "n % 5 = 0 AND id IS NOT NULL"))
+
+
+def test_named_outcomes_reach_documents_without_shuffling_them(bulky):
+    documents, ids = storage.stage(wide(bulky, 0, N_ROWS)), {"a": wide(bulky, 0, 900), "b": wide(bulky, 900, 3000)}
+    found, n_bytes = measure(bulky, lambda: reports.with_named_outcome(documents, **ids))
+    expected = union_tagged({**ids, "kept": wide(bulky, 3000, N_ROWS)}, "outcome")
+    assert_same_rows(found, expected.select("id", "body", "outcome"))
+    assert n_bytes < N_ROWS * WIDE_BYTES / 10
