@@ -188,3 +188,12 @@ def test_named_outcomes_reach_documents_without_shuffling_them(bulky):
     expected = union_tagged({**ids, "kept": wide(bulky, 3000, N_ROWS)}, "outcome")
     assert_same_rows(found, expected.select("id", "body", "outcome"))
     assert n_bytes < N_ROWS * WIDE_BYTES / 10
+
+
+def test_a_rebuild_is_reported_without_shuffling_its_ids_as_text(bulky):
+    sides = [{"persons": persons(bulky, *span)} for span in [(4000, 8000), (0, 6000), (2000, 9000)]]
+    found, n_bytes = measure(bulky, lambda: reports.rebuild_digests(*sides))
+    outcome = "elt(int(id / 2000) + 1, 'purged', 'rejected', 'replaced', 'inserted')"
+    digest = "IF(id < 4000, NULL, 'Ann')", "IF(id < 4000, NULL, 0)"
+    assert_same_rows(found, bulky.range(8000).selectExpr("'persons'", uuid_of("id"), outcome, *digest))
+    assert n_bytes < 17_000 * 32
