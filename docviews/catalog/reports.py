@@ -71,10 +71,10 @@ def with_named_outcome(documents: DataFrame, **ids: DataFrame) -> DataFrame:
 
 def with_outcome(current: DataFrame, written: DataFrame, before: DataFrame) -> DataFrame:
     """Add ``outcome``: "inserted" or "replaced" for the written ids, and "kept" for all others."""
-    outcomes = written.join(before.selectExpr("id", "true AS existed"), "id", "left").selectExpr(
-        "id", "IF(existed, 'replaced', 'inserted') AS outcome"
-    )
-    return current.join(outcomes, "id", "left").selectExpr("* EXCEPT (outcome)", "coalesce(outcome, 'kept') AS outcome")
+    ids = written.select("id").join(before.selectExpr("id", "true AS existed"), "id", "left")
+    if is_bulky(current):
+        ids = stage(ids)
+    return with_named_outcome(current, replaced=ids.where("existed"), inserted=ids.where("existed IS NULL"))
 
 
 def outcome_digests(

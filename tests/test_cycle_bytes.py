@@ -197,3 +197,12 @@ def test_a_rebuild_is_reported_without_shuffling_its_ids_as_text(bulky):
     digest = "IF(id < 4000, NULL, 'Ann')", "IF(id < 4000, NULL, 0)"
     assert_same_rows(found, bulky.range(8000).selectExpr("'persons'", uuid_of("id"), outcome, *digest))
     assert n_bytes < 17_000 * 32
+
+
+def test_a_synced_index_is_reported_without_shuffling_its_documents(bulky):
+    current, written, before = (persons(bulky, *span, n_films=30) for span in [(0, 3000), (1000, 3000), (0, 2000)])
+    found, n_bytes = measure(bulky, lambda: reports.with_outcome(current, written, before))
+    starts = {"kept": 0, "replaced": 1000, "inserted": 2000}
+    expected = union_tagged({name: persons(bulky, at, at + 1000, 30) for name, at in starts.items()}, "outcome")
+    assert_same_rows(found, expected.select(*current.columns, "outcome"))
+    assert n_bytes < 3000 * 30 * 36 / 5
