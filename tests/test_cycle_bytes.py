@@ -206,3 +206,11 @@ def test_a_synced_index_is_reported_without_shuffling_its_documents(bulky):
     expected = union_tagged({name: persons(bulky, at, at + 1000, 30) for name, at in starts.items()}, "outcome")
     assert_same_rows(found, expected.select(*current.columns, "outcome"))
     assert n_bytes < 3000 * 30 * 36 / 5
+
+
+def test_written_ids_meet_the_stored_ones_in_their_short_form(bulky):
+    written, before = persons(bulky, 19_900, 20_100), persons(bulky, 0, 20_000)
+    found, n_bytes = measure(bulky, lambda: reports.with_outcome(written, written, before).select("id", "outcome"))
+    outcome = "IF(id < 20000, 'replaced', 'inserted')"
+    assert_same_rows(found, bulky.range(19_900, 20_100).selectExpr(uuid_of("id"), outcome))
+    assert n_bytes < 20_000 * 30
