@@ -38,6 +38,39 @@ def runs(*columns: np.ndarray) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*run_starts(*columns).tolist(), len(columns[0])]))
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in stable order, and the place that each had.
+
+    Sorting numbers is several times quicker than ``argsort``, so each place is packed below its key's leading
+    bits. If those leave keys out of order, a second sort, which is quick on nearly sorted input, puts that right.
+    """
+    place_bits = len(keys).bit_length()
+    packed = keys.view(np.uint64) >> max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    keys = keys.take(order)
+    rest = np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
+    return keys[rest], order[rest]
+
+
+def run_numbers(starts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each element in its first place, the number of the run that it falls in when taken in ``order``."""
+    steps, numbers = np.zeros(len(order), np.int64), np.empty(len(order), np.int64)
+    steps[starts[1:]] = 1
+    numbers[order] = steps.cumsum(out=steps)
+    return numbers
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative 64-bit keys, and the place of each key among them."""
+    keys, order = sort_keys(keys)
+    starts = run_starts(keys)
+    return keys[starts], run_numbers(starts, order)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence of items into stretches that exceed ``limit`` by less than their last item."""
     return runs(bounds_of(sizes)[:-1] // limit)

@@ -22,21 +22,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docviews.llm.arrays import mixed
+from docviews.llm.arrays import bounds_of, distinct, mixed, run_numbers, run_starts, sort_keys
 from docviews.llm.shards import ARRAYS, Columns, column_totals, pack, receive, send, shard_of, stage_wide
-from docviews.llm.texts import split_words, text_blocks, text_or_empty, word_hashes
+from docviews.llm.texts import text_blocks, text_or_empty
+from docviews.llm.word_hashing import hashed_words
 from docviews.operators.rows import union_all
 from docviews.operators.sizing import spread
 
 END = xxhash.xxh64_intdigest(b" ")
 
 # The two large exchanges, of pairs and of their answers, go in turns, so that only a part is on disk at once.
+# A block's turn is the remainder of its number. Those step by powers of two, which an odd divisor deals evenly.
 N_WAVES = 3
+USERS = [f"users_{wave}" for wave in range(N_WAVES)]
 
 # Of the training tokens or pairs: all, the distinct ones, and those seen once and twice.
 TALLIES = ["n_seen", "n_distinct", "n_once", "n_twice"]
 PAIR_SHARD, WORD_SHARD = (
-    f"{name} {ARRAYS}, users {ARRAYS}, {' BIGINT, '.join(TALLIES)} BIGINT" for name in ("repeated", "vocabulary")
+    ", ".join([f"{each} {ARRAYS}" for each in (name, *USERS)] + [f"{each} BIGINT" for each in TALLIES])
+    for name in ("repeated", "vocabulary")
 )
 
 # A block tells a key's shard how often it has the key in training, and under which place it wants the answer.
@@ -54,11 +58,14 @@ class Block(NamedTuple):
     words: np.ndarray
     tokens: np.ndarray
 
-    def pairs(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word and context of each distinct pair among some tokens, and each token's pair."""
-        keys = np.roll(self.tokens, 1)[chosen] * len(self.words) + self.tokens[chosen]
-        keys, pair_nos = np.unique(keys, return_inverse=True)
-        return keys % len(self.words), keys // len(self.words), pair_nos
+    def pair_keys(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The context and word of some tokens, as one number each."""
+        return np.roll(self.tokens, 1)[chosen] << len(self.words).bit_length() | self.tokens[chosen]
+
+    def pair_ends(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words and contexts of some ``pair_keys``."""
+        bits = len(self.words).bit_length()
+        return keys & ((1 << bits) - 1), keys >> bits
 
     def training_tokens(self) -> np.ndarray:
         """For each token, whether its document is one to learn from."""
@@ -71,7 +78,7 @@ class BigramCounts:
 
     A pair shard's ``repeated`` are its words' hashes, and the word, context and count of each pair that
     training has more than once. A word shard's ``vocabulary`` are the hashes and counts of its training
-    words. ``users`` are a block, a place in it and a key's number for each answer that a shard owes.
+    words. ``USERS`` are, by wave, a block, a place in it and a key's number for each answer that a shard owes.
     """
 
     blocks: DataFrame
@@ -93,12 +100,13 @@ def count_bigrams(docs: DataFrame, is_training: Column, block_tokens: int) -> Bi
     )
     blocks = stage_wide(cut.withColumn("shard", F.monotonically_increasing_id()))
     n_shards = column_totals(blocks, "n_tokens").n_tokens // block_tokens + 1
+    n_waves = min(N_WAVES, n_shards)
 
-    words = stage_wide(receive([send(blocks, partial(_words_used, n_shards), WORD_USE)], _count_words, WORD_SHARD))
-    waves = []
-    for wave in range(min(N_WAVES, n_shards)):
+    used = send(blocks, partial(_words_used, n_shards), WORD_USE)
+    words, waves = stage_wide(receive([used], partial(_count_words, n_waves), WORD_SHARD)), []
+    for wave in range(n_waves):
         used = send(blocks, partial(_pairs_used, n_shards, wave), PAIR_USE)
-        waves.append(stage_wide(receive([used], _count_pairs, PAIR_SHARD)))
+        waves.append(stage_wide(receive([used], partial(_count_pairs, n_waves), PAIR_SHARD)))
     tallies = column_totals(union_all(waves), *TALLIES), column_totals(words, *TALLIES)
     return BigramCounts(blocks, waves, words, n_shards, *tallies)
 
@@ -107,9 +115,9 @@ def _cut_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     held = []
     for batch in batches:
         for rows in map(batch.__getitem__, text_blocks(batch["text"])):
-            words, sizes = split_words(pc.ascii_lower(rows["text"]))
+            hashes, sizes = hashed_words(pc.ascii_lower(rows["text"]))
             about = [rows["doc_id"].fill_null(0), rows["doc_id"].is_valid(), rows["is_training"]]
-            held.append([*map(np.array, about), sizes + 1, np.insert(word_hashes(words), np.cumsum(sizes), END)])
+            held.append([*map(np.array, about), sizes + 1, np.insert(hashes, np.cumsum(sizes), END)])
             if sum(len(part[-1]) for part in held) >= block_tokens:
                 yield _block_row(held)
                 held = []
@@ -119,7 +127,7 @@ def _cut_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _block_row(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     *about, hashes = map(np.concatenate, zip(*parts))
-    return pa.record_batch({"block": [list(map(pack, Block(*about, *_distinct(hashes))))], "n_tokens": [len(hashes)]})
+    return pa.record_batch({"block": [list(map(pack, Block(*about, *distinct(hashes))))], "n_tokens": [len(hashes)]})
 
 
 def _words_used(n_shards: int, row: Columns) -> Columns:
@@ -131,51 +139,69 @@ def _words_used(n_shards: int, row: Columns) -> Columns:
 def _pairs_used(n_shards: int, wave: int, row: Columns) -> Columns:
     """A pair's place is that of one of its tokens."""
     block = Block(*row["block"])
-    hashes = block.words[block.tokens]
-    shards = shard_of(mixed(mixed(np.roll(hashes, 1), 0), hashes), n_shards)
-    chosen = np.flatnonzero(shards % N_WAVES == wave)
-    words, contexts, pair_nos = block.pairs(chosen)
-    places = np.empty(len(words), np.int64)
-    places[pair_nos] = chosen
-    counts = np.bincount(pair_nos[block.training_tokens()[chosen]], minlength=len(words))
+    as_context, as_word = _hash_terms(block.words, block.words)
+    shards = shard_of(np.roll(as_context[block.tokens], 1) + as_word[block.tokens], n_shards)
+    chosen = np.flatnonzero((np.arange(n_shards) % N_WAVES == wave)[shards])
+    keys, order = sort_keys(block.pair_keys(chosen))
+    starts, chosen = run_starts(keys), chosen[order]
+    (words, contexts), places = block.pair_ends(keys[starts]), chosen[starts]
+    counts = np.diff(bounds_of(block.training_tokens()[chosen])[np.append(starts, len(keys))])
     uses = _uses(shards[places], row["shard"], places, counts, block.words[words])
     return uses | {"context": block.words[contexts]}
 
 
+def _hash_terms(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A pair's hash is the sum of a term for its context and one for its word."""
+    return mixed(mixed(contexts, 0), 0), mixed(np.uint64(0), words)
+
+
 def _uses(shards: np.ndarray, block_no: int, places: np.ndarray, counts: np.ndarray, words: np.ndarray) -> Columns:
     blocks = np.full(len(shards), block_no)
     return {"shard": shards, "block": blocks, "place": places, "n": counts, "word": words}
 
 
-def _count_words(_: Columns, uses: np.ndarray) -> Columns:
-    blocks, n, places, words = (uses[name] for name in WORD_USE.names)
-    hashes, word_nos = _distinct(words)
-    counts = np.bincount(word_nos, n).astype(np.int64)
+def _count_words(n_waves: int, _: Columns, uses: np.ndarray) -> Columns:
+    hashes, word_nos = distinct(uses["word"].copy())
+    counts = np.bincount(word_nos, uses["n"]).astype(np.int64)
     is_known = counts > 0
-    users = [column[is_known[word_nos]] for column in (blocks, places, np.cumsum(is_known)[word_nos] - 1)]
-    return {"vocabulary": [hashes[is_known], counts[is_known]], "users": users, **_tallies(counts)}
+    users = _users(n_waves, uses, is_known[word_nos], (np.cumsum(is_known) - 1)[word_nos])
+    return {"vocabulary": [hashes[is_known], counts[is_known]], **users, **_tallies(counts)}
 
 
-def _count_pairs(_: Columns, uses: np.ndarray) -> Columns:
+def _count_pairs(n_waves: int, _: Columns, uses: np.ndarray) -> Columns:
     """Repeated pairs are numbered from 1. Of a pair seen once, only blocks that lack that token are told, under 0."""
-    contexts, blocks, n, places, words = (uses[name] for name in PAIR_USE.names)
-    hashes, ends = _distinct(np.concatenate([words, contexts]))
-    keys, pair_nos = np.unique(ends[: len(n)] * len(hashes) + ends[len(n) :], return_inverse=True)
+    contexts, words, n = (uses[name].copy() for name in ("context", "word", "n"))
+    firsts, pair_nos = _group_pairs(contexts, words)
     counts = np.bincount(pair_nos, n).astype(np.int64)
-    is_repeated = counts > 1
-    involved, ends = np.unique(np.divmod(keys[is_repeated], len(hashes)), return_inverse=True)
-    numbers = (np.cumsum(is_repeated) * is_repeated)[pair_nos]
-    users = [column[counts[pair_nos] > np.minimum(n, 1)] for column in (blocks, places, numbers)]
-    repeated = [hashes[involved], *ends.reshape(2, -1), counts[is_repeated]]
-    return {"repeated": repeated, "users": users, **_tallies(counts)}
+    repeats = np.flatnonzero(counts > 1)
+    hashes, ends = distinct(np.concatenate([words[firsts[repeats]], contexts[firsts[repeats]]]))
+    ends = ends.reshape(2, -1)
+    _, order = sort_keys(ends[0] * len(hashes) + ends[1])
+    numbers = np.zeros(len(counts), np.int64)
+    numbers[repeats[order]] = np.arange(1, len(repeats) + 1)
+    users = _users(n_waves, uses, counts[pair_nos] > np.minimum(n, 1), numbers[pair_nos])
+    return {"repeated": [hashes, *ends[:, order], counts[repeats[order]]], **users, **_tallies(counts)}
+
+
+def _group_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct pair, and each place's pair. Pairs that share a hash differ in their word."""
+    # The pairs of a shard agree in the leading bits of their hashes, so these are mixed once more.
+    hashes, order = sort_keys(mixed(np.add(*_hash_terms(contexts, words)), 0))
+    words = words[order]
+    if ((hashes[1:] == hashes[:-1]) & (words[1:] != words[:-1])).any():
+        by_word = np.lexsort([words, hashes])
+        words, order = words[by_word], order[by_word]
+    starts = run_starts(hashes, words)
+    return order[starts], run_numbers(starts, order)
+
+
+def _users(n_waves: int, uses: np.ndarray, is_owed: np.ndarray, key_nos: np.ndarray) -> Columns:
+    """Each wave has its own column, so that it reads and answers only its own blocks."""
+    owed = np.flatnonzero(is_owed)
+    columns = uses["block"][owed], uses["place"][owed], key_nos[owed]
+    waves = columns[0] % n_waves
+    return {name: [column[waves == wave] for column in columns] for wave, name in enumerate(USERS)}
 
 
 def _tallies(counts: np.ndarray) -> dict[str, int]:
     return {name: int(each.sum()) for name, each in zip(TALLIES, (counts, counts > 0, counts == 1, counts == 2))}
-
-
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values and the place of each value among them, sorting only the distinct ones."""
-    coded = pa.array(hashes).dictionary_encode()
-    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[coded.indices.to_numpy()]

@@ -8,13 +8,14 @@ Gibbs, and a token's probability is its predictive probability averaged over the
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 
-from docviews.llm.arrays import bounds_of
-from docviews.llm.bigram_counts import N_WAVES, BigramCounts, Block, count_bigrams
+from docviews.llm.arrays import bounds_of, distinct
+from docviews.llm.bigram_counts import USERS, BigramCounts, Block, count_bigrams
 from docviews.llm.gibbs import OFFER, PAIR_STATE, REPORT, WORD_STATE, Parent, Sampler
 from docviews.llm.seating import Prior
 from docviews.llm.shards import Columns, column_totals, map_shards, receive, send, stage_wide
@@ -25,6 +26,9 @@ SCORES = "doc_id: BIGINT, held_out: BOOLEAN, n_tokens: BIGINT, n_known: BIGINT,
 
 PAIR_ANSWER = np.dtype([("place", "i4"), ("own", "f4")])
 
+# Starting a Python task costs more than reseating one shard, so a task takes several once all cores are busy.
+SHARDS_PER_SWEEP_TASK = 8
+
 
 def score_documents(
     docs: DataFrame,
@@ -74,23 +78,29 @@ def _run_chain(sampler: Sampler, counts: BigramCounts, n_sweeps: int) -> tuple[D
     """The pair and word shards with their users and their last seatings, and the parent's totals for those."""
     all_pairs = union_all(counts.pair_waves)
     pairs, words, parents = all_pairs.select("shard", "repeated"), counts.words.select("shard", "vocabulary"), []
+    n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(counts.n_shards, n_cores), math.ceil(counts.n_shards / SHARDS_PER_SWEEP_TASK))
     for sweep_no in range(n_sweeps + 1):
-        last, mass = parents[-1] if parents else None, None
+        last, mass, offering = parents[-1] if parents else None, None, words.limit(0)
         if last:
-            known = column_totals(map_shards(words, partial(sampler.total_weight, last), "weight DOUBLE"), "weight")
+            offering = words.selectExpr("shard", "vocabulary", "askers", "slice(seatings, -3, 3) AS seatings")
+            weigh = partial(sampler.total_weight, last)
+            known = column_totals(map_shards(offering.select("shard", "seatings"), weigh, "weight DOUBLE"), "weight")
             mass = known.weight + sampler.unknown_weight(last)
-        offers = send(words if last else words.limit(0), partial(sampler.offer, last, mass), OFFER)
-        seated = stage_wide(receive([offers], partial(sampler.seat_contexts, sweep_no), PAIR_STATE, pairs))
+        offers = send(offering, partial(sampler.offer, last, mass), OFFER)
+        seated = stage_wide(receive([offers], partial(sampler.seat_contexts, sweep_no), PAIR_STATE, pairs, n_tasks))
 
         customers = counts.word_tallies.n_seen - column_totals(seated, "n_joiners").n_joiners
         seat_parent = partial(sampler.seat_parent, sweep_no, sampler.rescaled_rate(last, mass, customers))
-        above = stage_wide(receive([send(seated, sampler.report, REPORT)], seat_parent, WORD_STATE, words))
+        reporting = seated.selectExpr("shard", "repeated", "slice(joiners, -1, 1) AS joiners")
+        reports = send(reporting, sampler.report, REPORT)
+        above = stage_wide(receive([reports], seat_parent, WORD_STATE, words.drop("askers"), n_tasks))
         parents.append(sampler.parent_after(sweep_no, customers, column_totals(above, "n_tables").n_tables))
         discard(pairs, words)
         pairs, words = seated, above
 
     with_users = [
-        stage_wide(state.hint("merge").join(counted.select("shard", "users"), "shard"))
+        stage_wide(state.hint("merge").join(counted.select("shard", *USERS), "shard"))
         for state, counted in [(pairs, all_pairs), (words.drop("askers"), counts.words)]
     ]
     discard(pairs, words, counts.words, *counts.pair_waves)
@@ -102,15 +112,17 @@ def _score_blocks(
 ) -> DataFrame:
     """Answer the blocks, and have each add up the scores of its ``docs``."""
     word_answer = np.dtype([("place", "i4"), ("seen", "i8"), ("drawn", "f4", 2 * len(parents))])
-    answers = [
-        send(pairs, partial(_own_weights, sampler), PAIR_ANSWER),
-        send(words, partial(_word_values, sampler, parents), word_answer),
-    ]
     add_up, scored = partial(_score_block, sampler, parents, counts.word_tallies), []
-    for wave in range(n_waves := min(N_WAVES, counts.n_shards)):
-        is_due = f"pmod(xxhash64(shard), {n_waves}) = {wave}"
-        due = [channel._replace(rows=channel.rows.where(is_due)) for channel in answers]
-        scored.append(stage_wide(receive(due, add_up, f"docs ARRAY<STRUCT<{SCORES}>>", counts.blocks.where(is_due))))
+    for wave in range(n_waves := len(counts.pair_waves)):
+        users = f"{USERS[wave]} AS users"
+        due_pairs = pairs.selectExpr("shard", "slice(repeated, -1, 1) AS repeated", "joiners", users)
+        due_words = words.selectExpr("shard", "vocabulary", "seatings", users)
+        answers = [
+            send(due_pairs, partial(_own_weights, sampler), PAIR_ANSWER),
+            send(due_words, partial(_word_values, sampler, parents), word_answer),
+        ]
+        blocks = counts.blocks.where(f"shard % {n_waves} = {wave}")
+        scored.append(stage_wide(receive(answers, add_up, f"docs ARRAY<STRUCT<{SCORES}>>", blocks)))
     discard(pairs, words, counts.blocks)
     return union_all(scored)
 
@@ -131,7 +143,7 @@ def _own_weights(sampler: Sampler, shard: Columns) -> Columns:
 def _word_values(sampler: Sampler, parents: list[Parent], shard: Columns) -> Columns:
     """For each user of a word, its count and the ``sampled_values``."""
     blocks, places, word_nos = shard["users"]
-    drawn = sampler.sampled_values(shard["seatings"], parents)[word_nos]
+    drawn = sampler.sampled_values(shard["seatings"], parents).take(word_nos, axis=0)
     return {"shard": blocks, "place": places, "seen": shard["vocabulary"][1][word_nos], "drawn": drawn}
 
 
@@ -144,11 +156,13 @@ def _score_block(
     seen, drawn = np.zeros(len(block.words), np.int64), unknown.repeat(len(block.words), axis=0)
     seen[of_words["place"]], drawn[of_words["place"]] = of_words["seen"], of_words["drawn"]
 
-    words, contexts, pair_nos = block.pairs()
+    keys, pair_nos = distinct(block.pair_keys())
+    words, contexts = block.pair_ends(keys)
     own = float(np.float32(1 - prior.discount)) * np.bincount(pair_nos[block.training_tokens()], minlength=len(words))
     own[pair_nos[of_pairs["place"]]] = of_pairs["own"]
-    inherited = sum(drawn[contexts, 2 * n].astype(float) * drawn[words, 2 * n + 1] for n in range(len(parents)))
-    log_means = np.log10((own + inherited / len(parents)) / (prior.strength + seen[contexts]))
+    by_sample = drawn.T.astype(float, order="C").reshape(len(parents), 2, -1)
+    inherited = sum(passed_on[contexts] * above[words] for passed_on, above in by_sample)
+    log_means = np.log10((own + inherited / len(parents)) / (prior.strength + seen)[contexts])
 
     base = np.log10((seen + 0.5) / (training.n_seen + 0.5 * (training.n_distinct + 1)))
     by_token = np.sign(seen)[block.tokens], base[block.tokens], log_means[pair_nos]

@@ -22,6 +22,9 @@ from docviews.llm.stirling import log_stirling_ratio, log_stirling_table
 # Up to this many customers, it is quickest to weigh every number of tables. Beyond, a few are weighed.
 TABULATED_CUSTOMERS = 1024
 
+# No draw can tell such a weight from zero, and below it ``exp`` underflows, which is many times slower.
+LOG_NEGLIGIBLE = -700.0
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -54,8 +57,7 @@ class Prior:
             if n > TABULATED_CUSTOMERS:
                 tables[dishes] = self._seat_crowds(customers[dishes], log_rates[dishes], random)
                 continue
-            weights = self._log_stirling[n, 1 : n + 1, None] + np.outer(np.arange(n), log_rates[dishes])
-            mass = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+            mass = self._cumulative_weights(n, log_rates[dishes])
             tables[dishes] = 1 + (mass < random.random(len(dishes)) * mass[-1]).sum(axis=0)
         return tables
 
@@ -75,8 +77,8 @@ class Prior:
         power, waiting = self.discount, np.repeat(np.arange(len(customers)), n_parts)
         while len(waiting):
             angle, (wait, limit) = random.uniform(0, np.pi, len(waiting)), random.exponential(size=(2, len(waiting)))
-            base = rate / power / n_parts / np.sin(angle) * (np.sin((1 - power) * angle) / wait) ** (1 - power)
-            stable = np.sin(power * angle) * base ** (1 / power)
+            base = rate / power / n_parts / _sine(angle) * (_sine((1 - power) * angle) / wait) ** (1 - power)
+            stable = _sine(power * angle) * base ** (1 / power)
             weights += np.bincount(waiting, np.where(stable < limit, stable, 0), len(weights))
             waiting = waiting[~(stable < limit)]
         return weights
@@ -85,6 +87,14 @@ class Prior:
     def _log_stirling(self) -> np.ndarray:
         return log_stirling_table(TABULATED_CUSTOMERS, self.discount)
 
+    def _cumulative_weights(self, customers: int, log_rates: np.ndarray) -> np.ndarray:
+        """A column per dish, over its numbers of tables. The longer side is the contiguous one, for NumPy's sake."""
+        layout = "F" if customers > len(log_rates) else "C"
+        weights = np.multiply(np.arange(customers, dtype=float)[:, None], log_rates, order=layout)
+        weights += self._log_stirling[customers, 1 : customers + 1, None]
+        weights -= weights.max(axis=0)
+        return np.exp(np.maximum(weights, LOG_NEGLIGIBLE, out=weights), out=weights).cumsum(axis=0, out=weights)
+
     def _seat_crowds(self, customers: np.ndarray, log_rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The saddle point ``1 - gap``, found by bisection, shows where the weights peak. It only guides the draw."""
         low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
@@ -142,3 +152,9 @@ def draw_log_concave(
         is_under = log_weights(cases, drawn[cases]) > bounds - random.exponential(size=len(cases))
         cases = cases[~(is_under & (drawn[cases] == values))]
     return drawn
+
+
+def _sine(angles: np.ndarray) -> np.ndarray:
+    """By the tangent of half the angle, which NumPy computes several times faster than the sine."""
+    half = np.tan(angles / 2)
+    return 2 * half / (1 + half * half)

@@ -54,17 +54,23 @@ def send(shards: DataFrame, write: Callable[[Columns], Columns], layout: np.dtyp
 
 
 def receive(
-    channels: Sequence[Channel], handle: Callable[..., Columns], columns: str, shards: DataFrame | None = None
+    channels: Sequence[Channel],
+    handle: Callable[..., Columns],
+    columns: str,
+    shards: DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The shards that ``handle`` makes from their earlier form and from each channel's records, which are in no order.
 
-    A column that ``handle`` leaves out keeps its earlier value.
+    A column that ``handle`` leaves out keeps its earlier value. Without ``n_tasks``, the session sizes the tasks.
     """
     columns, layouts = f"shard BIGINT, {columns}", [channel.layout for channel in channels]
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def apply(earlier, received):
-        stretches = (received["records"].filter(pc.equal(received["channel"], n)) for n in range(len(layouts)))
+        stretches = [received["records"]]
+        if len(layouts) > 1:
+            stretches = (received["records"].filter(pc.equal(received["channel"], n)) for n in range(len(layouts)))
         records = [flat_bytes(each.combine_chunks())[0].view(layout) for each, layout in zip(stretches, layouts)]
         made = handle(_opened(earlier), *records)
         packed = {name: list(map(pack, made[name])) for name in made if _holds_arrays(schema.field(name))}
@@ -73,10 +79,13 @@ def receive(
     def apply_first(received):
         return apply(received.select(["shard"]).slice(0, 1), received)
 
+    def by_shard(table: DataFrame):
+        return (table.repartition(n_tasks, "shard") if n_tasks else table).groupBy("shard")
+
     rows = union_all(channel.rows.withColumn("channel", F.lit(n)) for n, channel in enumerate(channels))
     if shards is None:
-        return rows.groupBy("shard").applyInArrow(apply_first, columns)
-    return shards.groupBy("shard").cogroup(rows.groupBy("shard")).applyInArrow(apply, columns)
+        return by_shard(rows).applyInArrow(apply_first, columns)
+    return by_shard(shards).cogroup(by_shard(rows)).applyInArrow(apply, columns)
 
 
 def map_shards(shards: DataFrame, rows_of: Callable[[Columns], Columns], columns: str) -> DataFrame:
@@ -104,7 +113,7 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 def stage_wide(rows: DataFrame) -> DataFrame:
     """Stage rows of some megabytes each. By default Parquet would buffer a hundred before it checks their size."""
     options = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20, "compression": "none"}
-    return stage(rows, options=options)
+    return stage(rows, options=options | {"parquet.enable.dictionary": False})
 
 
 def column_totals(rows: DataFrame, *columns: str) -> Row:
@@ -127,7 +136,7 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The array that ``pack`` was given."""
     dtype = np.dtype(chr(packed[0]))
-    stored = np.split(np.frombuffer(zstandard.decompress(packed[2:]), _unit(dtype)), packed[1])
+    stored = np.frombuffer(zstandard.decompress(packed[2:]), _unit(dtype)).reshape(packed[1], -1)
     values = np.zeros(len(stored[0]), dtype)
     for plane, content in zip(_planes(values), stored):
         plane[:] = content

@@ -15,12 +15,14 @@ import xxhash
 from pyspark.sql import functions as F
 
 from docviews.llm import bigram_counts, jobs, language_model
+from docviews.llm.arrays import distinct, mixed, sort_keys
 from docviews.llm.gibbs import OFFER, REPORT, Sampler
 from docviews.llm.jobs_sql import UNIGRAM_SCORES
 from docviews.llm.language_model import score_documents
 from docviews.llm.seating import Prior, draw_log_concave
-from docviews.llm.shards import as_records, pack, receive, unpack
+from docviews.llm.shards import as_records, pack, receive, send, unpack
 from docviews.llm.stirling import log_stirling_ratio, log_stirling_table
+from docviews.llm.word_hashing import hashed_words
 from tests.llm.corpus import column, hashed, numbered, odd_rows, prose
 from tests.support.compare import assert_same_rows
 
@@ -205,6 +207,50 @@ def test_the_records_that_bound_an_exchange_less_than_double_when_the_shards_dou
     assert totals[1] < 1.6 * totals[0]
 
 
+def test_each_answer_is_worked_out_once_however_many_waves_there_are(spark, monkeypatch):
+    n_answers = spark.sparkContext.accumulator(0)
+
+    def counting(shards, write, layout):
+        def counted(shard):
+            fields = write(shard)
+            n_answers.add(len(fields.get("seen", [])))
+            return fields
+
+        return send(shards, counted, layout)
+
+    monkeypatch.setattr(language_model, "send", counting)
+    docs = numbered(spark, [" ".join(f"w{n}" for n in range(99))])
+    assert score_documents(docs, F.lit(True), block_tokens=20, **QUICK).first().n_known == 100
+    assert n_answers.value == 100
+
+
+def test_words_of_every_length_get_the_hash_of_the_library():
+    # Made up for the test: every length, every ASCII character, and texts that meet without a blank.
+    letters = "abcdefghijklmnopqrstuvwxyz" * 3
+    texts = ["left out", "", *(letters[:n] for n in range(70)), " \t", "".join(map(chr, range(200))), "кино 映画 x", ""]
+    for start, end in [(1, len(texts)), (1, 1), (1, 2), (10, 11)]:
+        hashes, sizes = hashed_words(pa.array(texts)[start:end])
+        words = [text.encode().split() for text in texts[start:end]]
+        assert sizes.tolist() == list(map(len, words))
+        assert hashes.tolist() == list(map(xxhash.xxh64_intdigest, itertools.chain(*words)))
+
+
+@pytest.mark.parametrize("keys", [[], [0], [5, 3, 5, 0], [2**64 - 1, 2**64 - 2, 1, 0, 2**64 - 1, 2**63, 1]], ids=str)
+def test_keys_are_sorted_and_told_apart_by_all_their_bits(keys):
+    keys = np.array(keys, np.uint64)
+    assert sort_keys(keys)[1].tolist() == np.argsort(keys, kind="stable").tolist()
+    assert all(map(np.array_equal, distinct(keys), np.unique(keys, return_inverse=True)))
+
+
+def test_pairs_that_share_a_hash_are_counted_apart():
+    uses = np.ones(5, bigram_counts.PAIR_USE)
+    uses["context"] = [1, 2, 1, 2, 1]
+    uses["word"] = 7 - (mixed(uses["context"], 0) ^ mixed(uses["context"], 0) >> 29)
+    assert len(set(mixed(mixed(uses["context"], 0), uses["word"]))) == 1
+    hashes, _, contexts, counts = bigram_counts._count_pairs(1, {}, uses)["repeated"]
+    assert sorted(zip(hashes[contexts].tolist(), counts.tolist())) == [(1, 3), (2, 2)]
+
+
 def test_without_training_rows_every_token_is_certain_and_no_rows_give_none(spark, empty):
     scored = score_documents(numbered(spark, ["a a", None]), F.lit(False), **QUICK)
     assert_same_rows(scored.select("n_tokens", "train_tokens", "base_score", "score"), [(3, 0, 0, 0), (1, 0, 0, 0)])
